@@ -310,6 +310,8 @@ LAYER_TABLES = {
     SCREENED: {name: SOURCE_TABLES[name] for name in SILVER_TABLES if name != "geolocation"},
 }
 
+# Every stored row names its snapshot, the run that loaded it, and the time of that run.
+STAMP_COLUMNS = ("_snapshot_id", "_run_id", "_inserted_at")
 _STAMP = "_snapshot_id string, _run_id string, _inserted_at timestamp"
 
 

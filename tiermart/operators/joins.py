@@ -1,4 +1,4 @@
-"""Many-to-one joins whose hot keys adaptive execution can split."""
+"""Joins that stay balanced when one key is far more frequent than the others."""
 
 from collections.abc import Sequence
 
@@ -29,3 +29,24 @@ def lookup(
     )
     joined = rows.join(table.withColumnsRenamed(renamed), F.expr(condition), how)
     return joined.drop(*renamed.values())
+
+
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tiles: str, spread_by: str
+) -> DataFrame:
+    """An inner join in which a key has many rows on both sides, cut into tiles of bounded work.
+
+    Such a key can be small in bytes and still dominate the output, which adaptive execution does
+    not see. `tiles` is SQL, valid on both sides, for the number of tiles of a row's key. A left
+    row goes to one tile, chosen by `spread_by`, and a right row to all of them.
+    """
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tile_keys = [*keys, "_tile"]
+    one_tile = left.selectExpr("*", f"pmod(xxhash64({spread_by}), {tiles}) AS _tile")
+    every_tile = right.selectExpr("*", f"explode(sequence(0L, {tiles} - 1)) AS _tile")
+    shared = [name for name in right.columns if name in left.columns and name not in keys]
+    return (
+        one_tile.repartition(partitions, *tile_keys)
+        .join(every_tile.drop(*shared), tile_keys)
+        .drop("_tile")
+    )

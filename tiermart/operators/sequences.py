@@ -116,3 +116,25 @@ def value_counts_below(rows: DataFrame, keys: Sequence[str], amount: str) -> Dat
     return with_totals_before(
         counts, keys, [amount], magnitude_block(amount), rows_below="rows_equal"
     )
+
+
+def fill_gaps(
+    totals: DataFrame, keys: Sequence[str], period: str, first: Column, last: Column
+) -> DataFrame:
+    """Give each key a row for every date or number from `first` to `last`, with 0 where absent.
+
+    `totals` must have at most one row per key and period, and none outside the range. A key's
+    rows are therefore bounded by the calendar, and a plain window will do.
+    """
+    amounts = [name for name in totals.columns if name not in (*keys, period)]
+    window = _over(keys, [period], "")
+    spans = totals.withColumns({"_first": first, "_last": last}).selectExpr(
+        *keys,
+        *amounts,
+        f"{period} AS _own",
+        f"if(lag({period}) {window} IS NULL, _first, {period}) AS _from",
+        f"coalesce(lead({period}) {window} - 1, _last) AS _to",
+    )
+    return spans.selectExpr("*", f"explode(sequence(_from, _to)) AS {period}").selectExpr(
+        *keys, period, *(f"if({period} = _own, {name}, 0) AS {name}" for name in amounts)
+    )

@@ -6,9 +6,10 @@ from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiermart.model import BRONZE, SOURCE_TABLES
+from tiermart.model import BRONZE, SOURCE_TABLES, STAMP_COLUMNS
 from tiermart.plans.alerts import AlertHandler
 from tiermart.plans.outcomes import NoInputError, RunSummary, TableLoad
 from tiermart.plans.run import Run
@@ -76,15 +77,30 @@ def load_bronze(
     return run.close(alert_handlers=alert_handlers)
 
 
+def replace_snapshot(
+    warehouse: Warehouse, name: str, snapshot_id: str, rows: DataFrame
+) -> TableLoad:
+    """Replace one snapshot of one bronze table, also with no rows, and leave all others alone.
+
+    It is the way to import or to correct rows that do not come from a delivery. They need the
+    table's source columns and `_source_file`.
+    """
+    run = Run.start(warehouse, BRONZE, snapshot_id)
+    run.load_tables([name], lambda _: _write_and_check(run, name, rows, expected_rows=None))
+    return run.close().loads[name]
+
+
 def _prepare_table(run: Run, manifest: Manifest, name: str) -> TableLoad:
     file = manifest.tables[name]
     if file.line_ending is None:
         raise ValueError(f"the files in {file.filename} mix LF and CRLF line endings")
     path = f"{manifest.folder}/{file.filename}"
     rows = read_csv(run.warehouse.spark, path, SOURCE_TABLES[name], file.line_ending)
-    table_checks = [
-        *rules.bronze_checks(name, [*rows.columns, *rules.BRONZE_STAMPS]),
-        checks.row_count(file.row_count),
-    ]
     sourced = rows.withColumn("_source_file", F.lit(file.filename))
-    return replace(run.write_and_audit(name, sourced, table_checks, gated=False), file=file)
+    return replace(_write_and_check(run, name, sourced, file.row_count), file=file)
+
+
+def _write_and_check(run: Run, name: str, rows: DataFrame, expected_rows: int | None) -> TableLoad:
+    columns = list({*rows.columns, *STAMP_COLUMNS})
+    table_checks = [*rules.bronze_checks(name, columns), checks.row_count(expected_rows)]
+    return run.write_and_audit(name, rows, table_checks, gated=False)

@@ -71,6 +71,12 @@ class RunSummary:
     def tables(self, status: str) -> list[str]:
         return sorted(name for name, load in self.loads.items() if load.status == status)
 
+    def action(self, table_name: str) -> str:
+        """What the run did about a table: skipped, retried or started it."""
+        if table_name in self.skipped:
+            return "skipped"
+        return "retried" if table_name in self.retried else "started"
+
     @property
     def tables_loaded(self) -> int:
         return len(self.tables(LOADED))

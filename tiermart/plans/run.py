@@ -10,6 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tiermart.model import STAMP_COLUMNS
 from tiermart.plans.alerts import AlertHandler, raise_alert
 from tiermart.plans.outcomes import CheckResult, NoInputError, RunSummary, TableLoad
 from tiermart.quality.checks import CONSTRAINT, ERROR, ROW_COUNT, Check, evaluate
@@ -24,8 +25,7 @@ _COUNT_ROWS = Check("rows_inserted", CONSTRAINT, ROW_COUNT, verdict="true")
 
 def stamp(rows: DataFrame, snapshot_id: str, run_id: str, loaded_at: datetime) -> DataFrame:
     """Add the snapshot that rows are published under, the run that loads them, and its time."""
-    stamps = {"_snapshot_id": snapshot_id, "_run_id": run_id, "_inserted_at": loaded_at}
-    return rows.withColumns({name: F.lit(value) for name, value in stamps.items()})
+    return rows.withColumns(dict(zip(STAMP_COLUMNS, map(F.lit, (snapshot_id, run_id, loaded_at)))))
 
 
 class Run:

@@ -8,14 +8,12 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from tiermart.model import GOLD_TABLES, SILVER_TABLES, SOURCE_TABLES, Table, Tables
+from tiermart.model import GOLD_TABLES, SILVER_TABLES, SOURCE_TABLES, STAMP_COLUMNS, Table, Tables
 from tiermart.operators.frames import union_all
 from tiermart.operators.joins import lookup
 from tiermart.quality import checks
 from tiermart.quality.checks import CONSTRAINT, ERROR, WARNING, Check, ForeignKey, evaluate
 
-BRONZE_STAMPS = ("_snapshot_id", "_run_id", "_inserted_at", "_source_file")
-
 # Bronze asks less of reviews and payments than their full key.
 BRONZE_KEYS = {name: table.key for name, table in SOURCE_TABLES.items()} | {
     "order_reviews": ("review_id",),
@@ -95,7 +93,7 @@ def bronze_checks(name: str, columns: Sequence[str]) -> list[Check]:
     key = BRONZE_KEYS[name]
     return [
         checks.not_empty(),
-        checks.has_columns([*key, *BRONZE_STAMPS], columns),
+        checks.has_columns([*key, *STAMP_COLUMNS, "_source_file"], columns),
         *map(checks.key_filled, key),
     ]
 

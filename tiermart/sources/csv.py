@@ -58,7 +58,6 @@ def csv_records(spark: SparkSession, path: str, line_ending: str = "\n") -> Data
     return spark.read.schema("first_field string").options(**options).csv(path)
 
 
-def write_csv(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
-    """Write text rows to a new folder, optionally with a subfolder per value of one column."""
-    writer = rows.write.options(**WRITE_OPTIONS)
-    (writer.partitionBy(partition_by) if partition_by else writer).csv(folder)
+def write_csv(rows: DataFrame, folder: str, *partition_by: str) -> None:
+    """Write text rows to a new folder, with subfolders by the values of any given columns."""
+    rows.write.options(**WRITE_OPTIONS).partitionBy(*partition_by).csv(folder)

@@ -19,6 +19,12 @@ from tiermart.storage.files import Files
 MAX_BUFFERED_BYTES = 128 * 2**20
 _CHUNK_BYTES = 8 * 2**20
 
+MANIFEST_SCHEMA = """
+    snapshot_id string, fingerprint string, folder string, extracted_at timestamp,
+    tables map<string, struct<
+        filename string, file_hash string, size_bytes bigint, header string, row_count bigint>>
+"""
+
 
 @dataclass(frozen=True)
 class DeliveredTable:

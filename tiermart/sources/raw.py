@@ -108,6 +108,9 @@ class RawTables:
     def current_tables(self) -> dict[str, DataFrame]:
         return {name: self.current(name) for name in self.names}
 
+    def tables_as_of(self, snapshot_id: str) -> dict[str, DataFrame]:
+        return {name: self.read(name, self.version_as_of(name, snapshot_id)) for name in self.names}
+
     def current_snapshot_id(self, name: str) -> str | None:
         return self.versions[name][-1].snapshot_id if self.versions[name] else None
 

@@ -12,7 +12,7 @@ from tiermart.model import BRONZE, GOLD, GOLD_TABLES, LAYER_TABLES, stored_schem
 from tiermart.operators.frames import small_frame
 from tiermart.operators.picks import last_per_key
 from tiermart.session import use_utc
-from tiermart.sources.manifest import Manifest
+from tiermart.sources.manifest import MANIFEST_SCHEMA, Manifest
 from tiermart.sources.raw import BronzeInput
 from tiermart.storage.files import Files, path_segment
 from tiermart.storage.keyed import KeyedTable
@@ -119,6 +119,16 @@ class Warehouse:
         paths = self._files.glob(f"{self.root}/manifests/[0-9]*={wanted}.json")
         return Manifest.from_json(self._files.read_text(paths[-1])) if paths else None
 
+    def deliveries(self) -> DataFrame:
+        """All saved manifests as a table, with one row per delivery and table in it."""
+        folder = f"{self.root}/manifests"
+        manifests = small_frame(self.spark, [], MANIFEST_SCHEMA)
+        if self._files.exists(folder):
+            manifests = self.spark.read.json(folder, MANIFEST_SCHEMA, multiLine=True)
+        return manifests.selectExpr("*", "explode(tables) AS (table_name, file)").select(
+            "snapshot_id", "fingerprint", "extracted_at", "table_name", "file.*"
+        )
+
     def unused_folders(self) -> list[str]:
         """Folders of loads that failed or were replaced, for a retention job to remove.
 

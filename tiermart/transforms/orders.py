@@ -7,7 +7,7 @@ leaves one-to-one joins that share a single partitioning by `order_id`.
 
 from pyspark.sql import DataFrame
 
-from tiermart.functions.measures import money_total
+from tiermart.functions.measures import money_total, month_of
 from tiermart.model import Tables
 from tiermart.operators.frames import summarize
 from tiermart.operators.joins import lookup
@@ -18,6 +18,7 @@ SALES_TABLES = ("order_items", "orders", "customers")
 FACT_TABLES = (*SALES_TABLES, "order_payments", "order_reviews")
 
 REVENUE = money_total("price + freight_value")
+PURCHASE_MONTH = f"{month_of('order_purchase_ts')} AS year_month"
 DELIVERY_METRICS = ("days_to_deliver", "days_delivery_vs_estimate", "delivered_on_time")
 
 
