@@ -1,7 +1,7 @@
 """Independent statements, in DuckDB's SQL, of what the queries return. Tests compare the two.
 
 A query's statement is the file `sql/<query name>.sql` beside its code. It may use the relations
-that `sources/sql/clean_rows.sql` defines and, by name, the other statements it says it builds on.
+of `sources/sql/clean_rows.sql`, the casts below, and the statements that it says it builds on.
 """
 
 import inspect
@@ -13,24 +13,52 @@ _PACKAGE = Path(__file__).parent
 _BUILDS_ON = re.compile(r"^-- Builds on: (.+)$", re.MULTILINE)
 
 
-def _dependencies(statement: str) -> dict[str, str]:
+def _unpadded(pattern: str, group: int = 1) -> str:
+    return f"regexp_extract(@, '^[[:space:]]*{pattern}[[:space:]]*$', {group})"
+
+
+_WHOLE = _unpadded(r"([+-]?\d+)")
+_NUMBER = _unpadded(r"([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)")
+_DATE = _unpadded(r"(\d{4}-\d\d-\d\d)")
+_MOMENT = (
+    r"(\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)"
+    r"(?:Z|([+-]\d\d:[0-5]\d))?"
+)
+_LOCAL_TIME = f"try_cast({_DATE} || {_unpadded(_MOMENT)} AS TIMESTAMP)"
+_ZONE = f"coalesce(try_cast(ltrim({_unpadded(_MOMENT, 2)}, '+') AS INTERVAL), INTERVAL 0 HOUR)"
+
+# What `as_<kind>(column)` stands for in a statement, with @ for the column.
+CASTS = {
+    "as_int": f"try_cast({_WHOLE} AS INT)",
+    "as_double": f"if(isfinite(try_cast({_NUMBER} AS DOUBLE)), try_cast({_NUMBER} AS DOUBLE), NULL)",
+    "as_money": f"try_cast({_NUMBER} AS DECIMAL(12, 2))",
+    "as_time": f"if(year({_LOCAL_TIME}) >= 1, {_LOCAL_TIME} - {_ZONE}, NULL)",
+    "as_state": "upper(trim(@, ' '))",
+}
+
+
+def _dependencies(statement: str, folders: list[Path]) -> dict[str, str]:
     """The statements that this one builds on, directly or not, each after those it needs."""
     found = {}
     for line in _BUILDS_ON.findall(statement):
         for name in line.split(", "):
-            text = next(_PACKAGE.glob(f"*/sql/{name}.sql")).read_text()
-            found |= _dependencies(text) | {name: text}
+            paths = (folder / f"{name}.sql" for folder in folders)
+            text = next(filter(Path.exists, paths)).read_text()
+            found |= _dependencies(text, folders) | {name: text}
     return found
 
 
-def over_clean_rows(statement: str) -> str:
-    """Make a statement self-contained, so that it needs only the raw tables as views."""
+def over_clean_rows(statement: str, folder: Path = _PACKAGE) -> str:
+    """Make a statement self-contained, so that it needs only the stored tables as views."""
     shared = (_PACKAGE / "sources" / "sql" / "clean_rows.sql").read_text().rstrip()
-    named = "".join(f",\n{name} AS (\n{text})" for name, text in _dependencies(statement).items())
-    return f"{shared}{named}\nSELECT * FROM (\n{statement}\n)"
+    needed = _dependencies(statement, [folder, *_PACKAGE.glob("*/sql")])
+    named = "".join(f",\n{name} AS (\n{text})" for name, text in needed.items())
+    whole = f"{shared}{named}\nSELECT * FROM (\n{statement}\n)"
+    call = rf"\b({'|'.join(CASTS)})\((\w+)\)"
+    return re.sub(call, lambda found: CASTS[found[1]].replace("@", found[2]), whole)
 
 
 def expected_sql(query: Callable) -> str | None:
     """The self-contained statement for a query function; None if its result is not fixed."""
     path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    return over_clean_rows(path.read_text()) if path.exists() else None
+    return over_clean_rows(path.read_text(), path.parent) if path.exists() else None

@@ -90,16 +90,14 @@ def has_columns(expected: Sequence[str], actual: Sequence[str]) -> Check:
     return Check("schema", ERROR, str(len(missing)), details)
 
 
-def key_filled(column: str) -> Check:
-    """A key column holds no null. The ratio is the share of rows where it does."""
+def key_filled(column: str, with_rate: bool = False) -> Check:
+    """A key column holds no null. `with_rate`, the share of null rows is given as the ratio."""
     nulls = f"count_if({column} IS NULL)"
+    details = {"column": _text(column), "total": ROW_COUNT, "null_count": nulls}
+    if not with_rate:
+        return Check(f"pk_null_{column}", ERROR, nulls, details)
     rate = _share(nulls, ROW_COUNT)
-    details = {
-        "column": _text(column),
-        "total": ROW_COUNT,
-        "null_count": nulls,
-        "null_rate": f"round({rate}, 4)",
-    }
+    details["null_rate"] = f"round({rate}, 4)"
     return Check(f"pk_null_{column}", ERROR, nulls, details, ratio=rate)
 
 

@@ -119,7 +119,7 @@ def dq_silver_cross(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_suite_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of all 71 silver checks on the current delivery, with their details."""
+    """A dry run of all 71 silver checks on the current delivery."""
     raw = RawTables(spark, data_dir)
 
     def table_checks(name: str) -> list[Check]:
@@ -127,7 +127,7 @@ def dq_suite_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
     per_table = _candidate_results(raw, SILVER_TABLES, table_checks)
     across = rules.silver_cross_results(clean_tables(raw.current_tables()))
-    return _stored(per_table.unionByName(across)).select(*_VERDICT, "details")
+    return _stored(per_table.unionByName(across)).select(*_VERDICT, "ratio")
 
 
 def dq_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +151,7 @@ def dq_gold_cross(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_suite_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of all 31 gold checks on the current valid rows, with their details."""
+    """A dry run of all 31 gold checks on the current valid rows."""
     silver = current_clean_tables(spark, data_dir, _STAR_SOURCES)
     star = _star_schema(silver)
     results = [
@@ -159,7 +159,7 @@ def dq_suite_gold(spark: SparkSession, data_dir: str) -> DataFrame:
         rules.gold_ratio_results(star, silver),
         rules.gold_cross_results(star, silver),
     ]
-    return _stored(union_all(results)).select(*_VERDICT, "details")
+    return _stored(union_all(results)).select(*_VERDICT, "ratio")
 
 
 def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,7 +94,7 @@ def bronze_checks(name: str, columns: Sequence[str]) -> list[Check]:
     return [
         checks.not_empty(),
         checks.has_columns([*key, *STAMP_COLUMNS, "_source_file"], columns),
-        *map(checks.key_filled, key),
+        *(checks.key_filled(column, with_rate=True) for column in key),
     ]
 
 

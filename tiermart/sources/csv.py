@@ -5,6 +5,8 @@ field with a comma, quote or line break is quoted and its quotes are doubled. A
 ordinary character.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tiermart.model import Table
@@ -19,8 +21,8 @@ READ_OPTIONS = {
     "escape": '"',
     # Left unset, this defaults to NUL, and a NUL after a quote is dropped.
     "charToEscapeQuoteEscaping": '"',
-    # Any marker but the empty one keeps "" apart from null. No text is expected to equal it.
-    "nullValue": "\0null\0",
+    # Any marker but the empty one keeps "" apart from null, and no text equals a random one.
+    "nullValue": uuid4().hex,
     # Detecting the line ending would also rewrite the line breaks inside values.
     "lineSep": "\n",
     # Pruned columns are not parsed, and a wrong field count would go unnoticed.
