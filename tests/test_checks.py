@@ -49,5 +49,6 @@ def test_verdict(spark, check, rows, observed, passed):
 def test_orphans_are_counted_by_row_and_include_null(spark):
     child = small_frame(spark, [("a",), ("b",), ("b",), (None,)], "link string")
     parent = small_frame(spark, [("a",), ("a",), (None,)], "id string")
-    result = ForeignKey("child", "link", "parent", "id", ERROR).evaluate("x", child, parent).first()
-    assert (result.observed, result.passed) == (3, False)
+    link = ForeignKey("child", "link", "parent", "id", ERROR)
+    result = checks.integrity_results({"child": child, "parent": parent}, {"linked": link}).first()
+    assert (result.table_name, result.observed, result.passed) == ("child", 3, False)

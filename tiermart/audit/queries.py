@@ -70,13 +70,14 @@ def latest_good_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the log of check results into a table with one result per run, table and check.
 
-    Failures are merged first, so that they can be looked into while the far more numerous
-    passes are still being taken in. The order of merges does not affect the final table.
+    The table is backfilled up to the last day of the log, and that day is merged in on top, as a
+    daily job would go on to do. How the log is cut into merges does not affect the final table.
     """
     events = LoadHistory(spark, data_dir).check_events()
+    last_day = events.selectExpr("date_trunc('day', max(checked_at))").scalar()
     store = ResultStore(spark, scratch_folder(spark, "results"))
-    store.merge(events.where("NOT passed"))
-    store.merge(events.where("passed"))
+    store.merge(events.where(events.checked_at < last_day))
+    store.merge(events.where(events.checked_at >= last_day))
     return store.read().select(*RESULT_KEY, "passed", "severity", "details", "checked_at")
 
 

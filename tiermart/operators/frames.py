@@ -1,6 +1,6 @@
 """Short forms for building and combining DataFrames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -15,6 +15,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def stacked(tables: Mapping[str, DataFrame], *columns: str) -> DataFrame:
+    """The rows of several tables as one, with their `table_name` and the given shared columns."""
+    return union_all(
+        rows.selectExpr(f"'{name}' AS table_name", *columns) for name, rows in tables.items()
+    )
+
+
 def summarize(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
     """Group by the SQL expressions in `keys` and compute the named SQL aggregates."""
     return rows.groupBy(*map(F.expr, keys)).agg(

@@ -64,6 +64,6 @@ def _complete(run: Run, alert_handlers: Iterable[AlertHandler]) -> RunSummary:
     run.load_tables([rules.FACT], prepare)
     if not run.is_loaded(rules.FACT):
         return run.close(alert_handlers=alert_handlers)
-    gold = run.warehouse.snapshot(GOLD, run.snapshot_id)
+    gold = run.published_tables()
     ratios = rules.gold_ratio_results(gold, silver)
     return run.close(rules.gold_cross_results(gold, silver).unionByName(ratios), alert_handlers)

@@ -11,7 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from tiermart.model import LAYER_TABLES, SCREENED
-from tiermart.operators.frames import summarize, union_all
+from tiermart.operators.frames import stacked, summarize
 from tiermart.operators.validity import PUBLISHED, rows_with_disposition
 from tiermart.plans.alerts import AlertHandler
 from tiermart.plans.outcomes import NoInputError, RunSummary, TableLoad
@@ -66,8 +66,5 @@ def quarantined_tables(warehouse: Warehouse, snapshot_id: str) -> dict[str, Data
 
 def disposition_counts(warehouse: Warehouse, snapshot_id: str) -> DataFrame:
     """How many stored rows of each screened table met each fate."""
-    fates = union_all(
-        rows.selectExpr(f"'{name}' AS table_name", "disposition")
-        for name, rows in warehouse.snapshot(SCREENED, snapshot_id).items()
-    )
+    fates = stacked(warehouse.snapshot(SCREENED, snapshot_id), "disposition")
     return summarize(fates, ["table_name", "disposition"], row_count="count(*)")

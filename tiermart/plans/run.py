@@ -40,6 +40,8 @@ class Run:
         self.loads: dict[str, TableLoad] = {}
         self.skipped: list[str] = []
         self.retried: list[str] = []
+        earlier = warehouse.published_loads(layer, snapshot_id).collect()
+        self._published: dict[str, Row | TableLoad] = {load.table_name: load for load in earlier}
 
     @classmethod
     def start(
@@ -63,6 +65,11 @@ class Run:
     def is_loaded(self, table_name: str) -> bool:
         return table_name in self.loads and self.loads[table_name].status == LOADED
 
+    def published_tables(self) -> dict[str, DataFrame]:
+        """The snapshot as readers see it now: this run's tables, and older rows where it has none."""
+        folders = {name: load.folder for name, load in self._published.items()}
+        return self.warehouse.tables_in(self.layer, folders)
+
     def write_and_audit(
         self, table_name: str, rows: DataFrame, checks: Sequence[Check], gated: bool = True
     ) -> TableLoad:
@@ -95,8 +102,6 @@ class Run:
         due = [name for name in names if not self.is_loaded(name)]
         self.skipped += [name for name in names if name not in due]
         self.retried += [name for name in due if name in self.loads]
-        published = self.warehouse.published_loads(self.layer, self.snapshot_id).collect()
-        rows_before = {load.table_name: load.rows_inserted for load in published}
         self._record(*({"table_name": name, "status": PENDING} for name in due))
 
         def attempt(name: str) -> None:
@@ -105,13 +110,7 @@ class Run:
             except Exception as error:
                 logger.debug("%s.%s raised", self.layer, name, exc_info=True)
                 load = TableLoad(name, FAILED, message=_reason(error))
-            if load.status == LOADED:
-                load = replace(load, rows_deleted=rows_before.get(name, 0))
-                logger.info("%s.%s: %d rows loaded", self.layer, name, load.rows_inserted)
-            else:
-                logger.error("%s.%s: %s, %s", self.layer, name, load.status, load.message)
-            self._record(asdict(load))
-            self.loads[name] = load
+            self._commit(load)
 
         concurrently(self.warehouse.spark, attempt, due)
 
@@ -135,6 +134,19 @@ class Run:
         raise_alert(summary, alert_handlers)
         return summary
 
+    def _commit(self, load: TableLoad) -> None:
+        name = load.table_name
+        if load.folder and name in self._published:
+            load = replace(load, rows_deleted=self._published[name].rows_inserted)
+        self._record(asdict(load))
+        self.loads[name] = load
+        if load.folder:
+            self._published[name] = load
+        if load.status == LOADED:
+            logger.info("%s.%s: %d rows loaded", self.layer, name, load.rows_inserted)
+        else:
+            logger.error("%s.%s: %s, %s", self.layer, name, load.status, load.message)
+
     def _record(self, *events: dict) -> None:
         self.warehouse.ledger.record(self.layer, self.snapshot_id, self.run_id, events)
 

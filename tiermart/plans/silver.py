@@ -88,5 +88,4 @@ def load_silver_tables(
 def _close(run: Run, alert_handlers: Iterable[AlertHandler]) -> RunSummary:
     if not any(map(run.is_loaded, SILVER_TABLES)):
         return run.close(alert_handlers=alert_handlers)
-    published = run.warehouse.snapshot(SILVER, run.snapshot_id)
-    return run.close(rules.silver_cross_results(published), alert_handlers)
+    return run.close(rules.silver_cross_results(run.published_tables()), alert_handlers)

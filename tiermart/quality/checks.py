@@ -5,15 +5,15 @@ function here that returns a DataFrame gives one row per check, with the columns
 check_name, severity, observed, passed, ratio and details (a JSON object).
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tiermart.model import STATE_LENGTH, Field, Table
-from tiermart.operators.frames import summarize
+from tiermart.model import STATE_LENGTH, Field, Table, Tables
+from tiermart.operators.frames import summarize, union_all
 
 # A broken constraint fails a load, a failed error check rejects it, and a warning blocks nothing.
 CONSTRAINT, ERROR, WARNING = "constraint", "error", "warning"
@@ -65,7 +65,14 @@ def evaluate(
 
     An empty table that is not grouped still gets all its results.
     """
-    results = ", ".join(check.result_sql(table_name) for check in checks)
+    return evaluate_for_tables(rows, [(table_name, check) for check in checks], by)
+
+
+def evaluate_for_tables(
+    rows: DataFrame, checks: Sequence[tuple[str, Check]], by: Sequence[str] = ()
+) -> DataFrame:
+    """Like `evaluate`, for rows drawn from several tables; each check names the one it judges."""
+    results = ", ".join(check.result_sql(table_name) for table_name, check in checks)
     return summarize(rows, by, results=f"array({results})").selectExpr(*by, "inline(results)")
 
 
@@ -190,22 +197,40 @@ class ForeignKey:
     parent_column: str
     severity: str
 
-    def orphans(self, child: DataFrame, parent: DataFrame) -> DataFrame:
-        """The values without a parent as `missing_key`, null included, and their `orphan_rows`.
 
-        The child is counted per value first, so the join is one to one whatever the skew.
-        """
-        counts = summarize(child, [f"{self.column} AS missing_key"], orphan_rows=ROW_COUNT)
-        keys = parent.selectExpr(f"{self.parent_column} AS parent_key")
-        return counts.join(keys, F.expr("missing_key = parent_key"), "left_anti")
+def orphans(tables: Tables, links: Sequence[ForeignKey]) -> DataFrame:
+    """Per `link`, given as its position, each `missing_key` without a parent and its `orphan_rows`.
 
-    def evaluate(self, name: str, child: DataFrame, parent: DataFrame) -> DataFrame:
-        """The result of the check, under the given name."""
-        orphans = "coalesce(sum(orphan_rows), 0)"
+    Null finds no parent. Each table is read once and emits its keys and its pointers, and a single
+    aggregation brings them together, in which a hot key shrinks to one row per task.
+    """
+    marks = defaultdict(dict)
+    for number, link in enumerate(links):
+        target = _text(f"{link.parent}.{link.parent_column}")
+        marks[link.child][number] = f"{target}, string({link.column}), {number}"
+        marks[link.parent][target] = f"{target}, string({link.parent_column}), -1"
+    emitted = union_all(
+        tables[name].selectExpr(f"stack({len(own)}, {', '.join(own.values())}) AS (target, id, link)")
+        for name, own in marks.items()
+    )
+    pointers = ", ".join(f"count_if(link = {number})" for number in range(len(links)))
+    return (
+        summarize(emitted, ["target", "id"], found="some(link = -1)", counts=f"array({pointers})")
+        .where("id IS NULL OR NOT found")
+        .selectExpr("id AS missing_key", "posexplode(counts) AS (link, orphan_rows)")
+        .where("orphan_rows > 0")
+    )
+
+
+def integrity_results(tables: Tables, links: Mapping[str, ForeignKey]) -> DataFrame:
+    """Check foreign keys, given by the name of their check, by counting rows without a parent."""
+    checks = []
+    for number, (name, link) in enumerate(links.items()):
+        count = f"coalesce(sum(if(link = {number}, orphan_rows, 0)), 0)"
         details = {
-            "orphan_count": orphans,
-            "parent_table": _text(self.parent),
-            "parent_col": _text(self.parent_column),
+            "orphan_count": count,
+            "parent_table": _text(link.parent),
+            "parent_col": _text(link.parent_column),
         }
-        check = Check(name, self.severity, orphans, details)
-        return evaluate(self.orphans(child, parent), self.child, [check])
+        checks.append((link.child, Check(name, link.severity, count, details)))
+    return evaluate_for_tables(orphans(tables, list(links.values())), checks)

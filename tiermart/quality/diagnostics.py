@@ -1,14 +1,20 @@
 """Reports that show what lies behind a failed check, so that it can be fixed at the source."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiermart.functions.casts import is_unreadable
 from tiermart.functions.measures import money_total
 from tiermart.model import SOURCE_TABLES, Tables
-from tiermart.operators.frames import summarize, union_all
-from tiermart.quality.checks import ForeignKey
+from tiermart.operators.frames import small_frame, summarize, union_all
+from tiermart.operators.joins import lookup
+from tiermart.quality.checks import ForeignKey, orphans
+from tiermart.sources.raw import RawTables
+from tiermart.storage.scratch import materialize
 from tiermart.transforms.orders import REVENUE
+from tiermart.transforms.silver import clean_tables
 
 
 def unreadable_values(bronze: Tables) -> DataFrame:
@@ -39,42 +45,64 @@ def unreadable_values(bronze: Tables) -> DataFrame:
 
 
 def column_profile(bronze: Tables) -> DataFrame:
-    """Nulls, blanks, exact distinct count and lengths of every source column of every version."""
+    """Nulls, blanks, exact distinct count and lengths of every source column of every version.
+
+    Every cell takes part in the distinct count, so it carries a number instead of two names.
+    """
+    columns = [(name, column) for name in bronze for column in SOURCE_TABLES[name].source_columns]
 
     def cells(name: str, rows: DataFrame) -> DataFrame:
-        named = rows.selectExpr("*", f"'{name}' AS table_name", "_snapshot_id AS snapshot_id")
-        columns = SOURCE_TABLES[name].source_columns
-        return named.unpivot(["table_name", "snapshot_id"], columns, "column_name", "value")
+        own = [f"{i}, {column}" for i, (table, column) in enumerate(columns) if table == name]
+        return rows.selectExpr("_snapshot_id", f"stack({len(own)}, {', '.join(own)}) AS (id, value)")
 
-    column = ["table_name", "snapshot_id", "column_name"]
     all_cells = union_all(cells(name, rows) for name, rows in bronze.items())
-    return summarize(
-        summarize(all_cells, [*column, "value"], copies="count(*)"),
-        column,
-        row_count="sum(copies)",
-        null_count="sum(if(value IS NULL, copies, 0))",
-        empty_count="sum(if(trim(value) = '', copies, 0))",
-        distinct_count="count(value)",
-        min_length="min(length(value))",
-        max_length="max(length(value))",
+    figures = {
+        "row_count": "sum(copies)",
+        "null_count": "sum(if(value IS NULL, copies, 0))",
+        "empty_count": "sum(if(trim(value) = '', copies, 0))",
+        "distinct_count": "count(value)",
+        "min_length": "min(length(value))",
+        "max_length": "max(length(value))",
+    }
+    values = summarize(all_cells, all_cells.columns, copies="count(*)")
+    names = small_frame(
+        all_cells.sparkSession,
+        [(i, *column) for i, column in enumerate(columns)],
+        "id int, table_name string, column_name string",
     )
+    profiles = summarize(values, ["_snapshot_id AS snapshot_id", "id"], **figures)
+    return profiles.join(names, "id").select("table_name", "snapshot_id", "column_name", *figures)
 
 
-def orphans_with_cause(
-    link: ForeignKey, clean: Tables, parent_history: DataFrame, current_snapshot_id: str | None
-) -> DataFrame:
-    """The values of a foreign key that find no valid parent, and why.
+def orphans_with_cause(raw: RawTables, links: Sequence[ForeignKey]) -> DataFrame:
+    """The values of foreign keys among the current valid rows that find no parent, and why.
 
-    `parent_history` has the parent's raw rows of all versions. The cause is invalid if the
-    current version has the key, removed if only an earlier one does, and otherwise unknown.
+    The cause is invalid if the parent's current version has the key, removed if only an earlier
+    one does, and otherwise unknown. The orphans are stored first: if they prove to be few, the
+    parents' whole history is searched for them without being shuffled.
     """
-    sightings = parent_history.groupBy(F.col(link.parent_column).alias("missing_key")).agg(
-        F.max(F.col("_snapshot_id") == current_snapshot_id).alias("is_current")
+    described = small_frame(
+        raw.spark,
+        [(number, link.child, link.column, link.parent) for number, link in enumerate(links)],
+        "link int, table_name string, column_name string, parent string",
+    )
+    unmatched = orphans(clean_tables(raw.current_tables()), links).join(described, "link")
+    missing = materialize(unmatched, "orphans")
+    delivered_keys = union_all(
+        raw.all_rows(parent).select(
+            F.lit(parent).alias("parent"),
+            F.col(column).alias("missing_key"),
+            (F.col("_snapshot_id") == raw.current_snapshot_id(parent)).alias("is_current"),
+        )
+        for parent, column in {link.parent: link.parent_column for link in links}.items()
+    )
+    key = ["parent", "missing_key"]
+    sightings = summarize(
+        lookup(delivered_keys, missing, key, "left_semi"), key, is_current="some(is_current)"
     )
-    orphans = link.orphans(clean[link.child], clean[link.parent])
-    return orphans.join(sightings, "missing_key", "left").selectExpr(
-        f"'{link.child}' AS table_name",
-        f"'{link.column}' AS column_name",
+    return missing.join(sightings, key, "left").selectExpr(
+        "table_name",
+        "column_name",
         "missing_key",
         "orphan_rows",
         "CASE WHEN is_current THEN 'invalid' WHEN NOT is_current THEN 'removed' "

@@ -177,13 +177,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys behind failed integrity checks, and what became of each parent."""
     raw = RawTables(spark, data_dir, _LINKED_TABLES)
-    clean = clean_tables(raw.current_tables())
-    return union_all(
-        diagnostics.orphans_with_cause(
-            link, clean, raw.all_rows(link.parent), raw.current_snapshot_id(link.parent)
-        )
-        for link in rules.SILVER_FOREIGN_KEYS
-    )
+    return diagnostics.orphans_with_cause(raw, rules.SILVER_FOREIGN_KEYS)
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,6 @@ class ResultStore:
         self._table.merge(check_events.to(self._table.struct), latest_results)
 
     def record(self, results: DataFrame) -> None:
-        """Take in results that were just evaluated and have been given a `run_id`."""
+        """Take in results that have a `run_id`. Being just evaluated, they are the newest."""
         stamps = f"{time.time_ns()} AS check_id", "current_timestamp() AS checked_at"
-        self.merge(results.selectExpr("*", *stamps))
+        self._table.upsert(results.selectExpr("*", *stamps).to(self._table.struct))

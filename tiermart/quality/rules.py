@@ -9,7 +9,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from tiermart.model import GOLD_TABLES, SILVER_TABLES, SOURCE_TABLES, STAMP_COLUMNS, Table, Tables
-from tiermart.operators.frames import union_all
+from tiermart.operators.frames import stacked, union_all
 from tiermart.operators.joins import lookup
 from tiermart.quality import checks
 from tiermart.quality.checks import CONSTRAINT, ERROR, WARNING, Check, ForeignKey, evaluate
@@ -143,36 +143,30 @@ def load_constraints(table: Table) -> list[Check]:
 
 def silver_cross_results(silver: Tables) -> DataFrame:
     """Missing parents, values out of range and times out of order in the silver tables."""
-    integrity = [
-        link.evaluate(
-            f"ref_integrity_{link.child}_{link.column}_to_{link.parent}",
-            silver[link.child],
-            silver[link.parent],
-        )
-        for link in SILVER_FOREIGN_KEYS
-    ]
+    links = {f"ref_integrity_{k.child}_{k.column}_to_{k.parent}": k for k in SILVER_FOREIGN_KEYS}
     values = [evaluate(silver[name], name, rules) for name, rules in SILVER_VALUE_CHECKS.items()]
-    return union_all(integrity + values)
+    return union_all([checks.integrity_results(silver, links), *values])
 
 
 def gold_ratio_results(gold: Tables, silver: Tables) -> DataFrame:
     """Whether each gold table kept enough of the rows of its silver source."""
-
-    def compare(name: str, source: str, minimum: float) -> DataFrame:
-        counts = {"silver_rows": "count_if(NOT is_gold)", "gold_rows": "count_if(is_gold)"}
-        check = checks.rows_kept(f"row_count_vs_silver_{source}", WARNING, minimum, **counts)
-        both = gold[name].selectExpr("true AS is_gold").union(silver[source].selectExpr("false"))
-        return evaluate(both, name, [check])
-
-    return union_all(compare(name, *rule) for name, rule in GOLD_ROW_RATIOS.items())
+    counted, ratios = {}, []
+    for name, (source, minimum) in GOLD_ROW_RATIOS.items():
+        counted |= {name: gold[name], source: silver[source]}
+        check = checks.rows_kept(
+            f"row_count_vs_silver_{source}",
+            WARNING,
+            minimum,
+            silver_rows=f"count_if(table_name = '{source}')",
+            gold_rows=f"count_if(table_name = '{name}')",
+        )
+        ratios.append((name, check))
+    return checks.evaluate_for_tables(stacked(counted), ratios)
 
 
 def gold_cross_results(gold: Tables, silver: Tables) -> DataFrame:
     """Fact rows without a dimension row, values out of range, and nulls that gold introduced."""
-    integrity = [
-        link.evaluate(f"ref_integrity_{link.column}_to_{link.parent}", gold[FACT], gold[link.parent])
-        for link in GOLD_FOREIGN_KEYS
-    ]
+    links = {f"ref_integrity_{k.column}_to_{k.parent}": k for k in GOLD_FOREIGN_KEYS}
     values = [evaluate(gold[name], name, rules) for name, rules in GOLD_VALUE_CHECKS.items()]
     # Only fact rows with a null can offend, so only they are matched with their silver order.
     suspects = gold[FACT].where("order_purchase_date IS NULL OR customer_unique_id IS NULL")
@@ -182,4 +176,4 @@ def gold_cross_results(gold: Tables, silver: Tables) -> DataFrame:
         checks.derived_from(FACT, "customer_unique_id", ["customer_id"]),
     ]
     lost = evaluate(lookup(suspects, orders, ["order_id"]), FACT, from_orders)
-    return union_all([*integrity, *values, lost])
+    return union_all([checks.integrity_results(gold, links), *values, lost])

@@ -11,7 +11,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
 from tiermart.model import SOURCE_TABLES
-from tiermart.operators.frames import summarize, union_all
+from tiermart.operators.frames import stacked, summarize
 from tiermart.sources.csv import csv_records
 from tiermart.storage.files import Files
 
@@ -79,12 +79,8 @@ def file_digests(
     spark: SparkSession, paths: Mapping[str, str], max_buffered_bytes: int = MAX_BUFFERED_BYTES
 ) -> DataFrame:
     """Table name, length, SHA-256 and first line of every file that is not empty."""
-    files = union_all(
-        spark.read.format("binaryFile")
-        .load(path)
-        .selectExpr(f"'{name}' AS table_name", "length", "_metadata.file_path AS uri", "content")
-        for name, path in paths.items()
-    )
+    contents = {name: spark.read.format("binaryFile").load(path) for name, path in paths.items()}
+    files = stacked(contents, "length", "_metadata.file_path AS uri", "content")
     digests = files.where(f"length <= {max_buffered_bytes}").selectExpr(
         "table_name",
         "length",
@@ -132,13 +128,11 @@ def count_records(
     """The number of records of each table, headers excluded, counted in one job."""
     counts = dict.fromkeys(tables, 0)
     if tables:
-        records = union_all(
-            csv_records(spark, f"{folder}/{table.filename}", table.line_ending or "\n").selectExpr(
-                f"'{name}' AS table_name"
-            )
+        records = {
+            name: csv_records(spark, f"{folder}/{table.filename}", table.line_ending or "\n")
             for name, table in tables.items()
-        )
-        counts.update(records.groupBy("table_name").count().collect())
+        }
+        counts.update(stacked(records).groupBy("table_name").count().collect())
     return counts
 
 

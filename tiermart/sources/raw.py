@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiermart.model import BRONZE, SOURCE_TABLES, stored_schema
-from tiermart.operators.frames import summarize, union_all
+from tiermart.operators.frames import stacked, summarize
 from tiermart.operators.validity import valid_rows
 from tiermart.session import use_utc
 
@@ -63,13 +63,9 @@ class RawTables:
     @cached_property
     def versions(self) -> dict[str, list[Version]]:
         """Each table's versions, oldest first. One job over two columns lists them all."""
-        stamps = union_all(
-            rows.selectExpr(f"'{name}' AS name", "_snapshot_id", "_inserted_at")
-            for name, rows in self._tables.items()
-        )
         listed = summarize(
-            stamps,
-            ["name", "_snapshot_id"],
+            stacked(self._tables, "_snapshot_id", "_inserted_at"),
+            ["table_name", "_snapshot_id"],
             loaded_at="unix_micros(max(_inserted_at))",
             row_count="count(*)",
         )

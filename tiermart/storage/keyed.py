@@ -44,8 +44,10 @@ class KeyedTable:
         base, *later = batches
         if all(batch.endswith("-insert") for batch in later):
             return self._scan(batches).selectExpr(*self.columns)
-        changes = last_per_key(self._scan(later), self.key, ["_batch"])
+        changes = self._scan(later)
         untouched = self._join(self._scan([base]), changes, "left_anti")
+        if len(later) > 1:
+            changes = last_per_key(changes, self.key, ["_batch"])
         return untouched.unionByName(changes.where("NOT _deleted")).selectExpr(*self.columns)
 
     def insert_if_absent(self, rows: DataFrame) -> DataFrame:

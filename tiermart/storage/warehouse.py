@@ -1,6 +1,7 @@
 """A warehouse folder: the tables of each layer by snapshot, delivery manifests and the ledger."""
 
 import time
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiermart.model import BRONZE, GOLD, GOLD_TABLES, LAYER_TABLES, stored_schema
-from tiermart.operators.frames import small_frame
+from tiermart.operators.frames import small_frame, stacked, summarize
 from tiermart.operators.picks import last_per_key
 from tiermart.session import use_utc
 from tiermart.sources.manifest import MANIFEST_SCHEMA, Manifest
@@ -65,14 +66,21 @@ class Warehouse:
 
     def snapshot(self, layer: str, snapshot_id: str) -> dict[str, DataFrame]:
         """All tables of a layer at one snapshot; those never published for it are empty."""
-        folders = {
-            load.table_name: [load.folder]
-            for load in self.published_loads(layer, snapshot_id).collect()
-        }
+        loads = self.published_loads(layer, snapshot_id).collect()
+        return self.tables_in(layer, {load.table_name: load.folder for load in loads})
+
+    def tables_in(self, layer: str, folders: Mapping[str, str]) -> dict[str, DataFrame]:
+        """All tables of a layer, each read from the given load's folder, or else empty."""
         return {
-            name: self._scan(layer, name, folders.get(name, [])) for name in LAYER_TABLES[layer]
+            name: self._scan(layer, name, [folders[name]] if name in folders else [])
+            for name in LAYER_TABLES[layer]
         }
 
+    def row_counts(self, layer: str, snapshot_id: str) -> DataFrame:
+        """The `rows_stored` in each table of a snapshot that has any, counted from its files."""
+        rows = stacked(self.snapshot(layer, snapshot_id))
+        return summarize(rows, ["table_name"], rows_stored="count(*)")
+
     def table(self, layer: str, name: str) -> DataFrame:
         """The rows of all snapshots of one table, told apart by `_snapshot_id`."""
         loads = self.published_loads(layer).where(F.col("table_name") == name)
