@@ -62,10 +62,12 @@ def area_under_curve(frame, risk, outcome):
 
 
 def products_by_person(data_dir, condition):
-    bought = defaultdict(set)
-    for row in expected_rows(f"FROM sold WHERE order_purchase_ts {condition}", data_dir):
-        bought[row["customer_unique_id"]].add(row["product_id"])
-    return bought
+    """Each person's distinct products, the latest first."""
+    bought = defaultdict(dict)
+    sales = f"FROM sold WHERE order_purchase_ts {condition} ORDER BY order_purchase_ts DESC, product_id"
+    for row in expected_rows(sales, data_dir):
+        bought[row["customer_unique_id"]][row["product_id"]] = None
+    return defaultdict(set, {person: products.keys() for person, products in bought.items()})
 
 
 @pytest.mark.parametrize("model", COVERAGE, ids=lambda model: model.__name__)
@@ -152,21 +154,46 @@ def test_recommendations_beat_the_best_sellers(spark, large_dir):
 
 def test_recommendations_equal_scoring_every_product_for_everyone(spark, data_dir):
     owned = products_by_person(data_dir, f"< {CUTOFF}")
-    buyers = Counter(product for products in owned.values() for product in products)
-    shared = Counter((a, b) for products in owned.values() for a in products for b in products)
-    prior, enough = recommendations.PRIOR_BUYERS, recommendations.MIN_SHARED_BUYERS
+    audiences = {
+        person: [None, *list(products)[: recommendations.TASTE_PRODUCTS]]
+        for person, products in owned.items()
+    }
+    people, buyers = Counter(), defaultdict(Counter)
+    for person, products in owned.items():
+        for audience in audiences[person]:
+            people[audience] += 1
+            buyers[audience].update(products)
 
-    def score(products, new):
-        rules = [shared[a, new] / (buyers[a] + prior) for a in products if shared[a, new] >= enough]
-        return max([buyers[new] / (len(owned) + prior), *rules])
+    def score(person, product):
+        return max(
+            buyers[audience][product] / (people[audience] + recommendations.PRIOR_PEOPLE)
+            for audience in audiences[person]
+            if audience is None or buyers[audience][product] >= recommendations.MIN_BUYERS
+        )
 
     expected = []
     for person, products in owned.items():
-        ranked = sorted((-score(products, new), new) for new in buyers if new not in products)
+        ranked = sorted((-score(person, new), new) for new in buyers[None].keys() - products)
         expected += [(person, place, new, -s) for place, (s, new) in enumerate(ranked[:5], start=1)]
     assert rows_of(queries.product_recommendations(spark, data_dir)) == sorted(expected)
 
 
+def test_resellers_who_own_nearly_everything_get_what_is_left(spark):
+    purchases = spark.range(3 * 100_000).selectExpr(
+        "string(id % 3) AS customer_unique_id",
+        "string(id DIV 3 + id % 3) AS product_id",
+        "TIMESTAMP '2023-01-01' AS order_purchase_ts",
+    )
+    assert rows_of(recommendations.recommend(purchases), "customer_unique_id", "product_id") == [
+        ("0", "100000"),
+        ("0", "100001"),
+        ("1", "0"),
+        ("1", "100001"),
+        ("2", "0"),
+        ("2", "1"),
+    ]
+
+
 def test_forecast_beats_the_long_run_average(spark, large_dir):
     averages = expected_rows(
         f"""

@@ -89,7 +89,7 @@ def test_repeated_order_counts_once_per_day_but_can_widen_its_times(feed, job):
     ]
 
 
-def test_payments_match_within_an_hour_whichever_side_comes_first(feed, job):
+def test_payments_match_once_within_an_hour_whichever_side_comes_first(tmp_path, feed, job):
     orders, payments, matcher = feed("orders"), feed("order_payments"), job(OrderPayments)
 
     def payment(minutes, snapshot="one"):
@@ -104,6 +104,8 @@ def test_payments_match_within_an_hour_whichever_side_comes_first(feed, job):
     for side, rows in arrivals:
         side.land(*rows)
         matcher.start(orders.stream, payments.stream).awaitTermination()
+    forget_last_commit(tmp_path)
+    matcher.start(orders.stream, payments.stream).awaitTermination()
     assert rows_of(matcher.matches(), "payment_sequential") == [(40,), (160,)]
 
 

@@ -1,80 +1,82 @@
-"""Recommending products by the rule "people who bought this also bought that"."""
+"""Recommending products by the rule "people who lately bought this also bought that".
+
+A person belongs to the *audience* of each of their latest few products, and to the audience of
+everyone, whose key is null. All of a person's purchases count for all their audiences. So the work
+is a fixed multiple of the purchases, even for a reseller who owns half the catalog.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiermart.operators.frames import summarize
-from tiermart.operators.itemsets import Baskets
 from tiermart.operators.joins import lookup
 from tiermart.operators.picks import top_per_key
 from tiermart.operators.sequences import with_range_blocks, with_totals_before
+from tiermart.storage.scratch import materialize
+
+# How many of a person's latest products stand for their present taste.
+TASTE_PRODUCTS = 5
+
+# One buyer in a product's audience is chance; it takes this many to make a rule.
+MIN_BUYERS = 2
 
-# One shared buyer is chance; it takes this many to make a rule.
-MIN_SHARED_BUYERS = 2
+# Added to the size of an audience, so that the rules of small ones count for less.
+PRIOR_PEOPLE = 5
 
-# Added to a product's buyers, so that rules from rarely bought products count for less.
-PRIOR_BUYERS = 5
+_PERSON = ["customer_unique_id"]
 
 
 def _page(rank: str) -> str:
     """Rules are fetched in pages of growing size: ranks 1 to 8, 9 to 16, 17 to 32 and so on."""
-    return f"int(greatest(length(bin({rank} - 1)), 3))"
+    return f"greatest(length(bin({rank} - 1)), 3)"
 
 
-def _ranked_rules(histories: Baskets) -> DataFrame:
-    """Rules from an `owned` product to a `product_id`, with their `score` and `rank` per product.
-
-    The rules from a null product apply to everyone, and score each product by its popularity.
-    """
-    buyers = histories.item_counts()
-    both_ways = histories.frequent_sets(MIN_SHARED_BUYERS, 2, 2).selectExpr(
-        "stack(2, items[0], items[1], items[1], items[0]) AS (item, product_id)",
-        "baskets AS shared",
-    )
-    learned = lookup(both_ways, buyers, ["item"]).selectExpr(
-        "item AS owned", "product_id", f"shared / (baskets + {PRIOR_BUYERS}) AS score"
+def _memberships(owned: DataFrame) -> DataFrame:
+    """One row per person and `audience`, with the number of `products` the person owns."""
+    latest = top_per_key(owned, _PERSON, ["bought_at DESC", "product_id"], TASTE_PRODUCTS)
+    tastes = summarize(latest, _PERSON, taste="collect_list(product_id)")
+    return tastes.join(summarize(owned, _PERSON, products="count(*)"), _PERSON).selectExpr(
+        *_PERSON, "products", "explode(array_append(taste, NULL)) AS audience"
     )
-    popular = buyers.selectExpr(
-        "string(NULL) AS owned",
-        "item AS product_id",
-        f"baskets / {histories.count + PRIOR_BUYERS} AS score",
-    )
-    rules = with_range_blocks(
-        learned.unionByName(popular), F.asc("owned"), F.desc("score"), F.asc("product_id")
-    )
-    ranked = with_totals_before(
-        rules, ["owned"], ["score DESC", "product_id"], "range_block", better="1"
+
+
+def _ranked_rules(owned: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Per audience, the products by `rank`. Their `score` is the share of it that bought them."""
+    buyers = summarize(
+        lookup(owned, memberships, _PERSON), ["audience", "product_id"], buyers="count(*)"
+    ).where(f"audience IS NULL OR (buyers >= {MIN_BUYERS} AND product_id != audience)")
+    sizes = summarize(memberships, ["audience"], people="count(*)")
+    rules = lookup(buyers, sizes, ["audience"], nulls_match=True).selectExpr(
+        "audience", "product_id", f"buyers / (people + {PRIOR_PEOPLE}) AS score"
     )
-    return ranked.selectExpr("owned", "product_id", "score", "better + 1 AS rank")
+    blocks = with_range_blocks(rules, F.asc("audience"), F.desc("score"), F.asc("product_id"))
+    order = ["score DESC", "product_id"]
+    ranked = with_totals_before(blocks, ["audience"], order, "range_block", better="1")
+    return ranked.selectExpr(*rules.columns, "better + 1 AS rank", f"{_page('better + 1')} AS page")
 
 
 def recommend(purchases: DataFrame, places: int = 5) -> DataFrame:
     """The best products that each `customer_unique_id` has not bought, by `place` and `score`.
 
-    A product scores the greatest confidence of any rule that leads to it from the person's
-    products, or its popularity if that is greater. Someone with n products can own at most n
-    entries of any list of rules, so the first n + `places` of each list give the exact answer.
+    A product gets its best score in any of the person's audiences. Someone with n products can own
+    at most n entries of a ranking, so the first n + `places` of each give the exact answer.
     """
-    histories = Baskets(purchases.selectExpr("customer_unique_id AS basket", "product_id AS item"))
-    people = summarize(histories.contents, ["basket"], depth=f"count(*) + {places}")
-    sources = lookup(histories.contents, people, ["basket"]).unionByName(
-        people, allowMissingColumns=True
-    )
-    requests = sources.selectExpr(
-        "basket",
-        "item AS owned",
-        "depth",
-        f"explode(sequence({_page('1')}, {_page('depth')})) AS page",
+    owned = materialize(
+        summarize(purchases, [*_PERSON, "product_id"], bought_at="max(order_purchase_ts)"), "owned"
     )
-    rules = _ranked_rules(histories).selectExpr("*", f"{_page('rank')} AS page")
-    offers = lookup(requests, rules, ["owned", "page"], nulls_match=True).where("rank <= depth")
+    memberships = materialize(_memberships(owned), "audiences")
+    depth = f"products + {places}"
+    requests = memberships.selectExpr("*", f"explode(sequence({_page('1')}, {_page(depth)})) AS page")
+    offers = lookup(
+        requests, _ranked_rules(owned, memberships), ["audience", "page"], nulls_match=True
+    ).where(f"rank <= {depth}")
 
-    bought = histories.contents.selectExpr("basket", "item AS product_id", "double(NULL) AS score")
+    bought = owned.selectExpr(*_PERSON, "product_id", "double(NULL) AS score")
     candidates = summarize(
         offers.select(*bought.columns).unionByName(bought),
-        ["basket AS customer_unique_id", "product_id"],
+        [*_PERSON, "product_id"],
         is_new="every(score IS NOT NULL)",
         score="max(score)",
     ).where("is_new")
-    best = top_per_key(candidates, ["customer_unique_id"], ["score DESC", "product_id"], places)
-    return best.select("customer_unique_id", "place", "product_id", "score")
+    best = top_per_key(candidates, _PERSON, ["score DESC", "product_id"], places)
+    return best.select(*_PERSON, "place", "product_id", "score")

@@ -29,6 +29,11 @@ def summarize(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFr
     )
 
 
+def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The `row_count` of each `table_name` that has any rows, counted in one job."""
+    return summarize(stacked(tables), ["table_name"], row_count="count(*)")
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few rows of metadata.
 

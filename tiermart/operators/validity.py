@@ -14,6 +14,7 @@ from tiermart.model import STATE_LENGTH, Table
 from tiermart.operators.frames import summarize
 from tiermart.operators.joins import lookup
 from tiermart.operators.picks import mark_first
+from tiermart.storage.scratch import materialize
 
 PUBLISHED = "published"
 
@@ -56,7 +57,7 @@ def sound_rows(typed: DataFrame, table: Table) -> DataFrame:
 
 
 def _key_extremes(typed: DataFrame, table: Table, within: Sequence[str]) -> DataFrame:
-    """Per key, the number of sound rows and the least and greatest of them.
+    """Per key, the least and the greatest of its sound rows.
 
     They agree exactly if all sound rows of the key do. Two rows per key and task cross the one
     shuffle, however often the key repeats. Only the leading key column, which is text, is
@@ -70,7 +71,6 @@ def _key_extremes(typed: DataFrame, table: Table, within: Sequence[str]) -> Data
         keys,
         _least="min(_values)",
         _greatest="max(_values)",
-        _sound_rows="count(_values)",
     )
 
 
@@ -86,28 +86,25 @@ def rows_with_disposition(raw: DataFrame, table: Table) -> DataFrame:
     `disposition` is published for the valid rows. For the others it is the first that applies of
     null_key, null_required, long_state, repeat (all but one of equal sound rows) and
     key_conflict, and the struct `raw` has their source text.
+
+    The repeated keys are found first, from the key columns alone. If they prove to be few, only
+    their rows and the unsound ones are ever shuffled.
     """
     typed = typed_rows(raw, table, [f"struct({', '.join(table.source_columns)}) AS raw"])
-    extremes = _key_extremes(typed, table, ())
-    published = extremes.where("_sound_rows > 0 AND _least = _greatest").selectExpr(
-        *table.key, "_least.*", f"'{PUBLISHED}' AS disposition"
+    repeated_keys = summarize(typed, table.key, _copies="count(*)").where("_copies > 1")
+    judged = lookup(typed, materialize(repeated_keys, "repeated-keys"), table.key, "left").selectExpr(
+        "*", f"{_fault(table)} AS _fault"
     )
-    repeated_keys = extremes.where("_sound_rows > 1").selectExpr(
+    is_plain = "_copies IS NULL AND _fault IS NULL"
+    suspects = materialize(judged.where(f"NOT ({is_plain})"), "suspects")
+    conflicts = _key_extremes(suspects, table, ()).selectExpr(
         *table.key, "_least != _greatest AS _conflict"
     )
-    suspects = (
-        lookup(typed, repeated_keys, table.key, "left")
-        .selectExpr("*", f"{_fault(table)} AS _fault")
-        .where("_fault IS NOT NULL OR _conflict IS NOT NULL")
-    )
-    set_aside = (
-        mark_first(suspects, table.columns, ["raw"])
-        .selectExpr(
-            *table.columns,
-            "raw",
-            "CASE WHEN _fault IS NOT NULL THEN _fault WHEN NOT is_first THEN 'repeat' "
-            "WHEN _conflict THEN 'key_conflict' END AS disposition",
-        )
-        .where("disposition IS NOT NULL")
-    )
-    return set_aside.unionByName(published, allowMissingColumns=True)
+    sorted_out = mark_first(lookup(suspects, conflicts, table.key, "left"), table.columns, ["raw"])
+    fates = sorted_out.selectExpr(
+        "*",
+        "CASE WHEN _fault IS NOT NULL THEN _fault WHEN NOT is_first THEN 'repeat' "
+        f"WHEN _conflict THEN 'key_conflict' ELSE '{PUBLISHED}' END AS disposition",
+    ).selectExpr(*table.columns, "disposition", f"if(disposition = '{PUBLISHED}', NULL, raw) AS raw")
+    plain = judged.where(is_plain).selectExpr(*table.columns, f"'{PUBLISHED}' AS disposition")
+    return fates.unionByName(plain, allowMissingColumns=True)

@@ -65,7 +65,10 @@ def silver_quarantine_build(spark: SparkSession, data_dir: str) -> DataFrame:
     if not raw.snapshots:
         return small_frame(spark, [], "table_name string, disposition string, row_count bigint")
     warehouse = scratch_warehouse(spark)
-    return disposition_counts(warehouse, screen_snapshot(warehouse, bronze=raw).snapshot_id)
+    run = screen_snapshot(warehouse, bronze=raw)
+    if run.status == FAILED:
+        raise RuntimeError(f"screening did not finish, so counts would be partial: {run.message}")
+    return disposition_counts(warehouse, run.snapshot_id)
 
 
 def atomic_table_commit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tiermart.model import LAYER_TABLES
-from tiermart.operators.frames import small_frame
+from tiermart.operators.frames import small_frame, table_sizes
 from tiermart.plans.outcomes import RunSummary
 from tiermart.storage.warehouse import Warehouse
 
@@ -41,6 +41,6 @@ def table_report(spark: SparkSession, runs: Iterable[RunSummary]) -> DataFrame:
 
 def verified_table_report(warehouse: Warehouse, run: RunSummary) -> DataFrame:
     """A run's `table_report` with `rows_stored`: what the snapshot's published files hold now."""
-    stored = warehouse.row_counts(run.layer, run.snapshot_id)
+    stored = table_sizes(warehouse.snapshot(run.layer, run.snapshot_id))
     report = table_report(warehouse.spark, [run]).join(stored, "table_name", "left")
-    return report.fillna(0, "rows_stored")
+    return report.selectExpr("*", "coalesce(row_count, 0) AS rows_stored").drop("row_count")

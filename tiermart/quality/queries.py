@@ -48,11 +48,16 @@ def _candidate_results(
     )
 
 
-def _gold_key_results(star: Tables) -> DataFrame:
-    return union_all(
-        evaluate(star[name], name, rules.key_checks(GOLD_TABLES[name]))
-        for name in rules.GOLD_ROW_RATIOS
-    )
+def _gold_table_results(star: Tables, silver: Tables) -> DataFrame:
+    """Key checks and row ratios. The ratios reuse the counts, so no gold table is built twice."""
+    measurements = []
+    for name, (source, _) in rules.GOLD_ROW_RATIOS.items():
+        measurements.append(evaluate(star[name], name, rules.key_checks(GOLD_TABLES[name])))
+        measurements.append(evaluate(silver[source], source, [checks.not_empty()]))
+    measured = materialize(union_all(measurements), "gold-counts")
+    sizes = measured.where("check_name = 'not_empty'").selectExpr("*", "observed AS row_count")
+    of_gold = measured.where(F.col("table_name").isin(*GOLD_TABLES))
+    return of_gold.unionByName(rules.gold_ratio_results(sizes))
 
 
 def _star_schema(silver: Tables) -> dict[str, DataFrame]:
@@ -140,8 +145,7 @@ def dq_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         "dim_sellers": gold.dim_sellers(silver),
         rules.FACT: sold_items(silver),
     }
-    results = _gold_key_results(star).unionByName(rules.gold_ratio_results(star, silver))
-    return _stored(results).select(*_VERDICT, "ratio")
+    return _stored(_gold_table_results(star, silver)).select(*_VERDICT, "ratio")
 
 
 def dq_gold_cross(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,12 +158,8 @@ def dq_suite_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of all 31 gold checks on the current valid rows."""
     silver = current_clean_tables(spark, data_dir, _STAR_SOURCES)
     star = _star_schema(silver)
-    results = [
-        _gold_key_results(star),
-        rules.gold_ratio_results(star, silver),
-        rules.gold_cross_results(star, silver),
-    ]
-    return _stored(union_all(results)).select(*_VERDICT, "ratio")
+    results = _gold_table_results(star, silver).unionByName(rules.gold_cross_results(star, silver))
+    return _stored(results).select(*_VERDICT, "ratio")
 
 
 def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,9 +28,9 @@ class ResultStore:
 
     def merge(self, check_events: DataFrame) -> None:
         """Take in reported results. An older result never replaces a newer one."""
-        self._table.merge(check_events.to(self._table.struct), latest_results)
+        self._table.merge(check_events.to(self._table.schema), latest_results)
 
     def record(self, results: DataFrame) -> None:
         """Take in results that have a `run_id`. Being just evaluated, they are the newest."""
         stamps = f"{time.time_ns()} AS check_id", "current_timestamp() AS checked_at"
-        self._table.upsert(results.selectExpr("*", *stamps).to(self._table.struct))
+        self._table.upsert(results.selectExpr("*", *stamps).to(self._table.schema))

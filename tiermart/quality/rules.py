@@ -9,7 +9,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from tiermart.model import GOLD_TABLES, SILVER_TABLES, SOURCE_TABLES, STAMP_COLUMNS, Table, Tables
-from tiermart.operators.frames import stacked, union_all
+from tiermart.operators.frames import union_all
 from tiermart.operators.joins import lookup
 from tiermart.quality import checks
 from tiermart.quality.checks import CONSTRAINT, ERROR, WARNING, Check, ForeignKey, evaluate
@@ -148,20 +148,18 @@ def silver_cross_results(silver: Tables) -> DataFrame:
     return union_all([checks.integrity_results(silver, links), *values])
 
 
-def gold_ratio_results(gold: Tables, silver: Tables) -> DataFrame:
-    """Whether each gold table kept enough of the rows of its silver source."""
-    counted, ratios = {}, []
+def gold_ratio_results(sizes: DataFrame) -> DataFrame:
+    """Whether each gold table kept enough rows, from the `row_count` of each `table_name`."""
+
+    def size_of(name: str) -> str:
+        return f"coalesce(sum(if(table_name = '{name}', row_count, 0)), 0)"
+
+    ratios = []
     for name, (source, minimum) in GOLD_ROW_RATIOS.items():
-        counted |= {name: gold[name], source: silver[source]}
-        check = checks.rows_kept(
-            f"row_count_vs_silver_{source}",
-            WARNING,
-            minimum,
-            silver_rows=f"count_if(table_name = '{source}')",
-            gold_rows=f"count_if(table_name = '{name}')",
-        )
+        counts = {"silver_rows": size_of(source), "gold_rows": size_of(name)}
+        check = checks.rows_kept(f"row_count_vs_silver_{source}", WARNING, minimum, **counts)
         ratios.append((name, check))
-    return checks.evaluate_for_tables(stacked(counted), ratios)
+    return checks.evaluate_for_tables(sizes, ratios)
 
 
 def gold_cross_results(gold: Tables, silver: Tables) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
 from tiermart.model import SOURCE_TABLES
-from tiermart.operators.frames import stacked, summarize
+from tiermart.operators.frames import stacked, summarize, table_sizes
 from tiermart.sources.csv import csv_records
 from tiermart.storage.files import Files
 
@@ -132,7 +132,7 @@ def count_records(
             name: csv_records(spark, f"{folder}/{table.filename}", table.line_ending or "\n")
             for name, table in tables.items()
         }
-        counts.update(stacked(records).groupBy("table_name").count().collect())
+        counts.update(table_sizes(records).collect())
     return counts
 
 

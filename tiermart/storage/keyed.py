@@ -7,113 +7,94 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tiermart.operators.changes import changed_rows
-from tiermart.operators.frames import small_frame
 from tiermart.operators.picks import last_per_key
-from tiermart.storage.files import Files
+from tiermart.storage.batches import Batch, BatchTable
 from tiermart.storage.scratch import materialize
 
 # Once a read has to combine this many batches, they are folded into one.
 MAX_BATCHES = 16
 
+# A batch holds only new keys, any kind of change, or the whole table.
+_INSERT, _CHANGE, _FULL = "insert", "change", "full"
+
 
 class KeyedTable:
-    """A table with one row per key, kept as numbered batches of Parquet files.
+    """A table with one row per key.
 
-    A write adds a batch with only the rows it changes, and a read takes each key's latest row,
-    so merging a small change into a large table does not rewrite it. A batch counts once Spark
-    has marked it `_SUCCESS`; nothing is overwritten, and a failed write changes nothing. One
-    writer at a time is assumed. Null is a key like any other. Offered rows must have distinct
-    keys, except for `merge`.
+    A write appends only the rows that it changes and a read takes each key's latest row, so
+    merging a small change into a large table does not rewrite it. Null is a key like any other.
+    Offered rows must have distinct keys, except for `merge`.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str]):
-        self.spark = spark
-        self.folder = folder
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema)
+        self.columns = self.schema.names
         self.key = list(key)
-        self.struct = StructType.fromDDL(schema)
-        self.columns = self.struct.names
-        self._values = [name for name in self.columns if name not in self.key]
-        self._files = Files(spark)
+        self._rows = BatchTable(spark, folder, f"{schema}, _deleted boolean")
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not affect the returned DataFrame."""
-        batches = self._batches()
-        if not batches:
-            return small_frame(self.spark, [], self.schema)
-        base, *later = batches
-        if all(batch.endswith("-insert") for batch in later):
-            return self._scan(batches).selectExpr(*self.columns)
-        changes = self._scan(later)
-        untouched = self._join(self._scan([base]), changes, "left_anti")
+        batches = self._live_batches()
+        base, later = batches[:1], batches[1:]
+        if all(batch.label == _INSERT for batch in later):
+            return self._rows.read(batches).selectExpr(*self.columns)
+        changes = self._rows.read(later)
+        untouched = self._join(self._rows.read(base), changes, "left_anti")
         if len(later) > 1:
             changes = last_per_key(changes, self.key, ["_batch"])
         return untouched.unionByName(changes.where("NOT _deleted")).selectExpr(*self.columns)
 
     def insert_if_absent(self, rows: DataFrame) -> DataFrame:
         """Add the rows whose key is new, and return them. Stored rows always win."""
-        return self._append(self._join(rows, self.read(), "left_anti"), "insert")
+        added = self._append(self._join(rows, self.read(), "left_anti"), _INSERT)
+        return self._rows.read([added]).selectExpr(*self.columns)
 
     def upsert(self, rows: DataFrame, update: Sequence[str] | None = None) -> None:
         """Insert new keys. For known keys overwrite the `update` columns, by default all."""
         if update is not None:
-            rows = self._join(rows, self.read(), "left").selectExpr(
-                *(
-                    name
-                    if name in self.key or name in update
-                    else f"if(_stored IS NULL, {name}, _stored.{name}) AS {name}"
-                    for name in self.columns
-                )
+            kept = [name for name in self.columns if name not in (*self.key, *update)]
+            rows = self._join(rows, self.read(), "left", kept).withColumns(
+                {name: F.expr(f"if(_stored IS NULL, {name}, _stored.{name})") for name in kept}
             )
-        self._append(rows, "change")
+        self._append(rows, _CHANGE)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Store what `combine` makes of the offered rows and the stored rows with their keys.
 
         `combine` must reduce rows of this table to one per key. Other keys are left alone.
         """
-        if self._batches():
+        if self._live_batches():
             stored = self._join(self.read(), rows.select(*self.key).distinct(), "left_semi")
             rows = rows.selectExpr(*self.columns).unionByName(stored)
-        self._append(combine(rows), "change")
+        self._append(combine(rows), _CHANGE)
 
     def synchronize(self, rows: DataFrame) -> DataFrame:
-        """Make the table equal `rows` by writing only the difference; return its `changed_rows`."""
+        """Make the table equal `rows` by writing only the `changed_rows`, and return those."""
         difference = changed_rows(self.read(), rows.selectExpr(*self.columns), self.key)
         changes = materialize(difference, "changes")
-        self._append(changes.selectExpr(*self.key, "new.*", "action"), "change", "action = 'delete'")
+        self._append(changes.selectExpr(*self.key, "new.*", "action"), _CHANGE, "action = 'delete'")
         return changes
 
     def compact(self) -> None:
         """Write the whole table as one batch, after which earlier batches are no longer read."""
-        self._append(self.read(), "full")
+        self._append(self.read(), _FULL)
 
-    def _batches(self) -> list[str]:
-        """The finished batches since the last compaction, oldest first."""
-        markers = self._files.glob(f"{self.folder}/*/_SUCCESS")
-        batches = [marker.removesuffix("/_SUCCESS") for marker in markers]
-        first = max((i for i, batch in enumerate(batches) if batch.endswith("-full")), default=0)
+    def _live_batches(self) -> list[Batch]:
+        batches = self._rows.batches()
+        first = max((i for i, batch in enumerate(batches) if batch.label == _FULL), default=0)
         return batches[first:]
 
-    def _scan(self, batches: Sequence[str]) -> DataFrame:
-        schema = f"{self.schema}, _batch string, _deleted boolean"
-        return self.spark.read.schema(schema).parquet(*batches)
-
-    def _join(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
-        """Join on the key. A left join adds the other side's values as the struct `_stored`."""
-        columns = [f"{name} AS _stored_{name}" for name in self.key]
-        if how == "left":
-            columns.append(f"struct({', '.join(self._values)}) AS _stored")
+    def _join(
+        self, rows: DataFrame, other: DataFrame, how: str, fetch: Sequence[str] = ()
+    ) -> DataFrame:
+        """Join on the key, bringing the other side's `fetch` columns as the struct `_stored`."""
+        keys = (f"{name} AS _stored_{name}" for name in self.key)
+        stored = other.selectExpr(*keys, f"struct({', '.join(fetch)}) AS _stored")
         same_key = " AND ".join(f"{name} <=> _stored_{name}" for name in self.key)
-        return rows.join(other.selectExpr(*columns), F.expr(same_key), how)
-
-    def _append(self, rows: DataFrame, kind: str, deleted: str = "false") -> DataFrame:
-        started = self._files.glob(f"{self.folder}/[0-9]*")
-        last_number = int(started[-1].rpartition("/")[2].partition("-")[0]) if started else 0
-        batch = f"{last_number + 1:010d}-{kind}"
-        path = f"{self.folder}/{batch}"
-        stamped = rows.selectExpr(*self.columns, f"'{batch}' AS _batch", f"{deleted} AS _deleted")
-        stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
-        if len(self._batches()) >= MAX_BATCHES:
+        return rows.join(stored, F.expr(same_key), how)
+
+    def _append(self, rows: DataFrame, label: str, deleted: str = "false") -> Batch:
+        batch = self._rows.append(rows.selectExpr(*self.columns, f"{deleted} AS _deleted"), label)
+        if len(self._live_batches()) >= MAX_BATCHES:
             self.compact()
-        return self._scan([path]).selectExpr(*self.columns)
+        return batch

@@ -1,22 +1,11 @@
-"""What all streaming jobs have in common: a folder, checkpoints and state settings."""
-
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+"""What all streaming jobs have in common: a folder, a trigger and checkpoints."""
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tiermart.session import use_utc
 
-# No row may be dropped for being late, so most state never expires and must not live on the heap.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class StreamingJob:
@@ -25,6 +14,8 @@ class StreamingJob:
     With an `interval` such as '1 minute' it runs until it is stopped. Without one it works off
     what has arrived and then ends. State is cut into `state_partitions`, by default one per core;
     the first start fixes that number for good, so choose it for the size that state will reach.
+    No row is dropped for being late, so most state never expires: on a cluster, keep it in RocksDB
+    as `session_builder` does.
     """
 
     def __init__(
@@ -41,23 +32,11 @@ class StreamingJob:
         self._state_partitions = state_partitions or spark.sparkContext.defaultParallelism
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
-        settings = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(self._state_partitions)}
-        with _overridden(self.spark, settings):
+        # A query copies the session's settings as it starts, so this can be undone right after.
+        batch_partitions = self.spark.conf.get(_PARTITIONS)
+        self.spark.conf.set(_PARTITIONS, self._state_partitions)
+        try:
             checkpoint = f"{self.folder}/checkpoints/{name}"
             return writer.trigger(**self._trigger).start(checkpointLocation=checkpoint)
-
-
-@contextmanager
-def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they can be put back right after."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        finally:
+            self.spark.conf.set(_PARTITIONS, batch_partitions)

@@ -7,14 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tiermart.model import SOURCE_TABLES
+from tiermart.model import SOURCE_TABLES, Table
 from tiermart.operators.frames import summarize
+from tiermart.operators.joins import lookup
 from tiermart.operators.picks import last_per_key
 from tiermart.operators.validity import sound_rows, typed_rows
+from tiermart.storage.batches import BatchTable
 from tiermart.storage.keyed import KeyedTable
 from tiermart.streaming.job import StreamingJob
 
-_ORDERS = SOURCE_TABLES["orders"]
+# An order and its payments are loaded at most this far apart.
+MATCH_WINDOW = "INTERVAL 1 HOUR"
+
+_ORDERS, _PAYMENTS = SOURCE_TABLES["orders"], SOURCE_TABLES["order_payments"]
 _STAMPS = ["_snapshot_id AS snapshot_id", "_inserted_at"]
 
 
@@ -78,54 +83,59 @@ class DailyOrders(StreamingJob):
 
 
 class OrderPayments(StreamingJob):
-    """Matches payments with the orders of the same snapshot, whichever side comes first.
+    """Matches payments with the orders of their snapshot that were loaded within an hour of them.
 
-    Partners are loaded at most an hour apart and each feed is in load order, so rows leave the
-    state once both feeds have moved on.
+    A stream-to-stream join would send all payments of an order to one state partition, and would
+    hold whole deliveries in the state store. Here waiting rows are kept in a table instead, and
+    each batch is matched by an ordinary join, which adaptive execution balances. That also lets
+    either side come first and be late by any amount.
     """
 
-    _SCHEMA = (
+    _MATCH = (
         "snapshot_id string, order_id string, order_status string, order_purchase_ts timestamp, "
         "payment_sequential int, payment_type string, payment_value decimal(12,2)"
     )
 
-    def start(
-        self, raw_orders: DataFrame, raw_payments: DataFrame, salts: int = 4
-    ) -> StreamingQuery:
-        """Follow both bronze streams. An order's payments are spread over `salts` partitions."""
-        orders = _distinct_sound_rows(raw_orders, "orders").selectExpr(
-            "snapshot_id",
-            "order_id",
-            "order_status",
-            "order_purchase_ts",
-            "_inserted_at AS order_loaded_at",
-            f"explode(sequence(0, {salts - 1})) AS salt",
-        )
-        payments = _distinct_sound_rows(raw_payments, "order_payments").selectExpr(
-            "snapshot_id AS paid_snapshot_id",
-            "order_id AS paid_order_id",
-            "payment_sequential",
-            "payment_type",
-            "payment_value",
-            "_inserted_at AS payment_loaded_at",
-            f"pmod(hash(payment_sequential, payment_value), {salts}) AS paid_salt",
-        )
-        partners = F.expr(
-            "snapshot_id = paid_snapshot_id AND order_id = paid_order_id AND salt = paid_salt "
-            "AND payment_loaded_at >= order_loaded_at - INTERVAL 1 HOUR "
-            "AND payment_loaded_at <= order_loaded_at + INTERVAL 1 HOUR"
+    @cached_property
+    def _arrivals(self) -> BatchTable:
+        fields = dict.fromkeys([*_ORDERS.fields, *_PAYMENTS.fields])
+        columns = ", ".join(f"{field.name} {field.spark_type}" for field in fields)
+        schema = f"{columns}, snapshot_id string, _inserted_at timestamp, feed string"
+        return BatchTable(self.spark, f"{self.folder}/arrivals", schema)
+
+    @cached_property
+    def _matches(self) -> BatchTable:
+        return BatchTable(self.spark, f"{self.folder}/matches", self._MATCH)
+
+    def start(self, raw_orders: DataFrame, raw_payments: DataFrame) -> StreamingQuery:
+        """Follow the streams of bronze orders and payments."""
+        orders, payments = (
+            sound_rows(typed_rows(rows, table, [*_STAMPS, f"'{table.name}' AS feed"]), table)
+            for rows, table in ((raw_orders, _ORDERS), (raw_payments, _PAYMENTS))
         )
-        matched = orders.join(payments, partners).to(StructType.fromDDL(self._SCHEMA))
-        writer = matched.writeStream.format("parquet").option("path", f"{self.folder}/matches")
-        return self._start("matches", writer)
+        arrivals = orders.unionByName(payments, allowMissingColumns=True)
+        return self._start("matches", arrivals.writeStream.foreachBatch(self._match))
 
     def matches(self) -> DataFrame:
         """The matches of all finished batches."""
-        return self.spark.read.schema(self._SCHEMA).parquet(f"{self.folder}/matches")
-
-
-def _distinct_sound_rows(raw: DataFrame, name: str) -> DataFrame:
-    table = SOURCE_TABLES[name]
-    rows = sound_rows(typed_rows(raw, table, _STAMPS), table)
-    # The rows of one load share their time and may span batches, so the watermark must lag.
-    return rows.withWatermark("_inserted_at", "1 minute").dropDuplicates()
+        return self._matches.read().drop("_batch")
+
+    def _match(self, arrivals: DataFrame, batch_id: int) -> None:
+        """Store a batch, then the matches in which one side was first seen in it."""
+        batch = self._arrivals.append_once(arrivals, str(batch_id))
+        new, key = self._arrivals.read([batch]), ["snapshot_id", "order_id"]
+        earliest = new.selectExpr(f"min(_inserted_at) - {MATCH_WINDOW}").scalar()
+        recent = self._arrivals.read().where(F.col("_inserted_at") >= earliest)
+        affected = lookup(recent, new.select(*key).distinct(), key, "left_semi")
+
+        def distinct_rows(table: Table, side: str) -> DataFrame:
+            identity = ["snapshot_id", *table.columns, f"_inserted_at AS {side}_loaded_at"]
+            rows = affected.where(f"feed = '{table.name}'")
+            return summarize(rows, identity, **{f"{side}_batch": "min(_batch)"})
+
+        pairs = lookup(distinct_rows(_PAYMENTS, "payment"), distinct_rows(_ORDERS, "order"), key)
+        formed = pairs.where(
+            f"greatest(order_batch, payment_batch) = {batch.number} "
+            f"AND abs(order_loaded_at - payment_loaded_at) <= {MATCH_WINDOW}"
+        )
+        self._matches.append_once(formed.to(StructType.fromDDL(self._MATCH)), str(batch_id))
