@@ -112,7 +112,7 @@ class _Market:
             tables["sellers"].append([seller, pick(_PREFIXES), "town", pick(_STATES)])
         for prefix in _PREFIXES[1:] + self.random.choices(_PREFIXES, k=pick([3, 12])):
             tables["geolocation"].append([prefix, *pick(_POINTS), pick("ab"), pick(_STATES)])
-        names = [["toys", pick(["toys_en", "games"])], ["TOYS", "toys_en"], ["books", None], ["", ""]]
+        names = [["toys", pick(["games", "fun"])], ["TOYS", "games"], ["books", None], ["", ""]]
         return tables | {"category_translation": names}
 
     def damaged(self, rows: list[list]) -> list[list]:

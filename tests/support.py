@@ -7,7 +7,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tiermart.crosscheck import over_clean_rows
+from tiermart.crosscheck import statement
 
 
 def run_duckdb(sql: str, data_dir: str) -> pa.Table:
@@ -17,9 +17,9 @@ def run_duckdb(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def expected_rows(statement: str, data_dir: str) -> list[dict]:
-    """The result of a statement over the typed, valid and sold rows, as DuckDB computes them."""
-    return run_duckdb(over_clean_rows(statement), data_dir).to_pylist()
+def expected_rows(name: str, data_dir: str) -> list[dict]:
+    """The result of one of the library's DuckDB statements."""
+    return run_duckdb(statement(name), data_dir).to_pylist()
 
 
 def _comparable(table: pa.Table) -> list[tuple]:

@@ -11,11 +11,12 @@ from tiermart.history import queries as history
 from tiermart.marts import queries as marts
 from tiermart.plans import queries as plans
 from tiermart.quality import queries as quality
+from tiermart.quality import spot_checks
 from tiermart.transforms import queries as transforms
 
 STATED_QUERIES = [
     function
-    for module in (transforms, quality, audit, history, marts, plans)
+    for module in (transforms, quality, spot_checks, audit, history, marts, plans)
     for _, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and expected_sql(function)
 ]

@@ -30,7 +30,8 @@ def test_first_delivery_loads_all_tables_with_stamps_and_checks(warehouse, tmp_p
     assert stored == [("01310", "0012345678901234", run.run_id, "sellers.csv")]
     assert rows_of(warehouse.ledger.check_events(), "count(*)", "every(passed)") == [(37, True)]
     assert rows_of(warehouse.ledger.file_manifest(), "count(*)", "sum(row_count)") == [(9, 9)]
-    assert rows_of(warehouse.ledger.runs(), "status", "end_time > start_time") == [("success", True)]
+    runs = warehouse.ledger.runs()
+    assert rows_of(runs, "status", "end_time > start_time") == [("success", True)]
 
 
 def test_unchanged_files_are_read_from_the_snapshot_that_loaded_them(warehouse, tmp_path):
@@ -40,7 +41,8 @@ def test_unchanged_files_are_read_from_the_snapshot_that_loaded_them(warehouse,
     ingest(warehouse, tmp_path / "c", "77", orders=None)
 
     def resolved(snapshot_id):
-        return {name: read.snapshot_id for name, read in warehouse.bronze_as_of(snapshot_id).items()}
+        inputs = warehouse.bronze_as_of(snapshot_id)
+        return {name: source.snapshot_id for name, source in inputs.items()}
 
     assert resolved("ff") == dict.fromkeys(SOURCE_TABLES, "ff")
     assert resolved("00") == resolved("77") == dict.fromkeys(SOURCE_TABLES, "ff") | {"orders": "00"}
@@ -63,7 +65,8 @@ def test_only_the_most_recent_hash_makes_a_file_unchanged(warehouse, tmp_path):
 
 def test_malformed_file_fails_alone_and_only_it_is_loaded_again(warehouse, tmp_path):
     broken = ingest(warehouse, tmp_path / "a", "one", sellers=[row("sellers"), ["too", "short"]])
-    assert (broken.status, broken.tables("failed"), broken.tables_loaded) == ("failed", ["sellers"], 8)
+    assert broken.status == "failed"
+    assert (broken.tables("failed"), broken.tables_loaded) == (["sellers"], 8)
     assert "MALFORMED_RECORD" in broken.message and "sellers.csv" in broken.message
     assert warehouse.table(BRONZE, "sellers").isEmpty()
     assert warehouse.ledger.file_manifest().count() == 8

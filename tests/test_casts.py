@@ -75,7 +75,8 @@ def test_other_spellings_become_null_and_blanks_are_no_loss(spark, kind):
     blanks = [None, "", "   "]
     texts = UNREADABLE[kind] + blanks
     assert evaluated(spark, safe_cast("raw", kind), texts) == dict.fromkeys(texts)
-    assert evaluated(spark, is_unreadable("raw", kind), texts) == {t: t not in blanks for t in texts}
+    lost = {text: text not in blanks for text in texts}
+    assert evaluated(spark, is_unreadable("raw", kind), texts) == lost
 
 
 def test_unknown_kind_is_refused():

@@ -52,6 +52,10 @@ def test_layers_find_their_own_input_and_gold_outlives_a_bad_delivery(command, w
     fact = warehouse.table(GOLD, "fact_order_items")
     assert rows_of(fact, "_snapshot_id", "string(price)") == [("good", "99.90")]
 
+    warehouse.create_views("good")
+    sales = "FROM gold_fact_order_items f JOIN ledger_runs r ON f._run_id = r.run_id"
+    assert rows_of(warehouse.spark.sql(f"SELECT order_id, status {sales}")) == [("o1", "success")]
+
     ledger = warehouse.ledger
     derived = run_outcomes(ledger.load_events(), ledger.check_events())
     assert rows_of(derived, "run_id", "status") == rows_of(ledger.runs(), "run_id", "status")

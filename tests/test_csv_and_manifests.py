@@ -28,7 +28,8 @@ def test_every_awkward_value_survives_writing_and_reading(spark, tmp_path):
     records = [(a, b, "007") for a, b in [*zip(values, reversed(values)), (None, None)]]
     original = small_frame(spark, records, f"{TWO_COLUMNS.text_schema}, _snapshot_id string")
     write_csv(original, str(tmp_path / "out"), "_snapshot_id")
-    assert rows_of(read_csv_snapshots(spark, str(tmp_path / "out"), TWO_COLUMNS)) == rows_of(original)
+    read_back = read_csv_snapshots(spark, str(tmp_path / "out"), TWO_COLUMNS)
+    assert rows_of(read_back) == rows_of(original)
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
@@ -71,7 +72,7 @@ def test_manifest_has_hash_size_header_and_record_count(warehouse, tmp_path):
 
 def test_snapshot_id_follows_content_and_not_location(warehouse, tmp_path):
     moved = [row("sellers", seller_city="rio")]
-    folders = [deliver(tmp_path / "a"), deliver(tmp_path / "b"), deliver(tmp_path / "c", sellers=moved)]
+    folders = [deliver(tmp_path / name) for name in "ab"] + [deliver(tmp_path / "c", sellers=moved)]
     first, copy, other = (extract(warehouse, folder).snapshot_id for folder in folders)
     assert first == copy != other
 

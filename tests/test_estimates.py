@@ -15,15 +15,7 @@ def data_dir(request):
 
 
 def test_distinct_buyers(spark, data_dir):
-    exact = expected_rows(
-        """
-        SELECT product_category_name AS category, coalesce(year_month, 'all') AS period,
-            count(*) AS items, count(DISTINCT customer_unique_id) AS buyers
-        FROM sold LEFT JOIN valid_products USING (product_id)
-        GROUP BY product_category_name, ROLLUP (year_month)
-        """,
-        data_dir,
-    )
+    exact = expected_rows("exact_distinct_buyers", data_dir)
     estimates = queries.approx_distinct_buyers(spark, data_dir).collect()
     truths = {(row["category"], row["period"]): row for row in exact}
     assert len(estimates) == len(truths)
@@ -34,15 +26,7 @@ def test_distinct_buyers(spark, data_dir):
 
 
 def test_delivery_percentiles(spark, data_dir):
-    exact = expected_rows(
-        """
-        SELECT customer_state, year_month, list_sort(list(
-            floor((epoch_us(delivered_customer_at) - epoch_us(order_purchase_ts)) / 1e6)::BIGINT
-        )) AS durations
-        FROM buyer_orders WHERE delivered_customer_at IS NOT NULL GROUP BY ALL
-        """,
-        data_dir,
-    )
+    exact = expected_rows("sorted_delivery_times", data_dir)
     estimates = queries.approx_delivery_percentiles(spark, data_dir).collect()
     groups = {(row["customer_state"], row["year_month"]): row["durations"] for row in exact}
     assert len(estimates) == len(groups)
@@ -56,14 +40,7 @@ def test_delivery_percentiles(spark, data_dir):
 
 
 def test_hot_keys(spark, data_dir):
-    exact = expected_rows(
-        """
-        SELECT _snapshot_id, name, value, count(*) AS held, row_count
-        FROM (UNPIVOT raw_order_items ON order_id, product_id, seller_id)
-        JOIN versions USING (_snapshot_id) WHERE table_name = 'order_items' GROUP BY ALL
-        """,
-        data_dir,
-    )
+    exact = expected_rows("exact_key_counts", data_dir)
     reported = {row[:3]: row for row in queries.approx_hot_keys(spark, data_dir).collect()}
     for truth in exact:
         found = reported.pop((truth["_snapshot_id"], truth["name"], truth["value"]), None)

@@ -29,8 +29,8 @@ def test_one_sale_fills_the_whole_star(spark, warehouse):
     assert people == [("ana", "sao paulo", "SP", day, day, 1)]
     products = rows_of(star["dim_products"], "product_category_name_en", "product_volume_cm3")
     assert products == [("computers", 6000)]
-    sale = ["total_value", "payment_type", "payment_installments", "review_score", *DELIVERY_METRICS]
-    assert rows_of(star["fact_order_items"], *sale) == [
+    sale = ["total_value", "payment_type", "payment_installments", "review_score"]
+    assert rows_of(star["fact_order_items"], *sale, *DELIVERY_METRICS) == [
         (Decimal("114.90"), "credit_card", 3, 5, 2, -2, True)
     ]
     results = warehouse.ledger.check_events().where(f"run_id = '{run.run_id}'")

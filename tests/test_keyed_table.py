@@ -31,7 +31,8 @@ def test_upsert_overwrites_listed_columns_and_keeps_the_others_even_if_null(spar
 
 def test_merge_combines_offered_and_stored_rows_of_a_key(spark, table):
     offered = small_frame(spark, [("a", 5, 5), ("a", 7, 7)], SCHEMA)
-    table.merge(offered, lambda rows: summarize(rows, ["id"], kept="min(kept)", updated="min(updated)"))
+    least = {"kept": "min(kept)", "updated": "min(updated)"}
+    table.merge(offered, lambda rows: summarize(rows, ["id"], **least))
     assert rows_of(table.read()) == [(None, 2, 2), ("a", 5, 1)]
 
 

@@ -13,44 +13,14 @@ from tiermart.learning.late_delivery import late_delivery_risk
 from tiermart.model import SOURCE_TABLES
 from tiermart.transforms.silver import current_clean_tables
 
-CUTOFF = f"'{queries.TRAINING_CUTOFF}'"
-
-# Per model: SQL for the keys that it must score, and what must hold for every row.
+# Per model: the statement for the rows that it must score, and what must hold for each of them.
 COVERAGE = {
-    queries.late_delivery_model: (
-        "SELECT order_id, NOT delivered_on_time AS was_late FROM valid_orders "
-        f"WHERE order_purchase_ts >= {CUTOFF}",
-        "late_risk BETWEEN 0 AND 1",
-    ),
-    queries.freight_model: (
-        f"SELECT order_id, order_item_id FROM sold WHERE order_purchase_ts >= {CUTOFF}",
-        "predicted_freight BETWEEN 0 AND 1e10",
-    ),
-    queries.review_text_model: (
-        f"SELECT review_id, order_id FROM valid_reviews WHERE review_answer_ts >= {CUTOFF} "
-        "AND review_score BETWEEN 1 AND 5 AND trim(review_comment_message, ' ') <> ''",
-        "unhappy_risk BETWEEN 0 AND 1",
-    ),
-    queries.category_imputation: (
-        "SELECT product_id FROM valid_products WHERE regexp_matches(product_id, '[012]$') "
-        "OR coalesce(trim(product_category_name, ' '), '') = ''",
-        "trim(predicted_category) != ''",
-    ),
-    queries.customer_segments: (
-        "SELECT DISTINCT customer_unique_id FROM sold",
-        "segment BETWEEN 0 AND 4",
-    ),
-    queries.category_demand_forecast: (
-        f"""
-        SELECT product_category_name AS category, week_start,
-            count(*) FILTER (order_purchase_date - week_start BETWEEN 0 AND 6) AS actual_units
-        FROM sold JOIN valid_products USING (product_id),
-            (SELECT DATE '{queries.FORECAST_FROM}' + 7 * range::INT AS week_start FROM range(8))
-        WHERE category IS NOT NULL
-        GROUP BY ALL HAVING min(order_purchase_date) < '{queries.FORECAST_FROM}'
-        """,
-        "forecast_units BETWEEN 0 AND 1e10",
-    ),
+    queries.late_delivery_model: ("orders_to_score", "late_risk BETWEEN 0 AND 1"),
+    queries.freight_model: ("items_to_quote", "predicted_freight BETWEEN 0 AND 1e10"),
+    queries.review_text_model: ("reviews_to_score", "unhappy_risk BETWEEN 0 AND 1"),
+    queries.category_imputation: ("products_to_categorize", "trim(predicted_category) != ''"),
+    queries.customer_segments: ("buyers_to_segment", "segment BETWEEN 0 AND 4"),
+    queries.category_demand_forecast: ("weeks_to_forecast", "forecast_units BETWEEN 0 AND 1e10"),
 }
 
 
@@ -61,12 +31,12 @@ def area_under_curve(frame, risk, outcome):
     return (scored[risk].rank()[positive].sum() - hits * (hits + 1) / 2) / (hits * misses)
 
 
-def products_by_person(data_dir, condition):
-    """Each person's distinct products, the latest first."""
+def products_by_person(data_dir, in_training):
+    """Each person's distinct products before or after the cutoff, the latest first."""
     bought = defaultdict(dict)
-    sales = f"FROM sold WHERE order_purchase_ts {condition} ORDER BY order_purchase_ts DESC, product_id"
-    for row in expected_rows(sales, data_dir):
-        bought[row["customer_unique_id"]][row["product_id"]] = None
+    for row in expected_rows("purchases_latest_first", data_dir):
+        if row["is_training"] == in_training:
+            bought[row["customer_unique_id"]][row["product_id"]] = None
     return defaultdict(set, {person: products.keys() for person, products in bought.items()})
 
 
@@ -88,7 +58,8 @@ def test_late_orders_get_higher_risks(spark, large_dir):
 def test_late_risk_ignores_what_happened_to_scored_orders(spark, small_dir):
     silver = current_clean_tables(spark, small_dir, SOURCE_TABLES)
     later = ["order_status", "order_approved_at", "delivered_carrier_at", "delivered_customer_at"]
-    hidden = {name: F.expr(f"if(order_purchase_ts < {CUTOFF}, {name}, NULL)") for name in later}
+    is_past = F.col("order_purchase_ts") < queries.TRAINING_CUTOFF
+    hidden = {name: F.when(is_past, F.col(name)) for name in later}
     blind = silver | {"orders": silver["orders"].withColumns(hidden)}
     seen, unseen = (
         dict(rows_of(late_delivery_risk(tables, queries.TRAINING_CUTOFF), "order_id", "late_risk"))
@@ -98,9 +69,10 @@ def test_late_risk_ignores_what_happened_to_scored_orders(spark, small_dir):
 
 
 def test_freight_quotes_beat_the_median_charge(spark, large_dir):
-    training = expected_rows(f"FROM sold WHERE order_purchase_ts < {CUTOFF}", large_dir)
-    usual = median(row["freight_value"] for row in training)
-    errors = [f"avg(abs({guess} - double(freight_value)))" for guess in ("predicted_freight", usual)]
+    purchases = expected_rows("purchases_latest_first", large_dir)
+    usual = median(row["freight_value"] for row in purchases if row["is_training"])
+    quotes = "predicted_freight", usual
+    errors = [f"avg(abs({quote} - double(freight_value)))" for quote in quotes]
     error, baseline = queries.freight_model(spark, large_dir).selectExpr(*errors).first()
     assert error <= 0.7 * baseline
 
@@ -111,7 +83,8 @@ def test_unhappy_reviews_get_higher_risks(spark, large_dir):
 
 
 def test_suggested_categories_beat_the_most_common_one(spark, large_dir):
-    held_out = queries.category_imputation(spark, large_dir).dropna(subset="true_category").collect()
+    suggested = queries.category_imputation(spark, large_dir)
+    held_out = suggested.dropna(subset="true_category").collect()
     right = sum(row.predicted_category == row.true_category for row in held_out)
     most_common = max(Counter(row.true_category for row in held_out).values())
     assert (right - most_common) / len(held_out) >= 0.25
@@ -136,7 +109,7 @@ def test_segments_are_compact_and_settled(spark, request, folder):
 
 
 def test_recommendations_beat_the_best_sellers(spark, large_dir):
-    owned, later = (products_by_person(large_dir, f"{side} {CUTOFF}") for side in ("<", ">="))
+    owned, later = products_by_person(large_dir, True), products_by_person(large_dir, False)
     buyers = Counter(product for products in owned.values() for product in products)
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
     offered = defaultdict(set)
@@ -153,7 +126,7 @@ def test_recommendations_beat_the_best_sellers(spark, large_dir):
 
 
 def test_recommendations_equal_scoring_every_product_for_everyone(spark, data_dir):
-    owned = products_by_person(data_dir, f"< {CUTOFF}")
+    owned = products_by_person(data_dir, True)
     audiences = {
         person: [None, *list(products)[: recommendations.TASTE_PRODUCTS]]
         for person, products in owned.items()
@@ -195,16 +168,7 @@ def test_resellers_who_own_nearly_everything_get_what_is_left(spark):
 
 
 def test_forecast_beats_the_long_run_average(spark, large_dir):
-    averages = expected_rows(
-        f"""
-        SELECT product_category_name AS category, count(*) / ceil(
-            (DATE '{queries.FORECAST_FROM}' - min(min(order_purchase_date)) OVER ()) / 7
-        ) AS units
-        FROM sold JOIN valid_products USING (product_id)
-        WHERE order_purchase_date < '{queries.FORECAST_FROM}' GROUP BY 1
-        """,
-        large_dir,
-    )
+    averages = expected_rows("average_weekly_units", large_dir)
     usual = {row["category"]: row["units"] for row in averages}
     weeks = queries.category_demand_forecast(spark, large_dir).collect()
     error = sum(abs(week.forecast_units - week.actual_units) for week in weeks)

@@ -21,7 +21,8 @@ def events(spark):
     """Rows of key, position and value in order, with a null key, null values and empty blocks."""
     draw = random.Random(1)
     positions = sorted(draw.sample(range(400), 150))
-    rows = [(draw.choice(["a", "a", "b", None]), p, draw.choice([None, None, p])) for p in positions]
+    keys = ["a", "a", "b", None]
+    rows = [(draw.choice(keys), p, draw.choice([None, None, p])) for p in positions]
     return rows, small_frame(spark, rows, "key string, position int, value int")
 
 
@@ -31,7 +32,8 @@ def earlier_values(rows, key, position):
 
 def test_totals_carry_over_from_block_to_block(events):
     rows, frame = events
-    found = sequences.with_totals_before(frame, ["key"], ["position"], "position DIV 7", sum="value")
+    block = "position DIV 7"
+    found = sequences.with_totals_before(frame, ["key"], ["position"], block, sum="value")
     expected = [(p, sum(filter(None, earlier_values(rows, key, p)))) for key, p, _ in rows]
     assert rows_of(found, "position", "sum") == expected
 
@@ -48,7 +50,8 @@ def test_range_blocks_give_a_total_order_without_keys(events, settings):
 @pytest.mark.parametrize("count", [1, 5])
 def test_previous_rows_reach_back_over_several_blocks(events, count):
     rows, frame = events
-    found = sequences.with_previous(frame, ["key"], ["position"], "position DIV 20", ["value"], count)
+    block = "position DIV 20"
+    found = sequences.with_previous(frame, ["key"], ["position"], block, ["value"], count)
     expected = [(p, earlier_values(rows, key, p)[::-1][:count]) for key, p, _ in rows]
     assert sorted(map(tuple, found.select("position", "previous.value").collect())) == expected
 
@@ -56,7 +59,8 @@ def test_previous_rows_reach_back_over_several_blocks(events, count):
 def test_values_fill_forward_through_blocks_without_any(events):
     rows, frame = events
     found = sequences.fill_forward(frame, ["key"], ["position"], "position DIV 7", "value")
-    known = [(p, [v for v in earlier_values(rows, key, p + 1) if v is not None]) for key, p, _ in rows]
+    filled = [row for row in rows if row[2] is not None]
+    known = [(p, earlier_values(filled, key, p + 1)) for key, p, _ in rows]
     assert rows_of(found, "position", "value") == [(p, vs[-1] if vs else None) for p, vs in known]
 
 
@@ -68,9 +72,10 @@ def test_exactly_one_of_many_identical_rows_is_first(spark):
 
 
 @pytest.mark.parametrize(("small_basket", "min_baskets"), [(100, 3), (4, 3), (2, 2)])
-def test_frequent_sets_are_exact_however_large_baskets_are_treated(spark, small_basket, min_baskets):
+def test_frequent_sets_are_exact_whichever_baskets_count_as_large(spark, small_basket, min_baskets):
     draw = random.Random(2)
-    baskets = [sorted(draw.sample(range(14), draw.choice([1, 2, 3, 4, 4, 9, 12]))) for _ in range(25)]
+    sizes = [1, 2, 3, 4, 4, 9, 12]
+    baskets = [sorted(draw.sample(range(14), draw.choice(sizes))) for _ in range(25)]
     held = Counter(s for items in baskets for size in (2, 3, 4) for s in combinations(items, size))
     rows = [(number, item) for number, items in enumerate(baskets) for item in items * 2]
     frame = small_frame(spark, rows, "basket int, item int")
@@ -97,7 +102,7 @@ def test_nearby_places_are_found_in_crowds_at_the_pole_and_across_the_date_line(
     draw = random.Random(4)
     points = [(draw.uniform(-24, -23), draw.uniform(-47, -46)) for _ in range(60)]
     points += [(draw.uniform(89.5, 90), draw.uniform(-180, 180)) for _ in range(30)]
-    points += [(draw.uniform(0, 1), draw.choice([-1, 1]) * draw.uniform(179.6, 180)) for _ in range(30)]
+    points += [(draw.random(), draw.choice([-1, 1]) * draw.uniform(179.6, 180)) for _ in range(30)]
 
     def km(one, other):
         (lat1, lng1), (lat2, lng2) = map(math.radians, one), map(math.radians, other)
@@ -108,5 +113,5 @@ def test_nearby_places_are_found_in_crowds_at_the_pole_and_across_the_date_line(
     rows = [(number, *point) for number, point in enumerate(points)]
     centres = small_frame(spark, rows, "centre int, lat double, lng double")
     found = proximity.within_distance(centres, centres.withColumnRenamed("centre", "place"), 50)
-    expected = [(i, j) for i, a in enumerate(points) for j, b in enumerate(points) if km(a, b) <= 50]
+    expected = [(i, j) for i, *one in rows for j, *other in rows if km(one, other) <= 50]
     assert rows_of(found, "centre", "place") == expected

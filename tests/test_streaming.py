@@ -60,7 +60,8 @@ def test_each_file_is_loaded_into_bronze_once(spark, tmp_path, job):
         (folder / f"{name}.csv").write_text(f"{','.join(table.source_columns)}\n{record}\n")
         ingest.start_loading(csv_feed(spark, str(folder.parent), table)).awaitTermination()
         ingest.start_counting().awaitTermination()
-    assert rows_of(ingest.bronze(), "order_id", "order_item_id", "_snapshot_id", "_source_file") == [
+    stored = ingest.bronze()
+    assert rows_of(stored, "order_id", "order_item_id", "_snapshot_id", "_source_file") == [
         (None, "", "007", "b.csv"),
         ("o1", "1", "007", "a.csv"),
     ]
@@ -111,7 +112,8 @@ def test_payments_match_once_within_an_hour_whichever_side_comes_first(tmp_path,
 
 def test_revenue_counts_repeats_and_replayed_batches_once(spark, tmp_path, feed, job):
     items, revenue = feed("order_items"), job(CategoryRevenue)
-    products = small_frame(spark, [("p1", "toys")], "product_id string, product_category_name_en string")
+    schema = "product_id string, product_category_name_en string"
+    products = small_frame(spark, [("p1", "toys")], schema)
     items.land(bronze_row("order_items"))
     revenue.start(items.stream, products).awaitTermination()
     items.land(

@@ -144,5 +144,6 @@ def lineage_edges(load_events: DataFrame, manifest: DataFrame) -> DataFrame:
         "table_name",
         "source_table",
         "layer",
+        "snapshot_id",
         f"if(layer = '{GOLD}', snapshot_id, effective_snapshot_id) AS effective_snapshot_id",
     )

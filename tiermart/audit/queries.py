@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiermart.audit import deliveries, runs, trends
+from tiermart.audit import deliveries, health, runs, trends
 from tiermart.quality.results import RESULT_KEY, ResultStore
 from tiermart.sources.load_history import LoadHistory
 from tiermart.storage.keyed import KeyedTable
@@ -40,8 +40,8 @@ def table_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return which source, at which snapshot, fed every published table."""
     history = LoadHistory(spark, data_dir)
     edges = deliveries.lineage_edges(history.load_events(), history.file_manifest())
-    key = ["run_id", "table_name", "source_table"]
-    stored = KeyedTable(spark, scratch_folder(spark, "lineage"), edges.schema.toDDL(), key)
+    key, schema = ["run_id", "table_name", "source_table"], edges.drop("snapshot_id").schema
+    stored = KeyedTable(spark, scratch_folder(spark, "lineage"), schema.toDDL(), key)
     stored.upsert(edges)
     return stored.read()
 
@@ -91,3 +91,19 @@ def quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report monthly pass rates and offending row counts per check."""
     history = LoadHistory(spark, data_dir)
     return trends.monthly_trend(history.check_events(), history.load_events())
+
+
+def table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show when each table was last loaded, and how many attempts have been refused since."""
+    return health.table_freshness(LoadHistory(spark, data_dir).load_events())
+
+
+def load_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the time and speed of each table's loads by month, to see the warehouse slow down."""
+    return health.load_durations(LoadHistory(spark, data_dir).load_events())
+
+
+def tainted_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace the files that failed a bronze check to the silver and gold tables built from them."""
+    log = LoadHistory(spark, data_dir)
+    return health.tainted_loads(log.load_events(), log.check_events(), log.file_manifest())

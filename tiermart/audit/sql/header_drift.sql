@@ -5,8 +5,10 @@ WITH steps AS (
 ),
 differences AS (
     SELECT *,
-        list_sort(list_distinct(list_filter(names, lambda n: NOT list_contains(earlier, n)))) AS gained,
-        list_sort(list_distinct(list_filter(earlier, lambda n: NOT list_contains(names, n)))) AS lost
+        list_sort(list_distinct(list_filter(names, lambda n: NOT list_contains(earlier, n))))
+            AS gained,
+        list_sort(list_distinct(list_filter(earlier, lambda n: NOT list_contains(names, n))))
+            AS lost
     FROM steps WHERE earlier IS NOT NULL
 )
 SELECT snapshot_id, filename,

@@ -112,8 +112,8 @@ def _run(warehouse: Warehouse, args: argparse.Namespace) -> list[RunSummary]:
         case "screen":
             return [screen_snapshot(warehouse, args.snapshot_id, **alerts)]
         case "refresh":
-            ratio = args.min_geolocation_ratio
-            return refresh(warehouse, args.folder, args.snapshot_id, dict(args.file), ratio, **alerts)
+            delivery = args.folder, args.snapshot_id, dict(args.file)
+            return refresh(warehouse, *delivery, args.min_geolocation_ratio, **alerts)
     return []
 
 

@@ -19,6 +19,7 @@ def _unpadded(pattern: str, group: int = 1) -> str:
 
 _WHOLE = _unpadded(r"([+-]?\d+)")
 _NUMBER = _unpadded(r"([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)")
+_DOUBLE = f"try_cast({_NUMBER} AS DOUBLE)"
 _DATE = _unpadded(r"(\d{4}-\d\d-\d\d)")
 _MOMENT = (
     r"(\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)"
@@ -30,35 +31,36 @@ _ZONE = f"coalesce(try_cast(ltrim({_unpadded(_MOMENT, 2)}, '+') AS INTERVAL), IN
 # What `as_<kind>(column)` stands for in a statement, with @ for the column.
 CASTS = {
     "as_int": f"try_cast({_WHOLE} AS INT)",
-    "as_double": f"if(isfinite(try_cast({_NUMBER} AS DOUBLE)), try_cast({_NUMBER} AS DOUBLE), NULL)",
+    "as_double": f"if(isfinite({_DOUBLE}), {_DOUBLE}, NULL)",
     "as_money": f"try_cast({_NUMBER} AS DECIMAL(12, 2))",
     "as_time": f"if(year({_LOCAL_TIME}) >= 1, {_LOCAL_TIME} - {_ZONE}, NULL)",
     "as_state": "upper(trim(@, ' '))",
 }
+_CAST_CALL = re.compile(rf"\b({'|'.join(CASTS)})\((\w+)\)")
 
 
-def _dependencies(statement: str, folders: list[Path]) -> dict[str, str]:
-    """The statements that this one builds on, directly or not, each after those it needs."""
+def _with_dependencies(name: str, folders: list[Path]) -> dict[str, str]:
+    """A statement and those it builds on, directly or not, each after the ones it needs."""
+    text = next(filter(Path.exists, (folder / f"{name}.sql" for folder in folders))).read_text()
     found = {}
-    for line in _BUILDS_ON.findall(statement):
-        for name in line.split(", "):
-            paths = (folder / f"{name}.sql" for folder in folders)
-            text = next(filter(Path.exists, paths)).read_text()
-            found |= _dependencies(text, folders) | {name: text}
-    return found
+    for needed in _BUILDS_ON.findall(text):
+        for other in needed.split(", "):
+            found |= _with_dependencies(other, folders)
+    return found | {name: text}
 
 
-def over_clean_rows(statement: str, folder: Path = _PACKAGE) -> str:
-    """Make a statement self-contained, so that it needs only the stored tables as views."""
+def statement(name: str, folder: Path = _PACKAGE) -> str:
+    """The named statement, made self-contained so that it needs only the stored tables as views."""
     shared = (_PACKAGE / "sources" / "sql" / "clean_rows.sql").read_text().rstrip()
-    needed = _dependencies(statement, [folder, *_PACKAGE.glob("*/sql")])
-    named = "".join(f",\n{name} AS (\n{text})" for name, text in needed.items())
-    whole = f"{shared}{named}\nSELECT * FROM (\n{statement}\n)"
-    call = rf"\b({'|'.join(CASTS)})\((\w+)\)"
-    return re.sub(call, lambda found: CASTS[found[1]].replace("@", found[2]), whole)
+    parts = _with_dependencies(name, [folder, *_PACKAGE.glob("*/sql")])
+    named = "".join(f",\n{part} AS (\n{text})" for part, text in parts.items())
+    return _CAST_CALL.sub(
+        lambda call: CASTS[call[1]].replace("@", call[2]), f"{shared}{named}\nSELECT * FROM {name}"
+    )
 
 
 def expected_sql(query: Callable) -> str | None:
-    """The self-contained statement for a query function; None if its result is not fixed."""
-    path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    return over_clean_rows(path.read_text(), path.parent) if path.exists() else None
+    """The statement for a query function; None if its result is not fixed."""
+    folder = Path(inspect.getfile(query)).parent / "sql"
+    name = query.__name__
+    return statement(name, folder) if (folder / f"{name}.sql").exists() else None

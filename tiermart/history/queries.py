@@ -55,8 +55,8 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
         ["order_id"],
     )
     for version in raw.versions["orders"]:
-        orders = raw.valid("orders", version)
-        register.insert_if_absent(orders.withColumn("first_snapshot_id", F.lit(version.snapshot_id)))
+        seen = F.lit(version.snapshot_id).alias("first_snapshot_id")
+        register.insert_if_absent(raw.valid("orders", version).select("*", seen))
     return register.read()
 
 

@@ -3,7 +3,8 @@ numbered AS (FROM orders_by_version JOIN order_versions USING (_snapshot_id)),
 compared AS (
     SELECT coalesce(n.position, o.position + 1) AS position,
         coalesce(n.order_id, o.order_id) AS order_id,
-        if(o.order_id IS NULL, 'added', if(n.order_id IS NULL, 'removed', 'changed')) AS change_type,
+        if(o.order_id IS NULL, 'added', if(n.order_id IS NULL, 'removed', 'changed'))
+            AS change_type,
         concat_ws(',',
             if(o.customer_id <> n.customer_id, 'customer_id', NULL),
             if(o.delivered_carrier_at IS DISTINCT FROM n.delivered_carrier_at,

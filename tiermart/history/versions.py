@@ -5,13 +5,13 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from tiermart.functions.measures import money_total, month_of
+from tiermart.functions.measures import money_total
 from tiermart.model import SOURCE_TABLES
 from tiermart.operators.changes import changed_rows
 from tiermart.operators.frames import small_frame, summarize
 from tiermart.operators.joins import lookup
 from tiermart.sources.raw import RawTables
-from tiermart.transforms.orders import REVENUE
+from tiermart.transforms.orders import PURCHASE_MONTH, REVENUE
 
 
 def _filed_under(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
@@ -83,17 +83,17 @@ def restated_revenue(raw: RawTables) -> DataFrame:
     )
     months = summarize(
         sold,
-        ["snapshot_id", f"{month_of('order_purchase_ts')} AS year_month"],
+        ["snapshot_id AS _snapshot_id", PURCHASE_MONTH],
         item_count="sum(item_count)",
         revenue=money_total("revenue"),
     )
     # Each month is booked for its own snapshot, and as the earlier figure for the next one.
     bookings = _filed_under(
-        months.selectExpr("*", "snapshot_id AS _snapshot_id").withColumnRenamed("snapshot_id", "of"),
+        months.selectExpr("*", "_snapshot_id AS origin"),
         [*zip(raw.snapshots, raw.snapshots), *pairwise(raw.snapshots)],
     )
     return summarize(
-        bookings.selectExpr("*", "of = snapshot_id AS is_own"),
+        bookings.selectExpr("*", "origin = snapshot_id AS is_own"),
         ["snapshot_id", "year_month"],
         item_count="sum(if(is_own, item_count, 0))",
         revenue=money_total("if(is_own, revenue, 0)"),

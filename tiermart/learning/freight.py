@@ -47,7 +47,8 @@ def predicted_freight(silver: Tables, cutoff: date) -> DataFrame:
         "sqrt(distance_km) AS root_distance",
     )
     items = with_features(materialize(measured, "item-features"), FEATURES)
-    training, scored = items.where("is_training AND freight_value > 0"), items.where("NOT is_training")
+    training = items.where("is_training AND freight_value > 0")
+    scored = items.where("NOT is_training")
     least, most = training.selectExpr("min(freight_value)", "max(freight_value)").first()
     if least == most:
         quote = f"double({least or 0})"

@@ -66,7 +66,8 @@ def recommend(purchases: DataFrame, places: int = 5) -> DataFrame:
     )
     memberships = materialize(_memberships(owned), "audiences")
     depth = f"products + {places}"
-    requests = memberships.selectExpr("*", f"explode(sequence({_page('1')}, {_page(depth)})) AS page")
+    pages = f"sequence({_page('1')}, {_page(depth)})"
+    requests = memberships.selectExpr("*", f"explode({pages}) AS page")
     offers = lookup(
         requests, _ranked_rules(owned, memberships), ["audience", "page"], nulls_match=True
     ).where(f"rank <= {depth}")

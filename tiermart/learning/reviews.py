@@ -37,4 +37,6 @@ def unhappy_risk(silver: Tables, cutoff: date) -> DataFrame:
     reviews = hashing.transform(materialize(worded, "review-words"))
     classifier = NaiveBayes(smoothing=0.1)
     scored = with_risk(classifier, reviews.where("is_training"), reviews.where("NOT is_training"))
-    return scored.selectExpr("review_id", "order_id", "risk AS unhappy_risk", "outcome AS is_unhappy")
+    return scored.selectExpr(
+        "review_id", "order_id", "risk AS unhappy_risk", "outcome AS is_unhappy"
+    )

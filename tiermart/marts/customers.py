@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiermart.functions.generators import each_of
 from tiermart.functions.measures import money_total, month_of
 from tiermart.model import Tables
 from tiermart.operators.frames import summarize
@@ -45,9 +46,9 @@ def rfm_scores(silver: Tables) -> DataFrame:
     from the counts of distinct values, and the buyers themselves are never sorted.
     """
     buyers = buyer_activity(silver)
-    merits = ", ".join(f"'{score}', CAST({m} AS decimal(22,2))" for score, m in _MERITS.items())
+    merits = (f"'{score}', CAST({merit} AS decimal(22,2))" for score, merit in _MERITS.items())
     standings = value_counts_below(
-        buyers.selectExpr(f"stack({len(_MERITS)}, {merits}) AS (score, merit)"), ["score"], "merit"
+        buyers.selectExpr(each_of("score, merit", merits)), ["score"], "merit"
     ).withColumn("people", buyers.selectExpr("count(*)").scalar())
     steps = range(1, SCORE_LEVELS)
     least_merits = ", ".join(

@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import DataFrame
 
+from tiermart.functions.generators import each_of
 from tiermart.model import Tables
 from tiermart.operators.frames import summarize
 from tiermart.operators.picks import top_per_key
@@ -66,13 +67,12 @@ def hot_keys(rows: DataFrame, columns: list[str], min_share: float = 0.005) -> D
         snapshot_rows="count(*)",
         **{f"top_{name}": f"approx_top_k({name}, {reported}, {tracked})" for name in columns},
     )
-    lists = ", ".join(f"'{name}', top_{name}" for name in columns)
+    lists = each_of("column_name, top", (f"'{name}', top_{name}" for name in columns))
     return (
-        sketches.selectExpr("*", f"stack({len(columns)}, {lists}) AS (column_name, top)")
-        .selectExpr(
-            "snapshot_id", "column_name", "inline(top) AS (key_value, row_estimate)", "snapshot_rows"
-        )
+        sketches.selectExpr("*", lists)
+        .selectExpr("*", "inline(top) AS (key_value, row_estimate)")
         .where(f"key_value IS NOT NULL AND row_estimate >= snapshot_rows * {0.75 * min_share}D")
+        .select("snapshot_id", "column_name", "key_value", "row_estimate", "snapshot_rows")
     )
 
 

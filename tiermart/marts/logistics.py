@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiermart.functions.generators import each_of
 from tiermart.model import Tables
 from tiermart.operators.frames import summarize
 from tiermart.operators.joins import lookup
@@ -114,14 +115,13 @@ def open_order_backlog(silver: Tables) -> DataFrame:
         "if(closed <= opened, 0, 1) AS waits",
         "if(due IS NULL OR closed <= due, 0, 1) AS overruns",
     )
-    events = spans.selectExpr(
-        "customer_state",
-        "stack(3, opened, true, waits, 0, due, false, 0, overruns, closed, false, -waits, -overruns)"
-        " AS (date_key, is_purchase, opens, falls_due)",
+    changes = each_of(
+        "date_key, is_purchase, opens, falls_due",
+        ["opened, true, waits, 0", "due, false, 0, overruns", "closed, false, -waits, -overruns"],
     )
     steps = materialize(
         summarize(
-            events,
+            spans.selectExpr("customer_state", changes),
             ["customer_state", "date_key"],
             purchases="count_if(is_purchase)",
             opens="sum(opens)",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiermart.functions.generators import each_of
 from tiermart.functions.measures import money_total, month_of, weighted_mean
 from tiermart.model import Tables
 from tiermart.operators.frames import summarize
@@ -73,19 +74,19 @@ def sales_cube(silver: Tables) -> DataFrame:
         "order_id",
         "price",
         "freight_value",
-        "stack(2, 0, product_category_name_en, 4, NULL) AS (category_level, category_en)",
+        each_of("category_level, category_en", ["0, product_category_name_en", "4, NULL"]),
     )
     order_parts = summarize(
         items, ["order_id", "category_level", "category_en"], items="count(*)", amount=REVENUE
     )
     sold = lookup(order_parts, with_buyer(silver["orders"], silver), ["order_id"])
-    levels = "0, state, month, 1, state, NULL, 2, NULL, month, 3, NULL, NULL"
+    levels = ["0, state, month", "1, state, NULL", "2, NULL, month", "3, NULL, NULL"]
     cells = sold.selectExpr(
         *order_parts.columns,
         "customer_unique_id",
         "customer_state AS state",
         f"{month_of('order_purchase_ts')} AS month",
-    ).selectExpr("*", f"stack(4, {levels}) AS (level, customer_state, year_month)")
+    ).selectExpr("*", each_of("level, customer_state, year_month", levels))
     return summarize(
         cells,
         ["category_level + level AS rolled_up", "category_en", "customer_state", "year_month"],
@@ -101,7 +102,7 @@ def top_products_per_category(silver: Tables, places: int = 5) -> DataFrame:
     totals = summarize(
         sold_items(silver), [PURCHASE_MONTH, "product_id"], item_count="count(*)", revenue=REVENUE
     )
-    categorized = with_product(totals, silver).withColumnRenamed("product_category_name", "category")
+    categorized = with_product(totals, silver).selectExpr("*", "product_category_name AS category")
     group = ["category", "year_month"]
     best = top_per_key(categorized, group, ["revenue DESC", "product_id"], places)
     return best.select(*group, "place", "product_id", "item_count", "revenue")

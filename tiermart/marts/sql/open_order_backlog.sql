@@ -2,7 +2,8 @@ WITH awaited AS (FROM buyer_orders WHERE order_status NOT IN ('canceled', 'unava
 grid AS (
     SELECT customer_state,
         unnest((
-            SELECT generate_series(min(order_purchase_date), max(order_purchase_date), INTERVAL 1 DAY)
+            SELECT
+                generate_series(min(order_purchase_date), max(order_purchase_date), INTERVAL 1 DAY)
             FROM awaited
         ))::DATE AS date_key
     FROM (SELECT DISTINCT customer_state FROM awaited)

@@ -7,6 +7,7 @@ longest chain, and the number of edges never grows. No step lists a node's neigh
 
 from pyspark.sql import DataFrame
 
+from tiermart.functions.generators import each_of
 from tiermart.operators.frames import summarize
 from tiermart.operators.joins import lookup
 from tiermart.storage.scratch import materialize
@@ -40,6 +41,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that hangs on a smaller one has no other edge."""
-    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, hangs)")
+    ends = edges.selectExpr(each_of("node, hangs", ["high, true", "low, false"]))
     nodes = summarize(ends, ["node"], hangs="some(hangs)", edges="count(*)")
     return nodes.where("hangs AND edges > 1").isEmpty()

@@ -22,7 +22,7 @@ def stacked(tables: Mapping[str, DataFrame], *columns: str) -> DataFrame:
     )
 
 
-def summarize(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
+def summarize(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
     """Group by the SQL expressions in `keys` and compute the named SQL aggregates."""
     return rows.groupBy(*map(F.expr, keys)).agg(
         *(F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items())

@@ -42,7 +42,8 @@ class Baskets:
 
     def frequent_sets(self, min_baskets: int, min_size: int, max_size: int) -> DataFrame:
         """Each sorted array of two or more `items` that enough `baskets` hold entirely."""
-        occurrences = self.contents.selectExpr("basket", "slice(array(item), 1, 0) AS prefix", "item")
+        no_items = "slice(array(item), 1, 0)"
+        occurrences = self.contents.selectExpr("basket", f"{no_items} AS prefix", "item")
         found = []
         for size in range(2, max_size + 1):
             occurrences = self._grow(occurrences, min_baskets)
@@ -51,7 +52,7 @@ class Baskets:
                 occurrences = materialize(kept, f"sets-of-{size}")
             if size >= min_size:
                 found.append(_frequent(occurrences, min_baskets))
-        return union_all(found).selectExpr("concat(prefix, array(item)) AS items", "baskets")
+        return union_all(found).selectExpr("array_append(prefix, item) AS items", "baskets")
 
     def _grow(self, occurrences: DataFrame, min_baskets: int) -> DataFrame:
         """All occurrences of the next larger sets that can be frequent."""
@@ -60,7 +61,7 @@ class Baskets:
             pairs = occurrences.join(partners, _GROUP).where("item < partner")
         else:
             pairs = self._pairs_by_prefix_filter(occurrences, min_baskets)
-        return pairs.selectExpr("basket", "concat(prefix, array(item)) AS prefix", "partner AS item")
+        return pairs.selectExpr("basket", "array_append(prefix, item) AS prefix", "partner AS item")
 
     def _pairs_by_prefix_filter(self, occurrences: DataFrame, min_baskets: int) -> DataFrame:
         sized = lookup(occurrences, self._large, ["basket"], "left")

@@ -8,6 +8,7 @@ What remains is *valid*.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tiermart.functions.casts import is_filled, safe_cast
 from tiermart.model import STATE_LENGTH, Table
@@ -91,10 +92,9 @@ def rows_with_disposition(raw: DataFrame, table: Table) -> DataFrame:
     their rows and the unsound ones are ever shuffled.
     """
     typed = typed_rows(raw, table, [f"struct({', '.join(table.source_columns)}) AS raw"])
-    repeated_keys = summarize(typed, table.key, _copies="count(*)").where("_copies > 1")
-    judged = lookup(typed, materialize(repeated_keys, "repeated-keys"), table.key, "left").selectExpr(
-        "*", f"{_fault(table)} AS _fault"
-    )
+    key_counts = summarize(typed, table.key, _copies="count(*)")
+    repeated = materialize(key_counts.where("_copies > 1"), "repeated-keys")
+    judged = lookup(typed, repeated, table.key, "left").withColumn("_fault", F.expr(_fault(table)))
     is_plain = "_copies IS NULL AND _fault IS NULL"
     suspects = materialize(judged.where(f"NOT ({is_plain})"), "suspects")
     conflicts = _key_extremes(suspects, table, ()).selectExpr(
@@ -102,9 +102,10 @@ def rows_with_disposition(raw: DataFrame, table: Table) -> DataFrame:
     )
     sorted_out = mark_first(lookup(suspects, conflicts, table.key, "left"), table.columns, ["raw"])
     fates = sorted_out.selectExpr(
-        "*",
+        *table.columns,
+        "raw",
         "CASE WHEN _fault IS NOT NULL THEN _fault WHEN NOT is_first THEN 'repeat' "
         f"WHEN _conflict THEN 'key_conflict' ELSE '{PUBLISHED}' END AS disposition",
-    ).selectExpr(*table.columns, "disposition", f"if(disposition = '{PUBLISHED}', NULL, raw) AS raw")
+    ).withColumn("raw", F.expr(f"if(disposition = '{PUBLISHED}', NULL, raw)"))
     plain = judged.where(is_plain).selectExpr(*table.columns, f"'{PUBLISHED}' AS disposition")
     return fates.unionByName(plain, allowMissingColumns=True)

@@ -10,24 +10,19 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tiermart.model import STAMP_COLUMNS
 from tiermart.plans.alerts import AlertHandler, raise_alert
 from tiermart.plans.outcomes import CheckResult, NoInputError, RunSummary, TableLoad
 from tiermart.quality.checks import CONSTRAINT, ERROR, ROW_COUNT, Check, evaluate
 from tiermart.session import concurrently
 from tiermart.storage.ledger import ENDED, FAILED, LOADED, PENDING, REJECTED, STARTED
 from tiermart.storage.warehouse import Warehouse
+from tiermart.transforms.stamps import stamp
 
 logger = logging.getLogger(__name__)
 
 _COUNT_ROWS = Check("rows_inserted", CONSTRAINT, ROW_COUNT, verdict="true")
 
 
-def stamp(rows: DataFrame, snapshot_id: str, run_id: str, loaded_at: datetime) -> DataFrame:
-    """Add the snapshot that rows are published under, the run that loads them, and its time."""
-    return rows.withColumns(dict(zip(STAMP_COLUMNS, map(F.lit, (snapshot_id, run_id, loaded_at)))))
-
-
 class Run:
     """An open run. Get one from `Run.start` or `Run.resume`."""
 
@@ -66,14 +61,14 @@ class Run:
         return table_name in self.loads and self.loads[table_name].status == LOADED
 
     def published_tables(self) -> dict[str, DataFrame]:
-        """The snapshot as readers see it now: this run's tables, and older rows where it has none."""
+        """The snapshot as readers see it: this run's tables, and older rows where it has none."""
         folders = {name: load.folder for name, load in self._published.items()}
         return self.warehouse.tables_in(self.layer, folders)
 
     def write_and_audit(
         self, table_name: str, rows: DataFrame, checks: Sequence[Check], gated: bool = True
     ) -> TableLoad:
-        """Stage the rows and judge what was written. Nothing is published yet.
+        """Stage the rows and audit what was written. Nothing is published yet.
 
         A broken constraint fails the load. A failed error check rejects it, if it is `gated`.
         """

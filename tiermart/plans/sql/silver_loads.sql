@@ -13,7 +13,8 @@ points AS (
 sound(table_name, _snapshot_id, sound_rows, candidates) AS (
     SELECT 'orders', _snapshot_id, count(*), NULL::BIGINT FROM orders_by_version GROUP BY ALL
     UNION ALL SELECT 'order_items', _snapshot_id, count(*), NULL FROM items_by_version GROUP BY ALL
-    UNION ALL SELECT 'customers', _snapshot_id, count(*), NULL FROM customers_by_version GROUP BY ALL
+    UNION ALL
+    SELECT 'customers', _snapshot_id, count(*), NULL FROM customers_by_version GROUP BY ALL
     UNION ALL SELECT 'products', _snapshot_id, count(*), NULL FROM products_by_version GROUP BY ALL
     UNION ALL
     SELECT 'order_reviews', _snapshot_id, count(*), NULL FROM reviews_by_version GROUP BY ALL

@@ -12,6 +12,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
+from tiermart.functions.generators import each_of
 from tiermart.model import STATE_LENGTH, Field, Table, Tables
 from tiermart.operators.frames import summarize, union_all
 
@@ -210,7 +211,7 @@ def orphans(tables: Tables, links: Sequence[ForeignKey]) -> DataFrame:
         marks[link.child][number] = f"{target}, string({link.column}), {number}"
         marks[link.parent][target] = f"{target}, string({link.parent_column}), -1"
     emitted = union_all(
-        tables[name].selectExpr(f"stack({len(own)}, {', '.join(own.values())}) AS (target, id, link)")
+        tables[name].selectExpr(each_of("target, id, link", own.values()))
         for name, own in marks.items()
     )
     pointers = ", ".join(f"count_if(link = {number})" for number in range(len(links)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiermart.functions.casts import is_unreadable
+from tiermart.functions.generators import each_of
 from tiermart.functions.measures import money_total
 from tiermart.model import SOURCE_TABLES, Tables
 from tiermart.operators.frames import small_frame, summarize, union_all
@@ -25,13 +26,13 @@ def unreadable_values(bronze: Tables) -> DataFrame:
         only_bad = (
             f"if({is_unreadable(f.source, f.kind)}, {f.source}, NULL) AS {f.source}" for f in fields
         )
-        cells = ", ".join(f"'{f.source}', {f.source}, '{f.kind}'" for f in fields)
+        cells = [f"'{f.source}', {f.source}, '{f.kind}'" for f in fields]
         return (
             rows.selectExpr("_snapshot_id", *only_bad)
             .selectExpr(
                 f"'{name}' AS table_name",
                 "_snapshot_id",
-                f"stack({len(fields)}, {cells}) AS (column_name, raw_value, target_type)",
+                each_of("column_name, raw_value, target_type", cells),
             )
             .where("raw_value IS NOT NULL")
         )
@@ -53,7 +54,7 @@ def column_profile(bronze: Tables) -> DataFrame:
 
     def cells(name: str, rows: DataFrame) -> DataFrame:
         own = [f"{i}, {column}" for i, (table, column) in enumerate(columns) if table == name]
-        return rows.selectExpr("_snapshot_id", f"stack({len(own)}, {', '.join(own)}) AS (id, value)")
+        return rows.selectExpr("_snapshot_id", each_of("id, value", own))
 
     all_cells = union_all(cells(name, rows) for name, rows in bronze.items())
     figures = {

@@ -1,32 +1,21 @@
 """Quality checks and diagnostics on a folder of raw tables, without publishing anything."""
 
-from collections.abc import Callable, Iterable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiermart.model import GOLD_TABLES, SILVER_TABLES, SOURCE_TABLES, Tables
+from tiermart.model import SILVER_TABLES, SOURCE_TABLES
 from tiermart.operators.frames import union_all
-from tiermart.quality import checks, diagnostics, rules
+from tiermart.quality import checks, diagnostics, dry_run, plausibility, rules
 from tiermart.quality.checks import Check, evaluate
+from tiermart.quality.dry_run import KEY_SOURCES, LINKED_TABLES, STAR_SOURCES, VERDICT
 from tiermart.quality.results import ResultStore
-from tiermart.session import concurrently
 from tiermart.sources.raw import RawTables
-from tiermart.storage.scratch import materialize, scratch_folder
-from tiermart.transforms import gold
-from tiermart.transforms.orders import SALES_TABLES, sold_items
-from tiermart.transforms.silver import (
-    clean_tables,
-    conformed_rows,
-    current_clean_tables,
-    silver_candidate,
-)
-
-_VERDICT = ("table_name", "check_name", "severity", "observed", "passed")
+from tiermart.storage.scratch import scratch_folder
+from tiermart.transforms.silver import clean_tables, conformed_rows, current_clean_tables
+
 _CAST_TABLES = [name for name, table in SOURCE_TABLES.items() if table.cast_fields]
-_LINKED_TABLES = [name for name in SILVER_TABLES if name != "geolocation"]
-_STAR_SOURCES = [*_LINKED_TABLES, "category_translation"]
 
 
 def _stored(results: DataFrame) -> DataFrame:
@@ -39,44 +28,10 @@ def _stored(results: DataFrame) -> DataFrame:
     return store.read()
 
 
-def _candidate_results(
-    raw: RawTables, names: Iterable[str], checks_of: Callable[[str], list[Check]]
-) -> DataFrame:
-    bronze = raw.current_tables()
-    return union_all(
-        evaluate(silver_candidate(name, bronze), name, checks_of(name)) for name in names
-    )
-
-
-def _gold_table_results(star: Tables, silver: Tables) -> DataFrame:
-    """Key checks and row ratios. The ratios reuse the counts, so no gold table is built twice."""
-    measurements = []
-    for name, (source, _) in rules.GOLD_ROW_RATIOS.items():
-        measurements.append(evaluate(star[name], name, rules.key_checks(GOLD_TABLES[name])))
-        measurements.append(evaluate(silver[source], source, [checks.not_empty()]))
-    measured = materialize(union_all(measurements), "gold-counts")
-    sizes = measured.where("check_name = 'not_empty'").selectExpr("*", "observed AS row_count")
-    of_gold = measured.where(F.col("table_name").isin(*GOLD_TABLES))
-    return of_gold.unionByName(rules.gold_ratio_results(sizes))
-
-
-def _star_schema(silver: Tables) -> dict[str, DataFrame]:
-    """The gold tables. The fact is read by most checks, so it is computed once and stored."""
-    star = {name: build(silver) for name, build in gold.STAR_SCHEMA.items()}
-    return star | {rules.FACT: materialize(star[rules.FACT], "fact")}
-
-
 def dq_suite_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every version of the nine bronze tables for rows, expected columns and null keys."""
-    raw = RawTables(spark, data_dir)
-
-    def check(name: str) -> DataFrame:
-        stored_columns = spark.read.parquet(raw.path(name)).columns
-        rows = raw.all_rows(name).withColumnRenamed("_snapshot_id", "snapshot_id")
-        return evaluate(rows, name, rules.bronze_checks(name, stored_columns), by=["snapshot_id"])
-
-    results = _stored(union_all(concurrently(spark, check, raw.names)))
-    return results.selectExpr("snapshot_id", *_VERDICT, "ratio AS null_rate")
+    results = _stored(dry_run.bronze_results(RawTables(spark, data_dir), rules.bronze_checks))
+    return results.selectExpr("snapshot_id", *VERDICT, "ratio AS null_rate")
 
 
 def dq_silver_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +42,7 @@ def dq_silver_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         ratio = rules.bronze_ratio_check(name, raw.current_row_count(name))
         return [*rules.key_checks(SILVER_TABLES[name]), ratio]
 
-    return _stored(_candidate_results(raw, SILVER_TABLES, gating)).select(*_VERDICT, "ratio")
+    return _stored(dry_run.candidate_results(raw, gating)).select(*VERDICT, "ratio")
 
 
 def dq_cast_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +53,7 @@ def dq_cast_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in raw.names
     )
     return _stored(results).selectExpr(
-        *_VERDICT, "get_json_object(details, '$.bronze_column') AS bronze_column"
+        *VERDICT, "get_json_object(details, '$.bronze_column') AS bronze_column"
     )
 
 
@@ -109,7 +64,7 @@ def dq_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
         table = SILVER_TABLES[name]
         return [*checks.column_constraints(table), checks.primary_key(table)]
 
-    return _candidate_results(RawTables(spark, data_dir), SILVER_TABLES, constraints).selectExpr(
+    return dry_run.candidate_results(RawTables(spark, data_dir), constraints).selectExpr(
         "table_name",
         "check_name AS constraint_name",
         "observed AS violations",
@@ -119,8 +74,8 @@ def dq_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_silver_cross(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the valid rows for missing parents, values out of range and times out of order."""
-    silver = current_clean_tables(spark, data_dir, _LINKED_TABLES)
-    return _stored(rules.silver_cross_results(silver)).select(*_VERDICT)
+    silver = current_clean_tables(spark, data_dir, LINKED_TABLES)
+    return _stored(rules.silver_cross_results(silver)).select(*VERDICT)
 
 
 def dq_suite_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,36 +85,31 @@ def dq_suite_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     def table_checks(name: str) -> list[Check]:
         return rules.silver_table_checks(name, raw.current_row_count(name))
 
-    per_table = _candidate_results(raw, SILVER_TABLES, table_checks)
+    per_table = dry_run.candidate_results(raw, table_checks)
     across = rules.silver_cross_results(clean_tables(raw.current_tables()))
-    return _stored(per_table.unionByName(across)).select(*_VERDICT, "ratio")
+    return _stored(per_table.unionByName(across)).select(*VERDICT, "ratio")
 
 
 def dq_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the star schema's tables for rows, sound keys and rows lost against silver."""
-    silver = current_clean_tables(spark, data_dir, [*SALES_TABLES, "products", "sellers"])
-    # Only keys are checked, so lookups that add columns but no rows are left out.
-    star = {
-        "dim_customers": gold.dim_customers(silver),
-        "dim_products": silver["products"],
-        "dim_sellers": gold.dim_sellers(silver),
-        rules.FACT: sold_items(silver),
-    }
-    return _stored(_gold_table_results(star, silver)).select(*_VERDICT, "ratio")
+    silver = current_clean_tables(spark, data_dir, KEY_SOURCES)
+    results = dry_run.gold_table_results(dry_run.star_keys(silver), silver)
+    return _stored(results).select(*VERDICT, "ratio")
 
 
 def dq_gold_cross(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the fact against its dimensions, its value ranges, and nulls that gold introduced."""
-    silver = current_clean_tables(spark, data_dir, _STAR_SOURCES)
-    return _stored(rules.gold_cross_results(_star_schema(silver), silver)).select(*_VERDICT)
+    silver = current_clean_tables(spark, data_dir, STAR_SOURCES)
+    return _stored(rules.gold_cross_results(dry_run.star_schema(silver), silver)).select(*VERDICT)
 
 
 def dq_suite_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of all 31 gold checks on the current valid rows."""
-    silver = current_clean_tables(spark, data_dir, _STAR_SOURCES)
-    star = _star_schema(silver)
-    results = _gold_table_results(star, silver).unionByName(rules.gold_cross_results(star, silver))
-    return _stored(results).select(*_VERDICT, "ratio")
+    silver = current_clean_tables(spark, data_dir, STAR_SOURCES)
+    star = dry_run.star_schema(silver)
+    per_table = dry_run.gold_table_results(star, silver)
+    across = rules.gold_cross_results(star, silver)
+    return _stored(per_table.unionByName(across)).select(*VERDICT, "ratio")
 
 
 def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +126,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys behind failed integrity checks, and what became of each parent."""
-    raw = RawTables(spark, data_dir, _LINKED_TABLES)
+    raw = RawTables(spark, data_dir, LINKED_TABLES)
     return diagnostics.orphans_with_cause(raw, rules.SILVER_FOREIGN_KEYS)
 
 
@@ -184,3 +134,21 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile what each order's valid items cost with its valid payments."""
     silver = current_clean_tables(spark, data_dir, ["order_items", "order_payments"])
     return diagnostics.payment_reconciliation(silver)
+
+
+def value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each numeric column's distribution moved between consecutive versions."""
+    names = filter(plausibility.numeric_columns, SOURCE_TABLES)
+    return plausibility.value_drift(RawTables(spark, data_dir, names))
+
+
+def misplaced_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the zip prefixes whose kept point disagrees with most of their other points."""
+    points = RawTables(spark, data_dir, ["geolocation"]).current("geolocation")
+    return plausibility.misplaced_prefixes(points)
+
+
+def city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map the unusual spellings of each city in valid addresses to its usual one."""
+    silver = current_clean_tables(spark, data_dir, ["customers", "sellers"])
+    return plausibility.city_spellings(silver)

@@ -32,11 +32,8 @@ SILVER_FOREIGN_KEYS = (
     ForeignKey("orders", "customer_id", "customers", "customer_id", WARNING),
 )
 
-ORDER_MILESTONES = (
-    "order_purchase_ts",
-    "order_approved_at",
-    "delivered_carrier_at",
-    "delivered_customer_at",
+MILESTONES_IN_ORDER = checks.in_time_order(
+    ["order_purchase_ts", "order_approved_at", "delivered_carrier_at", "delivered_customer_at"]
 )
 
 _PRICE = checks.in_range("price", ">= 0", ERROR)
@@ -49,11 +46,10 @@ _VOLUME = checks.derived_from(
     ["product_length_cm", "product_height_cm", "product_width_cm"],
 )
 
-SILVER_VALUE_CHECKS = {
+SILVER_RANGES = {
     "order_items": [_PRICE, _FREIGHT],
     "order_payments": [checks.in_range("payment_value", ">= 0", ERROR), _INSTALLMENTS],
     "order_reviews": [_SCORE],
-    "orders": [checks.in_time_order(ORDER_MILESTONES)],
 }
 
 FACT = "fact_order_items"
@@ -65,18 +61,14 @@ GOLD_FOREIGN_KEYS = (
     ForeignKey(FACT, "order_purchase_date", "dim_dates", "date_key", ERROR),
 )
 
-GOLD_VALUE_CHECKS = {
-    FACT: [
-        checks.in_range("total_value", ">= 0", ERROR),
-        _PRICE,
-        _FREIGHT,
-        _SCORE,
-        checks.in_range("days_to_deliver", ">= 0", WARNING),
-        _INSTALLMENTS,
-        checks.derived_from(FACT, "total_value", ["price", "freight_value"]),
-    ],
-    "dim_products": [_VOLUME],
-}
+FACT_RANGES = [
+    checks.in_range("total_value", ">= 0", ERROR),
+    _PRICE,
+    _FREIGHT,
+    _SCORE,
+    checks.in_range("days_to_deliver", ">= 0", WARNING),
+    _INSTALLMENTS,
+]
 
 # Per gold table, its silver source and the least share of that table's rows it should have.
 # A person has a customer record for each order, so far fewer people than records are expected.
@@ -88,14 +80,15 @@ GOLD_ROW_RATIOS = {
 }
 
 
+def schema_check(name: str, columns: Sequence[str]) -> Check:
+    """The columns of a bronze table include its key and its load stamps."""
+    return checks.has_columns([*BRONZE_KEYS[name], *STAMP_COLUMNS, "_source_file"], columns)
+
+
 def bronze_checks(name: str, columns: Sequence[str]) -> list[Check]:
     """A bronze table with the given columns has rows, the expected columns and no null key."""
-    key = BRONZE_KEYS[name]
-    return [
-        checks.not_empty(),
-        checks.has_columns([*key, *STAMP_COLUMNS, "_source_file"], columns),
-        *(checks.key_filled(column, with_rate=True) for column in key),
-    ]
+    filled = (checks.key_filled(column, with_rate=True) for column in BRONZE_KEYS[name])
+    return [checks.not_empty(), schema_check(name, columns), *filled]
 
 
 def key_checks(table: Table) -> list[Check]:
@@ -141,11 +134,17 @@ def load_constraints(table: Table) -> list[Check]:
     return constraints
 
 
+def silver_integrity_results(silver: Tables) -> DataFrame:
+    """Rows of the silver tables whose parent is missing."""
+    links = {f"ref_integrity_{k.child}_{k.column}_to_{k.parent}": k for k in SILVER_FOREIGN_KEYS}
+    return checks.integrity_results(silver, links)
+
+
 def silver_cross_results(silver: Tables) -> DataFrame:
     """Missing parents, values out of range and times out of order in the silver tables."""
-    links = {f"ref_integrity_{k.child}_{k.column}_to_{k.parent}": k for k in SILVER_FOREIGN_KEYS}
-    values = [evaluate(silver[name], name, rules) for name, rules in SILVER_VALUE_CHECKS.items()]
-    return union_all([checks.integrity_results(silver, links), *values])
+    ranges = [evaluate(silver[name], name, rules) for name, rules in SILVER_RANGES.items()]
+    milestones = evaluate(silver["orders"], "orders", [MILESTONES_IN_ORDER])
+    return union_all([silver_integrity_results(silver), *ranges, milestones])
 
 
 def gold_ratio_results(sizes: DataFrame) -> DataFrame:
@@ -162,16 +161,27 @@ def gold_ratio_results(sizes: DataFrame) -> DataFrame:
     return checks.evaluate_for_tables(sizes, ratios)
 
 
+def transform_null_results(gold: Tables, silver: Tables) -> DataFrame:
+    """Computed gold columns that are null although everything they are computed from is there."""
+    inputs = {
+        "total_value": ["price", "freight_value"],
+        "order_purchase_date": ["order_purchase_ts"],
+        "customer_unique_id": ["customer_id"],
+    }
+    # Only fact rows with a null can offend, so only they are matched with their silver order.
+    suspects = gold[FACT].where(" OR ".join(f"{column} IS NULL" for column in inputs))
+    orders = silver["orders"].select("order_id", "order_purchase_ts", "customer_id")
+    derived = [checks.derived_from(FACT, column, needs) for column, needs in inputs.items()]
+    in_fact = evaluate(lookup(suspects, orders, ["order_id"], "left"), FACT, derived)
+    return in_fact.unionByName(evaluate(gold["dim_products"], "dim_products", [_VOLUME]))
+
+
 def gold_cross_results(gold: Tables, silver: Tables) -> DataFrame:
     """Fact rows without a dimension row, values out of range, and nulls that gold introduced."""
     links = {f"ref_integrity_{k.column}_to_{k.parent}": k for k in GOLD_FOREIGN_KEYS}
-    values = [evaluate(gold[name], name, rules) for name, rules in GOLD_VALUE_CHECKS.items()]
-    # Only fact rows with a null can offend, so only they are matched with their silver order.
-    suspects = gold[FACT].where("order_purchase_date IS NULL OR customer_unique_id IS NULL")
-    orders = silver["orders"].select("order_id", "order_purchase_ts", "customer_id")
-    from_orders = [
-        checks.derived_from(FACT, "order_purchase_date", ["order_purchase_ts"]),
-        checks.derived_from(FACT, "customer_unique_id", ["customer_id"]),
+    results = [
+        checks.integrity_results(gold, links),
+        evaluate(gold[FACT], FACT, FACT_RANGES),
+        transform_null_results(gold, silver),
     ]
-    lost = evaluate(lookup(suspects, orders, ["order_id"]), FACT, from_orders)
-    return union_all([checks.integrity_results(gold, links), *values, lost])
+    return union_all(results)

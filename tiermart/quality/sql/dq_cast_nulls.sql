@@ -1,6 +1,7 @@
 -- Builds on: unreadable_cells
 WITH losses AS (
-    SELECT column_name AS lost FROM unreadable_cells JOIN current_ids USING (table_name, _snapshot_id)
+    SELECT column_name AS lost
+    FROM unreadable_cells JOIN current_ids USING (table_name, _snapshot_id)
     WHERE table_name <> 'geolocation'
     UNION ALL SELECT 'geolocation_lat' FROM kept_points WHERE lost_lat
     UNION ALL SELECT 'geolocation_lng' FROM kept_points WHERE lost_lng

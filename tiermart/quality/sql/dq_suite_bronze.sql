@@ -9,6 +9,7 @@ SELECT snapshot_id, table_name, 'pk_null_' || column_name, 'error',
 FROM column_profile
 WHERE table_name || '.' || column_name IN (
     'orders.order_id', 'order_items.order_id', 'order_items.order_item_id', 'customers.customer_id',
-    'products.product_id', 'sellers.seller_id', 'order_reviews.review_id', 'order_payments.order_id',
+    'products.product_id', 'sellers.seller_id',
+    'order_reviews.review_id', 'order_payments.order_id',
     'geolocation.geolocation_zip_code_prefix', 'category_translation.product_category_name'
 )

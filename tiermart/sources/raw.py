@@ -44,12 +44,13 @@ class RawTables:
         self.folder = folder
         self.names = list(names)
         self._tables = {
-            name: spark.read.schema(stored_schema(BRONZE, name)).parquet(self.path(name))
+            name: spark.read.schema(stored_schema(BRONZE, name)).parquet(self._path(name))
             for name in self.names
         }
 
-    def path(self, name: str) -> str:
-        return f"{self.folder}/raw_{name}.parquet"
+    def stored_columns(self, name: str) -> list[str]:
+        """The columns that the table's files really have. Absent ones are read as null."""
+        return self.spark.read.parquet(self._path(name)).columns
 
     def all_rows(self, name: str) -> DataFrame:
         return self._tables[name]
@@ -127,3 +128,6 @@ class RawTables:
     def valid_history(self, name: str) -> DataFrame:
         """The valid rows of every version, with its `_snapshot_id`, in one pass."""
         return valid_rows(self._tables[name], SOURCE_TABLES[name], within=["_snapshot_id"])
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/raw_{name}.parquet"

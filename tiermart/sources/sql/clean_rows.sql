@@ -1,7 +1,6 @@
 -- Relations that the other statements start from: typed, current, valid and sold rows.
 -- The as_<kind>(column) casts are spelled out by crosscheck.py.
-WITH RECURSIVE
-stamps AS (
+WITH stamps AS (
     SELECT 'orders' AS table_name, _snapshot_id, _inserted_at FROM raw_orders
     UNION ALL SELECT 'order_items', _snapshot_id, _inserted_at FROM raw_order_items
     UNION ALL SELECT 'customers', _snapshot_id, _inserted_at FROM raw_customers

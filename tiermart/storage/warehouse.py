@@ -9,7 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiermart.model import BRONZE, GOLD, GOLD_TABLES, LAYER_TABLES, stored_schema
+from tiermart.model import BRONZE, GOLD, GOLD_TABLES, LAYER_TABLES, SILVER, stored_schema
 from tiermart.operators.frames import small_frame
 from tiermart.operators.picks import last_per_key
 from tiermart.session import use_utc
@@ -87,6 +87,19 @@ class Warehouse:
         newest = loads.orderBy(F.desc("event_id")).take(1)
         return self._scan(layer, name, [load.folder for load in newest])
 
+    def create_views(self, snapshot_id: str) -> None:
+        """Offer a snapshot to SQL as the views `<layer>_<table>`, and the ledger as `ledger_*`."""
+        logs = ["runs", "table_loads", "load_events", "check_events", "file_manifest", "lineage"]
+        groups = {
+            BRONZE: {name: read.rows for name, read in self.bronze_as_of(snapshot_id).items()},
+            SILVER: self.snapshot(SILVER, snapshot_id),
+            GOLD: self.snapshot(GOLD, snapshot_id),
+            "ledger": {name: getattr(self.ledger, name)() for name in logs},
+        }
+        for group, tables in groups.items():
+            for name, rows in tables.items():
+                rows.createOrReplaceTempView(f"{group}_{name}")
+
     def newest_snapshot(self) -> str | None:
         """The snapshot of the bronze run that started last."""
         starts = self.ledger.events(BRONZE).where(f"status = '{STARTED}'")

@@ -35,8 +35,9 @@ class OrderState(StreamingJob):
         return KeyedTable(self.spark, f"{self.folder}/states", schema, ["order_id"])
 
     def start(self, raw_orders: DataFrame) -> StreamingQuery:
-        """Follow a stream of bronze orders. The table is the only state, and merging is idempotent."""
-        sightings = typed_rows(raw_orders.where("order_id IS NOT NULL"), _ORDERS, _STAMPS).selectExpr(
+        """Follow a stream of bronze orders. The table is the only state, and replays are safe."""
+        orders = typed_rows(raw_orders.where("order_id IS NOT NULL"), _ORDERS, _STAMPS)
+        sightings = orders.selectExpr(
             "*", "_inserted_at AS first_seen_at", "_inserted_at AS last_seen_at"
         )
         writer = sightings.select(*self.states.columns).writeStream
@@ -67,7 +68,8 @@ class DailyOrders(StreamingJob):
         purchases = (
             typed_rows(raw_orders, _ORDERS)
             .where("order_id IS NOT NULL AND order_purchase_ts IS NOT NULL")
-            .selectExpr("to_date(order_purchase_ts) AS purchase_date", "order_id", "order_purchase_ts")
+            .select("order_id", "order_purchase_ts")
+            .withColumn("purchase_date", F.to_date("order_purchase_ts"))
         )
         # An order counts once per day, but a repeat may still bring an earlier or later time.
         new_orders = purchases.drop("order_purchase_ts").dropDuplicates()

@@ -3,15 +3,20 @@
 Silver tables here hold every typed row, damaged or not. Gold tables are built from valid rows.
 """
 
+from datetime import UTC, datetime
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiermart.model import BRONZE, SILVER_TABLES
+from tiermart.model import BRONZE, SILVER_TABLES, SOURCE_TABLES
+from tiermart.operators.validity import audited_rows
 from tiermart.sources.raw import RawTables
 from tiermart.storage.scratch import scratch_folder
 from tiermart.storage.warehouse import Warehouse
 from tiermart.transforms import gold, orders
 from tiermart.transforms.silver import current_clean_tables, silver_candidate
+from tiermart.transforms.stamps import stamp
 
 
 def _current_silver(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,6 +29,25 @@ def _current_silver(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     )
 
 
+def snapshot_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last version of the raw order items as it was delivered, without reading the others."""
+    return RawTables(spark, data_dir, ["order_items"]).current("order_items")
+
+
+def safe_cast_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order items of all versions, typed, each with the columns that could not be read."""
+    table = SOURCE_TABLES["order_items"]
+    items = RawTables(spark, data_dir, [table.name]).all_rows(table.name)
+    return audited_rows(items, table, carry=["_snapshot_id"])
+
+
+def lineage_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver geolocation as a run stamps it: with the target snapshot, even if it is older."""
+    raw = RawTables(spark, data_dir)
+    points = silver_candidate("geolocation", raw.current_tables()).drop("_unreadable")
+    return stamp(points, raw.newest_snapshot(), str(uuid4()), datetime.now(UTC))
+
+
 def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders with their five times as instants."""
     return _current_silver(spark, data_dir, "orders")
