@@ -102,6 +102,24 @@ def test_replacing_a_snapshot_with_no_rows_leaves_the_others(warehouse, tmp_path
     assert rows_of(warehouse.table(BRONZE, "sellers"), "_snapshot_id") == [("two",)]
 
 
+def test_reordered_columns_fail_a_file_only_if_headers_are_checked(warehouse, tmp_path):
+    header = ",".join(reversed(SOURCE_TABLES["sellers"].source_columns))
+    (tmp_path / "sellers.csv").write_text(f"{header}\nSP,rio,1,s1\n")
+    extract(warehouse, str(tmp_path))
+    assert load_bronze(warehouse, check_headers=True).tables("failed") == ["sellers"]
+    assert load_bronze(warehouse, run_id="lenient").tables("loaded") == ["sellers"]
+    with pytest.raises(ValueError, match="exists already"):
+        load_bronze(warehouse, run_id="lenient")
+
+
+def test_files_with_different_line_endings_fail_their_table(warehouse, tmp_path):
+    (tmp_path / "sellers.csv").mkdir()
+    (tmp_path / "sellers.csv" / "a.csv").write_bytes(b"a,b,c,d\ns1,1,rio,RJ\n")
+    (tmp_path / "sellers.csv" / "b.csv").write_bytes(b"a,b,c,d\r\ns2,1,rio,RJ\r\n")
+    extract(warehouse, str(tmp_path))
+    assert "line endings" in load_bronze(warehouse).message
+
+
 def test_loading_needs_a_manifest(warehouse):
     with pytest.raises(NoInputError):
         load_bronze(warehouse)

@@ -2,29 +2,39 @@
 
 import hashlib
 import itertools
+from collections import Counter
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests.shop import deliver, row
 from tests.support import rows_of
-from tiermart.model import SOURCE_TABLES
+from tiermart.model import BRONZE, SOURCE_TABLES
 from tiermart.operators.frames import small_frame
-from tiermart.plans.bronze import extract
+from tiermart.plans.bronze import extract, load_bronze
 from tiermart.plans.outcomes import NoInputError
 from tiermart.sources.csv import read_csv, read_csv_snapshots, write_csv
 from tiermart.sources.manifest import file_digests
 
 TWO_COLUMNS = SOURCE_TABLES["category_translation"]
 
+_PIECES = ["", '"', ",", "\n", "\r", "\\", " ", "\t", "#", "\0", "\ufeff", "\U0001f600", "null"]
+AWKWARD_VALUES = [None, "x" * 200_000, *map("".join, itertools.product(_PIECES, repeat=3))]
+
+
+def as_field(value: str | None) -> str:
+    if value is None:
+        return ""
+    needs_quotes = not value or any(character in value for character in '",\r\n')
+    return '"' + value.replace('"', '""') + '"' if needs_quotes else value
+
 
 def sha256(content: bytes) -> str:
     return hashlib.sha256(content).hexdigest()
 
 
 def test_every_awkward_value_survives_writing_and_reading(spark, tmp_path):
-    pieces = ["", '"', ",", "\n", "\r", "\\", " ", "\t", "#", "\0", "﻿", "\U0001f600", "null"]
-    values = [None, "x" * 200_000, *map("".join, itertools.product(pieces, repeat=3))]
+    values = AWKWARD_VALUES
     records = [(a, b, "007") for a, b in [*zip(values, reversed(values)), (None, None)]]
     original = small_frame(spark, records, f"{TWO_COLUMNS.text_schema}, _snapshot_id string")
     write_csv(original, str(tmp_path / "out"), "_snapshot_id")
@@ -40,12 +50,33 @@ def test_fields_bind_by_position_and_keep_their_line_breaks(spark, tmp_path, end
     assert rows_of(read_csv(spark, str(path), TWO_COLUMNS, ending)) == expected
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_file_without_line_breaks_in_values_is_split_among_tasks(
+    spark, settings, warehouse, tmp_path, ending
+):
+    settings({"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "0"})
+    values = [value for value in AWKWARD_VALUES if ending not in (value or "")]
+    records = list(zip(values, reversed(values)))
+    lines = ["x,y", *(",".join(map(as_field, record)) for record in records)]
+    (tmp_path / f"{TWO_COLUMNS.name}.csv").write_bytes(ending.join(lines).encode())
+
+    assert not extract(warehouse, str(tmp_path)).tables[TWO_COLUMNS.name].multiline
+    assert [check.check_name for check in load_bronze(warehouse).failed_checks] == [
+        "pk_null_product_category_name"
+    ]
+    stored = warehouse.table(BRONZE, TWO_COLUMNS.name).select(*TWO_COLUMNS.source_columns)
+    assert len(stored.inputFiles()) > 1
+    assert Counter(map(tuple, stored.collect())) == Counter(records)
+
+
+@pytest.mark.parametrize("multiline", [True, False])
 @pytest.mark.parametrize("record", ["one", "one,two,three", "one,two,"])
-def test_wrong_field_count_fails_even_a_narrow_read(spark, tmp_path, record):
+def test_wrong_field_count_fails_even_a_narrow_read(spark, tmp_path, record, multiline):
     path = tmp_path / "names.csv"
     path.write_text(f"x,y\na,b\n{record}\n")
+    rows = read_csv(spark, str(path), TWO_COLUMNS, multiline=multiline)
     with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
-        read_csv(spark, str(path), TWO_COLUMNS).select("product_category_name").collect()
+        rows.select("product_category_name").collect()
 
 
 def test_manifest_has_hash_size_header_and_record_count(warehouse, tmp_path):

@@ -82,6 +82,10 @@ def _parser() -> argparse.ArgumentParser:
             )
         if name in ("extract", "bronze"):
             command.add_argument("--force", action="store_true", help="recount unchanged files")
+        if name in ("bronze", "refresh"):
+            command.add_argument(
+                "--check-headers", action="store_true", help="fail files with unexpected headers"
+            )
         if name in ("silver", "refresh"):
             command.add_argument(
                 "--min-geolocation-ratio",
@@ -99,7 +103,8 @@ def _run(warehouse: Warehouse, args: argparse.Namespace) -> list[RunSummary]:
         print(json.dumps({"snapshot_id": manifest.snapshot_id, "tables": list(manifest.tables)}))
     match args.command:
         case "bronze":
-            return [load_bronze(warehouse, args.snapshot_id, args.run_id, **alerts)]
+            options = {"check_headers": args.check_headers, **alerts}
+            return [load_bronze(warehouse, args.snapshot_id, args.run_id, **options)]
         case "silver":
             options = {"min_geolocation_ratio": args.min_geolocation_ratio, **alerts}
             if args.resume:
@@ -112,7 +117,7 @@ def _run(warehouse: Warehouse, args: argparse.Namespace) -> list[RunSummary]:
         case "screen":
             return [screen_snapshot(warehouse, args.snapshot_id, **alerts)]
         case "refresh":
-            delivery = args.folder, args.snapshot_id, dict(args.file)
+            delivery = args.folder, args.snapshot_id, dict(args.file), args.check_headers
             return refresh(warehouse, *delivery, args.min_geolocation_ratio, **alerts)
     return []
 

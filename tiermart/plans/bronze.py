@@ -15,7 +15,7 @@ from tiermart.plans.outcomes import NoInputError, RunSummary, TableLoad
 from tiermart.plans.run import Run
 from tiermart.quality import checks, rules
 from tiermart.sources.csv import read_csv
-from tiermart.sources.manifest import Manifest, count_records, describe_tables, fingerprint
+from tiermart.sources.manifest import Manifest, describe_tables, fingerprint, with_record_counts
 from tiermart.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -36,16 +36,19 @@ def extract(
     if not tables:
         raise NoInputError(f"{folder} holds none of the expected files")
     last = None if force else warehouse.manifest()
-    counts = {table.file_hash: table.row_count for table in last.tables.values()} if last else {}
-    new = {name: table for name, table in tables.items() if table.file_hash not in counts}
-    for name, records in count_records(warehouse.spark, folder, new).items():
-        counts[tables[name].file_hash] = records
+    counted = {
+        name: replace(known, filename=tables[name].filename)
+        for name, known in (last.tables.items() if last else ())
+        if name in tables and tables[name].file_hash == known.file_hash
+    }
+    new = {name: table for name, table in tables.items() if name not in counted}
+    counted |= with_record_counts(warehouse.spark, folder, new)
     manifest = Manifest(
         snapshot_id=fingerprint(tables) if snapshot_id is None else snapshot_id,
         fingerprint=fingerprint(tables),
         folder=folder,
         extracted_at=datetime.now(UTC).isoformat(),
-        tables={name: replace(t, row_count=counts[t.file_hash]) for name, t in tables.items()},
+        tables={name: counted[name] for name in tables},
     )
     warehouse.save_manifest(manifest)
     return manifest
@@ -55,12 +58,14 @@ def load_bronze(
     warehouse: Warehouse,
     snapshot_id: str | None = None,
     run_id: str | None = None,
+    check_headers: bool = False,
     alert_handlers: Iterable[AlertHandler] = (),
 ) -> RunSummary:
     """Load an extracted delivery, by default the last one.
 
     A file is skipped if it hashes as the one last loaded for its table. A malformed file fails
     alone and leaves no rows, so running again loads only what was repaired. Checks never block.
+    Columns are taken by position; with `check_headers`, a file that names other ones fails.
     """
     manifest = warehouse.manifest(snapshot_id)
     if manifest is None:
@@ -73,7 +78,7 @@ def load_bronze(
     run = Run.start(warehouse, BRONZE, manifest.snapshot_id, run_id)
     run.skipped += unchanged
     changed = [name for name in manifest.tables if name not in unchanged]
-    run.load_tables(changed, partial(_prepare_table, run, manifest))
+    run.load_tables(changed, partial(_prepare_table, run, manifest, check_headers))
     return run.close(alert_handlers=alert_handlers)
 
 
@@ -90,12 +95,13 @@ def replace_snapshot(
     return run.close().loads[name]
 
 
-def _prepare_table(run: Run, manifest: Manifest, name: str) -> TableLoad:
+def _prepare_table(run: Run, manifest: Manifest, check_header: bool, name: str) -> TableLoad:
     file = manifest.tables[name]
     if file.line_ending is None:
         raise ValueError(f"the files in {file.filename} mix LF and CRLF line endings")
-    path = f"{manifest.folder}/{file.filename}"
-    rows = read_csv(run.warehouse.spark, path, SOURCE_TABLES[name], file.line_ending)
+    spark, path = run.warehouse.spark, f"{manifest.folder}/{file.filename}"
+    table = SOURCE_TABLES[name]
+    rows = read_csv(spark, path, table, file.line_ending, file.multiline, check_header)
     sourced = rows.withColumn("_source_file", F.lit(file.filename))
     return replace(_write_and_check(run, name, sourced, file.row_count), file=file)
 

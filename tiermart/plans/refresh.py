@@ -20,6 +20,7 @@ def refresh(
     folder: str,
     snapshot_id: str | None = None,
     file_names: Mapping[str, str] | None = None,
+    check_headers: bool = False,
     min_geolocation_ratio: float = MIN_GEOLOCATION_RATIO,
     alert_handlers: Sequence[AlertHandler] = (),
 ) -> list[RunSummary]:
@@ -29,9 +30,10 @@ def refresh(
     from the last good snapshot, and a layer without usable input is left out of the result.
     """
     extract(warehouse, folder, snapshot_id, file_names)
+    bronze = partial(load_bronze, check_headers=check_headers)
     silver = partial(build_silver, min_geolocation_ratio=min_geolocation_ratio)
     summaries = []
-    for layer in (load_bronze, silver, build_gold):
+    for layer in (bronze, silver, build_gold):
         try:
             summaries.append(layer(warehouse, alert_handlers=alert_handlers))
         except NoInputError as reason:

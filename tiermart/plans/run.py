@@ -37,14 +37,16 @@ class Run:
         self.retried: list[str] = []
         earlier = warehouse.published_loads(layer, snapshot_id).collect()
         self._published: dict[str, Row | TableLoad] = {load.table_name: load for load in earlier}
+        self._record({"status": STARTED})
 
     @classmethod
     def start(
         cls, warehouse: Warehouse, layer: str, snapshot_id: str, run_id: str | None = None
     ) -> "Run":
-        run = cls(warehouse, layer, snapshot_id, run_id or str(uuid4()))
-        run._record({"status": STARTED})
-        return run
+        """Open a new run. An ID that is given must not be in use."""
+        if run_id and not warehouse.ledger.events().where(F.col("run_id") == run_id).isEmpty():
+            raise ValueError(f"run {run_id} exists already; resume it or choose another ID")
+        return cls(warehouse, layer, snapshot_id, run_id or str(uuid4()))
 
     @classmethod
     def resume(cls, warehouse: Warehouse, layer: str, run_id: str) -> "Run":
@@ -53,7 +55,7 @@ class Run:
         events = sorted(own_events.collect(), key=lambda event: event.event_id)
         if not events:
             raise NoInputError(f"there is no {layer} run {run_id}")
-        run = cls.start(warehouse, layer, events[-1].snapshot_id, run_id)
+        run = cls(warehouse, layer, events[-1].snapshot_id, run_id)
         run.loads = {event.table_name: _load_of(event) for event in events if event.table_name}
         return run
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiermart.model import Table
 
-# A file whose values may hold line breaks is read by one task, so large tables need many files.
+# A file whose values hold line breaks is read by one task, so large tables need many files.
 MAX_RECORDS_PER_FILE = 1_000_000
 
 READ_OPTIONS = {
@@ -39,13 +39,22 @@ WRITE_OPTIONS = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, table: Table, line_ending: str = "\n") -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    table: Table,
+    line_ending: str = "\n",
+    multiline: bool = True,
+    check_header: bool = False,
+) -> DataFrame:
     """Read a file, or a folder of files, as the table's source columns, all text, by position.
 
-    A record with too few or too many fields fails the job that reads it.
+    A record with too few or too many fields fails the job that reads it, and with `check_header`
+    so does a header that names other columns. If no value holds a line break, turn `multiline`
+    off, and Spark shares each file among many tasks.
     """
-    options = READ_OPTIONS | {"lineSep": line_ending}
-    return spark.read.schema(table.text_schema).options(**options).csv(path)
+    layout = {"lineSep": line_ending, "multiLine": multiline, "enforceSchema": not check_header}
+    return spark.read.schema(table.text_schema).options(**READ_OPTIONS | layout).csv(path)
 
 
 def read_csv_snapshots(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -60,6 +69,16 @@ def csv_records(spark: SparkSession, path: str, line_ending: str = "\n") -> Data
     return spark.read.schema("first_field string").options(**options).csv(path)
 
 
+def csv_lines(spark: SparkSession, path: str, line_ending: str = "\n") -> DataFrame:
+    """One row per line that is not empty, headers included. Files are split among tasks.
+
+    A line `is_cut` if it has an odd number of quotes, so that a value runs into or out of it.
+    """
+    lines = spark.read.text(path, lineSep=line_ending).where("value != ''")
+    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
+    return lines.selectExpr(f"bit_get({quotes}, 0) = 1 AS is_cut")
+
+
 def write_csv(rows: DataFrame, folder: str, *partition_by: str) -> None:
     """Write text rows to a new folder, with subfolders by the values of any given columns."""
     rows.write.options(**WRITE_OPTIONS).partitionBy(*partition_by).csv(folder)

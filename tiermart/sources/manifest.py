@@ -3,16 +3,17 @@
 import hashlib
 import io
 import json
-from collections.abc import Iterator, Mapping
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Container, Iterator, Mapping
+from dataclasses import asdict, dataclass, replace
 
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tiermart.model import SOURCE_TABLES
 from tiermart.operators.frames import stacked, summarize, table_sizes
-from tiermart.sources.csv import csv_records
+from tiermart.sources.csv import csv_lines, csv_records
 from tiermart.storage.files import Files
 
 # Larger files are hashed as a stream instead of being held in an executor's memory.
@@ -30,15 +31,18 @@ MANIFEST_SCHEMA = """
 class DeliveredTable:
     """The file, or folder of files, that holds one table in a delivery.
 
-    `line_ending` is null if the files disagree on it.
+    `line_ending` is null if the files disagree on it. `row_count`, and whether any record is
+    `multiline`, are only known after `with_record_counts`.
     """
 
     filename: str
     file_hash: str
     size_bytes: int
+    file_count: int
     header: str
     line_ending: str | None
     row_count: int | None = None
+    multiline: bool = True
 
 
 @dataclass(frozen=True)
@@ -61,10 +65,12 @@ class Manifest:
         return cls(**fields, tables=tables)
 
 
-def _stream_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for file in batch.to_pylist():
-            system, path = pyarrow.fs.FileSystem.from_uri(file.pop("uri"))
+def _streamed_digests(files: DataFrame, schema: StructType) -> DataFrame:
+    """Hash each file chunk by chunk in a task, without ever holding it in memory."""
+
+    def digest_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            system, path = FileSystem.from_uri(file.pop("uri"))
             with io.BufferedReader(system.open_input_stream(path, compression=None)) as stream:
                 first_line = stream.readline()
                 digest = hashlib.sha256(first_line)
@@ -74,6 +80,8 @@ def _stream_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             file["first_line"] = first_line.decode(errors="replace").removesuffix("\n")
             yield pa.RecordBatch.from_pylist([file])
 
+    return files.mapInArrow(digest_files, schema)
+
 
 def file_digests(
     spark: SparkSession, paths: Mapping[str, str], max_buffered_bytes: int = MAX_BUFFERED_BYTES
@@ -87,10 +95,10 @@ def file_digests(
         "sha2(content, 256) AS file_hash",
         r"substring_index(string(content), '\n', 1) AS first_line",
     )
-    large = files.where(f"length > {max_buffered_bytes}").drop("content")
-    if large.isEmpty():
+    if max(map(Files(spark).size, paths.values())) <= max_buffered_bytes:
         return digests
-    return digests.unionByName(large.mapInArrow(_stream_digests, digests.schema))
+    large = files.where(f"length > {max_buffered_bytes}").drop("content")
+    return digests.unionByName(_streamed_digests(large, digests.schema))
 
 
 def describe_tables(
@@ -113,6 +121,7 @@ def describe_tables(
         file_hash="if(count(*) = 1, min(file_hash), "
         "sha2(concat_ws('', sort_array(collect_list(file_hash))), 256))",
         size_bytes="sum(length)",
+        file_count="count(*)",
         header=r"min(trim(TRAILING '\r' FROM first_line))",
         line_ending=r"CASE WHEN every(crlf) THEN '\r\n' WHEN NOT some(crlf) THEN '\n' END",
     )
@@ -122,18 +131,33 @@ def describe_tables(
     }
 
 
-def count_records(
+def with_record_counts(
     spark: SparkSession, folder: str, tables: Mapping[str, DeliveredTable]
-) -> dict[str, int]:
-    """The number of records of each table, headers excluded, counted in one job."""
-    counts = dict.fromkeys(tables, 0)
-    if tables:
-        records = {
-            name: csv_records(spark, f"{folder}/{table.filename}", table.line_ending or "\n")
+) -> dict[str, DeliveredTable]:
+    """Add each table's number of records, headers excluded, and whether any spans several lines.
+
+    Lines are counted first, which is fast and splits even one huge file among tasks. Only tables
+    in which a value turns out to hold a line break are parsed.
+    """
+
+    def read(reader: Callable[..., DataFrame], names: Container[str]) -> dict[str, DataFrame]:
+        return {
+            name: reader(spark, f"{folder}/{table.filename}", table.line_ending or "\n")
             for name, table in tables.items()
+            if name in names
         }
-        counts.update(table_sizes(records).collect())
-    return counts
+
+    if not tables:
+        return {}
+    lines = stacked(read(csv_lines, tables), "is_cut")
+    tallies = summarize(lines, ["table_name"], lines="count(*)", cut="some(is_cut)").collect()
+    counts = {name: lines - tables[name].file_count for name, lines, cut in tallies if not cut}
+    if multiline := tables.keys() - counts.keys():
+        counts.update(table_sizes(read(csv_records, multiline)).collect())
+    return {
+        name: replace(table, row_count=counts.get(name, 0), multiline=name in multiline)
+        for name, table in tables.items()
+    }
 
 
 def fingerprint(tables: Mapping[str, DeliveredTable]) -> str:

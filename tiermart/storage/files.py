@@ -1,5 +1,7 @@
 """Folder listings and small metadata files on whichever file system Spark is set up to reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -30,6 +32,11 @@ class Files:
         system, location = self._locate(pattern)
         return sorted(match.getPath().toString() for match in system.globStatus(location) or [])
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in everything below a folder."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
+
     def make_folder(self, path: str) -> None:
         system, location = self._locate(path)
         system.mkdirs(location)
@@ -42,6 +49,16 @@ class Files:
         system.deleteOnExit(location)
         return path
 
+    @contextmanager
+    def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """Create a new, uniquely named folder, and remove it again at the end of the block."""
+        path = self.make_temporary_folder(parent, prefix)
+        try:
+            yield path
+        finally:
+            system, location = self._locate(path)
+            system.delete(location, True)
+
     def move(self, source: str, target: str) -> None:
         system, location = self._locate(source)
         if not system.rename(location, self._hadoop_path(target)):

@@ -55,7 +55,10 @@ class Ledger:
         folder = self._subfolder(layer, snapshot_id) if layer else self.folder
         if not self._files.exists(folder):
             return small_frame(self.spark, [], EVENT_SCHEMA)
-        return self.spark.read.json(folder, EVENT_SCHEMA, mode="FAILFAST", recursiveFileLookup=True)
+        reader = self.spark.read.options(mode="FAILFAST", recursiveFileLookup=True)
+        events = reader.json(folder, EVENT_SCHEMA)
+        # One snapshot has a few dozen events, which one task sums up faster than a shuffle does.
+        return events if snapshot_id is None else events.coalesce(1)
 
     def runs(self, layer: str | None = None) -> DataFrame:
         """One row per run with its start, end and verdict. A run that never closed is started."""

@@ -1,6 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return Files(spark).make_temporary_folder(_shared_folder(spark), f"tiermart-{label}")
 
 
+def brief_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """Like `scratch_folder`, for bulky files that are only needed within a `with` block."""
+    return Files(spark).temporary_folder(_shared_folder(spark), f"tiermart-{label}")
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into a scratch table and return a scan of it.
 
