@@ -101,6 +101,13 @@ def test_manifest_has_hash_size_header_and_record_count(warehouse, tmp_path):
     assert dict(rows_of(warehouse.deliveries(), "table_name", "row_count")) == counts
 
 
+def test_awkward_values_do_not_disturb_the_record_count(warehouse, tmp_path):
+    lines = ["x,y", *(f"key,{as_field(value)}" for value in AWKWARD_VALUES)]
+    (tmp_path / f"{TWO_COLUMNS.name}.csv").write_bytes("\n".join(lines).encode())
+    table = extract(warehouse, str(tmp_path)).tables[TWO_COLUMNS.name]
+    assert (table.row_count, table.multiline) == (len(AWKWARD_VALUES), True)
+
+
 def test_snapshot_id_follows_content_and_not_location(warehouse, tmp_path):
     moved = [row("sellers", seller_city="rio")]
     folders = [deliver(tmp_path / name) for name in "ab"] + [deliver(tmp_path / "c", sellers=moved)]

@@ -16,6 +16,7 @@ from tiermart.plans.run import Run
 from tiermart.quality import checks, rules
 from tiermart.sources.csv import read_csv
 from tiermart.sources.manifest import Manifest, describe_tables, fingerprint, with_record_counts
+from tiermart.storage.files import Files
 from tiermart.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -46,7 +47,7 @@ def extract(
     manifest = Manifest(
         snapshot_id=fingerprint(tables) if snapshot_id is None else snapshot_id,
         fingerprint=fingerprint(tables),
-        folder=folder,
+        folder=Files(warehouse.spark).absolute(folder),
         extracted_at=datetime.now(UTC).isoformat(),
         tables={name: counted[name] for name in tables},
     )

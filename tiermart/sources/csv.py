@@ -25,7 +25,7 @@ READ_OPTIONS = {
     "nullValue": uuid4().hex,
     # Detecting the line ending would also rewrite the line breaks inside values.
     "lineSep": "\n",
-    # Pruned columns are not parsed, and a wrong field count would go unnoticed.
+    # Skipping columns hides wrong field counts, and loses track of some quoted values.
     "columnPruning": False,
 }
 
@@ -63,10 +63,10 @@ def read_csv_snapshots(spark: SparkSession, folder: str, table: Table) -> DataFr
     return spark.read.schema(schema).options(**READ_OPTIONS).csv(folder)
 
 
-def csv_records(spark: SparkSession, path: str, line_ending: str = "\n") -> DataFrame:
+def csv_records(spark: SparkSession, path: str, table: Table, line_ending: str = "\n") -> DataFrame:
     """One row per record, well-formed or not, for counting. A quoted line break ends none."""
-    options = READ_OPTIONS | {"lineSep": line_ending, "mode": "PERMISSIVE", "columnPruning": True}
-    return spark.read.schema("first_field string").options(**options).csv(path)
+    options = READ_OPTIONS | {"lineSep": line_ending, "mode": "PERMISSIVE"}
+    return spark.read.schema(table.text_schema).options(**options).csv(path)
 
 
 def csv_lines(spark: SparkSession, path: str, line_ending: str = "\n") -> DataFrame:

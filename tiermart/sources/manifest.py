@@ -3,7 +3,7 @@
 import hashlib
 import io
 import json
-from collections.abc import Callable, Container, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass, replace
 
 import pyarrow as pa
@@ -139,21 +139,20 @@ def with_record_counts(
     Lines are counted first, which is fast and splits even one huge file among tasks. Only tables
     in which a value turns out to hold a line break are parsed.
     """
-
-    def read(reader: Callable[..., DataFrame], names: Container[str]) -> dict[str, DataFrame]:
-        return {
-            name: reader(spark, f"{folder}/{table.filename}", table.line_ending or "\n")
-            for name, table in tables.items()
-            if name in names
-        }
-
     if not tables:
         return {}
-    lines = stacked(read(csv_lines, tables), "is_cut")
-    tallies = summarize(lines, ["table_name"], lines="count(*)", cut="some(is_cut)").collect()
-    counts = {name: lines - tables[name].file_count for name, lines, cut in tallies if not cut}
-    if multiline := tables.keys() - counts.keys():
-        counts.update(table_sizes(read(csv_records, multiline)).collect())
+    paths = {name: f"{folder}/{table.filename}" for name, table in tables.items()}
+    endings = {name: table.line_ending or "\n" for name, table in tables.items()}
+    lines = {name: csv_lines(spark, paths[name], endings[name]) for name in tables}
+    tallies = summarize(stacked(lines, "is_cut"), ["table_name"], n="count(*)", cut="some(is_cut)")
+    counts = {name: n - tables[name].file_count for name, n, cut in tallies.collect() if not cut}
+    multiline = {
+        name: csv_records(spark, paths[name], SOURCE_TABLES[name], endings[name])
+        for name in tables
+        if name not in counts
+    }
+    if multiline:
+        counts.update(table_sizes(multiline).collect())
     return {
         name: replace(table, row_count=counts.get(name, 0), multiline=name in multiline)
         for name, table in tables.items()

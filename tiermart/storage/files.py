@@ -24,6 +24,11 @@ class Files:
         location = self._hadoop_path(path)
         return location.getFileSystem(self._settings), location
 
+    def absolute(self, path: str) -> str:
+        """The path with its file system and from the root, so that any job can follow it."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def exists(self, path: str) -> bool:
         system, location = self._locate(path)
         return system.exists(location)
