@@ -60,9 +60,15 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session")
+def data_dirs(small_dir, odd_dir, empty_dir) -> list[str]:
+    """Ordinary tables, tables full of odd rows, and tables without rows."""
+    return [small_dir, odd_dir, empty_dir]
+
+
 @pytest.fixture(params=["small_dir", "odd_dir", "empty_dir"])
 def data_dir(request) -> str:
-    """Ordinary tables, tables full of odd rows, and tables without rows, in turn."""
+    """Each of the `data_dirs` in turn."""
     return request.getfixturevalue(request.param)
 
 

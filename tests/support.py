@@ -1,13 +1,15 @@
 """Running DuckDB on a folder of tables, and comparing its results with Spark's."""
 
 import math
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tiermart.crosscheck import statement
+from tiermart.crosscheck import expected_sql, statement
+from tiermart.session import concurrently
 
 
 def run_duckdb(sql: str, data_dir: str) -> pa.Table:
@@ -46,11 +48,24 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
         return [f"{field.name} {str(field.type).partition('[')[0]}" for field in table.schema]
 
     found = actual.toArrow()
-    assert described(found) == described(expected)
+    assert described(found) == described(expected), f"found {described(found)}"
     found_rows, wanted_rows = _comparable(found), _comparable(expected)
     for row, wanted in zip(found_rows, wanted_rows):
         assert all(map(_same, row, wanted)), f"found {row}, expected {wanted}"
-    assert len(found_rows) == len(wanted_rows)
+    assert len(found_rows) == len(wanted_rows), f"{len(found_rows)} of {len(wanted_rows)} rows"
+
+
+def assert_matches_statement(spark: SparkSession, query: Callable, data_dirs: list[str]) -> None:
+    """On each folder, tried side by side, the query gives what its DuckDB statement gives."""
+
+    def compare(data_dir: str) -> None:
+        try:
+            assert_same_table(query(spark, data_dir), run_duckdb(expected_sql(query), data_dir))
+        except Exception as error:
+            error.add_note(f"on the tables in {data_dir}")
+            raise
+
+    concurrently(spark, compare, data_dirs)
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

@@ -4,7 +4,7 @@ import inspect
 
 import pytest
 
-from tests.support import assert_same_table, run_duckdb
+from tests.support import assert_matches_statement
 from tiermart.audit import queries as audit
 from tiermart.crosscheck import expected_sql
 from tiermart.history import queries as history
@@ -23,8 +23,8 @@ STATED_QUERIES = [
 
 
 @pytest.mark.parametrize("query", STATED_QUERIES, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, query, data_dir):
-    assert_same_table(query(spark, data_dir), run_duckdb(expected_sql(query), data_dir))
+def test_query_matches_its_statement(spark, query, data_dirs):
+    assert_matches_statement(spark, query, data_dirs)
 
 
 @pytest.mark.parametrize(
@@ -49,4 +49,4 @@ def test_result_does_not_depend_on_session_settings(spark, settings, query, odd_
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )
-    assert_same_table(query(spark, odd_dir), run_duckdb(expected_sql(query), odd_dir))
+    assert_matches_statement(spark, query, [odd_dir])

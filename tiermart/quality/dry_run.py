@@ -14,11 +14,12 @@ from tiermart.sources.raw import RawTables
 from tiermart.storage.scratch import materialize
 from tiermart.transforms import gold
 from tiermart.transforms.orders import SALES_TABLES, sold_items
-from tiermart.transforms.silver import silver_candidate
+from tiermart.transforms.silver import conformed_rows, silver_candidate
 
 VERDICT = ("table_name", "check_name", "severity", "observed", "passed")
 
-# The raw tables behind foreign keys, behind the keys of the star schema, and behind all of it.
+# The raw tables with casts, with foreign keys, behind the star schema's keys, and behind all of it.
+CAST_TABLES = tuple(name for name, table in SILVER_TABLES.items() if table.cast_fields)
 LINKED_TABLES = tuple(name for name in SILVER_TABLES if name != "geolocation")
 KEY_SOURCES = (*SALES_TABLES, "products", "sellers")
 STAR_SOURCES = (*LINKED_TABLES, "category_translation")
@@ -42,6 +43,24 @@ def candidate_results(raw: RawTables, checks_of: Callable[[str], list[Check]]) -
     )
 
 
+def silver_gate_results(raw: RawTables) -> DataFrame:
+    """The checks that can reject a silver table: rows, keys and the count against bronze."""
+
+    def gating(name: str) -> list[Check]:
+        ratio = rules.bronze_ratio_check(name, raw.current_row_count(name))
+        return [*rules.key_checks(SILVER_TABLES[name]), ratio]
+
+    return candidate_results(raw, gating)
+
+
+def cast_results(raw: RawTables) -> DataFrame:
+    """The filled raw values that each typed silver column would lose, counted before any join."""
+    return union_all(
+        evaluate(conformed_rows(name, raw.current(name)), name, rules.cast_checks(name))
+        for name in CAST_TABLES
+    )
+
+
 def star_keys(silver: Tables) -> dict[str, DataFrame]:
     """The checked gold tables without the lookups that add columns but no rows."""
     return {

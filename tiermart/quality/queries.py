@@ -6,16 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiermart.model import SILVER_TABLES, SOURCE_TABLES
-from tiermart.operators.frames import union_all
 from tiermart.quality import checks, diagnostics, dry_run, plausibility, rules
-from tiermart.quality.checks import Check, evaluate
-from tiermart.quality.dry_run import KEY_SOURCES, LINKED_TABLES, STAR_SOURCES, VERDICT
+from tiermart.quality.checks import Check
+from tiermart.quality.dry_run import CAST_TABLES, KEY_SOURCES, LINKED_TABLES, STAR_SOURCES, VERDICT
 from tiermart.quality.results import ResultStore
 from tiermart.sources.raw import RawTables
 from tiermart.storage.scratch import scratch_folder
-from tiermart.transforms.silver import clean_tables, conformed_rows, current_clean_tables
-
-_CAST_TABLES = [name for name, table in SOURCE_TABLES.items() if table.cast_fields]
+from tiermart.transforms.silver import clean_tables, current_clean_tables
 
 
 def _stored(results: DataFrame) -> DataFrame:
@@ -36,22 +33,13 @@ def dq_suite_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_silver_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the checks that gate each silver table: rows, keys and the count against bronze."""
-    raw = RawTables(spark, data_dir)
-
-    def gating(name: str) -> list[Check]:
-        ratio = rules.bronze_ratio_check(name, raw.current_row_count(name))
-        return [*rules.key_checks(SILVER_TABLES[name]), ratio]
-
-    return _stored(dry_run.candidate_results(raw, gating)).select(*VERDICT, "ratio")
+    results = dry_run.silver_gate_results(RawTables(spark, data_dir))
+    return _stored(results).select(*VERDICT, "ratio")
 
 
 def dq_cast_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, for every typed silver column, the filled raw values that were lost in casting."""
-    raw = RawTables(spark, data_dir, _CAST_TABLES)
-    results = union_all(
-        evaluate(conformed_rows(name, raw.current(name)), name, rules.cast_checks(name))
-        for name in raw.names
-    )
+    results = dry_run.cast_results(RawTables(spark, data_dir, CAST_TABLES))
     return _stored(results).selectExpr(
         *VERDICT, "get_json_object(details, '$.bronze_column') AS bronze_column"
     )
@@ -81,11 +69,7 @@ def dq_silver_cross(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_suite_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of all 71 silver checks on the current delivery."""
     raw = RawTables(spark, data_dir)
-
-    def table_checks(name: str) -> list[Check]:
-        return rules.silver_table_checks(name, raw.current_row_count(name))
-
-    per_table = dry_run.candidate_results(raw, table_checks)
+    per_table = dry_run.silver_gate_results(raw).unionByName(dry_run.cast_results(raw))
     across = rules.silver_cross_results(clean_tables(raw.current_tables()))
     return _stored(per_table.unionByName(across)).select(*VERDICT, "ratio")
 
@@ -114,7 +98,7 @@ def dq_suite_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the raw values of all versions that cannot be read as their column's type."""
-    raw = RawTables(spark, data_dir, _CAST_TABLES)
+    raw = RawTables(spark, data_dir, CAST_TABLES)
     return diagnostics.unreadable_values({name: raw.all_rows(name) for name in raw.names})
 
 

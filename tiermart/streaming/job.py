@@ -1,11 +1,14 @@
 """What all streaming jobs have in common: a folder, a trigger and checkpoints."""
 
+import threading
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tiermart.session import use_utc
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
 
 
 class StreamingJob:
@@ -32,11 +35,12 @@ class StreamingJob:
         self._state_partitions = state_partitions or spark.sparkContext.defaultParallelism
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
+        writer = writer.trigger(**self._trigger)
         # A query copies the session's settings as it starts, so this can be undone right after.
-        batch_partitions = self.spark.conf.get(_PARTITIONS)
-        self.spark.conf.set(_PARTITIONS, self._state_partitions)
-        try:
-            checkpoint = f"{self.folder}/checkpoints/{name}"
-            return writer.trigger(**self._trigger).start(checkpointLocation=checkpoint)
-        finally:
-            self.spark.conf.set(_PARTITIONS, batch_partitions)
+        with _STARTING:
+            batch_partitions = self.spark.conf.get(_PARTITIONS)
+            self.spark.conf.set(_PARTITIONS, self._state_partitions)
+            try:
+                return writer.start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
+            finally:
+                self.spark.conf.set(_PARTITIONS, batch_partitions)
