@@ -126,6 +126,7 @@ def loaded_row_counts(load_events: DataFrame, manifest: DataFrame) -> DataFrame:
 
 def lineage_edges(load_events: DataFrame, manifest: DataFrame) -> DataFrame:
     """Which source table, at which snapshot, fed each published silver and gold table."""
+    # The model fixes these few rows, so they are safe to broadcast.
     declared = small_frame(
         load_events.sparkSession,
         [

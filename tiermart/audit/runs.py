@@ -64,6 +64,7 @@ def load_ledger(load_events: DataFrame) -> DataFrame:
 
 def pending_tables(load_events: DataFrame) -> DataFrame:
     """The tables that a resume of each silver or gold run would have to load."""
+    # The model fixes these few rows, so they are safe to broadcast.
     expected = small_frame(
         load_events.sparkSession,
         [(layer, name) for layer in (SILVER, GOLD) for name in LAYER_TABLES[layer]],

@@ -86,10 +86,5 @@ def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = KeyedTable(spark, scratch_folder(spark, "fact"), table.schema, table.key)
     if len(raw.snapshots) > 1:
         fact.upsert(fact_order_items(clean_tables(raw.tables_as_of(raw.snapshots[-2]))))
-    return fact.synchronize(fact_order_items(clean_tables(raw.current_tables()))).selectExpr(
-        *table.key,
-        "action",
-        "changed_columns",
-        "old.total_value AS old_total_value",
-        "new.total_value AS new_total_value",
-    )
+    current = fact_order_items(clean_tables(raw.current_tables()))
+    return fact.synchronize(current, show=["total_value"])

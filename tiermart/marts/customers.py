@@ -8,7 +8,7 @@ from tiermart.functions.measures import money_total, month_of
 from tiermart.model import Tables
 from tiermart.operators.frames import summarize
 from tiermart.operators.joins import lookup
-from tiermart.operators.sequences import fill_gaps, value_counts_below
+from tiermart.operators.sequences import fill_gaps, value_counts_below, with_range_blocks
 from tiermart.storage.scratch import materialize
 from tiermart.transforms.orders import sold_orders, with_buyer
 
@@ -18,6 +18,9 @@ RECENT_DAYS = 90
 # Each score, and its measure turned so that greater is better.
 _MERITS = {"r_score": "-recency_days", "f_score": "frequency", "m_score": "monetary"}
 
+_BLOCK_DAY = ["person", "range_block", "day"]
+_LONG_AGO = f"ORDER BY day RANGE BETWEEN UNBOUNDED PRECEDING AND {RECENT_DAYS + 1} PRECEDING"
+
 
 def buyer_activity(silver: Tables) -> DataFrame:
     """Per buyer: days from their last to the very last purchase, orders, and total spend.
@@ -92,48 +95,51 @@ def cohort_retention(silver: Tables) -> DataFrame:
     )
 
 
-def repeat_purchase_gaps(silver: Tables) -> DataFrame:
-    """Number each person's orders, and relate each to the one before and to the last 90 days.
-
-    A reseller's orders may be too many for one task. They are sorted within each hour, and only
-    one summary row per hour is sorted per person.
-    """
-    orders = materialize(
-        with_buyer(silver["orders"], silver).selectExpr(
-            "order_id",
-            "customer_unique_id",
-            "order_purchase_ts",
-            "customer_state AS state",
-            "unix_date(order_purchase_date) AS day",
-            "hour(order_purchase_ts) AS hour",
-        ),
-        "purchases",
-    )
-    block = ["customer_unique_id", "day", "hour"]
-    hours = summarize(
-        orders,
-        block,
+def _carried_between_blocks(orders: DataFrame) -> DataFrame:
+    """What came before each block and day, for the few people whose orders may span blocks."""
+    leaders = summarize(orders, ["range_block"], person="min(person)").select("person")
+    days = summarize(
+        # There is one leader per block, and there are no more blocks than shuffle partitions.
+        orders.join(leaders.hint("broadcast"), "person", "left_semi"),
+        _BLOCK_DAY,
         orders="count(*)",
         last_state="max(struct(order_purchase_ts, order_id, state)).state",
     )
-    by_hour = "PARTITION BY customer_unique_id ORDER BY day, hour"
-    long_ago = (
-        "PARTITION BY customer_unique_id ORDER BY day "
-        f"RANGE BETWEEN UNBOUNDED PRECEDING AND {RECENT_DAYS + 1} PRECEDING"
+    blocks_before = "ORDER BY range_block RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    in_order = "OVER (PARTITION BY person ORDER BY range_block, day)"
+    return days.selectExpr(
+        *_BLOCK_DAY,
+        f"sum(orders) OVER (PARTITION BY person {blocks_before}) AS earlier_orders",
+        f"lag(day) {in_order} AS earlier_day",
+        f"lag(last_state) {in_order} AS earlier_state",
+        f"coalesce(sum(orders) OVER (PARTITION BY person {_LONG_AGO}), 0) AS old_orders",
     )
-    carried = hours.selectExpr(
-        *block,
-        f"sum(orders) OVER ({by_hour}) - orders AS earlier_orders",
-        f"lag(day) OVER ({by_hour}) AS earlier_day",
-        f"lag(last_state) OVER ({by_hour}) AS earlier_state",
-        f"coalesce(sum(orders) OVER ({long_ago}), 0) AS old_orders",
+
+
+def repeat_purchase_gaps(silver: Tables) -> DataFrame:
+    """Number each person's orders, and relate each to the one before and to the last 90 days.
+
+    A reseller's orders may be too many for one task. So all orders are cut into even blocks by
+    person and time, each block is worked on alone, and only daily counts cross the cuts.
+    """
+    purchases = with_buyer(silver["orders"], silver).selectExpr(
+        "order_id",
+        "order_purchase_ts",
+        "customer_unique_id AS person",
+        "customer_state AS state",
+        "unix_date(order_purchase_date) AS day",
     )
-    in_hour = f"OVER (PARTITION BY {', '.join(block)} ORDER BY order_purchase_ts, order_id)"
-    return lookup(orders, carried, block).selectExpr(
+    orders = with_range_blocks(purchases, *map(F.asc, ["person", "order_purchase_ts", "order_id"]))
+    carried = materialize(_carried_between_blocks(orders), "carried")
+    in_block = "PARTITION BY range_block, person"
+    in_order = f"OVER ({in_block} ORDER BY day, order_purchase_ts, order_id)"
+    number = f"coalesce(earlier_orders, 0) + row_number() {in_order}"
+    old_orders = f"coalesce(old_orders, count(*) OVER ({in_block} {_LONG_AGO}))"
+    return lookup(orders, carried, _BLOCK_DAY, "left").selectExpr(
         "order_id",
-        "customer_unique_id",
-        f"int(earlier_orders + row_number() {in_hour}) AS order_number",
-        f"day - coalesce(lag(day) {in_hour}, earlier_day) AS days_since_previous",
-        f"state != coalesce(lag(state) {in_hour}, earlier_state) AS changed_state",
-        f"earlier_orders + row_number() {in_hour} - 1 - old_orders AS orders_prior_90d",
+        "person AS customer_unique_id",
+        f"int({number}) AS order_number",
+        f"day - coalesce(lag(day) {in_order}, earlier_day) AS days_since_previous",
+        f"state != coalesce(lag(state) {in_order}, earlier_state) AS changed_state",
+        f"{number} - 1 - {old_orders} AS orders_prior_90d",
     )

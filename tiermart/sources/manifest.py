@@ -70,7 +70,7 @@ def _streamed_digests(files: DataFrame, schema: StructType) -> DataFrame:
 
     def digest_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in (file for batch in batches for file in batch.to_pylist()):
-            system, path = FileSystem.from_uri(file.pop("uri"))
+            system, path = FileSystem.from_uri(file.pop("uri").replace("s3a://", "s3://", 1))
             with io.BufferedReader(system.open_input_stream(path, compression=None)) as stream:
                 first_line = stream.readline()
                 digest = hashlib.sha256(first_line)

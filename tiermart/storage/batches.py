@@ -46,6 +46,10 @@ class BatchTable:
             return small_frame(self.spark, [], self._schema)
         return self.spark.read.schema(self._schema).parquet(*paths)
 
+    def as_written(self, batch: Batch) -> DataFrame:
+        """One batch with all its columns, also those that the table's schema does not name."""
+        return self.spark.read.parquet(self._path(batch))
+
     def append(self, rows: DataFrame, label: str) -> Batch:
         started = self._files.glob(f"{self.folder}/[0-9]*")
         batch = Batch(Batch.at(started[-1]).number + 1 if started else 1, label)

@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 from tiermart.operators.changes import changed_rows
 from tiermart.operators.picks import last_per_key
 from tiermart.storage.batches import Batch, BatchTable
-from tiermart.storage.scratch import materialize
 
 # Once a read has to combine this many batches, they are folded into one.
 MAX_BATCHES = 16
@@ -68,12 +67,19 @@ class KeyedTable:
             rows = rows.selectExpr(*self.columns).unionByName(stored)
         self._append(combine(rows), _CHANGE)
 
-    def synchronize(self, rows: DataFrame) -> DataFrame:
-        """Make the table equal `rows` by writing only the `changed_rows`, and return those."""
-        difference = changed_rows(self.read(), rows.selectExpr(*self.columns), self.key)
-        changes = materialize(difference, "changes")
-        self._append(changes.selectExpr(*self.key, "new.*", "action"), _CHANGE, "action = 'delete'")
-        return changes
+    def synchronize(self, rows: DataFrame, show: Sequence[str] = ()) -> DataFrame:
+        """Make the table equal `rows` by writing only what differs, and return the changes.
+
+        They have the key, `action` and `changed_columns` of `changed_rows`, and `old_<name>` and
+        `new_<name>` for the columns in `show`. They are read back from the batch that applied them.
+        """
+        sides = {f"{side}_{name}": f"{side}.{name}" for name in show for side in ("old", "new")}
+        notes = ["action", "changed_columns", *sides]
+        changes = changed_rows(self.read(), rows.selectExpr(*self.columns), self.key).selectExpr(
+            "*", "new.*", *(f"{value} AS {name}" for name, value in sides.items())
+        )
+        batch = self._append(changes, _CHANGE, "action = 'delete'", notes)
+        return self._rows.as_written(batch).select(*self.key, *notes)
 
     def compact(self) -> None:
         """Write the whole table as one batch, after which earlier batches are no longer read."""
@@ -93,8 +99,11 @@ class KeyedTable:
         same_key = " AND ".join(f"{name} <=> _stored_{name}" for name in self.key)
         return rows.join(stored, F.expr(same_key), how)
 
-    def _append(self, rows: DataFrame, label: str, deleted: str = "false") -> Batch:
-        batch = self._rows.append(rows.selectExpr(*self.columns, f"{deleted} AS _deleted"), label)
+    def _append(
+        self, rows: DataFrame, label: str, deleted: str = "false", notes: Sequence[str] = ()
+    ) -> Batch:
+        stored = rows.selectExpr(*self.columns, f"{deleted} AS _deleted", *notes)
+        batch = self._rows.append(stored, label)
         if len(self._live_batches()) >= MAX_BATCHES:
             self.compact()
         return batch
