@@ -124,7 +124,7 @@ def test_revenue_counts_repeats_and_replayed_batches_once(spark, tmp_path, feed,
     revenue.start(items.stream, products).awaitTermination()
     forget_last_commit(tmp_path)
     revenue.start(items.stream, products).awaitTermination()
-    assert rows_of(revenue.totals()) == [
+    assert rows_of(revenue.totals.read()) == [
         ("one", None, 1, Decimal("114.90")),
         ("one", "toys", 2, Decimal("130.00")),
     ]

@@ -30,9 +30,10 @@ def _double(column: str) -> str:
 def _money(column: str) -> str:
     # An exponent is sized up as a double first, since '1e-999999999' has a billion decimals.
     amount = f"try_cast({column} AS {SPARK_TYPES['money']})"
-    size = f"abs({_double(column)})"
+    size = f"abs(try_cast({column} AS double))"
     return (
         f"CASE WHEN {_spelled(column, _FIXED_POINT)} THEN {amount} "
+        f"WHEN NOT {_spelled(column, _FLOATING_POINT)} THEN NULL "
         f"WHEN {size} < 1e-3 THEN 0 WHEN {size} < 1e11 THEN {amount} END"
     )
 

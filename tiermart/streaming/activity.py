@@ -6,13 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tiermart.operators.frames import summarize
-from tiermart.storage.keyed import KeyedTable
 from tiermart.storage.ledger import ENDED, FAILED, LOADED
 from tiermart.streaming.job import StreamingJob
+from tiermart.streaming.totals import RunningTotals, sightings
 
 # A longer silence than this separates two bursts of activity.
 MAX_GAP_MINUTES = 30
 
+# How stretches of activity are joined: events into slots, and slots into bursts.
+_JOINED = {
+    "burst_start": "min(burst_start)",
+    "burst_end": "max(burst_end)",
+    "event_count": "sum(event_count)",
+    "loaded_events": "sum(loaded_events)",
+    "failed_events": "sum(failed_events)",
+    "ended": "some(ended)",
+}
+
 
 class RunActivity(StreamingJob):
     """Splits each run into bursts of activity, which shows its stalls and resumes.
@@ -23,45 +33,39 @@ class RunActivity(StreamingJob):
     """
 
     @cached_property
-    def _slots(self) -> KeyedTable:
+    def _slots(self) -> RunningTotals:
         schema = (
-            "run_id string, slot bigint, first_at timestamp, last_at timestamp, "
+            "run_id string, slot bigint, burst_start timestamp, burst_end timestamp, "
             "event_count bigint, loaded_events bigint, failed_events bigint, ended boolean"
         )
-        return KeyedTable(self.spark, f"{self.folder}/slots", schema, ["run_id", "slot"])
+        key = ["run_id", "slot"]
+        return RunningTotals(self.spark, f"{self.folder}/slots", schema, key, **_JOINED)
 
     def start(self, load_events: DataFrame) -> StreamingQuery:
         """Follow a stream of load events, counting repeated ones once."""
-        events = load_events.select("event_id", "run_id", "status", "event_time")
-        slots = summarize(
-            events.dropDuplicates(["event_id"]),
-            ["run_id", f"floor(unix_seconds(event_time) / {MAX_GAP_MINUTES * 60}) AS slot"],
-            first_at="min(event_time)",
-            last_at="max(event_time)",
-            event_count="count(*)",
-            loaded_events=f"count_if(status = '{LOADED}')",
-            failed_events=f"count_if(status = '{FAILED}')",
-            ended=f"some(status = '{ENDED}')",
-        )
-        writer = slots.writeStream.outputMode("update")
-        return self._start("slots", writer.foreachBatch(lambda rows, _: self._slots.upsert(rows)))
+
+        def increments(batch: DataFrame) -> DataFrame:
+            return batch.where("is_new").selectExpr(
+                "run_id",
+                f"floor(unix_seconds(event_time) / {MAX_GAP_MINUTES * 60}) AS slot",
+                "event_time AS burst_start",
+                "event_time AS burst_end",
+                "1L AS event_count",
+                f"bigint(status = '{LOADED}') AS loaded_events",
+                f"bigint(status = '{FAILED}') AS failed_events",
+                f"status = '{ENDED}' AS ended",
+            )
+
+        seen = sightings(load_events, ["event_id", "run_id", "status", "event_time"])
+        return self._start("slots", self._slots.fed_by(seen, increments))
 
     def bursts(self) -> DataFrame:
         """One row per run and burst, the last and still growing ones included."""
         in_run = "OVER (PARTITION BY run_id ORDER BY slot)"
-        after_gap = f"first_at > lag(last_at) {in_run} + INTERVAL {MAX_GAP_MINUTES} MINUTES"
+        after_gap = f"burst_start > lag(burst_end) {in_run} + INTERVAL {MAX_GAP_MINUTES} MINUTES"
         numbered = (
             self._slots.read()
             .selectExpr("*", f"{after_gap} AS after_gap")
             .selectExpr("*", f"count_if(after_gap) {in_run} AS burst")
         )
-        return summarize(
-            numbered,
-            ["run_id", "burst"],
-            burst_start="min(first_at)",
-            burst_end="max(last_at)",
-            event_count="sum(event_count)",
-            loaded_events="sum(loaded_events)",
-            failed_events="sum(failed_events)",
-            ended="some(ended)",
-        ).drop("burst")
+        return summarize(numbered, ["run_id", "burst"], **_JOINED).drop("burst")

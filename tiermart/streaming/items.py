@@ -15,6 +15,7 @@ from tiermart.operators.validity import sound_rows, typed_rows
 from tiermart.storage.keyed import KeyedTable
 from tiermart.streaming.feeds import parquet_feed
 from tiermart.streaming.job import StreamingJob
+from tiermart.streaming.totals import RunningTotals, sightings
 from tiermart.transforms.orders import REVENUE
 
 _ITEMS = SOURCE_TABLES["order_items"]
@@ -68,37 +69,26 @@ class CategoryRevenue(StreamingJob):
     """Keeps items and revenue per snapshot and English category, counting equal rows once."""
 
     @cached_property
-    def _totals(self) -> KeyedTable:
-        schema = (
-            "snapshot_id string, category_en string, item_count bigint, revenue decimal(22,2), "
-            "batch_id bigint"
+    def totals(self) -> RunningTotals:
+        return RunningTotals(
+            self.spark,
+            f"{self.folder}/totals",
+            "snapshot_id string, category_en string, item_count bigint, revenue decimal(22,2)",
+            ["snapshot_id", "category_en"],
+            item_count="sum(item_count)",
+            revenue=money_total("revenue"),
         )
-        key = ["snapshot_id", "category_en"]
-        return KeyedTable(self.spark, f"{self.folder}/totals", schema, key)
 
     def start(self, raw_items: DataFrame, products: DataFrame) -> StreamingQuery:
         """Follow a stream of bronze items. `products` is a static table, read for every batch."""
-        typed = typed_rows(raw_items, _ITEMS, ["_snapshot_id AS snapshot_id"])
+        items = sound_rows(typed_rows(raw_items, _ITEMS, ["_snapshot_id AS snapshot_id"]), _ITEMS)
         categories = products.selectExpr("product_id", "product_category_name_en AS category_en")
-        writer = sound_rows(typed, _ITEMS).dropDuplicates().writeStream
-        return self._start(
-            "totals", writer.foreachBatch(lambda rows, number: self.add(rows, categories, number))
-        )
 
-    def add(self, items: DataFrame, categories: DataFrame, batch_id: int) -> None:
-        """Add a batch to the totals. They remember their last batch, so a replay adds nothing."""
-        sales = summarize(
-            items, ["snapshot_id", "product_id"], item_count="count(*)", revenue=REVENUE
-        )
-        increments = sales.join(categories, "product_id", "left").drop("product_id")
-        totals = summarize(
-            increments.unionByName(self._totals.read(), allowMissingColumns=True),
-            self._totals.key,
-            item_count="sum(item_count)",
-            revenue=money_total("revenue"),
-            is_due=f"some(batch_id IS NULL) AND coalesce(max(batch_id), -1) < {batch_id}",
-        )
-        self._totals.upsert(totals.where("is_due").selectExpr("*", f"{batch_id}L AS batch_id"))
+        def increments(batch: DataFrame) -> DataFrame:
+            # Totalling by product first keeps a best seller from unbalancing the join.
+            new, product = batch.where("is_new"), ["snapshot_id", "product_id"]
+            sales = summarize(new, product, item_count="count(*)", revenue=REVENUE)
+            return sales.join(categories, "product_id", "left")
 
-    def totals(self) -> DataFrame:
-        return self._totals.read().drop("batch_id")
+        seen = sightings(items, items.columns)
+        return self._start("totals", self.totals.fed_by(seen, increments))

@@ -15,6 +15,7 @@ from tiermart.operators.validity import sound_rows, typed_rows
 from tiermart.storage.batches import BatchTable
 from tiermart.storage.keyed import KeyedTable
 from tiermart.streaming.job import StreamingJob
+from tiermart.streaming.totals import RunningTotals, sightings
 
 # An order and its payments are loaded at most this far apart.
 MATCH_WINDOW = "INTERVAL 1 HOUR"
@@ -37,10 +38,10 @@ class OrderState(StreamingJob):
     def start(self, raw_orders: DataFrame) -> StreamingQuery:
         """Follow a stream of bronze orders. The table is the only state, and replays are safe."""
         orders = typed_rows(raw_orders.where("order_id IS NOT NULL"), _ORDERS, _STAMPS)
-        sightings = orders.selectExpr(
+        states = orders.selectExpr(
             "*", "_inserted_at AS first_seen_at", "_inserted_at AS last_seen_at"
         )
-        writer = sightings.select(*self.states.columns).writeStream
+        writer = states.select(*self.states.columns).writeStream
         return self._start(
             "states", writer.foreachBatch(lambda rows, _: self.states.merge(rows, _winning_states))
         )
@@ -56,32 +57,33 @@ class DailyOrders(StreamingJob):
     """Keeps the exact number of distinct orders, and the first and last purchase, of each day."""
 
     @cached_property
-    def days(self) -> KeyedTable:
-        schema = (
+    def days(self) -> RunningTotals:
+        return RunningTotals(
+            self.spark,
+            f"{self.folder}/days",
             "purchase_date date, order_count bigint, first_purchase_ts timestamp, "
-            "last_purchase_ts timestamp"
+            "last_purchase_ts timestamp",
+            ["purchase_date"],
+            order_count="sum(order_count)",
+            first_purchase_ts="min(first_purchase_ts)",
+            last_purchase_ts="max(last_purchase_ts)",
         )
-        return KeyedTable(self.spark, f"{self.folder}/days", schema, ["purchase_date"])
 
     def start(self, raw_orders: DataFrame) -> StreamingQuery:
         """Follow a stream of bronze orders."""
-        purchases = (
-            typed_rows(raw_orders, _ORDERS)
-            .where("order_id IS NOT NULL AND order_purchase_ts IS NOT NULL")
-            .select("order_id", "order_purchase_ts")
-            .withColumn("purchase_date", F.to_date("order_purchase_ts"))
-        )
-        # An order counts once per day, but a repeat may still bring an earlier or later time.
-        new_orders = purchases.drop("order_purchase_ts").dropDuplicates()
-        totals = summarize(
-            new_orders.unionByName(purchases.drop("order_id"), allowMissingColumns=True),
-            ["purchase_date"],
-            order_count="count(order_id)",
+        orders = typed_rows(raw_orders, _ORDERS)
+        seen = sightings(
+            orders.where("order_id IS NOT NULL AND order_purchase_ts IS NOT NULL"),
+            ["to_date(order_purchase_ts) AS purchase_date", "order_id"],
             first_purchase_ts="min(order_purchase_ts)",
             last_purchase_ts="max(order_purchase_ts)",
         )
-        writer = totals.writeStream.outputMode("update")
-        return self._start("days", writer.foreachBatch(lambda rows, _: self.days.upsert(rows)))
+
+        def increments(batch: DataFrame) -> DataFrame:
+            # An order counts once per day, but a repeat may still bring an earlier or later time.
+            return batch.selectExpr("*", "bigint(is_new) AS order_count")
+
+        return self._start("days", self.days.fed_by(seen, increments))
 
 
 class OrderPayments(StreamingJob):
