@@ -56,6 +56,7 @@ _DETAILS = [
     '{"violations": 1.0, "orphan_count": 1e2, "cast_failures": " 1", "null_count": "+1"}',
     '{"duplicate_rows": 9223372036854775808, "unexpected_nulls": 5}',
     '{"nested": {"violations": 7}, "orphan_count": [1], "null_count": true}',
+    '{"violation\\u0073" : 9, "null_count":\n"010"}',
     '{"violations": 3',
     '{"violations": 3} trailing',
     "{'violations': 3}",

@@ -6,7 +6,6 @@ from functools import partial
 
 from tiermart.audit.runs import latest_good_runs
 from tiermart.model import GOLD, GOLD_TABLES, SILVER, Tables
-from tiermart.operators.frames import table_sizes
 from tiermart.plans.alerts import AlertHandler
 from tiermart.plans.outcomes import NoInputError, RunSummary, TableLoad
 from tiermart.plans.run import Run
@@ -66,5 +65,5 @@ def _complete(run: Run, alert_handlers: Iterable[AlertHandler]) -> RunSummary:
     if not run.is_loaded(rules.FACT):
         return run.close(alert_handlers=alert_handlers)
     gold = run.published_tables()
-    ratios = rules.gold_ratio_results(table_sizes(gold | silver))
+    ratios = rules.gold_ratio_results(rules.compared_sizes(gold, silver))
     return run.close(rules.gold_cross_results(gold, silver).unionByName(ratios), alert_handlers)

@@ -9,7 +9,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from tiermart.model import GOLD_TABLES, SILVER_TABLES, SOURCE_TABLES, STAMP_COLUMNS, Table, Tables
-from tiermart.operators.frames import union_all
+from tiermart.operators.frames import table_sizes, union_all
 from tiermart.operators.joins import lookup
 from tiermart.quality import checks
 from tiermart.quality.checks import CONSTRAINT, ERROR, WARNING, Check, ForeignKey, evaluate
@@ -147,6 +147,12 @@ def silver_cross_results(silver: Tables) -> DataFrame:
     return union_all([silver_integrity_results(silver), *ranges, milestones])
 
 
+def compared_sizes(gold: Tables, silver: Tables) -> DataFrame:
+    """The `row_count` of each gold table that has a row ratio, and of its silver source."""
+    sources = {source: silver[source] for source, _ in GOLD_ROW_RATIOS.values()}
+    return table_sizes(sources | {name: gold[name] for name in GOLD_ROW_RATIOS})
+
+
 def gold_ratio_results(sizes: DataFrame) -> DataFrame:
     """Whether each gold table kept enough rows, from the `row_count` of each `table_name`."""
 

@@ -6,7 +6,7 @@ Each reads only the tables and columns that its kind of check needs, and stores
 from pyspark.sql import DataFrame, SparkSession
 
 from tiermart.model import SILVER_TABLES
-from tiermart.operators.frames import table_sizes, union_all
+from tiermart.operators.frames import union_all
 from tiermart.quality import checks, dry_run, rules
 from tiermart.quality.checks import evaluate
 from tiermart.quality.dry_run import VERDICT
@@ -75,7 +75,7 @@ def dq_timestamp_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_row_ratio_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each gold table would keep enough of the valid rows of its source."""
     silver = current_clean_tables(spark, data_dir, dry_run.KEY_SOURCES)
-    sizes = table_sizes(silver | dry_run.star_keys(silver))
+    sizes = rules.compared_sizes(dry_run.star_keys(silver), silver)
     return rules.gold_ratio_results(sizes).select(*VERDICT, "ratio")
 
 
