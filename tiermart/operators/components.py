@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tiermart.functions.generators import each_of
 from tiermart.operators.frames import summarize
 from tiermart.operators.joins import lookup
-from tiermart.storage.scratch import materialize
+from tiermart.storage.scratch import brief_tables, materialize
 
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -18,12 +18,14 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     edges = links.where(f"{one_end} != {other_end}").selectExpr(
         f"greatest({one_end}, {other_end}) AS high", f"least({one_end}, {other_end}) AS low"
     )
-    while True:
-        edges = materialize(_small_star(_large_star(edges)), "edges")
-        if _only_stars(edges):
-            break
-    centres = edges.selectExpr("low AS node", "low AS component").distinct()
-    return edges.selectExpr("high AS node", "low AS component").unionByName(centres)
+    with brief_tables(links.sparkSession, "edges") as store:
+        while True:
+            edges = store(_small_star(_large_star(edges)))
+            if _only_stars(edges):
+                break
+        centres = edges.selectExpr("low AS node", "low AS component").distinct()
+        leaves = edges.selectExpr("high AS node", "low AS component")
+        return materialize(leaves.unionByName(centres), "components")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

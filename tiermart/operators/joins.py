@@ -5,6 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count a stored table whose rows have a bounded size, and have it broadcast if it is small.
+
+    A larger table is returned as it is, and joins with it then shuffle.
+    """
+    return F.broadcast(table) if table.count() <= max_rows else table
+
 
 def lookup(
     rows: DataFrame,

@@ -78,13 +78,16 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Create a file that readers see either whole or not at all."""
         folder, _, name = path.rpartition("/")
         hidden = f"{folder}/.{name}.{uuid4().hex}"
         system, location = self._locate(hidden)
         stream = system.create(location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(hidden, path)

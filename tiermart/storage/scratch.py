@@ -1,7 +1,9 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,12 +31,23 @@ def brief_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]
     return Files(spark).temporary_folder(_shared_folder(spark), f"tiermart-{label}")
 
 
+def written(rows: DataFrame, path: str) -> DataFrame:
+    """Write `rows` as a new Parquet table and return a scan of it."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into a scratch table and return a scan of it.
 
     Unlike a cache, the table survives the loss of executors, cuts the lineage, and tells the
     optimizer its true size, on which the choice of a broadcast join then rests.
     """
-    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return written(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
+
+
+@contextmanager
+def brief_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like `materialize` whose tables are freed at the end of the `with` block."""
+    with brief_folder(spark, label) as folder:
+        yield lambda rows: written(rows, f"{folder}/{uuid4().hex}")
