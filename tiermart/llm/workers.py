@@ -1,0 +1,77 @@
+"""Running vectorised Python over a column, in blocks that keep each worker's memory bounded."""
+
+import io
+import zipfile
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache
+from pathlib import Path
+from uuid import uuid4
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tiermart.llm.strings import bounded_slices
+from tiermart.storage.files import Files
+from tiermart.storage.scratch import scratch_folder
+
+# The working arrays of a block take some tens of times its size.
+BLOCK_SIZE = 1 << 20
+ARROW_BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@cache
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this package to the Python workers, and bound their batches if the session does not."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, ARROW_BATCH_BYTES)
+    package = Path(__file__).parents[1]
+    if not package.is_dir():
+        # It was submitted as an archive, which Spark hands out by itself.
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    files = Files(spark)
+    path = files.absolute(f"{scratch_folder(spark, 'code')}/{package.name}-{uuid4().hex}.zip")
+    files.create(path, content.getvalue())
+    spark.sparkContext.addPyFile(path)
+
+
+def with_computed(
+    rows: DataFrame,
+    source: Column,
+    compute: Callable[[pa.Array], Sequence],
+    columns: str,
+    block_size: int = BLOCK_SIZE,
+) -> DataFrame:
+    """Add the `columns`, given as DDL, that `compute` derives from blocks of `source`.
+
+    `source` holds texts or lists and no nulls. A block is a run of whole values with at most
+    `block_size` bytes or elements, or one longer value. `compute` returns an array for each
+    column. It is broadcast with the model that it belongs to, so a worker loads that once for all
+    its tasks. Only `source` crosses into Python. Columns of the same names are replaced.
+    """
+    spark = rows.sparkSession
+    prepare_workers(spark)
+    shared = spark.sparkContext.broadcast(compute)
+    struct = StructType.fromDDL(columns)
+    fields = list(to_arrow_schema(struct))
+
+    @F.arrow_udf(struct)
+    def in_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            measure = pc.list_value_length if pa.types.is_nested(batch.type) else pc.binary_length
+            for block in bounded_slices(measure(batch).to_numpy(), block_size):
+                results = zip(shared.value(batch[block]), fields, strict=True)
+                arrays = [pa.array(values).cast(field.type) for values, field in results]
+                yield pa.StructArray.from_arrays(arrays, fields=fields)
+
+    holder = f"_{uuid4().hex}"
+    computed = rows.withColumn(holder, in_blocks(source))
+    return computed.withColumns({name: F.col(holder)[name] for name in struct.names}).drop(holder)
