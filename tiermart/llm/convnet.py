@@ -1,8 +1,9 @@
 """A small convolutional text classifier in NumPy (Kim, 2014).
 
 A word and its stems are hashed to buckets, whose embeddings add up to the word's vector. Filters of
-several widths slide over the vectors, each keeps its strongest response in the whole text, and a
-logistic layer weighs those. One insult in a long text thus counts as much as in a short one.
+several widths slide over the vectors, max pooling keeps the few strongest responses of each in the
+whole text, and a logistic layer weighs those. An insult thus counts as much in a long text as in a
+short one, and one doubtful word can be told from several.
 """
 
 from dataclasses import dataclass
@@ -18,11 +19,14 @@ STEM_BYTES = (4, 5)
 BUCKETS_PER_WORD = 1 + len(STEM_BYTES)
 DIMENSIONS = 8
 FILTER_WIDTHS = np.repeat([1, 2, 3], 4)
+PEAKS = 3
 # Buckets are numbered by 32 bits, so that a harmless word hardly ever shares one with an insult.
 # Only those that enough training texts use get an embedding; all others are zero.
 MIN_TEXTS_PER_BUCKET = 2
 MAX_EMBEDDINGS = 300_000
 
+# A bucket starts from its share of positive texts, after adding some negative ones, to a power.
+PRIOR_TEXTS, SHARPNESS = 4, 2
 STEPS, BATCH_TEXTS = 400, 32
 LEARNING_RATE, EMBEDDING_RATE, WEIGHT_DECAY = 0.02, 0.1, 1e-3
 
@@ -62,9 +66,7 @@ class ConvNet:
         """The probability of the positive class for each text."""
         hashed = HashedTexts.of(texts)
         words, starts, stops = _padded(self.embedding_rows(hashed.buckets), hashed.offsets)
-        responses = self._responses(self._vectors(words))
-        strongest = np.maximum.reduceat(responses, np.stack([starts, stops], 1).ravel(), axis=1)
-        return (self._probabilities(strongest[:, ::2].T)[1],)
+        return (self._probabilities(self._pooled(self._vectors(words), starts, stops)[1]),)
 
     def embedding_rows(self, buckets: np.ndarray) -> np.ndarray:
         return self.rows.get([buckets.ravel().astype(np.uint64)]).reshape(buckets.shape)
@@ -73,16 +75,18 @@ class ConvNet:
         """Of the mean log loss: the gradients of `dense`, and embedding rows with theirs."""
         words, starts, stops = _padded(rows, offsets)
         vectors = self._vectors(words)
-        responses = self._responses(vectors)
-        peaks = np.array([a + responses[:, a:b].argmax(axis=1) for a, b in zip(starts, stops)])
-        pooled, predicted = self._probabilities(responses[np.arange(len(responses)), peaks])
-        # Pooling passes a gradient only to the window in which a filter responded most.
-        windows = peaks[:, :, None] + np.arange(_REACH)
-        errors = (predicted - labels) / len(labels)
-        at_filters = errors[:, None] * self.weights * (pooled > 0)
-        of_filters = np.einsum("tf,tfpd->fpd", at_filters, vectors[windows]) * _TAPS
-        dense = [of_filters, at_filters.sum(axis=0), errors @ pooled, errors.sum(keepdims=True)]
-        return dense, words[windows], (at_filters[:, :, None, None] * self.filters)[:, :, :, None]
+        peaks, pooled = self._pooled(vectors, starts, stops)
+        errors = (self._probabilities(pooled) - labels) / len(labels)
+        # Pooling passes a gradient only to the windows in which a filter responded most.
+        windows = peaks[..., None] + np.arange(_REACH)
+        at_peaks = errors[:, None, None] * self.weights * (pooled > 0)
+        dense = [
+            np.einsum("tkf,tkfpd->fpd", at_peaks, vectors[windows]) * _TAPS,
+            at_peaks.sum(axis=(0, 1)),
+            np.tensordot(errors, pooled, 1),
+            errors.sum(keepdims=True),
+        ]
+        return dense, words[windows], (at_peaks[..., None, None] * self.filters)[..., None, :]
 
     @property
     def dense(self) -> list[np.ndarray]:
@@ -91,13 +95,20 @@ class ConvNet:
     def _vectors(self, words: np.ndarray) -> np.ndarray:
         return sum(self.embeddings.take(rows, axis=0) for rows in words.T)
 
-    def _responses(self, vectors: np.ndarray) -> np.ndarray:
+    def _pooled(self, vectors: np.ndarray, starts: np.ndarray, stops: np.ndarray):
+        """By text, rank and filter: where the strongest responses are, and their activations."""
         places = len(vectors) - _REACH + 1
-        return sum(self.filters[:, at] @ vectors[at : at + places].T for at in range(_REACH))
+        responses = sum(self.filters[:, at] @ vectors[at : at + places].T for at in range(_REACH))
+        shape, each_filter = (len(starts), *self.weights.shape), np.arange(len(responses))
+        peaks, strongest = np.empty(shape, np.int64), np.empty(shape)
+        for rank in range(PEAKS):
+            peaks[:, rank] = [a + responses[:, a:b].argmax(axis=1) for a, b in zip(starts, stops)]
+            strongest[:, rank] = responses[each_filter, peaks[:, rank]]
+            responses[each_filter, peaks[:, rank]] = -np.inf
+        return peaks, np.maximum(strongest + self.filter_biases, 0)
 
-    def _probabilities(self, strongest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        pooled = np.maximum(strongest + self.filter_biases, 0).astype(np.float64)
-        return pooled, 0.5 + 0.5 * np.tanh(((pooled * self.weights).sum(axis=1) + self.bias) / 2)
+    def _probabilities(self, pooled: np.ndarray) -> np.ndarray:
+        return 0.5 + 0.5 * np.tanh(((pooled * self.weights).sum(axis=(1, 2)) + self.bias) / 2)
 
 
 def train(texts: list[np.ndarray], labels: np.ndarray, seed: int = 0) -> ConvNet:
@@ -149,7 +160,7 @@ def _initial_network(texts, labels, weights, random: np.random.Generator) -> Con
     kept = np.argsort(-total, kind="stable")[:MAX_EMBEDDINGS]
     kept = kept[total[kept] > MIN_TEXTS_PER_BUCKET - 0.5]
     embeddings = random.normal(0, 0.01, (len(kept) + 1, DIMENSIONS)).astype(np.float32)
-    embeddings[1:, 0] = (positive[kept] / (total[kept] + 2)) ** 3
+    embeddings[1:, 0] = (positive[kept] / (total[kept] + PRIOR_TEXTS)) ** SHARPNESS
     embeddings[0] = 0
     filters = random.normal(0, 0.3, (len(FILTER_WIDTHS), _REACH, DIMENSIONS))
     filters[:, :, 0] += 1
@@ -158,7 +169,7 @@ def _initial_network(texts, labels, weights, random: np.random.Generator) -> Con
         embeddings=embeddings,
         filters=(filters * _TAPS).astype(np.float32),
         filter_biases=np.zeros(len(FILTER_WIDTHS)),
-        weights=np.full(len(FILTER_WIDTHS), 0.5),
+        weights=np.full((PEAKS, len(FILTER_WIDTHS)), 0.3),
         bias=np.array([-4.0]),
     )
 
@@ -171,10 +182,10 @@ def _least_pair_hash(buckets: np.ndarray) -> np.uint64:
 def _padded(rows: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The words with blanks after each text, so that no filter spans two, and each text's windows.
 
-    A text without words has one blank window.
+    The windows end with blank ones, so that even a text without words has enough peaks.
     """
     lengths = np.diff(offsets)
-    starts = offsets[:-1] + _REACH * np.arange(len(lengths))
-    words = np.zeros((len(rows) + _REACH * len(offsets), rows.shape[1]), rows.dtype)
+    starts = offsets[:-1] + (PEAKS + _REACH) * np.arange(len(lengths))
+    words = np.zeros((len(rows) + (PEAKS + _REACH) * len(lengths), rows.shape[1]), rows.dtype)
     words[ranges(starts, lengths)] = rows
-    return words, starts, starts + np.maximum(lengths, 1)
+    return words, starts, starts + lengths + PEAKS
