@@ -1,16 +1,22 @@
 """Each model's accuracy on held-out rows, and its behaviour with odd rows or nothing to learn."""
 
 from collections import Counter, defaultdict
+from datetime import UTC, date, datetime, timedelta
+from itertools import permutations
 from statistics import median
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.shop import ShopBronze
+from tests.shop import row as shop_row
 from tests.support import expected_rows, rows_of
 from tiermart.learning import categories, queries, recommendations
+from tiermart.learning.demand import category_demand
 from tiermart.learning.late_delivery import late_delivery_risk
 from tiermart.model import SOURCE_TABLES
+from tiermart.operators.frames import small_frame
 from tiermart.transforms.silver import current_clean_tables
 
 # Per model: the statement for the rows that it must score, and what must hold for each of them.
@@ -93,6 +99,7 @@ def test_suggested_categories_beat_the_most_common_one(spark, large_dir):
 def test_suggestions_do_not_depend_on_how_categories_are_paged(spark, small_dir, monkeypatch):
     whole = rows_of(queries.category_imputation(spark, small_dir))
     monkeypatch.setattr(categories, "CATEGORIES_PER_PAGE", 3)
+    monkeypatch.setattr(categories, "MAX_BROADCAST_CATEGORIES", 3)
     assert rows_of(queries.category_imputation(spark, small_dir)) == whole
 
 
@@ -127,15 +134,13 @@ def test_recommendations_beat_the_best_sellers(spark, large_dir):
 
 def test_recommendations_equal_scoring_every_product_for_everyone(spark, data_dir):
     owned = products_by_person(data_dir, True)
-    audiences = {
-        person: [None, *list(products)[: recommendations.TASTE_PRODUCTS]]
-        for person, products in owned.items()
-    }
+    audiences = {person: [None, *products] for person, products in owned.items()}
     people, buyers = Counter(), defaultdict(Counter)
     for person, products in owned.items():
-        for audience in audiences[person]:
-            people[audience] += 1
-            buyers[audience].update(products)
+        people.update(audiences[person])
+        buyers[None].update(products)
+        for (at, one), (other_at, other) in permutations(enumerate(products), 2):
+            buyers[one][other] += abs(at - other_at) <= recommendations.NEIGHBOURHOOD
 
     def score(person, product):
         return max(
@@ -151,6 +156,34 @@ def test_recommendations_equal_scoring_every_product_for_everyone(spark, data_di
     assert rows_of(queries.product_recommendations(spark, data_dir)) == sorted(expected)
 
 
+def test_the_oldest_of_many_purchases_forms_and_triggers_a_rule(spark):
+    histories = {
+        "ann": ["tent", "pegs", *(f"a{n}" for n in range(20))],
+        "bo": ["tent", "pegs", *(f"b{n}" for n in range(20))],
+        "cy": ["tent", *(f"c{n}" for n in range(20))],
+        **{f"other{n}": [f"hit{n % 6}"] for n in range(30)},
+    }
+    rows = [
+        (person, product, datetime(2023, 1, 1 + day, tzinfo=UTC))
+        for person, products in histories.items()
+        for day, product in enumerate(products)
+    ]
+    schema = "customer_unique_id string, product_id string, order_purchase_ts timestamp"
+    offers = recommendations.recommend(small_frame(spark, rows, schema))
+    assert offers.where("customer_unique_id = 'cy' AND place = 1").first().product_id == "pegs"
+
+
+def test_sales_of_three_years_ago_shape_the_forecast(spark):
+    def forecast(old_sales: int) -> float:
+        days = [date(2024, 4, 1) - timedelta(weeks=week) for week in [*range(1, 157), *[156] * old_sales]]
+        orders = [shop_row("orders", order_id=str(n), order_purchase_timestamp=str(d)) for n, d in enumerate(days)]
+        items = [shop_row("order_items", order_id=str(n)) for n in range(len(days))]
+        silver = ShopBronze(spark, orders=orders, order_items=items).clean()
+        return category_demand(silver, date(2024, 4, 1), weeks=1).first().forecast_units
+
+    assert forecast(0) == pytest.approx(1) and forecast(50) != pytest.approx(1, abs=0.5)
+
+
 def test_resellers_who_own_nearly_everything_get_what_is_left(spark):
     purchases = spark.range(3 * 100_000).selectExpr(
         "string(id % 3) AS customer_unique_id",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tiermart.model import SOURCE_TABLES
 from tiermart.operators.frames import summarize
-from tiermart.operators.joins import lookup
+from tiermart.operators.joins import tiled_join
 from tiermart.storage.scratch import materialize
 
 NUMBERS = [field.name for field in SOURCE_TABLES["products"].cast_fields]
@@ -18,6 +18,9 @@ MIN_VARIANCE = 1e-3
 
 # Categories are compared with a product in pages of about this many.
 CATEGORIES_PER_PAGE = 256
+# The profiles of so many take about 15 MB. Those of more are copied to tiles of products instead.
+MAX_BROADCAST_CATEGORIES = 50_000
+TILES_PER_PAGE = 16
 
 
 def _logarithms(products: DataFrame) -> DataFrame:
@@ -71,8 +74,12 @@ def suggest_categories(labelled: DataFrame, products: DataFrame) -> DataFrame:
     )
     fit = f"struct(c.log_prior - ({' + '.join(misfits)}) / 2 AS fit, c.category)"
     paged = _logarithms(products).selectExpr("*", f"explode(sequence(0, {page_count - 1})) AS page")
+    if catalog.categories <= MAX_BROADCAST_CATEGORIES:
+        compared = paged.join(pages.hint("broadcast"), "page")
+    else:
+        compared = tiled_join(paged, pages, ["page"], f"{TILES_PER_PAGE}L", spread_by="product_id")
     return summarize(
-        lookup(paged, pages, ["page"]).selectExpr(
+        compared.selectExpr(
             "product_id", "category", f"array_max(transform(candidates, c -> {fit})) AS best"
         ),
         ["product_id", "category"],

@@ -1,6 +1,6 @@
 """Forecasting the weekly units sold per category."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,23 +11,31 @@ from tiermart.storage.scratch import materialize
 from tiermart.transforms.enrichment import with_product
 from tiermart.transforms.orders import sold_items
 
-# The trend is fitted to whole years, so that a seasonal peak does not pass for growth.
-TREND_WEEKS = 104
-
 # A week's say in a category's share of sales halves with every so many weeks of age.
 SHARE_HALF_LIFE_WEEKS = 13
 
 
-def _market_trend(past: DataFrame) -> DataFrame:
-    """One row with the least-squares line through the weekly units of all categories together."""
-    weeks = past.selectExpr(
-        f"explode(sequence(greatest(min(week), {-TREND_WEEKS}), -1)) AS week"
-    ).selectExpr("week", "0L AS units")
-    recent = past.where(f"week >= {-TREND_WEEKS}").select("week", "units")
-    return summarize(recent.unionByName(weeks), ["week"], units="sum(units)").selectExpr(
-        "coalesce(regr_intercept(units, week), avg(units)) AS level",
-        "coalesce(regr_slope(units, week), 0) AS slope",
-    )
+def _market_forecast(past: DataFrame, first_week: date, weeks: int) -> list[float]:
+    """The coming units of all categories together, by least squares over every past week.
+
+    There is one slope, and a level for each month of the year, so that a seasonal peak does not
+    pass for growth. A month that has no past gets the mean level.
+    """
+    calendar = past.selectExpr("explode(sequence(min(week), -1)) AS week").selectExpr("*", "0L AS units")
+    market = summarize(past.select("week", "units").unionByName(calendar), ["week"], units="sum(units)")
+    months = summarize(
+        market,
+        [f"month(date_add(DATE '{first_week}', 7 * week)) AS month"],
+        middle="avg(week)",
+        mean="avg(units)",
+        together="regr_sxy(units, week)",
+        spread="regr_sxx(units, week)",
+    ).collect()
+    slope = sum(month.together for month in months) / (sum(month.spread for month in months) or 1)
+    levels = {month.month: month.mean - slope * month.middle for month in months}
+    usual = sum(levels.values()) / (len(levels) or 1)
+    coming = ((first_week + timedelta(weeks=week)).month for week in range(weeks))
+    return [max(levels.get(month, usual) + slope * week, 0.0) for week, month in enumerate(coming)]
 
 
 def category_demand(silver: Tables, first_week: date, weeks: int = 8) -> DataFrame:
@@ -42,17 +50,16 @@ def category_demand(silver: Tables, first_week: date, weeks: int = 8) -> DataFra
         summarize(items, ["product_category_name AS category", week], units="count(*)"), "weekly"
     )
     past = weekly.where("week < 0")
-    trend = _market_trend(past).first()
     recent_units = f"sum(units * pow(2, week / {SHARE_HALF_LIFE_WEEKS}))"
     shares = summarize(past, ["category"], recent=recent_units).select(
         "category",
         F.try_divide("recent", past.selectExpr(recent_units).scalar()).alias("share"),
         F.expr(f"explode(sequence(0, {weeks - 1})) AS week"),
     )
-    market = f"greatest({trend.level}D + {trend.slope}D * week, 0)"
+    totals = ", ".join(f"{units}D" for units in _market_forecast(past, first_week, weeks))
     return shares.join(weekly, ["category", "week"], "left").selectExpr(
         "category",
         f"date_add(DATE '{first_week}', 7 * week) AS week_start",
-        f"coalesce(share, 0) * {market} AS forecast_units",
+        f"coalesce(share, 0) * array({totals})[week] AS forecast_units",
         "coalesce(units, 0) AS actual_units",
     )

@@ -1,6 +1,5 @@
 """Learning what freight should cost, to quote new items and to expose odd charges."""
 
-import math
 from datetime import date
 
 from pyspark.ml.regression import LinearRegression
@@ -11,9 +10,9 @@ from tiermart.model import Tables
 from tiermart.storage.scratch import materialize
 from tiermart.transforms.enrichment import shipped_items, with_product
 
-# Sizes beyond these, like those that are not positive, are taken as unknown.
-MAX_WEIGHT_G = 200_000
-MAX_SIDE_CM = 400
+# A charge whose asinh is this far from the fit has half the say in the next one.
+TYPICAL_MISS = 0.5
+REFITS = 2
 
 _MEASURES = ("log_weight", "log_volume", "log_price", "root_distance")
 
@@ -25,38 +24,39 @@ FEATURES = {
 }
 
 
-def _log_size(column: str, at_most: int) -> str:
-    return f"if({column} BETWEEN 1 AND {at_most}, ln({column}), NULL)"
-
-
 def predicted_freight(silver: Tables, cutoff: date) -> DataFrame:
-    """Quote the items bought from `cutoff` on, from the positive charges of those bought before.
+    """Quote the items bought from `cutoff` on, from the charges of all those bought before.
 
-    Charges vary by factors rather than by amounts, so the regression is on their logarithm. It
-    is solved from sums that take one pass, and quotes stay within the charges that were seen.
+    Charges vary by factors rather than by amounts, so the regression is on their asinh, which is a
+    logarithm that also takes zero and refunds. Each fit is solved from sums that take one pass,
+    and is repeated with less weight on the charges that it missed by far. Sizes that are not
+    positive are unknown, and a quote lies between 0 and the highest charge that was seen.
     """
-    sides = (_log_size(f"product_{side}_cm", MAX_SIDE_CM) for side in ("length", "height", "width"))
+    sides = (f"ln(product_{side}_cm)" for side in ("length", "height", "width"))
     measured = with_product(shipped_items(silver), silver).selectExpr(
         "order_id",
         "order_item_id",
         "freight_value",
         f"order_purchase_date < DATE '{cutoff}' AS is_training",
-        f"{_log_size('product_weight_g', MAX_WEIGHT_G)} - ln(1000) AS log_weight",
+        "ln(product_weight_g) - ln(1000) AS log_weight",
         f"{' + '.join(sides)} - ln(1000) AS log_volume",
         "ln(price) AS log_price",
         "sqrt(distance_km) AS root_distance",
     )
     items = with_features(materialize(measured, "item-features"), FEATURES)
-    training = items.where("is_training AND freight_value > 0")
+    training = items.where("is_training").selectExpr("features", "asinh(freight_value) AS label")
     scored = items.where("NOT is_training")
-    least, most = training.selectExpr("min(freight_value)", "max(freight_value)").first()
+    least, most = training.selectExpr("min(label)", "max(label)").first()
     if least == most:
-        quote = f"double({least or 0})"
+        quote = f"sinh({max(most or 0, 0)}D)"
     else:
-        regression = LinearRegression(solver="normal", regParam=1e-4)
-        model = regression.fit(training.selectExpr("features", "ln(freight_value) AS label"))
+        regression = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight")
+        model = regression.fit(training.selectExpr("*", "1D AS weight"))
+        weight = f"1 / (1 + pow((label - prediction) / {TYPICAL_MISS}, 2)) AS weight"
+        for _ in range(REFITS):
+            model = regression.fit(model.transform(training).selectExpr("features", "label", weight))
         scored = model.transform(scored)
-        quote = f"exp(least(greatest(prediction, {math.log(least)}D), {math.log(most)}D))"
+        quote = f"sinh(greatest(least(prediction, {most}D), 0))"
     return scored.selectExpr(
         "order_id", "order_item_id", f"{quote} AS predicted_freight", "freight_value"
     )

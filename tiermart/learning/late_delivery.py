@@ -12,9 +12,9 @@ from tiermart.operators.joins import lookup
 from tiermart.storage.scratch import materialize
 from tiermart.transforms.enrichment import SHIPPING_KM, located
 
-# Longer spans are data errors, and must not dominate an average or a linear term.
-MAX_HANDOVER_DAYS = 30
-MAX_PROMISED_DAYS = 90
+# Spans count about as they are up to this length, and logarithmically beyond it, so that a wrong
+# date cannot dominate an average or a linear term.
+ORDINARY_DAYS = 10
 
 # A seller's record is blended with this many orders of an average seller.
 PRIOR_ORDERS = 3
@@ -30,9 +30,9 @@ FEATURES = {
 }
 
 
-def _days_after_purchase(time: str, at_most: int) -> str:
+def _days_after_purchase(time: str) -> str:
     days = f"(unix_seconds({time}) - unix_seconds(order_purchase_ts)) / 86400"
-    return f"if({time} IS NULL, NULL, least(greatest({days}, 0), {at_most}))"
+    return f"{ORDINARY_DAYS} * asinh({days} / {ORDINARY_DAYS})"
 
 
 def _seller_features(orders: DataFrame, silver: Tables) -> DataFrame:
@@ -71,14 +71,14 @@ def late_delivery_risk(silver: Tables, cutoff: date) -> DataFrame:
     is_training = (
         f"({is_late}) IS NOT NULL AND order_purchase_ts {before} AND delivered_customer_at {before}"
     )
-    handover = _days_after_purchase("delivered_carrier_at", MAX_HANDOVER_DAYS)
+    handover = _days_after_purchase("delivered_carrier_at")
     orders = materialize(
         lookup(silver["orders"], located(silver, "customer"), ["customer_id"], "left").selectExpr(
             "order_id",
             "customer_lat",
             "customer_lng",
             "month(order_purchase_ts) AS purchase_month",
-            f"{_days_after_purchase('estimated_delivery_at', MAX_PROMISED_DAYS)} AS promised_days",
+            f"{_days_after_purchase('estimated_delivery_at')} AS promised_days",
             f"if({is_training}, {handover}, NULL) AS handover_days",
             f"{is_late} AS outcome",
             f"{is_training} AS is_training",

@@ -1,29 +1,35 @@
-"""Recommending products by the rule "people who lately bought this also bought that".
+"""Recommending products by the rule "people who bought this bought that at about the same time".
 
-A person belongs to the *audience* of each of their latest few products, and to the audience of
-everyone, whose key is null. All of a person's purchases count for all their audiences. So the work
-is a fixed multiple of the purchases, even for a reseller who owns half the catalog.
+A person's purchases are read as a sequence, the way words are in a text, and each is paired with its
+neighbours. So every purchase forms rules, and the pairs are a fixed multiple of the purchases even
+for a reseller who owns half the catalog. Every purchase also triggers rules: a person is in the
+*audience* of each product that they own, and in that of everyone, whose key is null.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiermart.functions.generators import each_of
 from tiermart.operators.frames import summarize
 from tiermart.operators.joins import lookup
 from tiermart.operators.picks import top_per_key
-from tiermart.operators.sequences import with_range_blocks, with_totals_before
+from tiermart.operators.sequences import with_previous, with_range_blocks, with_totals_before
 from tiermart.storage.scratch import materialize
 
-# How many of a person's latest products stand for their present taste.
-TASTE_PRODUCTS = 5
+# How far apart two products may be in a person's sequence to count as bought together.
+NEIGHBOURHOOD = 5
 
-# One buyer in a product's audience is chance; it takes this many to make a rule.
+# One buyer of a pair is chance; it takes this many to make a rule.
 MIN_BUYERS = 2
 
 # Added to the size of an audience, so that the rules of small ones count for less.
 PRIOR_PEOPLE = 5
 
+# Everyone asks for the first pages of the best sellers, so those are copied to this many keys.
+SALTS, SALTED_PAGES = 256, 6
+
 _PERSON = ["customer_unique_id"]
+_IN_TIME = ["bought_at", "product_id"]
 
 
 def _page(rank: str) -> str:
@@ -33,18 +39,19 @@ def _page(rank: str) -> str:
 
 def _memberships(owned: DataFrame) -> DataFrame:
     """One row per person and `audience`, with the number of `products` the person owns."""
-    latest = top_per_key(owned, _PERSON, ["bought_at DESC", "product_id"], TASTE_PRODUCTS)
-    tastes = summarize(latest, _PERSON, taste="collect_list(product_id)")
-    return tastes.join(summarize(owned, _PERSON, products="count(*)"), _PERSON).selectExpr(
-        *_PERSON, "products", "explode(array_append(taste, NULL)) AS audience"
-    )
+    people = summarize(owned, _PERSON, products="count(*)")
+    own = lookup(owned, people, _PERSON).selectExpr(*people.columns, "product_id AS audience")
+    return own.unionByName(people, allowMissingColumns=True)
 
 
 def _ranked_rules(owned: DataFrame, memberships: DataFrame) -> DataFrame:
     """Per audience, the products by `rank`. Their `score` is the share of it that bought them."""
-    buyers = summarize(
-        lookup(owned, memberships, _PERSON), ["audience", "product_id"], buyers="count(*)"
-    ).where(f"audience IS NULL OR (buyers >= {MIN_BUYERS} AND product_id != audience)")
+    sequences = with_previous(owned, _PERSON, _IN_TIME, "range_block", ["product_id"], NEIGHBOURHOOD)
+    pairs = sequences.selectExpr("product_id AS later", "explode(previous.product_id) AS earlier")
+    pairs = pairs.selectExpr(each_of("audience, product_id", ["earlier, later", "later, earlier"]))
+    bought = pairs.unionByName(owned.select("product_id"), allowMissingColumns=True)
+    buyers = summarize(bought, ["audience", "product_id"], buyers="count(*)")
+    buyers = buyers.where(f"audience IS NULL OR buyers >= {MIN_BUYERS}")
     sizes = summarize(memberships, ["audience"], people="count(*)")
     rules = lookup(buyers, sizes, ["audience"], nulls_match=True).selectExpr(
         "audience", "product_id", f"buyers / (people + {PRIOR_PEOPLE}) AS score"
@@ -61,15 +68,18 @@ def recommend(purchases: DataFrame, places: int = 5) -> DataFrame:
     A product gets its best score in any of the person's audiences. Someone with n products can own
     at most n entries of a ranking, so the first n + `places` of each give the exact answer.
     """
-    owned = materialize(
-        summarize(purchases, [*_PERSON, "product_id"], bought_at="max(order_purchase_ts)"), "owned"
-    )
+    owned = summarize(purchases, [*_PERSON, "product_id"], bought_at="max(order_purchase_ts)")
+    owned = with_range_blocks(owned, *map(F.asc, [*_PERSON, *_IN_TIME]))
     memberships = materialize(_memberships(owned), "audiences")
     depth = f"products + {places}"
     pages = f"sequence({_page('1')}, {_page(depth)})"
+    salts = f"if(audience IS NULL AND page <= {SALTED_PAGES}, {SALTS}, 1)"
     requests = memberships.selectExpr("*", f"explode({pages}) AS page")
     offers = lookup(
-        requests, _ranked_rules(owned, memberships), ["audience", "page"], nulls_match=True
+        requests.selectExpr("*", f"pmod(hash({_PERSON[0]}), {salts}) AS salt"),
+        _ranked_rules(owned, memberships).selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS salt"),
+        ["audience", "page", "salt"],
+        nulls_match=True,
     ).where(f"rank <= {depth}")
 
     bought = owned.selectExpr(*_PERSON, "product_id", "double(NULL) AS score")
