@@ -44,6 +44,9 @@ class Baskets:
         """Each sorted array of two or more `items` that enough `baskets` hold entirely."""
         no_items = "slice(array(item), 1, 0)"
         occurrences = self.contents.selectExpr("basket", f"{no_items} AS prefix", "item")
+        if min_baskets > 1:
+            kept = lookup(occurrences, _frequent(occurrences, min_baskets), _SET, "left_semi")
+            occurrences = materialize(kept, "frequent-items")
         found = []
         for size in range(2, max_size + 1):
             occurrences = self._grow(occurrences, min_baskets)

@@ -57,28 +57,31 @@ def sound_rows(typed: DataFrame, table: Table) -> DataFrame:
     return typed.where(f"{_fault(table)} IS NULL")
 
 
-def _key_extremes(typed: DataFrame, table: Table, within: Sequence[str]) -> DataFrame:
-    """Per key, the least and the greatest of its sound rows.
+def _one_row_per_key(typed: DataFrame, table: Table, within: Sequence[str]) -> DataFrame:
+    """Per key, the `_values` of one of its sound rows, and whether all of those `_agree`.
 
-    They agree exactly if all sound rows of the key do. Two rows per key and task cross the one
-    shuffle, however often the key repeats. Only the leading key column, which is text, is
-    filtered on. Other unsound rows are blanked, since a filter would be pushed below the casts
-    and evaluate them a second time.
+    One row and two hashes per key and task cross the one shuffle, however often the key repeats.
+    Hashes are only compared within a key, so a conflict goes unseen once in 2**64. Only the leading
+    key column, which is text, is filtered on. Other unsound rows are blanked, since a filter would
+    be pushed below the casts and evaluate them a second time.
     """
     keys = [*within, *table.key]
     values = f"if({_fault(table)} IS NULL, struct({', '.join(table.value_columns)}), NULL)"
+    # The hash passes over nulls, so it has to be told where they are.
+    gaps = ", ".join(f"_values.{name} IS NULL" for name in table.value_columns)
+    hashed = typed.where(f"{table.key[0]} IS NOT NULL").selectExpr(*keys, f"{values} AS _values")
     return summarize(
-        typed.where(f"{table.key[0]} IS NOT NULL").selectExpr(*keys, f"{values} AS _values"),
+        hashed.selectExpr("*", f"if(_values IS NULL, NULL, xxhash64(_values, {gaps})) AS _hash"),
         keys,
-        _least="min(_values)",
-        _greatest="max(_values)",
+        _values="any_value(_values, true)",
+        _agree="min(_hash) = max(_hash)",
     )
 
 
 def valid_rows(raw: DataFrame, table: Table, within: Sequence[str] = ()) -> DataFrame:
     """The valid typed rows, one per key. Each group of the `within` columns is judged alone."""
-    extremes = _key_extremes(typed_rows(raw, table, within), table, within)
-    return extremes.where("_least = _greatest").selectExpr(*within, *table.key, "_least.*")
+    by_key = _one_row_per_key(typed_rows(raw, table, within), table, within)
+    return by_key.where("_agree").selectExpr(*within, *table.key, "_values.*")
 
 
 def rows_with_disposition(raw: DataFrame, table: Table) -> DataFrame:
@@ -97,8 +100,8 @@ def rows_with_disposition(raw: DataFrame, table: Table) -> DataFrame:
     judged = lookup(typed, repeated, table.key, "left").withColumn("_fault", F.expr(_fault(table)))
     is_plain = "_copies IS NULL AND _fault IS NULL"
     suspects = materialize(judged.where(f"NOT ({is_plain})"), "suspects")
-    conflicts = _key_extremes(suspects, table, ()).selectExpr(
-        *table.key, "_least != _greatest AS _conflict"
+    conflicts = _one_row_per_key(suspects, table, ()).selectExpr(
+        *table.key, "NOT _agree AS _conflict"
     )
     sorted_out = mark_first(lookup(suspects, conflicts, table.key, "left"), table.columns, ["raw"])
     fates = sorted_out.selectExpr(
