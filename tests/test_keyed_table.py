@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 
 from tests.support import rows_of
 from tiermart.operators.frames import small_frame, summarize
+from tiermart.storage import folded
 from tiermart.storage.keyed import MAX_BATCHES, KeyedTable
 
 SCHEMA = "id string, kept int, updated int"
@@ -29,11 +30,20 @@ def test_upsert_overwrites_listed_columns_and_keeps_the_others_even_if_null(spar
     assert rows_of(table.read()) == [(None, 2, 2), ("a", None, None), ("b", 3, 3)]
 
 
-def test_merge_combines_offered_and_stored_rows_of_a_key(spark, table):
-    offered = small_frame(spark, [("a", 5, 5), ("a", 7, 7)], SCHEMA)
-    least = {"kept": "min(kept)", "updated": "min(updated)"}
-    table.merge(offered, lambda rows: summarize(rows, ["id"], **least))
-    assert rows_of(table.read()) == [(None, 2, 2), ("a", 5, 1)]
+def test_folded_upserts_combine_all_rows_of_a_key_without_reading_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folded, "FAN_IN", 3)
+    opened = []
+
+    def extremes(rows):
+        opened.append(len({path.rpartition("/")[0] for path in rows.inputFiles()}))
+        return summarize(rows, ["id"], updated="max(updated)", kept="min(kept)")
+
+    table = folded.FoldedTable(spark, str(tmp_path), SCHEMA, extremes)
+    for number in range(20):
+        opened.clear()
+        table.upsert(small_frame(spark, [([None, "a"][number % 2], number, number)] * 2, SCHEMA))
+    assert opened == [0]
+    assert rows_of(table.read()) == [(None, 0, 18), ("a", 1, 19)] and opened[-1] == 4
 
 
 def test_synchronize_reports_changes_once_and_a_deleted_key_can_return(spark, table):

@@ -1,6 +1,6 @@
 """Inserts, upserts and deletes by key on plain Parquet."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ class KeyedTable:
 
     A write appends only the rows that it changes and a read takes each key's latest row, so
     merging a small change into a large table does not rewrite it. Null is a key like any other.
-    Offered rows must have distinct keys, except for `merge`.
+    Offered rows must have distinct keys.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str]):
@@ -57,16 +57,6 @@ class KeyedTable:
             )
         self._append(rows, _CHANGE)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Store what `combine` makes of the offered rows and the stored rows with their keys.
-
-        `combine` must reduce rows of this table to one per key. Other keys are left alone.
-        """
-        if self._live_batches():
-            stored = self._join(self.read(), rows.select(*self.key).distinct(), "left_semi")
-            rows = rows.selectExpr(*self.columns).unionByName(stored)
-        self._append(combine(rows), _CHANGE)
-
     def synchronize(self, rows: DataFrame, show: Sequence[str] = ()) -> DataFrame:
         """Make the table equal `rows` by writing only what differs, and return the changes.
 

@@ -3,7 +3,6 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -13,7 +12,8 @@ from tiermart.operators.joins import lookup
 from tiermart.operators.picks import last_per_key
 from tiermart.operators.validity import sound_rows, typed_rows
 from tiermart.storage.batches import BatchTable
-from tiermart.storage.keyed import KeyedTable
+from tiermart.storage.files import Files
+from tiermart.storage.folded import FoldedTable
 from tiermart.streaming.job import StreamingJob
 from tiermart.streaming.totals import RunningTotals, sightings
 
@@ -28,23 +28,26 @@ class OrderState(StreamingJob):
     """Keeps each order's latest known state. Repeats and arrival order change nothing."""
 
     @cached_property
-    def states(self) -> KeyedTable:
+    def states(self) -> FoldedTable:
         schema = (
             "order_id string, snapshot_id string, order_status string, "
             "delivered_customer_at timestamp, first_seen_at timestamp, last_seen_at timestamp"
         )
-        return KeyedTable(self.spark, f"{self.folder}/states", schema, ["order_id"])
+        return FoldedTable(self.spark, f"{self.folder}/states", schema, _winning_states)
 
     def start(self, raw_orders: DataFrame) -> StreamingQuery:
         """Follow a stream of bronze orders. The table is the only state, and replays are safe."""
         orders = typed_rows(raw_orders.where("order_id IS NOT NULL"), _ORDERS, _STAMPS)
         states = orders.selectExpr(
-            "*", "_inserted_at AS first_seen_at", "_inserted_at AS last_seen_at"
-        )
-        writer = states.select(*self.states.columns).writeStream
-        return self._start(
-            "states", writer.foreachBatch(lambda rows, _: self.states.merge(rows, _winning_states))
+            "order_id",
+            "snapshot_id",
+            "order_status",
+            "delivered_customer_at",
+            "_inserted_at AS first_seen_at",
+            "_inserted_at AS last_seen_at",
         )
+        writer = states.writeStream.foreachBatch(lambda rows, _: self.states.upsert(rows))
+        return self._start("states", writer)
 
 
 def _winning_states(states: DataFrame) -> DataFrame:
@@ -92,7 +95,8 @@ class OrderPayments(StreamingJob):
     A stream-to-stream join would send all payments of an order to one state partition, and would
     hold whole deliveries in the state store. Here waiting rows are kept in a table instead, and
     each batch is matched by an ordinary join, which adaptive execution balances. That also lets
-    either side come first and be late by any amount.
+    either side come first and be late by any amount. The table is partitioned by the hour of
+    loading, and a batch only opens the hours within its reach.
     """
 
     _MATCH = (
@@ -100,13 +104,6 @@ class OrderPayments(StreamingJob):
         "payment_sequential int, payment_type string, payment_value decimal(12,2)"
     )
 
-    @cached_property
-    def _arrivals(self) -> BatchTable:
-        fields = dict.fromkeys([*_ORDERS.fields, *_PAYMENTS.fields])
-        columns = ", ".join(f"{field.name} {field.spark_type}" for field in fields)
-        schema = f"{columns}, snapshot_id string, _inserted_at timestamp, feed string"
-        return BatchTable(self.spark, f"{self.folder}/arrivals", schema)
-
     @cached_property
     def _matches(self) -> BatchTable:
         return BatchTable(self.spark, f"{self.folder}/matches", self._MATCH)
@@ -124,12 +121,23 @@ class OrderPayments(StreamingJob):
         """The matches of all finished batches."""
         return self._matches.read().drop("_batch")
 
+    def _store(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch, and return all rows of its own and the adjacent hours.
+
+        A replayed batch is stored twice, which is harmless since equal rows count once.
+        """
+        folder, hour = f"{self.folder}/arrivals", "floor(unix_seconds(_inserted_at) / 3600)"
+        rows = arrivals.selectExpr("*", f"{batch_id}L AS _batch")
+        rows.selectExpr("*", f"{hour} AS hour").write.partitionBy("hour").parquet(folder, "append")
+        in_reach = rows.selectExpr(f"explode(sequence({hour} - 1, {hour} + 1))").distinct()
+        paths = [f"{folder}/hour={number}" for (number,) in in_reach.collect()]
+        reader = arrivals.sparkSession.read.schema(rows.schema)
+        return reader.parquet(*filter(Files(self.spark).exists, paths))
+
     def _match(self, arrivals: DataFrame, batch_id: int) -> None:
         """Store a batch, then the matches in which one side was first seen in it."""
-        batch = self._arrivals.append_once(arrivals, str(batch_id))
-        new, key = self._arrivals.read([batch]), ["snapshot_id", "order_id"]
-        earliest = new.selectExpr(f"min(_inserted_at) - {MATCH_WINDOW}").scalar()
-        recent = self._arrivals.read().where(F.col("_inserted_at") >= earliest)
+        recent, key = self._store(arrivals, batch_id), ["snapshot_id", "order_id"]
+        new = recent.where(f"_batch = {batch_id}")
         affected = lookup(recent, new.select(*key).distinct(), key, "left_semi")
 
         def distinct_rows(table: Table, side: str) -> DataFrame:
@@ -139,7 +147,7 @@ class OrderPayments(StreamingJob):
 
         pairs = lookup(distinct_rows(_PAYMENTS, "payment"), distinct_rows(_ORDERS, "order"), key)
         formed = pairs.where(
-            f"greatest(order_batch, payment_batch) = {batch.number} "
+            f"greatest(order_batch, payment_batch) = {batch_id} "
             f"AND abs(order_loaded_at - payment_loaded_at) <= {MATCH_WINDOW}"
         )
         self._matches.append_once(formed.to(StructType.fromDDL(self._MATCH)), str(batch_id))
