@@ -36,8 +36,8 @@ def kept(minimum, source_rows):
         (checks.in_range("a", "BETWEEN 1 AND 5", ERROR), [(0, 1, 1), (6, 1, 1)], 2, False),
         (checks.in_time_order(["a", "b", "c"]), [(3, None, 1), (1, 1, 1)], 0, True),
         (checks.in_time_order(["a", "b", "c"]), [(3, 2, 1)], 1, False),
-        (checks.derived_from("t", "c", ["a", "b"]), [(1, None, None), (1, 1, 1)], 0, True),
-        (checks.derived_from("t", "c", ["a", "b"]), [(1, 1, None)], 1, False),
+        (checks.derived_from("t", "c", ["a", "b"], "s"), [(1, None, None), (1, 1, 1)], 0, True),
+        (checks.derived_from("t", "c", ["a", "b"], "s"), [(1, 1, None)], 1, False),
     ],
 )
 def test_verdict(spark, check, rows, observed, passed):

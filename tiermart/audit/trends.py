@@ -1,15 +1,16 @@
 """How the quality checks have fared from run to run."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiermart.audit.runs import run_states
-from tiermart.functions.measures import day_of, month_of
+from tiermart.functions.measures import month_of
 from tiermart.operators.frames import summarize
 from tiermart.operators.joins import lookup
-from tiermart.operators.sequences import with_totals_before
+from tiermart.operators.sequences import with_range_blocks, with_totals_before
 from tiermart.quality.results import latest_results
-from tiermart.storage.scratch import materialize
 
 # The keys under which the checks report their number of offending rows.
 BAD_ROW_KEYS = (
@@ -29,19 +30,19 @@ def _results_with_layer(check_events: DataFrame, load_events: DataFrame) -> Data
     return lookup(latest_results(check_events), layers, ["run_id"])
 
 
+def _with_totals(rows: DataFrame, order: list[str], **amounts: str) -> DataFrame:
+    blocks = with_range_blocks(rows, *map(F.asc, [*_CHECK, *order]))
+    return with_totals_before(blocks, _CHECK, order, "range_block", **amounts)
+
+
 def failure_streaks(check_events: DataFrame, load_events: DataFrame) -> DataFrame:
     """Each spell in which a check kept failing, numbered in order, and when it recovered.
 
     The failures of a spell and the pass that ends it all have the same number of passes before
     them, which makes that number the spell's key.
     """
-    results = with_totals_before(
-        _results_with_layer(check_events.drop("details", "severity"), load_events),
-        _CHECK,
-        ["checked_at", "check_id"],
-        day_of("checked_at"),
-        passes_before="int(passed)",
-    )
+    results = _results_with_layer(check_events.drop("details", "severity"), load_events)
+    results = _with_totals(results, ["checked_at", "check_id"], passes_before="int(passed)")
     spells = summarize(
         results,
         [*_CHECK, "passes_before"],
@@ -50,13 +51,7 @@ def failure_streaks(check_events: DataFrame, load_events: DataFrame) -> DataFram
         last_failed_at="max(if(passed, NULL, checked_at))",
         recovered_at="max(if(passed, checked_at, NULL))",
     )
-    numbered = with_totals_before(
-        materialize(spells.where("failed_runs > 0"), "streaks"),
-        _CHECK,
-        ["passes_before"],
-        day_of("first_failed_at"),
-        streaks_before="1",
-    )
+    numbered = _with_totals(spells.where("failed_runs > 0"), ["passes_before"], streaks_before="1")
     return numbered.selectExpr(
         *_CHECK,
         "int(streaks_before + 1) AS streak",
@@ -69,22 +64,23 @@ def failure_streaks(check_events: DataFrame, load_events: DataFrame) -> DataFram
 
 def _with_bad_rows(check_events: DataFrame) -> DataFrame:
     """Replace `details` with the sum of the whole numbers that it has under `BAD_ROW_KEYS`."""
-    # The parser stops after the first value and keeps what it read before an error. Only if a
-    # field placed after the details is reached were they one well-formed value.
-    fields = ", ".join(f"{key} string" for key in BAD_ROW_KEYS)
+    # The parser stops after the first value and keeps what it read before an error. The details
+    # were one well-formed value only if a marker that they cannot know follows them in an array.
+    marker = f"end_{uuid4().hex}"
+    fields = ", ".join(f"{key} string" for key in (*BAD_ROW_KEYS, marker))
     parsed = F.from_json(
-        F.expr("""concat('{"details":', details, ',"intact":true}')"""),
-        f"details struct<{fields}>, intact boolean",
+        F.concat(F.lit("["), "details", F.lit(f',{{"{marker}":1}}]')),
+        f"array<struct<{fields}>>",
         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
     total = " + ".join(
         rf"CAST(coalesce(if({value} RLIKE r'^-?\d+\z', try_cast({value} AS bigint), 0), 0) "
         "AS decimal(20,0))"
-        for value in (f"parsed.details.{key}" for key in BAD_ROW_KEYS)
+        for value in (f"get(parsed, 0).{key}" for key in BAD_ROW_KEYS)
     )
     return (
         check_events.withColumn("parsed", parsed)
-        .selectExpr("*", f"if(parsed.intact, {total}, 0) AS bad_rows")
+        .selectExpr("*", f"if(get(parsed, 1).{marker} IS NULL, 0, {total}) AS bad_rows")
         .drop("parsed", "details")
     )
 
@@ -96,5 +92,5 @@ def monthly_trend(check_events: DataFrame, load_events: DataFrame) -> DataFrame:
         [f"{month_of('checked_at')} AS year_month", *_CHECK],
         results="count(*)",
         pass_rate="avg(int(passed))",
-        bad_rows="try_cast(sum(bad_rows) AS bigint)",
+        bad_rows="CAST(sum(bad_rows) AS decimal(38,0))",
     )

@@ -162,10 +162,15 @@ def in_time_order(columns: Sequence[str]) -> Check:
     return no_rows_where("timestamp_order", WARNING, backwards)
 
 
-def derived_from(table_name: str, column: str, inputs: Sequence[str]) -> Check:
-    """A computed column is filled wherever all its inputs are."""
+def derived_from(table_name: str, column: str, inputs: Sequence[str], silver_table: str) -> Check:
+    """A computed column is filled wherever all its `inputs` from the silver table are."""
     lost = " AND ".join([f"{column} IS NULL", *(f"{name} IS NOT NULL" for name in inputs)])
-    return no_rows_where(f"transform_null_{table_name}_{column}", WARNING, lost, "unexpected_nulls")
+    details = {
+        "gold_column": _text(column),
+        "silver_table": _text(silver_table),
+        "unexpected_nulls": f"count_if({lost})",
+    }
+    return Check(f"transform_null_{table_name}_{column}", WARNING, f"count_if({lost})", details)
 
 
 def column_constraints(table: Table) -> list[Check]:

@@ -40,11 +40,8 @@ _PRICE = checks.in_range("price", ">= 0", ERROR)
 _FREIGHT = checks.in_range("freight_value", ">= 0", ERROR)
 _INSTALLMENTS = checks.in_range("payment_installments", ">= 0", WARNING)
 _SCORE = checks.in_range("review_score", "BETWEEN 1 AND 5", ERROR)
-_VOLUME = checks.derived_from(
-    "dim_products",
-    "product_volume_cm3",
-    ["product_length_cm", "product_height_cm", "product_width_cm"],
-)
+_SIDES = ["product_length_cm", "product_height_cm", "product_width_cm"]
+_VOLUME = checks.derived_from("dim_products", "product_volume_cm3", _SIDES, "products")
 
 SILVER_RANGES = {
     "order_items": [_PRICE, _FREIGHT],
@@ -168,18 +165,26 @@ def gold_ratio_results(sizes: DataFrame) -> DataFrame:
 
 
 def transform_null_results(gold: Tables, silver: Tables) -> DataFrame:
-    """Computed gold columns that are null although everything they are computed from is there."""
-    inputs = {
-        "total_value": ["price", "freight_value"],
-        "order_purchase_date": ["order_purchase_ts"],
-        "customer_unique_id": ["customer_id"],
+    """Computed gold columns that are null although silver has everything they are computed from."""
+    amounts = ["price", "freight_value"]
+    derived = {
+        "total_value": (amounts, "order_items"),
+        "order_purchase_date": (["order_purchase_ts"], "orders"),
+        "customer_unique_id": (["customer_id"], "orders"),
     }
-    # Only fact rows with a null can offend, so only they are matched with their silver order.
-    suspects = gold[FACT].where(" OR ".join(f"{column} IS NULL" for column in inputs))
-    orders = silver["orders"].select("order_id", "order_purchase_ts", "customer_id")
-    derived = [checks.derived_from(FACT, column, needs) for column, needs in inputs.items()]
-    in_fact = evaluate(lookup(suspects, orders, ["order_id"], "left"), FACT, derived)
-    return in_fact.unionByName(evaluate(gold["dim_products"], "dim_products", [_VOLUME]))
+
+    def with_inputs(rows: DataFrame, source: str, inputs: list[str]) -> DataFrame:
+        key = SILVER_TABLES[source].key
+        return lookup(rows.drop(*inputs), silver[source].select(*key, *inputs), key)
+
+    # Only rows with a null can offend, so only they are matched with silver.
+    facts = gold[FACT].where(" OR ".join(f"{column} IS NULL" for column in derived))
+    facts = with_inputs(facts, "order_items", amounts)
+    facts = with_inputs(facts, "orders", ["order_purchase_ts", "customer_id"])
+    products = gold["dim_products"].where("product_volume_cm3 IS NULL")
+    fact_checks = [checks.derived_from(FACT, column, *origin) for column, origin in derived.items()]
+    in_products = evaluate(with_inputs(products, "products", _SIDES), "dim_products", [_VOLUME])
+    return evaluate(facts, FACT, fact_checks).unionByName(in_products)
 
 
 def gold_cross_results(gold: Tables, silver: Tables) -> DataFrame:
