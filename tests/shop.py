@@ -1,4 +1,4 @@
-"""A made-up shop with one sale, from which tests derive deliveries and bronze tables."""
+"""A shop with one sale, from which tests derive deliveries and bronze tables."""
 
 import csv
 from collections.abc import Mapping

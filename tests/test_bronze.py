@@ -49,7 +49,7 @@ def test_unchanged_files_are_read_from_the_snapshot_that_loaded_them(warehouse,
     assert resolved("unknown") == {}
     assert warehouse.newest_snapshot() == "77"
     drift = header_drift(warehouse.ledger.file_manifest())
-    assert rows_of(drift, "filename", "drift") == [("orders.csv", "none")]
+    assert rows_of(drift, "snapshot_id", "drift") == [("00", "none")] * 9 + [("77", "none")] * 8
 
 
 def test_only_the_most_recent_hash_makes_a_file_unchanged(warehouse, tmp_path):
@@ -67,7 +67,7 @@ def test_malformed_file_fails_alone_and_only_it_is_loaded_again(warehouse, tmp_p
     broken = ingest(warehouse, tmp_path / "a", "one", sellers=[row("sellers"), ["too", "short"]])
     assert broken.status == "failed"
     assert (broken.tables("failed"), broken.tables_loaded) == (["sellers"], 8)
-    assert "MALFORMED_RECORD" in broken.message and "sellers.csv" in broken.message
+    assert "sellers.csv: record 2 does not have 4 fields" in broken.message
     assert warehouse.table(BRONZE, "sellers").isEmpty()
     assert warehouse.ledger.file_manifest().count() == 8
 
@@ -112,12 +112,13 @@ def test_reordered_columns_fail_a_file_only_if_headers_are_checked(warehouse, tm
         load_bronze(warehouse, run_id="lenient")
 
 
-def test_files_with_different_line_endings_fail_their_table(warehouse, tmp_path):
+def test_files_with_different_line_endings_load_unchanged(warehouse, tmp_path):
     (tmp_path / "sellers.csv").mkdir()
     (tmp_path / "sellers.csv" / "a.csv").write_bytes(b"a,b,c,d\ns1,1,rio,RJ\n")
     (tmp_path / "sellers.csv" / "b.csv").write_bytes(b"a,b,c,d\r\ns2,1,rio,RJ\r\n")
     extract(warehouse, str(tmp_path))
-    assert "line endings" in load_bronze(warehouse).message
+    assert load_bronze(warehouse).status == "success"
+    assert rows_of(warehouse.table(BRONZE, "sellers"), "seller_state") == [("RJ",), ("RJ",)]
 
 
 def test_loading_needs_a_manifest(warehouse):

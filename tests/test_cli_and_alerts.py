@@ -10,10 +10,11 @@ import pytest
 from tests.shop import deliver, row
 from tests.support import rows_of
 from tiermart.audit.runs import run_outcomes
-from tiermart.cli import JsonFormatter, main
+from tiermart.cli import main
 from tiermart.model import GOLD
 from tiermart.plans.alerts import raise_alert, webhook_alert
 from tiermart.plans.outcomes import RunSummary, TableLoad
+from tiermart.storage.logs import JsonFormatter
 
 
 @pytest.fixture

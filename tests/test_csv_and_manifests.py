@@ -5,7 +5,11 @@ import itertools
 from collections import Counter
 
 import pytest
+from hypothesis import given
+from hypothesis import settings as search_settings
+from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PythonException
 
 from tests.shop import deliver, row
 from tests.support import rows_of
@@ -13,8 +17,9 @@ from tiermart.model import BRONZE, SOURCE_TABLES
 from tiermart.operators.frames import small_frame
 from tiermart.plans.bronze import extract, load_bronze
 from tiermart.plans.outcomes import NoInputError
-from tiermart.sources.csv import read_csv, read_csv_snapshots, write_csv
-from tiermart.sources.manifest import file_digests
+from tiermart.sources.csv import read_csv, read_csv_lines, read_csv_snapshots, write_csv
+from tiermart.sources.manifest import describe_tables
+from tiermart.sources.records import BrokenFileError, RecordScanner
 
 TWO_COLUMNS = SOURCE_TABLES["category_translation"]
 
@@ -47,7 +52,7 @@ def test_fields_bind_by_position_and_keep_their_line_breaks(spark, tmp_path, end
     path = tmp_path / "names.csv"
     path.write_bytes(ending.join(["x,y", '"a\r\nb","c\nd"', ',""', '"say ""hi""",']).encode())
     expected = [(None, ""), ("a\r\nb", "c\nd"), ('say "hi"', None)]
-    assert rows_of(read_csv(spark, str(path), TWO_COLUMNS, ending)) == expected
+    assert rows_of(read_csv(spark, str(path), TWO_COLUMNS)) == expected
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
@@ -69,13 +74,13 @@ def test_file_without_line_breaks_in_values_is_split_among_tasks(
     assert Counter(map(tuple, stored.collect())) == Counter(records)
 
 
-@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.parametrize("read", [read_csv, read_csv_lines])
 @pytest.mark.parametrize("record", ["one", "one,two,three", "one,two,"])
-def test_wrong_field_count_fails_even_a_narrow_read(spark, tmp_path, record, multiline):
+def test_wrong_field_count_fails_even_a_narrow_read(spark, tmp_path, record, read):
     path = tmp_path / "names.csv"
     path.write_text(f"x,y\na,b\n{record}\n")
-    rows = read_csv(spark, str(path), TWO_COLUMNS, multiline=multiline)
-    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+    rows = read(spark, str(path), TWO_COLUMNS)
+    with pytest.raises((Py4JJavaError, PythonException), match="MALFORMED_RECORD|have 2 fields"):
         rows.select("product_category_name").collect()
 
 
@@ -126,12 +131,73 @@ def test_table_in_several_files_under_another_name(warehouse, tmp_path):
     assert (table.row_count, table.size_bytes) == (3, sum(map(len, parts)))
 
 
-def test_large_files_are_streamed_to_the_same_digest(spark, tmp_path):
-    (tmp_path / "small.csv").write_bytes(b"x,y\n")
-    (tmp_path / "a large 100%.csv").write_bytes(b"x,y\r\n" + b"a,b\r\n" * 3_000_000)
-    paths = {"names": str(tmp_path)}
-    streamed = file_digests(spark, paths, max_buffered_bytes=1000)
-    assert rows_of(streamed) == rows_of(file_digests(spark, paths))
+def test_files_of_any_size_are_hashed_through_sparks_file_systems(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "1m"})
+    contents = {
+        "orders": b"",
+        "sellers": b"\xef\xbb\xbfa,b,c,d",
+        "customers": b"\xef\xbb\xbf\xff\n\n",
+        TWO_COLUMNS.name: b"x,y\r\n" + b"a," + b"b" * 90 + b"\r\n" + b'"100%",\n' * 400_000 + b"c,d",
+    }
+    for name, content in contents.items():
+        (tmp_path / f"{name}.csv").write_bytes(content)
+    mount = "fs.viewfs.mounttable.deliveries.link./in"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    tables = describe_tables(spark, "viewfs://deliveries/in")
+    found = {name: (table.file_hash, table.size_bytes) for name, table in tables.items()}
+    assert found == {name: (sha256(content), len(content)) for name, content in contents.items()}
+    assert tables[TWO_COLUMNS.name].row_count == 400_002
+
+
+def scanned(*chunks: bytes) -> list[tuple]:
+    parts = RecordScanner("names.csv", 2).columns(iter(chunks))
+    return [record for columns in parts for record in zip(*(c.to_pylist() for c in columns))]
+
+
+@search_settings(deadline=None)
+@given(st.lists(st.tuples(*[st.none() | st.text('",\r\n a\0é')] * 2, st.sampled_from(["\n", "\r\n"]))))
+def test_records_are_the_same_wherever_chunks_end(records):
+    content = "x\n" + "".join(f"{as_field(a)},{as_field(b)}{ending}" for a, b, ending in records)
+    lines = [line + b"\n" for line in content.encode().split(b"\n")[:-1]]
+    assert scanned(content.encode()) == scanned(*lines) == [record[:2] for record in records]
+
+
+@pytest.mark.parametrize(
+    ("record", "fault"),
+    [
+        (b'a,"open', "never closed"),
+        (b'a,"open\nb,"open too', "misplaced quote"),
+        (b'a,5" by 7"', "misplaced quote"),
+        (b"a,s\xe3o paulo", "not valid UTF-8"),
+        (b"a,b\rc", "carriage return"),
+        (b"", "does not have 2 fields"),
+    ],
+)
+def test_a_fault_is_named_with_its_record(record, fault):
+    with pytest.raises(BrokenFileError, match=f"names.csv: record 2 .*{fault}"):
+        scanned(b"x,y\na,b\n" + record + b"\n", b"c,d\n" * 1000)
+
+
+def test_broken_files_fail_alone_and_unusual_ones_load_unchanged(warehouse, tmp_path):
+    contents = {
+        "orders": b"",
+        "customers": b'a,b,c,d,e\n1,2,3,4,5\n1,2,3,4,"5\n' + b"1,2,3,4,5\n" * 1000,
+        "geolocation": b"a,b,c,d,e\n1,2,3,s\xe3o paulo,SP\n",
+        "sellers": b'\xef\xbb\xbfa,b,c,d\ns1,1,rio,RJ\r\ns2,1,rio,\r\ns3,1,rio,""\ns4,1,rio,RJ',
+        TWO_COLUMNS.name: b'x,y\r\n"a\r\nb","c\r"\n"d\ne",f\r\ng,\r\n',
+    }
+    for name, content in contents.items():
+        (tmp_path / f"{name}.csv").write_bytes(content)
+    (tmp_path / "products.csv").mkdir()
+    (tmp_path / "products.csv" / "sound.csv").write_bytes(b"header\n1,2,3,4,5,6,7,8,9\n")
+    (tmp_path / "products.csv" / "cut.csv").touch()
+    extract(warehouse, str(tmp_path), "one")
+    assert load_bronze(warehouse).tables("failed") == ["customers", "geolocation", "orders", "products"]
+    stored = warehouse.snapshot(BRONZE, "one")
+    assert set(warehouse.published(BRONZE, "one")) == {"sellers", TWO_COLUMNS.name}
+    assert rows_of(stored["sellers"], "seller_state") == [(None,), ("",), ("RJ",), ("RJ",)]
+    expected = [("a\r\nb", "c\r"), ("d\ne", "f"), ("g", None)]
+    assert rows_of(stored[TWO_COLUMNS.name], *TWO_COLUMNS.source_columns) == expected
 
 
 def test_folder_without_expected_files_is_refused(warehouse, tmp_path):

@@ -9,7 +9,9 @@ from tiermart.audit import queries as audit
 from tiermart.marts import queries as marts
 from tiermart.operators.frames import summarize
 from tiermart.operators.joins import lookup
-from tiermart.storage.scratch import materialize
+from tiermart.sources.raw import RawTables
+from tiermart.storage.files import Files
+from tiermart.storage.scratch import brief_tables, materialize
 from tiermart.transforms import queries as transforms
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -64,3 +66,28 @@ def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     (path,) = materialize(spark.range(1).coalesce(1), "one").inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert shared.removeprefix("file:") in path
+
+
+def test_valid_rows_shuffle_one_copy_of_a_row(spark, small_dir):
+    raw = RawTables(spark, small_dir, ["order_reviews"])
+    valid = raw.valid("order_reviews", raw.current_version("order_reviews"))
+    (partial,) = re.findall(r"functions=\[partial_.*", final_plan(valid))
+    assert partial.count("_values") == 1
+
+
+def test_a_month_of_the_fact_lies_in_few_files(spark, settings, warehouse):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    day = "date_add(DATE '2023-01-01', int(id * 37 % 730)) AS order_purchase_date"
+    rows = spark.range(8000).selectExpr("string(id) AS order_id", "1 AS order_item_id", day)
+    stored = warehouse.stage("gold", "fact_order_items", "one", rows).rows
+    days = {"first": "min(order_purchase_date)", "last": "max(order_purchase_date)"}
+    files = summarize(stored, ["_metadata.file_name"], **days)
+    assert files.count() == 8 and files.where("first < '2023-07-01' AND last >= '2023-06-01'").count() <= 2
+
+
+def test_intermediate_tables_are_freed_and_no_other_folder_can_be(spark, tmp_path):
+    with brief_tables(spark, "passes") as store:
+        (path,) = store(spark.range(1).coalesce(1)).inputFiles()
+    assert not Files(spark).exists(path)
+    with pytest.raises(KeyError):
+        Files(spark).remove(str(tmp_path))

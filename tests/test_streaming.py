@@ -4,6 +4,7 @@ from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.shop import row
 from tests.support import rows_of
@@ -68,6 +69,27 @@ def test_each_file_is_loaded_into_bronze_once(spark, tmp_path, job):
     assert rows_of(ingest.counts.read()) == [("007", 2, 1, 1, Decimal("1.01"))]
 
 
+def test_any_line_end_is_loaded_unchanged_and_a_broken_file_stores_nothing(spark, tmp_path, job):
+    table, ingest = SOURCE_TABLES["order_items"], job(BronzeItemIngest)
+    folder = tmp_path / "inbox" / "_snapshot_id=1"
+    folder.mkdir(parents=True)
+    (folder / "sound.csv").write_bytes(b'header\r\n,,,,,,15.00\r\n,,,,,,\r\n,,,,,,"a\r\n\r"\n')
+    ingest.start_loading(csv_feed(spark, str(folder.parent), table)).awaitTermination()
+    (folder / "broken.csv").write_bytes(b'header\n,,,,,,1\n,,,,,,"2\n,,,,,,3\n')
+    with pytest.raises(StreamingQueryException, match="broken.csv: record 2"):
+        ingest.start_loading(csv_feed(spark, str(folder.parent), table)).awaitTermination()
+    assert rows_of(ingest.bronze(), "freight_value") == [(None,), ("15.00",), ("a\r\n\r",)]
+
+
+def test_a_late_batch_of_payments_opens_only_the_hours_in_its_reach(spark, job):
+    matcher = job(OrderPayments)
+    for number, hour in enumerate([*range(19), 7]):
+        arrivals = small_frame(spark, [(at(60 * hour),)], "_inserted_at timestamp")
+        in_reach = matcher._store(arrivals, number)
+    assert rows_of(in_reach, "_batch") == [(6,), (7,), (8,), (19,)]
+    assert len(in_reach.inputFiles()) == 4
+
+
 def test_older_row_that_arrives_later_only_moves_the_first_sighting(feed, job):
     orders, state = feed("orders"), job(OrderState)
     newer = bronze_row("orders", "two", 10, order_status=None)

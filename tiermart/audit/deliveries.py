@@ -1,19 +1,18 @@
 """What the history of delivered files says: changes, drift, odd sizes and what to read.
 
-There are only a few file names, so each one's history is worked on day by day, in parallel.
+There are only a few file names, so each one's history is worked on in ranges, in parallel.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiermart.audit.runs import table_states
-from tiermart.functions.measures import day_of
 from tiermart.model import BRONZE, GOLD, LAYER_TABLES, SILVER
 from tiermart.operators.frames import small_frame, summarize
 from tiermart.operators.joins import lookup
-from tiermart.operators.sequences import fill_forward, with_previous
+from tiermart.operators.sequences import fill_forward, with_previous, with_range_blocks
 from tiermart.quality.checks import ERROR, WARNING
-from tiermart.storage.ledger import LOADED
+from tiermart.storage.catalog import LOADED
 
 # How many earlier deliveries of a file its record count is compared with.
 BASELINE_DELIVERIES = 7
@@ -23,7 +22,8 @@ _FILE_KEY = ["snapshot_id", "filename"]
 
 def _with_previous(manifest: DataFrame, columns: list[str], count: int = 1) -> DataFrame:
     order = ["created_at", "snapshot_id"]
-    return with_previous(manifest, ["filename"], order, day_of("created_at"), columns, count)
+    blocks = with_range_blocks(manifest, *map(F.asc, ["filename", *order]))
+    return with_previous(blocks, ["filename"], order, "range_block", columns, count)
 
 
 def with_changes(manifest: DataFrame) -> DataFrame:
@@ -51,13 +51,9 @@ def resolve_snapshots(manifest: DataFrame, wanted: DataFrame) -> DataFrame:
     answers = changes.selectExpr(
         *_FILE_KEY, "created_at", "false AS is_question", "snapshot_id AS effective_snapshot_id"
     )
-    timeline = fill_forward(
-        questions.unionByName(answers),
-        ["filename"],
-        ["created_at", "is_question", "snapshot_id"],
-        day_of("created_at"),
-        "effective_snapshot_id",
-    )
+    order = ["created_at", "is_question", "snapshot_id"]
+    blocks = with_range_blocks(questions.unionByName(answers), *map(F.asc, ["filename", *order]))
+    timeline = fill_forward(blocks, ["filename"], order, "range_block", "effective_snapshot_id")
     return timeline.where("is_question").select(*_FILE_KEY, "effective_snapshot_id")
 
 
@@ -108,13 +104,17 @@ def row_count_anomalies(manifest: DataFrame) -> DataFrame:
 
 
 def loaded_row_counts(load_events: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Whether each bronze load inserted what its manifest counted; without a count it passes."""
+    """Whether each bronze load inserted what its manifest counted; without a count it passes.
+
+    A snapshot can be delivered twice, so a manifest that names the `run_id` is matched by that too.
+    """
     loads = (
         table_states(load_events)
         .where(f"layer = '{BRONZE}' AND status = '{LOADED}'")
         .selectExpr("*", "concat(table_name, '.csv') AS filename")
     )
-    return lookup(loads, manifest, _FILE_KEY, "left").selectExpr(
+    key = [*_FILE_KEY, "run_id"] if "run_id" in manifest.columns else _FILE_KEY
+    return lookup(loads, manifest, key, "left").selectExpr(
         "run_id",
         "table_name",
         "row_count AS expected",

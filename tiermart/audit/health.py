@@ -11,7 +11,7 @@ from tiermart.operators.joins import lookup
 from tiermart.operators.picks import last_per_key
 from tiermart.quality.checks import ERROR
 from tiermart.quality.results import latest_results
-from tiermart.storage.ledger import FAILED, LOADED, PENDING, REJECTED
+from tiermart.storage.catalog import FAILED, LOADED, PENDING, REJECTED
 from tiermart.storage.scratch import materialize
 
 _TABLE = ["layer", "table_name"]

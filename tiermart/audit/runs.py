@@ -7,7 +7,7 @@ from tiermart.operators.frames import small_frame, summarize
 from tiermart.operators.picks import first_per_key, last_per_key
 from tiermart.quality.checks import ERROR
 from tiermart.quality.results import latest_results
-from tiermart.storage.ledger import (
+from tiermart.storage.catalog import (
     ENDED,
     FAILED,
     LOADED,

@@ -4,41 +4,29 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
-from datetime import UTC, datetime
+
+from pyspark.sql import functions as F
 
 from tiermart.model import SOURCE_TABLES
 from tiermart.plans.alerts import webhook_alert
 from tiermart.plans.bronze import extract, load_bronze
+from tiermart.plans.correction import correct_bronze
 from tiermart.plans.gold import build_gold, resume_gold
 from tiermart.plans.outcomes import NoInputError, RunSummary
 from tiermart.plans.quarantine import screen_snapshot
 from tiermart.plans.refresh import refresh
+from tiermart.plans.retention import expire_snapshots
 from tiermart.plans.silver import build_silver, resume_silver
 from tiermart.quality.rules import MIN_GEOLOCATION_RATIO
 from tiermart.session import session_builder
-from tiermart.storage.ledger import FAILED
+from tiermart.sources.csv import read_csv
+from tiermart.storage.catalog import FAILED
+from tiermart.storage.logs import JsonFormatter
 from tiermart.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 
-class JsonFormatter(logging.Formatter):
-    """Log records as one JSON object per line, with the figures of a run where there are any."""
-
-    def format(self, record: logging.LogRecord) -> str:
-        entry = {
-            "time": datetime.fromtimestamp(record.created, UTC).isoformat(),
-            "level": record.levelname,
-            "logger": record.name,
-            "message": record.getMessage(),
-        }
-        if hasattr(record, "run"):
-            entry["run"] = record.run
-        if record.exc_info:
-            entry["exception"] = self.formatException(record.exc_info)
-        return json.dumps(entry)
-
-
 def _file_name(text: str) -> tuple[str, str]:
     table, _, name = text.partition("=")
     if table not in SOURCE_TABLES or not name:
@@ -80,8 +68,6 @@ def _parser() -> argparse.ArgumentParser:
                 metavar="TABLE=NAME",
                 help="where a table's file is not called TABLE.csv",
             )
-        if name in ("extract", "bronze"):
-            command.add_argument("--force", action="store_true", help="recount unchanged files")
         if name in ("bronze", "refresh"):
             command.add_argument(
                 "--check-headers", action="store_true", help="fail files with unexpected headers"
@@ -93,13 +79,20 @@ def _parser() -> argparse.ArgumentParser:
                 default=MIN_GEOLOCATION_RATIO,
                 help="least number of zip prefixes per raw point",
             )
+
+    correct = subparsers.add_parser("correct", help="replace a bronze version and rebuild its readers")
+    correct.add_argument("table", choices=list(SOURCE_TABLES))
+    correct.add_argument("path", help="the corrected CSV file, or a folder of them")
+    correct.add_argument("--snapshot-id", required=True, help="the version to replace")
+    expire = subparsers.add_parser("expire", help="unpublish old snapshots and list their folders")
+    expire.add_argument("--keep", type=int, default=1, help="how many of the newest to retain")
     return parser
 
 
 def _run(warehouse: Warehouse, args: argparse.Namespace) -> list[RunSummary]:
     alerts = {"alert_handlers": [webhook_alert(args.alert_webhook)] if args.alert_webhook else []}
     if args.command in ("extract", "bronze") and args.folder:
-        manifest = extract(warehouse, args.folder, args.snapshot_id, dict(args.file), args.force)
+        manifest = extract(warehouse, args.folder, args.snapshot_id, dict(args.file))
         print(json.dumps({"snapshot_id": manifest.snapshot_id, "tables": list(manifest.tables)}))
     match args.command:
         case "bronze":
@@ -114,6 +107,12 @@ def _run(warehouse: Warehouse, args: argparse.Namespace) -> list[RunSummary]:
             if args.resume:
                 return [resume_gold(warehouse, args.resume, **alerts)]
             return [build_gold(warehouse, args.snapshot_id, args.run_id, **alerts)]
+        case "correct":
+            rows = read_csv(warehouse.spark, args.path, SOURCE_TABLES[args.table])
+            rows = rows.withColumn("_source_file", F.lit(args.path))
+            return correct_bronze(warehouse, args.table, args.snapshot_id, rows, **alerts)
+        case "expire":
+            print(json.dumps({"unused_folders": expire_snapshots(warehouse, args.keep).left}))
         case "screen":
             return [screen_snapshot(warehouse, args.snapshot_id, **alerts)]
         case "refresh":

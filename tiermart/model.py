@@ -326,5 +326,5 @@ def stored_schema(layer: str, name: str) -> str:
     if layer == SILVER:
         return f"{table.schema}, {_STAMP}, _source_table string, _unreadable string"
     if layer == SCREENED:
-        return f"{table.schema}, {_STAMP}, disposition string, raw struct<{table.text_schema}>"
+        return f"{table.schema}, {_STAMP}, raw struct<{table.text_schema}>, disposition string"
     return f"{table.schema}, {_STAMP}"

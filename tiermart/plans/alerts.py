@@ -6,7 +6,7 @@ import urllib.request
 from collections.abc import Callable, Iterable
 
 from tiermart.plans.outcomes import RunSummary
-from tiermart.storage.ledger import SUCCESS
+from tiermart.storage.catalog import SUCCESS
 
 logger = logging.getLogger(__name__)
 
@@ -16,10 +16,11 @@ WEBHOOK_TIMEOUT_SECONDS = 10
 
 
 def alert_text(summary: RunSummary) -> str:
+    names = "".join(f"; {check.table_name}.{check.check_name}" for check in summary.failed_checks)
     return (
         f"{summary.layer} run {summary.run_id} on snapshot {summary.snapshot_id} ended as "
         f"{summary.status}: {summary.tables_loaded} tables loaded, {summary.tables_failed} failed, "
-        f"{summary.tables_rejected} rejected, {len(summary.failed_checks)} checks failed"
+        f"{summary.tables_rejected} rejected, {len(summary.failed_checks)} checks failed{names}"
     )
 
 
@@ -38,7 +39,7 @@ def raise_alert(summary: RunSummary, handlers: Iterable[AlertHandler] = ()) -> N
     """Log any run that is not a success and pass it to the handlers, whose errors stop nothing."""
     if summary.status == SUCCESS:
         return
-    logger.warning(alert_text(summary), extra={"run": summary.figures()})
+    logger.warning(alert_text(summary), extra={"fields": {"run": summary.figures()}})
     for handler in handlers:
         try:
             handler(summary)

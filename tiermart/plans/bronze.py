@@ -9,15 +9,18 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiermart.model import BRONZE, SOURCE_TABLES, STAMP_COLUMNS
+from tiermart.model import BRONZE, SOURCE_TABLES, Tables
 from tiermart.plans.alerts import AlertHandler
 from tiermart.plans.outcomes import NoInputError, RunSummary, TableLoad
 from tiermart.plans.run import Run
 from tiermart.quality import checks, rules
-from tiermart.sources.csv import read_csv
-from tiermart.sources.manifest import Manifest, describe_tables, fingerprint, with_record_counts
+from tiermart.sources.csv import read_csv, read_csv_lines
+from tiermart.sources.manifest import Manifest, describe_tables, fingerprint
+from tiermart.sources.raw import RawTables
+from tiermart.storage.catalog import FAILED, RESOLVED
 from tiermart.storage.files import Files
 from tiermart.storage.warehouse import Warehouse
+from tiermart.transforms.stamps import stamp
 
 logger = logging.getLogger(__name__)
 
@@ -27,29 +30,17 @@ def extract(
     folder: str,
     snapshot_id: str | None = None,
     file_names: Mapping[str, str] | None = None,
-    force: bool = False,
 ) -> Manifest:
-    """Describe a delivery and save its manifest. The snapshot ID defaults to its fingerprint.
-
-    Records are only counted for tables whose hash is not in the last manifest, unless `force`d.
-    """
+    """Describe a delivery and save its manifest. The snapshot ID defaults to its fingerprint."""
     tables = describe_tables(warehouse.spark, folder, file_names)
     if not tables:
         raise NoInputError(f"{folder} holds none of the expected files")
-    last = None if force else warehouse.manifest()
-    counted = {
-        name: replace(known, filename=tables[name].filename)
-        for name, known in (last.tables.items() if last else ())
-        if name in tables and tables[name].file_hash == known.file_hash
-    }
-    new = {name: table for name, table in tables.items() if name not in counted}
-    counted |= with_record_counts(warehouse.spark, folder, new)
     manifest = Manifest(
         snapshot_id=fingerprint(tables) if snapshot_id is None else snapshot_id,
         fingerprint=fingerprint(tables),
         folder=Files(warehouse.spark).absolute(folder),
         extracted_at=datetime.now(UTC).isoformat(),
-        tables={name: counted[name] for name in tables},
+        tables=tables,
     )
     warehouse.save_manifest(manifest)
     return manifest
@@ -73,10 +64,13 @@ def load_bronze(
         raise NoInputError(f"no manifest for {snapshot_id or 'any snapshot'}; extract first")
     if missing := [name for name in SOURCE_TABLES if name not in manifest.tables]:
         logger.warning("snapshot %s lacks %s", manifest.snapshot_id, ", ".join(missing))
-    last_loaded = {(load.table_name, load.file_hash) for load in warehouse.bronze_loads().collect()}
-    unchanged = [name for name, t in manifest.tables.items() if (name, t.file_hash) in last_loaded]
+    newest = warehouse.newest_snapshot()
+    last_hashes = {name: load.file_hash for name, load in warehouse.bronze_loads(newest).items()}
+    unchanged = {n: file for n, file in manifest.tables.items() if file.file_hash == last_hashes.get(n)}
 
-    run = Run.start(warehouse, BRONZE, manifest.snapshot_id, run_id)
+    # Another attempt at the same delivery has nothing new to say about the files that it skips.
+    noted = {} if manifest.snapshot_id == newest else unchanged
+    run = Run.start(warehouse, BRONZE, manifest.snapshot_id, run_id, unchanged=noted)
     run.skipped += unchanged
     changed = [name for name in manifest.tables if name not in unchanged]
     run.load_tables(changed, partial(_prepare_table, run, manifest, check_headers))
@@ -86,28 +80,61 @@ def load_bronze(
 def replace_snapshot(
     warehouse: Warehouse, name: str, snapshot_id: str, rows: DataFrame
 ) -> TableLoad:
-    """Replace one snapshot of one bronze table, also with no rows, and leave all others alone.
+    """Replace one snapshot of one bronze table, also with no rows, and leave all others alone."""
+    return replace_tables(warehouse, snapshot_id, {name: rows}).loads[name]
+
+
+def replace_tables(
+    warehouse: Warehouse,
+    snapshot_id: str,
+    tables: Tables,
+    alert_handlers: Iterable[AlertHandler] = (),
+) -> RunSummary:
+    """Store rows that do not come from a delivery as a snapshot's versions of some bronze tables.
 
-    It is the way to import or to correct rows that do not come from a delivery. They need the
-    table's source columns and `_source_file`.
+    They need the source columns and `_source_file`, and keep an `_inserted_at` if they have one. A
+    new snapshot becomes the newest. A known one keeps its place, and the snapshots that read the
+    replaced version read the new one.
     """
-    run = Run.start(warehouse, BRONZE, snapshot_id)
-    run.load_tables([name], lambda _: _write_and_check(run, name, rows, expected_rows=None))
-    return run.close().loads[name]
+    run = Run.start(warehouse, BRONZE, snapshot_id, is_correction=True)
+    run.load_tables(tables, lambda name: _write_and_check(run, name, tables[name], None))
+    return run.close(alert_handlers=alert_handlers)
+
+
+def import_history(warehouse: Warehouse, raw: RawTables) -> None:
+    """Store every version of tables that were loaded elsewhere, with their order in time."""
+    for snapshot_id in raw.snapshots:
+        own = {
+            name: raw.read(name, version)
+            for name, versions in raw.versions.items()
+            for version in versions
+            if version.snapshot_id == snapshot_id
+        }
+        if (run := replace_tables(warehouse, snapshot_id, own)).status == FAILED:
+            raise RuntimeError(f"snapshot {snapshot_id} could not be imported: {run.message}")
+    # The loads of two deliveries may have overlapped, so each one's inputs are stated outright.
+    for snapshot_id in raw.snapshots:
+        sources = {name: read.snapshot_id for name, read in raw.bronze_as_of(snapshot_id).items()}
+        warehouse.ledger.record(BRONZE, snapshot_id, None, [{"status": RESOLVED, "sources": sources}])
 
 
 def _prepare_table(run: Run, manifest: Manifest, check_header: bool, name: str) -> TableLoad:
-    file = manifest.tables[name]
-    if file.line_ending is None:
-        raise ValueError(f"the files in {file.filename} mix LF and CRLF line endings")
+    file, table = manifest.tables[name], SOURCE_TABLES[name]
+    if file.fault:
+        return TableLoad(name, FAILED, message=file.fault)
+    if check_header and not file.has_expected_header:
+        return TableLoad(name, FAILED, message=f"{file.filename} has an unexpected header")
     spark, path = run.warehouse.spark, f"{manifest.folder}/{file.filename}"
-    table = SOURCE_TABLES[name]
-    rows = read_csv(spark, path, table, file.line_ending, file.multiline, check_header)
+    if file.multiline:
+        rows = read_csv(spark, path, table)
+    else:
+        rows = read_csv_lines(spark, path, table, file.line_ending)
     sourced = rows.withColumn("_source_file", F.lit(file.filename))
     return replace(_write_and_check(run, name, sourced, file.row_count), file=file)
 
 
 def _write_and_check(run: Run, name: str, rows: DataFrame, expected_rows: int | None) -> TableLoad:
-    columns = list({*rows.columns, *STAMP_COLUMNS})
-    table_checks = [*rules.bronze_checks(name, columns), checks.row_count(expected_rows)]
-    return run.write_and_audit(name, rows, table_checks, gated=False)
+    loaded_at = None if "_inserted_at" in rows.columns else run.loaded_at
+    stamped = stamp(rows, run.snapshot_id, run.run_id, loaded_at)
+    table_checks = [*rules.bronze_checks(name, stamped.columns), checks.row_count(expected_rows)]
+    return run.write_and_audit(name, stamped, table_checks, gated=False)

@@ -1,28 +1,25 @@
 """From one silver snapshot to the star schema."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import replace
 from functools import partial
 
-from tiermart.audit.runs import latest_good_runs
 from tiermart.model import GOLD, GOLD_TABLES, SILVER, Tables
 from tiermart.plans.alerts import AlertHandler
 from tiermart.plans.outcomes import NoInputError, RunSummary, TableLoad
 from tiermart.plans.run import Run
 from tiermart.quality import rules
-from tiermart.storage.ledger import LOADED
+from tiermart.storage.catalog import LOADED
 from tiermart.storage.warehouse import Warehouse
 from tiermart.transforms.gold import STAR_SCHEMA
 
-DIMENSIONS = [name for name in GOLD_TABLES if name != rules.FACT]
-
 
 def latest_good_snapshot(warehouse: Warehouse, layer: str) -> str:
     """The snapshot of the layer's most recently started run that ended without a failed table."""
-    good = latest_good_runs(warehouse.ledger.load_events(layer)).collect()
+    good = warehouse.ledger.catalog(layer).good_snapshots
     if not good:
         raise NoInputError(f"no {layer} run has succeeded yet")
-    return good[0].snapshot_id
+    return good[-1]
 
 
 def build_gold(
@@ -34,14 +31,16 @@ def build_gold(
     """Build gold for a snapshot, by default that of the latest successful silver run."""
     if snapshot_id is None:
         snapshot_id = latest_good_snapshot(warehouse, SILVER)
-    return _complete(Run.start(warehouse, GOLD, snapshot_id, run_id), alert_handlers)
+    if snapshot_id in warehouse.ledger.catalog(SILVER).expired:
+        raise NoInputError(f"the silver tables of snapshot {snapshot_id} have expired")
+    return complete_gold(Run.start(warehouse, GOLD, snapshot_id, run_id), GOLD_TABLES, alert_handlers)
 
 
 def resume_gold(
     warehouse: Warehouse, run_id: str, alert_handlers: Iterable[AlertHandler] = ()
 ) -> RunSummary:
     """Finish a stopped or failed run under its own ID, redoing only what it has not loaded."""
-    return _complete(Run.resume(warehouse, GOLD, run_id), alert_handlers)
+    return complete_gold(Run.resume(warehouse, GOLD, run_id), GOLD_TABLES, alert_handlers)
 
 
 def prepare_gold_table(run: Run, silver: Tables, name: str) -> TableLoad:
@@ -52,16 +51,19 @@ def prepare_gold_table(run: Run, silver: Tables, name: str) -> TableLoad:
         load = TableLoad(name, LOADED, run.warehouse.calendar.insert_if_absent(rows).count())
     else:
         checks = [*rules.load_constraints(table), *rules.key_checks(table)]
-        load = run.write_and_audit(name, rows, checks)
+        load = run.write_and_audit(name, run.stamped(rows), checks)
     return replace(load, sources=dict.fromkeys(table.sources, run.snapshot_id))
 
 
-def _complete(run: Run, alert_handlers: Iterable[AlertHandler]) -> RunSummary:
+def complete_gold(
+    run: Run, names: Collection[str], alert_handlers: Iterable[AlertHandler]
+) -> RunSummary:
+    """Load the named tables and end the run, with the cross-table checks if the fact loaded."""
     silver = run.warehouse.snapshot(SILVER, run.snapshot_id)
     prepare = partial(prepare_gold_table, run, silver)
     # Dimensions go first, so that no reader meets a fact row before the rows it points to.
-    run.load_tables(DIMENSIONS, prepare)
-    run.load_tables([rules.FACT], prepare)
+    run.load_tables([name for name in names if name != rules.FACT], prepare)
+    run.load_tables([name for name in names if name == rules.FACT], prepare)
     if not run.is_loaded(rules.FACT):
         return run.close(alert_handlers=alert_handlers)
     gold = run.published_tables()

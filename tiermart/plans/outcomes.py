@@ -1,12 +1,13 @@
 """What came of a table load and of a whole run."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Row
 
 from tiermart.quality.checks import ERROR
 from tiermart.sources.manifest import DeliveredTable
-from tiermart.storage.ledger import FAILED, LOADED, REJECTED, SUCCESS, SUCCESS_WITH_WARNINGS
+from tiermart.storage.catalog import FAILED, LOADED, REJECTED, SUCCESS, SUCCESS_WITH_WARNINGS
 
 
 class NoInputError(LookupError):
@@ -30,7 +31,10 @@ class CheckResult:
 
 @dataclass(frozen=True)
 class TableLoad:
-    """One attempt to load a table. `sources` has the snapshot that was read of each source."""
+    """One attempt to load a table. `sources` has the snapshot that was read of each source.
+
+    Attempts with the same `basis` read the same rows under the same rules, and so end alike.
+    """
 
     table_name: str
     status: str
@@ -41,6 +45,22 @@ class TableLoad:
     checks: list[CheckResult] = field(default_factory=list)
     sources: dict[str, str] = field(default_factory=dict)
     file: DeliveredTable | None = None
+    basis: str | None = None
+    duration_seconds: float | None = None
+
+    @classmethod
+    def from_event(cls, event: Mapping) -> "TableLoad":
+        return cls(
+            event["table_name"],
+            event["status"],
+            event["rows_inserted"] or 0,
+            event["rows_deleted"] or 0,
+            event["message"],
+            event["folder"],
+            [CheckResult(**check) for check in event["checks"] or []],
+            event["sources"] or {},
+            duration_seconds=event["duration_seconds"],
+        )
 
     @property
     def net_rows(self) -> int:

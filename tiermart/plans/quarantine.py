@@ -41,7 +41,7 @@ def screen_snapshot(
     def prepare(name: str) -> TableLoad:
         rows = rows_with_disposition(inputs[name].rows, tables[name])
         check = no_rows_where("nothing_quarantined", WARNING, _SET_ASIDE)
-        load = run.write_and_audit(name, rows, [check])
+        load = run.write_and_audit(name, run.stamped(rows), [check])
         return replace(load, sources={name: inputs[name].snapshot_id})
 
     run.load_tables([name for name in tables if name in inputs], prepare)

@@ -4,16 +4,19 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiermart.model import GOLD, LAYER_TABLES, SCREENED, SILVER
+from tiermart.model import BRONZE, GOLD, LAYER_TABLES, SCREENED, SILVER
 from tiermart.operators.frames import small_frame, summarize
+from tiermart.plans.bronze import import_history
 from tiermart.plans.gold import build_gold
 from tiermart.plans.outcomes import NoInputError, RunSummary
 from tiermart.plans.quarantine import disposition_counts, screen_snapshot
+from tiermart.plans.reports import stored_rows
+from tiermart.plans.retention import expire_snapshots
 from tiermart.plans.run import Run
 from tiermart.plans.silver import build_silver, load_silver_tables
 from tiermart.sources.raw import RawTables
-from tiermart.storage.ledger import FAILED
-from tiermart.storage.scratch import scratch_folder
+from tiermart.storage.catalog import FAILED
+from tiermart.storage.scratch import materialize, scratch_folder
 from tiermart.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -24,10 +27,13 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
-def backfill_silver(warehouse: Warehouse, raw: RawTables) -> list[RunSummary]:
-    """Build silver for every snapshot, oldest first, but those as of which a table is missing."""
+def backfill_silver(warehouse: Warehouse, raw: RawTables | None = None) -> list[RunSummary]:
+    """Build silver for every snapshot, oldest first, but those as of which a table is missing.
+
+    Without `raw`, the warehouse's own bronze is read.
+    """
     summaries = []
-    for snapshot_id in raw.snapshots:
+    for snapshot_id in raw.snapshots if raw else list(warehouse.ledger.catalog(BRONZE).reads):
         try:
             summaries.append(build_silver(warehouse, snapshot_id, bronze=raw))
         except NoInputError as reason:
@@ -35,6 +41,19 @@ def backfill_silver(warehouse: Warehouse, raw: RawTables) -> list[RunSummary]:
     return summaries
 
 
+def backfill_gold(warehouse: Warehouse, silver_runs: list[RunSummary]) -> list[RunSummary]:
+    """Build gold for the snapshot of each silver run that did not fail."""
+    return [build_gold(warehouse, run.snapshot_id) for run in silver_runs if run.status != FAILED]
+
+
+def imported_warehouse(raw: RawTables) -> Warehouse:
+    """A scratch warehouse with all versions as bronze, and silver and gold built from those."""
+    warehouse = scratch_warehouse(raw.spark)
+    import_history(warehouse, raw)
+    backfill_gold(warehouse, backfill_silver(warehouse))
+    return warehouse
+
+
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver for every snapshot, and list each table load as the ledger recorded it."""
     warehouse = scratch_warehouse(spark)
@@ -52,9 +71,7 @@ def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold for every snapshot whose silver run does not fail, and list each table load."""
     warehouse = scratch_warehouse(spark)
-    for silver in backfill_silver(warehouse, RawTables(spark, data_dir)):
-        if silver.status != FAILED:
-            build_gold(warehouse, silver.snapshot_id)
+    backfill_gold(warehouse, backfill_silver(warehouse, RawTables(spark, data_dir)))
     loads = warehouse.ledger.table_loads(GOLD)
     return loads.select("snapshot_id", "table_name", "status", "rows_inserted", "run_status")
 
@@ -100,3 +117,14 @@ def atomic_table_commit(spark: SparkSession, data_dir: str) -> DataFrame:
         "rows_inserted",
         *(f"coalesce({name}, 0) AS {name}" for name in visible),
     )
+
+
+def snapshot_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all three layers, expire their history, and count what is read before and after."""
+    warehouse = imported_warehouse(RawTables(spark, data_dir))
+    key = ["layer", "table_name", "snapshot_id"]
+    before = materialize(stored_rows(warehouse).selectExpr(*key, "row_count AS rows_before"), "rows")
+    schema = "layer string, table_name string, snapshot_id string, action string"
+    decisions = small_frame(spark, expire_snapshots(warehouse).decisions, schema)
+    counted = decisions.join(before, key).join(stored_rows(warehouse), key, "left")
+    return counted.selectExpr(*key, "action", "rows_before", "coalesce(row_count, 0) AS rows_after")

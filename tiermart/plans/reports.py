@@ -1,14 +1,21 @@
-"""Closed runs as DataFrames."""
+"""Closed runs, the log and what is stored, as DataFrames."""
 
 from collections.abc import Iterable
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tiermart.model import LAYER_TABLES
-from tiermart.operators.frames import small_frame, table_sizes
+from tiermart.functions.measures import money_total
+from tiermart.model import BRONZE, GOLD, LAYER_TABLES, SILVER
+from tiermart.operators.frames import small_frame, stacked, summarize, table_sizes, union_all
 from tiermart.plans.outcomes import RunSummary
+from tiermart.quality.checks import ERROR
+from tiermart.storage.logs import CHECK_FAILED, TABLE_LOAD
 from tiermart.storage.warehouse import Warehouse
 
+_SALES = {(SILVER, "order_items"), (GOLD, "fact_order_items")}
+
 
 def run_report(spark: SparkSession, runs: Iterable[RunSummary]) -> DataFrame:
     """One row per run with its `figures`."""
@@ -44,3 +51,85 @@ def verified_table_report(warehouse: Warehouse, run: RunSummary) -> DataFrame:
     stored = table_sizes(warehouse.snapshot(run.layer, run.snapshot_id))
     report = table_report(warehouse.spark, [run]).join(stored, "table_name", "left")
     return report.selectExpr("*", "coalesce(row_count, 0) AS rows_stored").drop("row_count")
+
+
+def load_report(log: DataFrame) -> DataFrame:
+    """From the log alone: each table load's outcome and duration, and what was wrong with its rows.
+
+    `failed_checks` names the errors and lost casts, also those of checks across tables.
+    """
+    counts = f"event = '{CHECK_FAILED}' AND (severity = '{ERROR}' OR startswith(check_name, 'cast_nulls_'))"
+    outcome = "struct(delivery, status, rows_inserted, duration_seconds, cause AS message)"
+    loads = summarize(
+        log.where("table_name IS NOT NULL"),
+        ["run_id", "layer", "snapshot_id", "table_name"],
+        outcome=f"max_by({outcome}, timestamp) FILTER (WHERE event = '{TABLE_LOAD}')",
+        failed_checks=f"array_join(sort_array(collect_set(if({counts}, check_name, NULL))), ',')",
+    )
+    return loads.where("outcome IS NOT NULL").selectExpr("* EXCEPT (outcome)", "outcome.*")
+
+
+def content_report(warehouse: Warehouse, run: RunSummary) -> DataFrame:
+    """Each load of a bronze run, with totals of the stored values to hold against the sender's."""
+
+    def measured(name: str, rows: DataFrame) -> DataFrame:
+        columns = LAYER_TABLES[BRONZE][name].source_columns
+        return rows.selectExpr(
+            f"'{name}' AS table_name",
+            "count(*) AS rows_stored",
+            " + ".join(f"count_if({column} IS NULL)" for column in columns) + " AS null_values",
+            f"coalesce(sum(length(concat_ws('', {', '.join(columns)}))), 0) AS total_chars",
+        )
+
+    stored = union_all(starmap(measured, warehouse.snapshot(BRONZE, run.snapshot_id).items()))
+    outcomes = [(name, load.status, load.message) for name, load in run.loads.items()]
+    loads = small_frame(warehouse.spark, outcomes, "table_name string, status string, message string")
+    return loads.join(stored, "table_name").selectExpr("* EXCEPT (message)", "message")
+
+
+def stored_rows(warehouse: Warehouse, layers: Iterable[str] = (BRONZE, SILVER, GOLD)) -> DataFrame:
+    """By `layer`, `table_name` and `snapshot_id`, the `row_count` and any `revenue` read back."""
+    tables = (
+        warehouse.table(layer, name).selectExpr(
+            f"'{layer}' AS layer",
+            f"'{name}' AS table_name",
+            "_snapshot_id AS snapshot_id",
+            f"{'price + freight_value' if (layer, name) in _SALES else 'NULL'} AS amount",
+        )
+        for layer in layers
+        for name in LAYER_TABLES[layer]
+        if name != "dim_dates"
+    )
+    return summarize(
+        union_all(tables),
+        ["layer", "table_name", "snapshot_id"],
+        row_count="count(*)",
+        revenue=money_total("amount"),
+    )
+
+
+def correction_report(warehouse: Warehouse, runs: Iterable[RunSummary]) -> DataFrame:
+    """Each silver and gold table ever attempted: whether the `runs` rebuilt it, and what it holds."""
+    loads = warehouse.ledger.table_loads().where(F.col("layer").isin(SILVER, GOLD))
+    loads = loads.withColumn("rebuilt", F.col("run_id").isin([run.run_id for run in runs]))
+    key = ["layer", "table_name", "snapshot_id"]
+    versions = [
+        (SILVER, name, snapshot_id, load.snapshot_id)
+        for snapshot_id, reads in warehouse.ledger.catalog(BRONZE).reads.items()
+        for name, load in reads.items()
+    ]
+    schema = "layer string, table_name string, snapshot_id string, source_snapshot_id string"
+    return (
+        summarize(loads.where("table_name != 'dim_dates'"), key, rebuilt="some(rebuilt)")
+        .join(small_frame(warehouse.spark, versions, schema), key, "left")
+        .join(stored_rows(warehouse, [SILVER, GOLD]), key, "left")
+        .select(
+            "snapshot_id",
+            "table_name",
+            "rebuilt",
+            "source_snapshot_id",
+            F.coalesce("row_count", F.lit(0)).alias("rows_stored"),
+            "revenue",
+            F.col("snapshot_id").eqNullSafe(warehouse.newest_snapshot()).alias("is_newest"),
+        )
+    )

@@ -1,20 +1,25 @@
 """One run of one layer: write each table, audit it, publish it, and keep the ledger."""
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+import time
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, replace
 from datetime import UTC, datetime
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Row
+from pyspark.errors import PythonException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiermart.model import LAYER_TABLES
 from tiermart.plans.alerts import AlertHandler, raise_alert
 from tiermart.plans.outcomes import CheckResult, NoInputError, RunSummary, TableLoad
 from tiermart.quality.checks import CONSTRAINT, ERROR, ROW_COUNT, Check, evaluate
 from tiermart.session import concurrently
-from tiermart.storage.ledger import ENDED, FAILED, LOADED, PENDING, REJECTED, STARTED
+from tiermart.sources.manifest import DeliveredTable
+from tiermart.storage import logs
+from tiermart.storage.catalog import ENDED, FAILED, LOADED, PENDING, REJECTED, STARTED
 from tiermart.storage.warehouse import Warehouse
 from tiermart.transforms.stamps import stamp
 
@@ -24,29 +29,40 @@ _COUNT_ROWS = Check("rows_inserted", CONSTRAINT, ROW_COUNT, verdict="true")
 
 
 class Run:
-    """An open run. Get one from `Run.start` or `Run.resume`."""
+    """An open run. Get one from `Run.start` or `Run.resume`.
 
-    def __init__(self, warehouse: Warehouse, layer: str, snapshot_id: str, run_id: str):
+    A correction redoes a part of a snapshot. It makes that neither the newest nor the last good one.
+    """
+
+    def __init__(
+        self, warehouse: Warehouse, layer: str, snapshot_id: str, run_id: str, is_correction: bool
+    ):
         self.warehouse = warehouse
         self.layer = layer
         self.snapshot_id = snapshot_id
         self.run_id = run_id
+        self.is_correction = is_correction
         self.loaded_at = datetime.now(UTC)
         self.loads: dict[str, TableLoad] = {}
         self.skipped: list[str] = []
         self.retried: list[str] = []
-        earlier = warehouse.published_loads(layer, snapshot_id).collect()
-        self._published: dict[str, Row | TableLoad] = {load.table_name: load for load in earlier}
-        self._record({"status": STARTED})
 
     @classmethod
     def start(
-        cls, warehouse: Warehouse, layer: str, snapshot_id: str, run_id: str | None = None
+        cls,
+        warehouse: Warehouse,
+        layer: str,
+        snapshot_id: str,
+        run_id: str | None = None,
+        is_correction: bool = False,
+        unchanged: Mapping[str, DeliveredTable] | None = None,
     ) -> "Run":
-        """Open a new run. An ID that is given must not be in use."""
-        if run_id and not warehouse.ledger.events().where(F.col("run_id") == run_id).isEmpty():
+        """Open a new run, noting a delivery's `unchanged` files. A given ID must not be in use."""
+        if run_id and any(run_id in warehouse.ledger.catalog(each).good_runs for each in LAYER_TABLES):
             raise ValueError(f"run {run_id} exists already; resume it or choose another ID")
-        return cls(warehouse, layer, snapshot_id, run_id or str(uuid4()))
+        run = cls(warehouse, layer, snapshot_id, run_id or str(uuid4()), is_correction)
+        run._open({name: asdict(file) for name, file in (unchanged or {}).items()})
+        return run
 
     @classmethod
     def resume(cls, warehouse: Warehouse, layer: str, run_id: str) -> "Run":
@@ -55,8 +71,12 @@ class Run:
         events = sorted(own_events.collect(), key=lambda event: event.event_id)
         if not events:
             raise NoInputError(f"there is no {layer} run {run_id}")
-        run = cls(warehouse, layer, events[-1].snapshot_id, run_id)
-        run.loads = {event.table_name: _load_of(event) for event in events if event.table_name}
+        if events[0].snapshot_id in warehouse.ledger.catalog(layer).expired:
+            raise NoInputError(f"snapshot {events[0].snapshot_id} has expired")
+        run = cls(warehouse, layer, events[0].snapshot_id, run_id, events[0].is_correction)
+        loads = (TableLoad.from_event(event.asDict(True)) for event in events if event.table_name)
+        run.loads = {load.table_name: load for load in loads}
+        run._open({})
         return run
 
     def is_loaded(self, table_name: str) -> bool:
@@ -64,18 +84,19 @@ class Run:
 
     def published_tables(self) -> dict[str, DataFrame]:
         """The snapshot as readers see it: this run's tables, and older rows where it has none."""
-        folders = {name: load.folder for name, load in self._published.items()}
-        return self.warehouse.tables_in(self.layer, folders)
+        return self.warehouse.snapshot(self.layer, self.snapshot_id)
+
+    def stamped(self, rows: DataFrame, source_table: str | None = None) -> DataFrame:
+        return stamp(rows, self.snapshot_id, self.run_id, self.loaded_at, source_table)
 
     def write_and_audit(
         self, table_name: str, rows: DataFrame, checks: Sequence[Check], gated: bool = True
     ) -> TableLoad:
-        """Stage the rows and audit what was written. Nothing is published yet.
+        """Stage `stamped` rows and audit what was written. Nothing is published yet.
 
         A broken constraint fails the load. A failed error check rejects it, if it is `gated`.
         """
-        stamped = stamp(rows, self.snapshot_id, self.run_id, self.loaded_at)
-        staged = self.warehouse.stage(self.layer, table_name, self.snapshot_id, stamped)
+        staged = self.warehouse.stage(self.layer, table_name, self.snapshot_id, rows)
         count, *verdicts = evaluate(staged.rows, table_name, [_COUNT_ROWS, *checks]).collect()
 
         def failures(severity: str) -> str:
@@ -83,12 +104,24 @@ class Run:
             return ", ".join(f"{row.check_name} {row.details}" for row in failed)
 
         if broken := failures(CONSTRAINT):
+            self.warehouse.discard(staged)
             return TableLoad(table_name, FAILED, message=f"breaks {broken}")
         results = [CheckResult.from_row(row) for row in verdicts if row.severity != CONSTRAINT]
         if gated and (errors := failures(ERROR)):
+            self.warehouse.discard(staged)
             return TableLoad(table_name, REJECTED, message=f"fails {errors}", checks=results)
         return TableLoad(table_name, LOADED, count.observed, folder=staged.folder, checks=results)
 
+    def earlier_outcomes(self) -> dict[str, TableLoad]:
+        """By their basis, the last loads of other snapshots, as far as their rows are still there."""
+        catalog = self.warehouse.ledger.catalog(self.layer)
+        usable = {None, *catalog.folders_in_use()}
+        return {
+            event["basis"]: TableLoad.from_event(event)
+            for event in catalog.audited.values()
+            if event["snapshot_id"] != self.snapshot_id and event["folder"] in usable
+        }
+
     def load_tables(self, names: Iterable[str], prepare: Callable[[str], TableLoad]) -> None:
         """Load the tables side by side, except those that this run has loaded already.
 
@@ -102,14 +135,18 @@ class Run:
         self._record(*({"table_name": name, "status": PENDING} for name in due))
 
         def attempt(name: str) -> None:
+            began = time.perf_counter()
             try:
                 load = prepare(name)
             except Exception as error:
                 logger.debug("%s.%s raised", self.layer, name, exc_info=True)
                 load = TableLoad(name, FAILED, message=_reason(error))
-            self._commit(load)
+            self._commit(replace(load, duration_seconds=time.perf_counter() - began))
 
-        concurrently(self.warehouse.spark, attempt, due)
+        try:
+            concurrently(self.warehouse.spark, attempt, due)
+        finally:
+            self.warehouse.log.flush()
 
     def close(
         self, cross_results: DataFrame | None = None, alert_handlers: Iterable[AlertHandler] = ()
@@ -128,41 +165,57 @@ class Run:
         )
         verdict = {"outcome": summary.status, "message": summary.message}
         self._record({"status": ENDED, **verdict, "checks": [asdict(check) for check in checks]})
+        self.warehouse.ledger.save_catalog(self.layer)
+        self._log_failures(checks)
+        self._log(logging.INFO, logs.RUN_ENDED, f"run ended as {summary.status}", status=summary.status)
+        self.warehouse.log.flush()
         raise_alert(summary, alert_handlers)
         return summary
 
+    def _open(self, unchanged: Mapping[str, dict]) -> None:
+        self._record({"status": STARTED, "unchanged": unchanged})
+        self._log(logging.INFO, logs.RUN_STARTED, f"run started on snapshot {self.snapshot_id}")
+
     def _commit(self, load: TableLoad) -> None:
         name = load.table_name
-        if load.folder and name in self._published:
-            load = replace(load, rows_deleted=self._published[name].rows_inserted)
-        self._record(asdict(load))
+        replaced = load.folder and self.warehouse.published(self.layer, self.snapshot_id).get(name)
+        load = replace(load, rows_deleted=replaced.rows_inserted if replaced else 0)
+        self._record(asdict(load) | {"loaded_at": self.loaded_at.isoformat()})
         self.loads[name] = load
-        if load.folder:
-            self._published[name] = load
-        if load.status == LOADED:
-            logger.info("%s.%s: %d rows loaded", self.layer, name, load.rows_inserted)
-        else:
-            logger.error("%s.%s: %s, %s", self.layer, name, load.status, load.message)
+        outcome = load.message or f"{load.rows_inserted} rows"
+        self._log(
+            logging.INFO if load.status == LOADED else logging.ERROR,
+            logs.TABLE_LOAD,
+            f"{name} {load.status} after {load.duration_seconds:.2f} s: {outcome}",
+            table_name=name,
+            status=load.status,
+            rows_inserted=load.rows_inserted,
+            duration_seconds=load.duration_seconds,
+            cause=load.message,
+        )
+        self._log_failures(load.checks)
 
-    def _record(self, *events: dict) -> None:
-        self.warehouse.ledger.record(self.layer, self.snapshot_id, self.run_id, events)
+    def _log_failures(self, checks: Iterable[CheckResult]) -> None:
+        for check in checks:
+            if not check.passed:
+                level = logging.ERROR if check.severity == ERROR else logging.WARNING
+                message = f"{check.table_name} fails {check.check_name} {check.details}"
+                self._log(level, logs.CHECK_FAILED, message, **asdict(check))
 
+    def _log(self, level: int, event: str, message: str, **fields: object) -> None:
+        run = {"layer": self.layer, "snapshot_id": self.snapshot_id, "run_id": self.run_id}
+        fields |= run | {"event": event, "delivery": self.warehouse.newest_snapshot()}
+        self.warehouse.log.write(logger, level, f"{self.layer}: {message}", **fields)
 
-def _load_of(event: Row) -> TableLoad:
-    return TableLoad(
-        event.table_name,
-        event.status,
-        event.rows_inserted or 0,
-        event.rows_deleted or 0,
-        event.message,
-        event.folder,
-        [CheckResult.from_row(check) for check in event.checks or []],
-        event.sources or {},
-    )
+    def _record(self, *events: dict) -> None:
+        marked = [event | {"is_correction": self.is_correction} for event in events]
+        self.warehouse.ledger.record(self.layer, self.snapshot_id, self.run_id, marked)
 
 
 def _reason(error: Exception) -> str:
     """An error and its causes in one line, without stack traces."""
+    if isinstance(error, PythonException):
+        return str(error).strip().splitlines()[-1]
     if not isinstance(error, Py4JJavaError):
         return f"{type(error).__name__}: {error}".splitlines()[0]
     reasons, cause = [], error.java_exception

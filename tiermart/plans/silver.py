@@ -36,7 +36,7 @@ def build_silver(
     inputs = bronze_inputs(bronze, snapshot_id)
     run = Run.start(warehouse, SILVER, snapshot_id, run_id)
     load_silver_tables(run, inputs, SILVER_TABLES, min_geolocation_ratio)
-    return _close(run, alert_handlers)
+    return close_silver(run, alert_handlers)
 
 
 def resume_silver(
@@ -50,14 +50,16 @@ def resume_silver(
     run = Run.resume(warehouse, SILVER, run_id)
     inputs = bronze_inputs(bronze or warehouse, run.snapshot_id)
     load_silver_tables(run, inputs, SILVER_TABLES, min_geolocation_ratio)
-    return _close(run, alert_handlers)
+    return close_silver(run, alert_handlers)
 
 
 def bronze_inputs(bronze: BronzeSource, snapshot_id: str | None) -> dict[str, BronzeInput]:
-    """All nine bronze tables as of a snapshot. It is refused if any was not delivered by then."""
+    """All nine bronze tables as of a snapshot. It is refused if any is not there for it."""
     if snapshot_id is None:
         raise NoInputError("bronze holds no snapshot")
     inputs = bronze.bronze_as_of(snapshot_id)
+    if not inputs:
+        raise NoInputError(f"snapshot {snapshot_id} was never loaded, or has expired")
     if missing := [name for name in SOURCE_TABLES if name not in inputs]:
         raise NoInputError(f"as of snapshot {snapshot_id}, bronze lacks {', '.join(missing)}")
     return inputs
@@ -69,23 +71,34 @@ def load_silver_tables(
     names: Iterable[str],
     min_geolocation_ratio: float = rules.MIN_GEOLOCATION_RATIO,
 ) -> None:
-    """Offer the named tables within an open run. No row is dropped to save a table."""
+    """Offer the named tables within an open run. No row is dropped to save a table.
+
+    If the snapshot built just before read the same versions for a table, its rows and its verdicts
+    are taken over without reading anything. Building the same snapshot again redoes all the work.
+    """
     bronze = {name: source.rows for name, source in inputs.items()}
+    earlier = run.earlier_outcomes()
 
-    def prepare(name: str) -> TableLoad:
-        table = SILVER_TABLES[name]
-        rows = silver_candidate(name, bronze).selectExpr("*", f"'{BRONZE}.{name}' AS _source_table")
+    def build(name: str) -> TableLoad:
         checks = [
-            *rules.load_constraints(table),
+            *rules.load_constraints(SILVER_TABLES[name]),
             *rules.silver_table_checks(name, inputs[name].row_count, min_geolocation_ratio),
         ]
-        lineage = {source: inputs[source].snapshot_id for source in table.sources}
-        return replace(run.write_and_audit(name, rows, checks), sources=lineage)
+        rows = run.stamped(silver_candidate(name, bronze), f"{BRONZE}.{name}")
+        return run.write_and_audit(name, rows, checks)
+
+    def prepare(name: str) -> TableLoad:
+        sources = {source: inputs[source] for source in SILVER_TABLES[name].sources}
+        contents = [source.content_key for source in sources.values()]
+        basis = repr([name, *contents, min_geolocation_ratio]) if all(contents) else None
+        lineage = {table: source.snapshot_id for table, source in sources.items()}
+        return replace(earlier.get(basis) or build(name), sources=lineage, basis=basis)
 
     run.load_tables(names, prepare)
 
 
-def _close(run: Run, alert_handlers: Iterable[AlertHandler]) -> RunSummary:
+def close_silver(run: Run, alert_handlers: Iterable[AlertHandler]) -> RunSummary:
+    """End a run, with the cross-table checks if it loaded anything."""
     if not any(map(run.is_loaded, SILVER_TABLES)):
         return run.close(alert_handlers=alert_handlers)
     return run.close(rules.silver_cross_results(run.published_tables()), alert_handlers)

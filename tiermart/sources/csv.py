@@ -1,30 +1,36 @@
 """The CSV dialect of deliveries, read and written without changing any value.
 
-Files are UTF-8 with a header. Null is an unquoted empty field and empty text is two quotes. A
+Files are UTF-8 with a header, and may start with a byte order mark. Each record ends with LF or
+CRLF, which the last one may lack. Null is an unquoted empty field and empty text is two quotes. A
 field with a comma, quote or line break is quoted and its quotes are doubled. A backslash is an
 ordinary character.
 """
 
+from collections.abc import Iterator
+from functools import partial
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tiermart.model import Table
+from tiermart.sources.records import RecordScanner, by_file, file_lines, whole_file_session
+from tiermart.storage.scratch import scratch_folder
 
-# A file whose values hold line breaks is read by one task, so large tables need many files.
+# A file is hashed and checked by one task, so large tables need many files.
 MAX_RECORDS_PER_FILE = 1_000_000
 
-READ_OPTIONS = {
+# The lines of files in subfolders `_snapshot_id=<id>`, with each ID as text, leading zeros kept.
+SNAPSHOT_LINES = "value string, _snapshot_id string"
+
+_LINE_OPTIONS = {
     "header": True,
-    "multiLine": True,
     "mode": "FAILFAST",
     "escape": '"',
     # Left unset, this defaults to NUL, and a NUL after a quote is dropped.
     "charToEscapeQuoteEscaping": '"',
     # Any marker but the empty one keeps "" apart from null, and no text equals a random one.
     "nullValue": uuid4().hex,
-    # Detecting the line ending would also rewrite the line breaks inside values.
-    "lineSep": "\n",
     # Skipping columns hides wrong field counts, and loses track of some quoted values.
     "columnPruning": False,
 }
@@ -39,46 +45,56 @@ WRITE_OPTIONS = {
 }
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    table: Table,
-    line_ending: str = "\n",
-    multiline: bool = True,
-    check_header: bool = False,
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read a file, or a folder of files, as the table's source columns, all text, by position.
 
-    A record with too few or too many fields fails the job that reads it, and with `check_header`
-    so does a header that names other columns. If no value holds a line break, turn `multiline`
-    off, and Spark shares each file among many tasks.
+    Anything that is not in the dialect, or a record with another number of fields, fails the job.
     """
-    layout = {"lineSep": line_ending, "multiLine": multiline, "enforceSchema": not check_header}
-    return spark.read.schema(table.text_schema).options(**READ_OPTIONS | layout).csv(path)
+    lines = whole_file_session(spark).read.text(path, lineSep="\n")
+    return parse_lines(lines, table).drop("_source_file")
 
 
-def read_csv_snapshots(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read the subfolders `_snapshot_id=<id>`, with each ID as text, leading zeros kept."""
-    schema = f"{table.text_schema}, _snapshot_id string"
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(folder)
+def read_csv_lines(
+    spark: SparkSession, path: str, table: Table, line_ending: str | None = None
+) -> DataFrame:
+    """Like `read_csv`, for files already found sound and to have each record on one line.
+
+    Spark shares each such file among many tasks. Without a `line_ending`, any of them ends a line.
+    """
+    reader = spark.read.schema(table.text_schema).options(**_LINE_OPTIONS)
+    return reader.csv(path, lineSep=line_ending)
 
 
-def csv_records(spark: SparkSession, path: str, table: Table, line_ending: str = "\n") -> DataFrame:
-    """One row per record, well-formed or not, for counting. A quoted line break ends none."""
-    options = READ_OPTIONS | {"lineSep": line_ending, "mode": "PERMISSIVE"}
-    return spark.read.schema(table.text_schema).options(**options).csv(path)
+def read_csv_snapshots(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """Read the subfolders `_snapshot_id=<id>` into a scratch table, failing at once on any fault."""
+    lines = whole_file_session(spark).read.schema(SNAPSHOT_LINES).text(folder, lineSep="\n")
+    rows = parse_lines(lines, table, "_snapshot_id").drop("_source_file")
+    path = f"{scratch_folder(spark, 'parsed')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
-def csv_lines(spark: SparkSession, path: str, line_ending: str = "\n") -> DataFrame:
-    """One row per line that is not empty, headers included. Files are split among tasks.
+def parse_lines(text: DataFrame, table: Table, *carry: str) -> DataFrame:
+    """Turn a batch or streaming text scan of whole files into source columns and `_source_file`.
 
-    A line `is_cut` if it has an odd number of quotes, so that a value runs into or out of it.
+    Its lines must be parted by LF alone. The text columns to `carry` must be the same for all
+    lines of a file.
     """
-    lines = spark.read.text(path, lineSep=line_ending).where("value != ''")
-    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
-    return lines.selectExpr(f"bit_get({quotes}, 0) = 1 AS is_cut")
+    facts = [*carry, "_source_file"]
+    schema = ", ".join([table.text_schema, *(f"{name} string" for name in facts)])
+    parse = partial(_parsed, list(table.source_columns), facts)
+    return file_lines(text, *carry).mapInArrow(parse, schema)
 
 
 def write_csv(rows: DataFrame, folder: str, *partition_by: str) -> None:
     """Write text rows to a new folder, with subfolders by the values of any given columns."""
     rows.write.options(**WRITE_OPTIONS).partitionBy(*partition_by).csv(folder)
+
+
+def _parsed(
+    names: list[str], carry: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for facts, chunks in by_file(batches):
+        for columns in RecordScanner(facts["_source_file"], len(names)).columns(chunks):
+            constants = [pa.repeat(facts[name], len(columns[0])).cast(pa.string()) for name in carry]
+            yield pa.record_batch(columns + constants, names + carry)

@@ -1,48 +1,60 @@
-"""Describing a delivered folder of CSV files by its content alone."""
+"""Describing a delivered folder of CSV files by its content alone, in one pass over each file."""
 
+import codecs
 import hashlib
-import io
 import json
+from collections import deque
 from collections.abc import Iterator, Mapping
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tiermart.model import SOURCE_TABLES
-from tiermart.operators.frames import stacked, summarize, table_sizes
-from tiermart.sources.csv import csv_lines, csv_records
+from tiermart.operators.frames import summarize, union_all
+from tiermart.sources import records
 from tiermart.storage.files import Files
 
-# Larger files are hashed as a stream instead of being held in an executor's memory.
-MAX_BUFFERED_BYTES = 128 * 2**20
-_CHUNK_BYTES = 8 * 2**20
-
 MANIFEST_SCHEMA = """
     snapshot_id string, fingerprint string, folder string, extracted_at timestamp,
     tables map<string, struct<
-        filename string, file_hash string, size_bytes bigint, header string, row_count bigint>>
+        filename string, file_hash string, size_bytes bigint, header string, row_count bigint,
+        fault string>>
 """
 
+_INSPECTED = pa.schema(
+    {
+        "table_name": pa.string(),
+        "file_hash": pa.string(),
+        "size": pa.int64(),
+        "header": pa.string(),
+        "records": pa.int64(),
+        "endings": pa.list_(pa.string()),
+        "breaks": pa.list_(pa.string()),
+        "fault": pa.string(),
+    }
+)
+_EMPTY_HASH = hashlib.sha256().hexdigest()
+
 
 @dataclass(frozen=True)
 class DeliveredTable:
     """The file, or folder of files, that holds one table in a delivery.
 
-    `line_ending` is null if the files disagree on it. `row_count`, and whether any record is
-    `multiline`, are only known after `with_record_counts`.
+    `fault` says why a table is broken, and it then has no `row_count`. `line_ending` is null if
+    records end in both ways. A table is `multiline` if a value holds what could end a record.
     """
 
     filename: str
-    file_hash: str
-    size_bytes: int
-    file_count: int
-    header: str
-    line_ending: str | None
+    file_hash: str = _EMPTY_HASH
+    size_bytes: int = 0
+    header: str | None = None
+    has_expected_header: bool = False
     row_count: int | None = None
+    line_ending: str | None = None
     multiline: bool = True
+    fault: str | None = None
 
 
 @dataclass(frozen=True)
@@ -65,97 +77,29 @@ class Manifest:
         return cls(**fields, tables=tables)
 
 
-def _streamed_digests(files: DataFrame, schema: StructType) -> DataFrame:
-    """Hash each file chunk by chunk in a task, without ever holding it in memory."""
-
-    def digest_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            system, path = FileSystem.from_uri(file.pop("uri").replace("s3a://", "s3://", 1))
-            with io.BufferedReader(system.open_input_stream(path, compression=None)) as stream:
-                first_line = stream.readline()
-                digest = hashlib.sha256(first_line)
-                while chunk := stream.read(_CHUNK_BYTES):
-                    digest.update(chunk)
-            file["file_hash"] = digest.hexdigest()
-            file["first_line"] = first_line.decode(errors="replace").removesuffix("\n")
-            yield pa.RecordBatch.from_pylist([file])
-
-    return files.mapInArrow(digest_files, schema)
-
-
-def file_digests(
-    spark: SparkSession, paths: Mapping[str, str], max_buffered_bytes: int = MAX_BUFFERED_BYTES
-) -> DataFrame:
-    """Table name, length, SHA-256 and first line of every file that is not empty."""
-    contents = {name: spark.read.format("binaryFile").load(path) for name, path in paths.items()}
-    files = stacked(contents, "length", "_metadata.file_path AS uri", "content")
-    digests = files.where(f"length <= {max_buffered_bytes}").selectExpr(
-        "table_name",
-        "length",
-        "sha2(content, 256) AS file_hash",
-        r"substring_index(string(content), '\n', 1) AS first_line",
-    )
-    if max(map(Files(spark).size, paths.values())) <= max_buffered_bytes:
-        return digests
-    large = files.where(f"length > {max_buffered_bytes}").drop("content")
-    return digests.unionByName(_streamed_digests(large, digests.schema))
-
-
 def describe_tables(
     spark: SparkSession, folder: str, file_names: Mapping[str, str] | None = None
 ) -> dict[str, DeliveredTable]:
-    """Hash the expected tables that a delivery has; anything else in the folder is passed over.
+    """Hash, count and check the expected tables of a delivery; anything else is passed over.
 
     A table is found at `<table>.csv` unless `file_names` says otherwise. The hash of several
     files is that of their sorted hashes, so it does not depend on what they are called.
     """
-    files = Files(spark)
+    files, reader = Files(spark), records.whole_file_session(spark).read.option("lineSep", "\n")
     names = {table: f"{table}.csv" for table in SOURCE_TABLES} | dict(file_names or {})
-    paths = {table: f"{folder}/{names[table]}" for table in SOURCE_TABLES}
-    present = {table: path for table, path in paths.items() if files.exists(path)}
-    if not present:
-        return {}
-    described = summarize(
-        file_digests(spark, present).selectExpr("*", r"endswith(first_line, '\r') AS crlf"),
-        ["table_name"],
-        file_hash="if(count(*) = 1, min(file_hash), "
-        "sha2(concat_ws('', sort_array(collect_list(file_hash))), 256))",
-        size_bytes="sum(length)",
-        file_count="count(*)",
-        header=r"min(trim(TRAILING '\r' FROM first_line))",
-        line_ending=r"CASE WHEN every(crlf) THEN '\r\n' WHEN NOT some(crlf) THEN '\n' END",
-    )
-    return {
-        table: DeliveredTable(names[table], *description)
-        for table, *description in sorted(described.collect())
-    }
-
-
-def with_record_counts(
-    spark: SparkSession, folder: str, tables: Mapping[str, DeliveredTable]
-) -> dict[str, DeliveredTable]:
-    """Add each table's number of records, headers excluded, and whether any spans several lines.
-
-    Lines are counted first, which is fast and splits even one huge file among tasks. Only tables
-    in which a value turns out to hold a line break are parsed.
-    """
-    if not tables:
+    paths = {table: f"{folder}/{names[table]}" for table in sorted(SOURCE_TABLES)}
+    scans = {table: reader.text(path) for table, path in paths.items() if files.exists(path)}
+    file_counts = {table: count for table, scan in scans.items() if (count := len(scan.inputFiles()))}
+    if not file_counts:
         return {}
-    paths = {name: f"{folder}/{table.filename}" for name, table in tables.items()}
-    endings = {name: table.line_ending or "\n" for name, table in tables.items()}
-    lines = {name: csv_lines(spark, paths[name], endings[name]) for name in tables}
-    tallies = summarize(stacked(lines, "is_cut"), ["table_name"], n="count(*)", cut="some(is_cut)")
-    counts = {name: n - tables[name].file_count for name, n, cut in tallies.collect() if not cut}
-    multiline = {
-        name: csv_records(spark, paths[name], SOURCE_TABLES[name], endings[name])
-        for name in tables
-        if name not in counts
-    }
-    if multiline:
-        counts.update(table_sizes(multiline).collect())
+    lines = union_all(records.file_lines(scans[t], f"'{t}' AS table_name") for t in file_counts)
+    inspected = lines.mapInArrow(_inspect_files, from_arrow_schema(_INSPECTED))
+    found = {table: facts for table, *facts in _by_table(inspected, file_counts).collect()}
     return {
-        name: replace(table, row_count=counts.get(name, 0), multiline=name in multiline)
-        for name, table in tables.items()
+        table: DeliveredTable(names[table], *found[table])
+        if table in found
+        else DeliveredTable(names[table], fault=f"{names[table]} is empty, without even a header")
+        for table in file_counts
     }
 
 
@@ -163,3 +107,92 @@ def fingerprint(tables: Mapping[str, DeliveredTable]) -> str:
     """Sixteen hex digits that are the same for all deliveries with the same content."""
     content = ",".join(sorted(f"{name}:{table.file_hash}" for name, table in tables.items()))
     return hashlib.sha256(content.encode()).hexdigest()[:16]
+
+
+def _by_table(inspected: DataFrame, file_counts: Mapping[str, int]) -> DataFrame:
+    """The fields of each `DeliveredTable`. Files that were listed but gave no line are empty."""
+
+    def own(values: Mapping[str, object]) -> str:
+        return f"map({', '.join(f'{name!r}, {value!r}' for name, value in values.items())})[table_name]"
+
+    expected = own({name: ",".join(table.source_columns) for name, table in SOURCE_TABLES.items()})
+    empty = f"int({own(file_counts)} - count(*))"
+    tables = summarize(
+        inspected,
+        ["table_name"],
+        hashes=f"sort_array(collect_list(file_hash) || array_repeat('{_EMPTY_HASH}', {empty}))",
+        size="sum(size)",
+        header="min(header)",
+        has_expected_header=f"every(lower(header) <=> {expected})",
+        records="sum(records)",
+        endings="array_distinct(flatten(collect_set(endings)))",
+        breaks="flatten(collect_set(breaks))",
+        fault=f"if({empty} > 0, 'a file is empty, without even a header', min(fault))",
+    )
+    return tables.selectExpr(
+        "table_name",
+        "if(size(hashes) = 1, hashes[0], sha2(array_join(hashes, ''), 256))",
+        "size",
+        "header",
+        "has_expected_header",
+        "if(fault IS NULL, records, NULL)",
+        "if(size(endings) = 1, endings[0], NULL)",
+        "if(size(endings) = 1, arrays_overlap(breaks, endings), size(breaks) > 0)",
+        "fault",
+    )
+
+
+def _inspect_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for facts, chunks in records.by_file(batches):
+        yield pa.RecordBatch.from_pylist([_inspect(facts, chunks)], _INSPECTED)
+
+
+def _inspect(facts: dict, chunks: Iterator[bytes]) -> dict:
+    width = len(SOURCE_TABLES[facts["table_name"]].source_columns)
+    scanner, digest, fault = records.RecordScanner(facts["_source_file"], width), _Digest(), None
+    chunks = map(digest.passing, chunks)
+    try:
+        deque(scanner.columns(chunks), maxlen=0)
+    except records.BrokenFileError as error:
+        fault = str(error)
+        deque(chunks, maxlen=0)
+    file_hash, is_ended = digest.finish(facts["size"])
+    if not is_ended:
+        # The last LF was supplied. If it made a CRLF, the file has a line end of a second kind.
+        scanner.endings["\n"] += 1 if digest.last_chunk.endswith(b"\r\n") else -1
+    return facts | {
+        "file_hash": file_hash,
+        "header": scanner.header and ",".join(name or "" for name in scanner.header),
+        "records": scanner.records,
+        "endings": list(+scanner.endings),
+        "breaks": sorted(scanner.breaks),
+        "fault": fault,
+    }
+
+
+class _Digest:
+    """The SHA-256 of a file, from its lines.
+
+    Lines show neither a byte order mark nor whether the last one was ended. The file's size tells
+    both in the end, so the hash is kept with and without the mark, and the last chunk held back.
+    """
+
+    def __init__(self):
+        self._plain, self._marked = hashlib.sha256(), hashlib.sha256(codecs.BOM_UTF8)
+        self._size = 0
+        self.last_chunk = b""
+
+    def passing(self, chunk: bytes) -> bytes:
+        self._plain.update(self.last_chunk)
+        self._marked.update(self.last_chunk)
+        self._size += len(chunk)
+        self.last_chunk = chunk
+        return chunk
+
+    def finish(self, file_size: int) -> tuple[str, bool]:
+        """The hash, and whether the file ends with LF."""
+        is_marked = file_size > self._size
+        is_ended = file_size - is_marked * len(codecs.BOM_UTF8) != self._size - 1
+        digest = self._marked if is_marked else self._plain
+        digest.update(self.last_chunk if is_ended else self.last_chunk[:-1])
+        return digest.hexdigest(), is_ended

@@ -7,6 +7,7 @@ Snapshot IDs are hashes, so versions are ordered by their latest load time, then
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +29,15 @@ class Version:
 
 @dataclass(frozen=True)
 class BronzeInput:
-    """The rows of one bronze table that hold for a snapshot, and the delivery they came with."""
+    """The rows of one bronze table that hold for a snapshot, and the delivery they came with.
+
+    Two inputs with the same `content_key` have the same rows.
+    """
 
     rows: DataFrame
     snapshot_id: str
     row_count: int
+    content_key: str | None = None
 
 
 class RawTables:
@@ -43,6 +48,8 @@ class RawTables:
         self.spark = spark
         self.folder = folder
         self.names = list(names)
+        # The files are listed once, so a version keeps its rows for as long as this object lives.
+        self._listing_id = uuid4().hex
         self._tables = {
             name: spark.read.schema(stored_schema(BRONZE, name)).parquet(self._path(name))
             for name in self.names
@@ -117,7 +124,12 @@ class RawTables:
     def bronze_as_of(self, snapshot_id: str) -> dict[str, BronzeInput]:
         """What each table held at a snapshot. Tables not yet delivered are left out."""
         return {
-            name: BronzeInput(self.read(name, version), version.snapshot_id, version.row_count)
+            name: BronzeInput(
+                self.read(name, version),
+                version.snapshot_id,
+                version.row_count,
+                f"{self._listing_id}/{name}/{version.snapshot_id}",
+            )
             for name in self.names
             if (version := self.version_as_of(name, snapshot_id))
         }

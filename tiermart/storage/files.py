@@ -19,6 +19,7 @@ class Files:
     def __init__(self, spark: SparkSession):
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsc.hadoopConfiguration()
+        self._own: set[str] = set()
 
     def _locate(self, path: str):
         location = self._hadoop_path(path)
@@ -37,18 +38,23 @@ class Files:
         system, location = self._locate(pattern)
         return sorted(match.getPath().toString() for match in system.globStatus(location) or [])
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in everything below a folder."""
-        system, location = self._locate(path)
-        return system.getContentSummary(location).getLength()
-
     def make_folder(self, path: str) -> None:
         system, location = self._locate(path)
         system.mkdirs(location)
 
+    def new_path(self, parent: str, prefix: str) -> str:
+        """A path in `parent` that nothing has used before."""
+        path = f"{parent}/{prefix}-{uuid4().hex}"
+        self._own.add(path)
+        return path
+
+    def own_paths(self) -> list[str]:
+        """The paths from `new_path` that have not been removed."""
+        return sorted(self._own)
+
     def make_temporary_folder(self, parent: str, prefix: str) -> str:
         """Create a new, uniquely named folder that is removed when the application ends."""
-        path = f"{parent}/{prefix}-{uuid4().hex}"
+        path = self.new_path(parent, prefix)
         system, location = self._locate(path)
         system.mkdirs(location)
         system.deleteOnExit(location)
@@ -61,8 +67,13 @@ class Files:
         try:
             yield path
         finally:
-            system, location = self._locate(path)
-            system.delete(location, True)
+            self.remove(path)
+
+    def remove(self, folder: str) -> None:
+        """Remove a folder that this object has named by `new_path`. Any other is refused."""
+        self._own.remove(folder)
+        system, location = self._locate(folder)
+        system.delete(location, True)
 
     def move(self, source: str, target: str) -> None:
         system, location = self._locate(source)
@@ -84,10 +95,14 @@ class Files:
         """Create a file that readers see either whole or not at all."""
         folder, _, name = path.rpartition("/")
         hidden = f"{folder}/.{name}.{uuid4().hex}"
-        system, location = self._locate(hidden)
-        stream = system.create(location, False)
+        self.write(hidden, content)
+        self.move(hidden, path)
+
+    def write(self, path: str, content: bytes) -> None:
+        """Write a file in place, where a reader may see a part of it."""
+        system, location = self._locate(path)
+        stream = system.create(location, True)
         try:
             stream.write(content)
         finally:
             stream.close()
-        self.move(hidden, path)

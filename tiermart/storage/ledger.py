@@ -4,62 +4,84 @@ import json
 import threading
 import time
 from collections.abc import Iterable, Mapping
+from contextlib import suppress
 from datetime import UTC, datetime
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from tiermart.model import BRONZE
 from tiermart.operators.frames import small_frame, summarize
 from tiermart.operators.picks import last_per_key
-from tiermart.storage.files import Files, path_segment
+from tiermart.storage.catalog import ENDED, LOADED, Catalog
+from tiermart.storage.files import Files
 
-# States of a run, states of a table load, and verdicts on an ended run.
-STARTED, ENDED = "started", "ended"
-PENDING, LOADED, FAILED, REJECTED = "pending", "loaded", "failed", "dq_rejected"
-SUCCESS, SUCCESS_WITH_WARNINGS = "success", "success_with_warnings"
-
-EVENT_SCHEMA = """
+_FILE = "struct<filename string, file_hash string, size_bytes bigint, header string, row_count bigint>"
+EVENT_SCHEMA = f"""
     event_id bigint, event_time timestamp, run_id string, snapshot_id string, layer string,
-    table_name string, status string, outcome string, message string,
-    rows_inserted bigint, rows_deleted bigint, folder string, sources map<string, string>,
-    file struct<filename string, file_hash string, size_bytes bigint, header string>,
+    table_name string, status string, is_correction boolean, outcome string, message string,
+    rows_inserted bigint, rows_deleted bigint, duration_seconds double, folder string,
+    sources map<string, string>, file {_FILE}, unchanged map<string, {_FILE}>,
     checks array<struct<
         table_name string, check_name string, severity string, passed boolean, details string>>
 """
 
 
 class Ledger:
-    """Events as small JSON files under `<folder>/<layer>/<snapshot>`.
+    """Events as small JSON files, numbered from zero in a folder for each layer.
 
     The event that closes a table load carries its status, the folder of its rows, its lineage and
     its check results. It is one file that appears atomically, so readers get all four or none.
+
+    Reports read the events with Spark. Runs only ask the `catalog`, which is saved after each of
+    them, so they neither list nor read the history.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         self._files = Files(spark)
-        self._clock_lock = threading.Lock()
+        self._lock = threading.RLock()
+        self._catalogs: dict[str, Catalog] = {}
         self._last_event_id = 0
 
-    def record(self, layer: str, snapshot_id: str, run_id: str, events: Iterable[Mapping]) -> None:
+    def record(
+        self, layer: str, snapshot_id: str, run_id: str | None, events: Iterable[Mapping]
+    ) -> None:
         """Append events of one run, all or none of them."""
         run = {"layer": layer, "snapshot_id": snapshot_id, "run_id": run_id}
-        stamped = [{**self._next_stamp(), **run, **event} for event in events]
-        if stamped:
-            path = f"{self._subfolder(layer, snapshot_id)}/{stamped[0]['event_id']}.json"
-            self._files.create_text(path, "".join(f"{json.dumps(event)}\n" for event in stamped))
-
-    def events(self, layer: str | None = None, snapshot_id: str | None = None) -> DataFrame:
-        """All events, those of a layer, or those of a layer and snapshot; only they are read."""
-        folder = self._subfolder(layer, snapshot_id) if layer else self.folder
+        with self._lock:
+            lines = [json.dumps({**self._next_stamp(), **run, **event}) + "\n" for event in events]
+            if lines:
+                catalog = self.catalog(layer)
+                self._files.create_text(self._next_path(layer), "".join(lines))
+                _fold(catalog, lines)
+
+    def catalog(self, layer: str) -> Catalog:
+        """A layer's present state: the one saved or seen last, and the events written since."""
+        with self._lock:
+            if layer not in self._catalogs:
+                self._catalogs[layer] = self._saved_catalog(layer)
+            while self._files.exists(path := self._next_path(layer)):
+                _fold(self._catalogs[layer], self._files.read_text(path).splitlines())
+            return self._catalogs[layer]
+
+    def save_catalog(self, layer: str) -> None:
+        with self._lock:
+            self._files.write(self._catalog_path(layer), self.catalog(layer).to_json().encode())
+
+    def events(self, layer: str | None = None) -> DataFrame:
+        """The events of all runs, or of those of a layer."""
+        folder = f"{self.folder}/{layer}" if layer else self.folder
         if not self._files.exists(folder):
             return small_frame(self.spark, [], EVENT_SCHEMA)
-        return self.spark.read.json(folder, EVENT_SCHEMA, mode="FAILFAST", recursiveFileLookup=True)
+        read = self.spark.read.json(folder, EVENT_SCHEMA, mode="FAILFAST", recursiveFileLookup=True)
+        return read.where("run_id IS NOT NULL")
 
     def runs(self, layer: str | None = None) -> DataFrame:
         """One row per run with its start, end and verdict. A run that never closed is started."""
-        events = self.events(layer).where("table_name IS NULL").drop("sources", "file", "checks")
+        events = self.events(layer).where("table_name IS NULL")
+        events = events.drop("sources", "file", "unchanged", "checks")
         latest = last_per_key(events, ["run_id"], ["event_id"], start_time="min(event_time)")
         return latest.selectExpr(
             "run_id",
@@ -104,16 +126,22 @@ class Ledger:
         )
 
     def file_manifest(self) -> DataFrame:
-        """One row per file that was loaded."""
-        loads = self.events(BRONZE).where(f"status = '{LOADED}'")
-        return loads.selectExpr(
+        """One row per run and file that it loaded or found unchanged, as its manifest described it.
+
+        Reports know a table's file as `<table>.csv`, whatever name it was `delivered_as`.
+        """
+        accepted = f"if(status = '{LOADED}' AND file IS NOT NULL, map(table_name, file), unchanged)"
+        files = self.events(BRONZE).selectExpr("*", f"explode({accepted}) AS (name, delivered)")
+        return files.selectExpr(
             "snapshot_id",
-            "file.filename",
-            "file.file_hash",
-            "file.size_bytes AS file_size_bytes",
-            "rows_inserted AS row_count",
-            "file.header AS header_def",
+            "concat(name, '.csv') AS filename",
+            "delivered.file_hash",
+            "delivered.size_bytes AS file_size_bytes",
+            "delivered.row_count",
+            "delivered.header AS header_def",
             "event_time AS created_at",
+            "run_id",
+            "delivered.filename AS delivered_as",
         )
 
     def lineage(self) -> DataFrame:
@@ -126,13 +154,27 @@ class Ledger:
             "explode(sources) AS (source_table, effective_snapshot_id)",
         )
 
-    def _subfolder(self, layer: str, snapshot_id: str | None) -> str:
-        snapshot = "" if snapshot_id is None else f"/snapshot={path_segment(snapshot_id)}"
-        return f"{self.folder}/{layer}{snapshot}"
+    def _next_path(self, layer: str) -> str:
+        return f"{self.folder}/{layer}/{self._catalogs[layer].commits:012d}.json"
+
+    def _catalog_path(self, layer: str) -> str:
+        return f"{self.folder}/{layer}/_catalog.json"
+
+    def _saved_catalog(self, layer: str) -> Catalog:
+        """The saved state only spares work: if it is absent or torn, all events are read again."""
+        if self._files.exists(self._catalog_path(layer)):
+            with suppress(ValueError, Py4JJavaError):
+                return Catalog.from_json(self._files.read_text(self._catalog_path(layer)))
+        return Catalog()
 
     def _next_stamp(self) -> dict:
         """An event's time and ID. IDs are the clock in nanoseconds, made strictly increasing."""
-        with self._clock_lock:
-            event_id = self._last_event_id = max(time.time_ns(), self._last_event_id + 1)
+        event_id = self._last_event_id = max(time.time_ns(), self._last_event_id + 1)
         event_time = datetime.fromtimestamp(event_id / 1e9, UTC)
         return {"event_id": event_id, "event_time": event_time.isoformat(timespec="microseconds")}
+
+
+def _fold(catalog: Catalog, lines: list[str]) -> None:
+    for line in lines:
+        catalog.apply(json.loads(line))
+    catalog.commits += 1

@@ -1,23 +1,23 @@
 """A warehouse folder: the tables of each layer by snapshot, delivery manifests and the ledger."""
 
 import time
-from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import datetime
 from functools import cached_property
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from tiermart.model import BRONZE, GOLD, GOLD_TABLES, LAYER_TABLES, SILVER, stored_schema
-from tiermart.operators.frames import small_frame
-from tiermart.operators.picks import last_per_key
+from tiermart.model import BRONZE, GOLD, GOLD_TABLES, LAYER_TABLES, SCREENED, SILVER, stored_schema
+from tiermart.operators.frames import small_frame, union_all
 from tiermart.session import use_utc
 from tiermart.sources.manifest import MANIFEST_SCHEMA, Manifest
 from tiermart.sources.raw import BronzeInput
+from tiermart.storage.catalog import Published
 from tiermart.storage.files import Files, path_segment
 from tiermart.storage.keyed import KeyedTable
-from tiermart.storage.ledger import LOADED, STARTED, Ledger
+from tiermart.storage.ledger import Ledger
+from tiermart.storage.logs import StoredLog
+from tiermart.transforms.stamps import stamp
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,8 @@ class Warehouse:
     Each load writes Parquet to a folder of its own, `<layer>/<table>/snapshot=<id>/<load>`. The
     rows become the table's rows for that snapshot when the ledger records the load as loaded.
     So a rerun replaces exactly one snapshot, a failed or rejected load leaves the old rows, and a
-    reader is never shown half a load. Nothing is ever deleted; see `unused_folders`.
+    reader is never shown half a load. Silver snapshots that read the same bronze versions share a
+    folder, and get their own stamps as they are read.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -42,6 +43,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.ledger = Ledger(spark, f"{self.root}/ledger")
+        self.log = StoredLog(spark, f"{self.root}/logs")
         self._files = Files(spark)
 
     @cached_property
@@ -52,40 +54,32 @@ class Warehouse:
 
     def stage(self, layer: str, table: str, snapshot_id: str, rows: DataFrame) -> Staged:
         """Write rows where no reader looks yet, and return a scan of what was written."""
-        folder = f"{layer}/{table}/snapshot={path_segment(snapshot_id)}/{uuid4().hex}"
-        path = f"{self.root}/{folder}"
-        rows.write.parquet(path)
-        return Staged(folder, self.spark.read.schema(rows.schema).parquet(path))
-
-    def published_loads(
-        self, layer: str | None = None, snapshot_id: str | None = None
-    ) -> DataFrame:
-        """The load that counts for each layer, table and snapshot: its folder and row count."""
-        loads = _loads(self.ledger.events(layer, snapshot_id))
-        return last_per_key(loads, ["layer", "table_name", "snapshot_id"], ["event_id"])
+        parent = f"{self.root}/{layer}/{table}/snapshot={path_segment(snapshot_id)}"
+        path = self._files.new_path(parent, "load")
+        _laid_out(layer, table, rows).parquet(path)
+        scan = self.spark.read.schema(rows.schema).parquet(path)
+        return Staged(path.removeprefix(f"{self.root}/"), scan)
 
-    def snapshot(self, layer: str, snapshot_id: str) -> dict[str, DataFrame]:
-        """All tables of a layer at one snapshot; those never published for it are empty."""
-        loads = self.published_loads(layer, snapshot_id).collect()
-        return self.tables_in(layer, {load.table_name: load.folder for load in loads})
+    def discard(self, staged: Staged) -> None:
+        """Free staged rows that are not going to be published."""
+        self._files.remove(f"{self.root}/{staged.folder}")
 
-    def tables_in(self, layer: str, folders: Mapping[str, str]) -> dict[str, DataFrame]:
-        """All tables of a layer, each read from the given load's folder, or else empty."""
-        return {
-            name: self._scan(layer, name, [folders[name]] if name in folders else [])
-            for name in LAYER_TABLES[layer]
-        }
+    def published(self, layer: str, snapshot_id: str) -> dict[str, Published]:
+        """The load that counts for each table that a snapshot has rows of its own in."""
+        return dict(self.ledger.catalog(layer).published.get(snapshot_id, {}))
+
+    def snapshot(self, layer: str, snapshot_id: str) -> dict[str, DataFrame]:
+        """All tables of a layer at one snapshot; those not published for it are empty."""
+        loads = self.published(layer, snapshot_id)
+        return {name: self._scan(layer, name, loads.get(name)) for name in LAYER_TABLES[layer]}
 
     def table(self, layer: str, name: str) -> DataFrame:
         """The rows of all snapshots of one table, told apart by `_snapshot_id`."""
-        loads = self.published_loads(layer).where(F.col("table_name") == name)
-        return self._scan(layer, name, [load.folder for load in loads.collect()])
+        return union_all(self._scan(layer, name, load) for load in self._loads(layer, name) or [None])
 
     def latest(self, layer: str, name: str) -> DataFrame:
         """The rows that were last published for a table, whichever snapshot they belong to."""
-        loads = _loads(self.ledger.events(layer)).where(F.col("table_name") == name)
-        newest = loads.orderBy(F.desc("event_id")).take(1)
-        return self._scan(layer, name, [load.folder for load in newest])
+        return self._scan(layer, name, max(self._loads(layer, name), default=None))
 
     def create_views(self, snapshot_id: str) -> None:
         """Offer a snapshot to SQL as the views `<layer>_<table>`, and the ledger as `ledger_*`."""
@@ -101,28 +95,21 @@ class Warehouse:
                 rows.createOrReplaceTempView(f"{group}_{name}")
 
     def newest_snapshot(self) -> str | None:
-        """The snapshot of the bronze run that started last."""
-        starts = self.ledger.events(BRONZE).where(f"status = '{STARTED}'")
-        newest = starts.select("event_id", "snapshot_id").orderBy(F.desc("event_id")).first()
-        return newest.snapshot_id if newest else None
-
-    def bronze_loads(self, as_of: str | None = None) -> DataFrame:
-        """Each bronze table's last load, by now or by the end of a snapshot's last bronze run."""
-        loads = _loads(self.ledger.events(BRONZE))
-        if as_of is not None:
-            cutoff = self.ledger.events(BRONZE, as_of).selectExpr("max(event_id)").scalar()
-            loads = loads.where(F.col("event_id") <= cutoff)
-        return last_per_key(loads, ["table_name"], ["event_id"])
+        """The snapshot that was delivered last. Correcting an older one does not change it."""
+        return self.ledger.catalog(BRONZE).newest_snapshot
+
+    def bronze_loads(self, snapshot_id: str | None) -> dict[str, Published]:
+        """The load of each bronze table that holds for a snapshot; none once that has expired."""
+        catalog = self.ledger.catalog(BRONZE)
+        return {} if snapshot_id in catalog.expired else dict(catalog.reads.get(snapshot_id, {}))
 
     def bronze_as_of(self, snapshot_id: str) -> dict[str, BronzeInput]:
         """What each bronze table held at a snapshot, in which only changed files were loaded."""
         return {
-            load.table_name: BronzeInput(
-                self._scan(BRONZE, load.table_name, [load.folder]),
-                load.snapshot_id,
-                load.rows_inserted,
+            name: BronzeInput(
+                self._scan(BRONZE, name, load), load.snapshot_id, load.rows_inserted, load.folder
             )
-            for load in self.bronze_loads(snapshot_id).collect()
+            for name, load in self.bronze_loads(snapshot_id).items()
         }
 
     def save_manifest(self, manifest: Manifest) -> None:
@@ -146,33 +133,44 @@ class Warehouse:
         )
 
     def unused_folders(self) -> list[str]:
-        """Folders of loads that failed or were replaced, for a retention job to remove.
+        """Folders of loads that were stopped, replaced or expired, and that may be removed.
 
-        Ask while no run is active, or its staged rows are listed too. Replaced bronze loads stay
-        in use, since later snapshots may resolve to them.
+        Ask while no run is active, or its staged rows are listed too.
         """
-        bronze = _loads(self.ledger.events(BRONZE))
-        in_use = {load.folder for load in self.published_loads().unionByName(bronze).collect()}
-        paths = self._files.glob(f"{self.root}/{{{','.join(LAYER_TABLES)}}}/*/snapshot=*/*")
+        return self._unused(self._files.glob(f"{self.root}/{{{','.join(LAYER_TABLES)}}}/*/snapshot=*/*"))
+
+    def free_unused_folders(self) -> list[str]:
+        """Remove and return those of the `unused_folders` that this object wrote itself."""
+        unused = self._unused(self._files.own_paths())
+        for path in unused:
+            self._files.remove(path)
+        return unused
+
+    def _unused(self, paths: list[str]) -> list[str]:
+        in_use = set().union(*(self.ledger.catalog(layer).folders_in_use() for layer in LAYER_TABLES))
         return [path for path in paths if "/".join(path.split("/")[-4:]) not in in_use]
 
-    def _scan(self, layer: str, name: str, folders: list[str]) -> DataFrame:
+    def _loads(self, layer: str, name: str) -> list[Published]:
+        snapshots = self.ledger.catalog(layer).published.values()
+        return [tables[name] for tables in snapshots if name in tables]
+
+    def _scan(self, layer: str, name: str, load: Published | None) -> DataFrame:
         if name == "dim_dates":
             return self.calendar.read()
         schema = stored_schema(layer, name)
-        if not folders:
+        if load is None:
             return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{f}" for f in folders))
-
-
-def _loads(events: DataFrame) -> DataFrame:
-    return events.where(f"status = '{LOADED}' AND folder IS NOT NULL").selectExpr(
-        "layer",
-        "table_name",
-        "snapshot_id",
-        "event_id",
-        "run_id",
-        "folder",
-        "rows_inserted",
-        "file.file_hash",
-    )
+        rows = self.spark.read.schema(schema).parquet(f"{self.root}/{load.folder}")
+        if layer != SILVER:
+            return rows
+        return stamp(rows, load.snapshot_id, load.run_id, datetime.fromisoformat(load.loaded_at))
+
+
+def _laid_out(layer: str, table: str, rows: DataFrame) -> DataFrameWriter:
+    """Arrange a table for its usual filters: the fact by date, screened rows by their fate."""
+    if layer == SCREENED:
+        return rows.write.partitionBy("disposition")
+    if table == "fact_order_items":
+        order = ["order_purchase_date", *GOLD_TABLES[table].key]
+        return rows.repartitionByRange(*order).sortWithinPartitions(order[0]).write
+    return rows.write

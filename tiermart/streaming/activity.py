@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tiermart.operators.frames import summarize
-from tiermart.storage.ledger import ENDED, FAILED, LOADED
+from tiermart.storage.catalog import ENDED, FAILED, LOADED
 from tiermart.streaming.job import StreamingJob
 from tiermart.streaming.totals import RunningTotals, sightings
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tiermart.model import Table
-from tiermart.sources.csv import READ_OPTIONS
+from tiermart.sources.csv import SNAPSHOT_LINES, parse_lines
+from tiermart.sources.records import whole_file_session
 
 # A backlog is worked off in batches of about this size rather than in one.
 MAX_BYTES_PER_BATCH = 64 * 2**30
@@ -16,7 +17,10 @@ def parquet_feed(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 
 def csv_feed(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """The source columns, all text, of CSV files that arrive in subfolders `_snapshot_id=<id>`."""
-    reader = spark.readStream.schema(f"{table.text_schema}, _snapshot_id string")
-    rows = reader.options(**READ_OPTIONS, maxBytesPerTrigger=MAX_BYTES_PER_BATCH).csv(folder)
-    return rows.selectExpr("*", "_metadata.file_name AS _source_file")
+    """The source columns, all text, of CSV files that arrive in subfolders `_snapshot_id=<id>`.
+
+    Records may end with LF or CRLF. A broken file stops the query, and its batch stores nothing.
+    """
+    reader = whole_file_session(spark).readStream.schema(SNAPSHOT_LINES)
+    lines = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).text(folder, lineSep="\n")
+    return parse_lines(lines, table, "_snapshot_id")

@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def stamp(rows: DataFrame, snapshot_id: str | None, run_id: str, loaded_at: datetime) -> DataFrame:
-    """Add the snapshot that rows are published under, the run that loads them, and its time."""
-    return rows.withColumns(
-        {
-            "_snapshot_id": F.lit(snapshot_id).cast("string"),
-            "_run_id": F.lit(run_id),
-            "_inserted_at": F.lit(loaded_at),
-        }
-    )
+def stamp(
+    rows: DataFrame,
+    snapshot_id: str | None,
+    run_id: str,
+    loaded_at: datetime | None,
+    source_table: str | None = None,
+) -> DataFrame:
+    """Add the snapshot that rows are published under, their run and its time, and any source table.
+
+    Without a time, the rows keep the `_inserted_at` that they have.
+    """
+    stamps = {"_snapshot_id": F.lit(snapshot_id).cast("string"), "_run_id": F.lit(run_id)}
+    optional = {"_inserted_at": loaded_at, "_source_table": source_table}
+    return rows.withColumns(stamps | {name: F.lit(value) for name, value in optional.items() if value})
