@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from tiermart.llm.blocks import with_computed
 from tiermart.llm.strings import lists, offsets_of
-from tiermart.llm.workers import with_computed
 from tiermart.operators.frames import summarize
 from tiermart.storage.scratch import brief_tables
 

@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+from tiermart.llm.blocks import with_computed
 from tiermart.llm.documents import readable
 from tiermart.llm.pretokens import WorkerCache, pretokens
 from tiermart.llm.strings import Strings, lists, offsets_of, owners
-from tiermart.llm.workers import with_computed
 
 # Bytes that are visible in Latin-1 stand for themselves; the others follow from U+0100 in order.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]

@@ -21,9 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiermart.llm.blocks import with_computed
 from tiermart.llm.documents import IDENTITY, identity, readable
 from tiermart.llm.strings import Strings, Words, bounded_slices, byte_set, lists, mix, owners, ranges
-from tiermart.llm.workers import with_computed
 from tiermart.operators.frames import summarize, union_all
 from tiermart.operators.joins import lookup
 from tiermart.storage.scratch import materialize

@@ -29,10 +29,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
+from tiermart.llm.blocks import with_computed
 from tiermart.llm.bloom import BloomFilter
 from tiermart.llm.documents import identity
 from tiermart.llm.strings import offsets_of
-from tiermart.llm.workers import with_computed
 from tiermart.operators.frames import summarize
 from tiermart.storage.scratch import brief_folder, brief_tables, materialize, written
 

@@ -20,9 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiermart.llm.blocks import with_computed
 from tiermart.llm.documents import readable
 from tiermart.llm.strings import Strings, byte_set, offsets_of, sums
-from tiermart.llm.workers import prepare_workers, with_computed
+from tiermart.workers import prepare_workers
 
 UNDETERMINED = "und"
 SEGMENT = 256

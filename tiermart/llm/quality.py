@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiermart.llm.blocks import with_computed
 from tiermart.llm.documents import IDENTITY, identity, labelled_sample, readable, usable_labels
 from tiermart.llm.strings import Strings, byte_set, lists, mix, owners
-from tiermart.llm.workers import with_computed
 from tiermart.operators.frames import summarize
 from tiermart.operators.joins import broadcast_if_small, lookup
 from tiermart.storage.scratch import brief_tables, materialize

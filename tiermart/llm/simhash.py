@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tiermart.llm.bktree import Forest
+from tiermart.llm.blocks import with_computed
 from tiermart.llm.documents import identity
-from tiermart.llm.workers import prepare_workers, with_computed
 from tiermart.operators.components import connected_components
 from tiermart.operators.frames import summarize
 from tiermart.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, lookup
 from tiermart.storage.scratch import brief_tables, materialize
+from tiermart.workers import prepare_workers
 
 SHINGLE_SEED = 42
 MAX_BROADCAST_BYTES = 32 << 20

@@ -16,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from tiermart.llm.blocks import with_computed
 from tiermart.llm.documents import readable
 from tiermart.llm.hashtable import PackedTable
 from tiermart.llm.pretokens import WorkerCache, encodings, pretokens
 from tiermart.llm.strings import PACKED_BYTES, Strings, sums
-from tiermart.llm.workers import prepare_workers, with_computed
+from tiermart.workers import prepare_workers
 
 _PROBE = "It's a  probe,\n\n of 12 words: naïve \t cuts\r\nchange its count. "
 
