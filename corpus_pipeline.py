@@ -44,15 +44,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token `ids`, their number, and whether they decode to it again."""
-    vocabulary = byte_vocabulary()
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary)
-    checked = decoded.withColumns(
+    checked = byte_bpe.round_trip(docs, byte_vocabulary()).withColumns(
         {
             "n_tokens": F.size("ids").cast("long"),
             "round_trip": F.col("decoded_bytes") == readable("text").cast("binary"),
         }
     )
-    return checked.drop("text", "decoded_bytes", "decoded_text")
+    return checked.drop("text", "decoded_bytes")
 
 
 STAGES = [

@@ -88,6 +88,10 @@ class ByteBpe:
         first_tokens = offsets_of(id_lists.value_lengths().to_numpy())
         return (Strings(joined.data, joined.offsets[first_tokens]).to_arrow(),)
 
+    def round_trip(self, texts: pa.Array) -> tuple[pa.ListArray, pa.Array]:
+        (encoded,) = self.encode(texts)
+        return encoded, *self.decode(encoded)
+
     @cached_property
     def _cache(self) -> WorkerCache[bytes]:
         return WorkerCache(self.tokenizer(), _packed_ids)
@@ -128,5 +132,11 @@ def decode(rows: DataFrame, vocabulary: ByteBpe, ids_column: str = "ids") -> Dat
     return decoded.withColumn("decoded_text", F.expr("make_valid_utf8(string(decoded_bytes))"))
 
 
+def round_trip(docs: DataFrame, vocabulary: ByteBpe, text_column: str = "text") -> DataFrame:
+    """Add the `ids` of `encode` and their `decoded_bytes`, in one Python worker instead of two."""
+    columns = "ids array<int>, decoded_bytes binary"
+    return with_computed(docs, readable(text_column), vocabulary.round_trip, columns)
+
+
 def _packed_ids(encoding) -> bytes:
     return array("i", encoding.ids).tobytes()
