@@ -20,6 +20,7 @@ def prose(seed: int, words: int, syllables: str = "ta ri mo ne su ka lo vi de ba
     return " ".join("".join(chance.choices(parts, k=chance.randint(1, 4))) for _ in range(words))
 
 
+_ODD_SPACES = "\n\n  go,\u00a0\u00a0 \u2003on \u3000x\u0085 y \x1c\x1f z"
 ODD_ROWS = [
     (1, None),
     (2, ""),
@@ -28,7 +29,7 @@ ODD_ROWS = [
     (5, "word"),
     (6, "Two words"),
     (7, "Éa ÉA éa İstanbul ΟΔΟΣ e\u0301 \u0301x 日本語のテキスト 👩\u200d👩\u200d👧 \x00 nul"),
-    (8, "It's  they'LL \n\n  go,\u00a0\u00a0 \u2003on \u3000x\u0085 y \x1c\x1f z 12345 <|endoftext|> !  "),
+    (8, f"It's  they'LL {_ODD_SPACES} 12345 <|endoftext|> !  "),
     (9, prose(9, 60)),
     (9, prose(9, 60)),
     (10, prose(10, 40)),

@@ -48,10 +48,14 @@ def spans_of(spark, texts: list[str]) -> list[list]:
 
 
 def test_seeds_on_tangled_texts(spark):
-    parts = [*" -.@+()_%é😀\na0", "b.c", "x@y.z", "12", "255", "256", "1.2.3", "0007", "+1 555", CARD]
+    parts = [
+        *" -.@+()_%é😀\na0", "b.c", "x@y.z", "12", "255", "256", "1.2.3", "0007", "+1 555", CARD
+    ]
     chance = random.Random(0)
     texts = ["".join(chance.choices(parts, k=chance.randint(1, 40))) for _ in range(3000)]
-    texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "1.2.3." + "0" * 30, "0" * 19, "0" * 20]
+    texts += [
+        "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "1.2.3." + "0" * 30, "0" * 19, "0" * 20
+    ]
     found = [[s[:3] for s in spans if s.kind != "identifier"] for spans in spans_of(spark, texts)]
     assert found == list(map(seeds, texts))
     assert {span[0] for spans in found for span in spans} == set(PLAIN)
@@ -71,7 +75,7 @@ def test_patterns_discover_identifiers_and_those_teach_new_patterns(spark):
     second = ["é my login QX-99-1234, thanks", "signed QX-99-1234"]
     clean = ["order 2024-01-15 shipped", "reach me: 4111 1111 1111 1112", "reach me soon"]
     vague = [f"see the box{n}@mail.test " + "see the cat " * 9 for n in range(20)]
-    vague += ["see the model-3000 now"] + ["copied from one@mail.test"] * 30 + ["copied from ab-1234"]
+    vague += ["see the model-3000 now", *["copied from one@mail.test"] * 30, "copied from ab-1234"]
     everything = texts + first + second + clean + vague
     discovered = {
         text: [text[span.start : span.end] for span in spans if span.kind == "identifier"]

@@ -70,7 +70,9 @@ def test_one_of_repeated_rows_stays(spark, folder, stage):
     docs = documents(spark, rows * 3, "fr").union(documents(spark, rows, "de"))
     kept = stage(spark, docs, folder)
     assert kept.dtypes == docs.dtypes
-    assert in_order(kept.select("doc_id", "text", "lang").collect()) == [(*row, "de") for row in rows]
+    assert in_order(
+        kept.select("doc_id", "text", "lang").collect()
+    ) == [(*row, "de") for row in rows]
 
 
 def test_empty_table_passes_every_stage(spark, folder, no_docs):

@@ -55,7 +55,9 @@ def test_the_same_text_scores_by_its_neighbours(spark):
     assert good > news > new > ads > spam
 
 
-@pytest.mark.parametrize("given", [[], [(9, 1), (9, 1), (10, 1), (13, 0), (1, 0), (None, 0), (4, None)]])
+@pytest.mark.parametrize(
+    "given", [[], [(9, 1), (9, 1), (10, 1), (13, 0), (1, 0), (None, 0), (4, None)]]
+)
 def test_odd_rows(spark, odd_docs, no_docs, given):
     labels = small_frame(spark, given, "doc_id long, label int")
     rows = score_quality(odd_docs, labels, F.col("doc_id") % 2, F.col("lang")).collect()

@@ -32,7 +32,9 @@ def vocabulary():
 def by_ranks():
     lines = Path(tokenizer_file(queries.BYTE_BPE_RANKS)).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return encoding.encode_ordinary
 
 
@@ -102,7 +104,9 @@ def test_a_tokenizer_that_merges_across_words_is_refused(no_docs, tmp_path):
 
 
 def test_queries_match_the_libraries(spark, small_dir, by_ranks, word_tokens):
-    texts = dict(queries.read_table(spark, small_dir, "documents").select("doc_id", "text").collect())
+    texts = dict(
+        queries.read_table(spark, small_dir, "documents").select("doc_id", "text").collect()
+    )
     encoded = {row[0]: row[1:] for row in queries.byte_bpe_round_trip(spark, small_dir).collect()}
     counted = {row[0]: row[1:] for row in queries.token_counts(spark, small_dir).collect()}
     for doc_id, text in texts.items():

@@ -22,6 +22,7 @@ RULES = [
     ("ignore", "net", "/"),
     ("block", "ne", "t/"),
 ]
+LONG_HOST, LONG_PATH = "a." * 50_000 + "org", "/" + "b" * 10**6
 CASES = [
     (None, "", "", None, "allow"),
     ("", "", "", None, "allow"),
@@ -39,7 +40,7 @@ CASES = [
     ("ftp://ads.test", "ads.test", "", "ads.test", "block"),
     ("http://tie.test/\n", "tie.test", "/\n", "tie.test/", "block"),
     ("http://a.b.test/xy", "a.b.test", "/xy", "a.b.test/", "allow"),
-    (f"x://{'a.' * 50_000}org/{'b' * 10**6}", "a." * 50_000 + "org", "/" + "b" * 10**6, "org/", "allow"),
+    (f"x://{LONG_HOST}{LONG_PATH}", LONG_HOST, LONG_PATH, "org/", "allow"),
 ]
 
 

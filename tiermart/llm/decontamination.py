@@ -5,9 +5,9 @@ hashes is kept as a fingerprint. Texts that share a whole window must keep the s
 fingerprints of each block of documents are joined with those of the benchmark, and each hit is
 extended word by word in both directions. So no shared window is missed and none is imagined.
 
-The join happens inside the tasks, against a broadcast index, so no text is shuffled and a passage in
-a third of all documents is no hot key. A benchmark too large for one index is cut into shards, and
-the corpus is read once for each.
+The join happens inside the tasks, against a broadcast index, so no text is shuffled and a passage
+in a third of all documents is no hot key. A benchmark too large for one index is cut into shards,
+and the corpus is read once for each.
 """
 
 import math
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tiermart.llm.blocks import with_computed
 from tiermart.llm.documents import IDENTITY, identity, readable
-from tiermart.llm.strings import Strings, Words, bounded_slices, byte_set, lists, mix, owners, ranges
+from tiermart.llm.strings import Strings, Words, bounded_slices, byte_set, lists, mix, ranges
 from tiermart.operators.frames import summarize, union_all
 from tiermart.operators.joins import lookup
 from tiermart.storage.scratch import materialize
@@ -87,7 +87,9 @@ class BenchmarkIndex:
         lengths = np.diff(words.offsets)
         windows = np.minimum(lengths, window)
         sizes = np.unique(windows[windows > 0]).tolist()
-        self._prints = [self._fingerprints(size, np.where(windows == size, lengths, 0)) for size in sizes]
+        self._prints = [
+            self._fingerprints(size, np.where(windows == size, lengths, 0)) for size in sizes
+        ]
 
     def search(self, texts: pa.Array) -> tuple[np.ndarray, pa.ListArray, pa.ListArray]:
         """For each text, its number of words, the items that occur in it, and the spans hit."""

@@ -167,13 +167,12 @@ def train_language_model(
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("segment")))
     room = max(1, min(symbols_per_language, total_symbols // len(sizes)) // SEGMENT)
     references = pieces.withColumn("rank", rank).where(F.col("rank") <= room).groupBy("lang")
-    built = references.applyInArrow(_parser, "lang string, columns binary, table binary, bits double")
-    return LanguageModel(
-        {
-            lang: CrossParser(np.frombuffer(columns, np.uint8), np.frombuffer(table, np.int32), bits)
-            for lang, columns, table, bits in sorted(built.collect())
-        }
-    )
+    schema = "lang string, columns binary, table binary, bits double"
+    parsers = {
+        lang: CrossParser(np.frombuffer(columns, np.uint8), np.frombuffer(table, np.int32), bits)
+        for lang, columns, table, bits in sorted(references.applyInArrow(_parser, schema).collect())
+    }
+    return LanguageModel(parsers)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_column="text") -> DataFrame:

@@ -2,7 +2,7 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers that pass their checks are the seeds.
 The one or two words before them are lexical patterns. Patterns and the distinct identifiers that
-follow them form a graph, which is scored in turns: a pattern by the identifiers that it leads to, an
+follow them form a graph, which is scored in turns: a pattern by the identifiers it leads to, an
 identifier by its best pattern. So a trusted pattern discovers identifiers of forms that no
 expression lists, and those can make further patterns trusted (Agichtein and Gravano, 2000).
 
@@ -105,7 +105,7 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     A span has its `kind`, its `start` and `end` in code points with the end excluded, and a
     `confidence`, which is 1 for seeds. Spans are ordered by start and then as in `KINDS`. Seeds are
     the leftmost matches of each kind that do not overlap each other, less those that fail their
-    check. A discovered identifier is marked wherever it occurs, and overlaps no match of a seed kind.
+    check. A discovered identifier is marked wherever it occurs outside a match of a seed kind.
 
     A null or empty text has no spans, and a long one is searched whole. A null ID is an ID like any
     other, and rows that repeat both ID and text are reported once. An empty table gives no rows,
@@ -178,9 +178,10 @@ def find_mentions(docs: DataFrame) -> DataFrame:
 def pattern_graph(
     docs: DataFrame, mentions: DataFrame, bootstrap: Bootstrap, store: Callable
 ) -> DataFrame:
-    """The edges (`pattern`, `instance`, `passed`) of the patterns that are frequent and specific."""
+    """The edges (`pattern`, `instance`, `passed`) of all frequent and specific patterns."""
     followed = mentions.select(F.explode("patterns").alias("pattern"), "instance", "passed")
-    edges = store(summarize(followed, ["pattern", "instance"], passed="max(passed)", uses="count(*)"))
+    edges = summarize(followed, ["pattern", "instance"], passed="max(passed)", uses="count(*)")
+    edges = store(edges)
     patterns = summarize(edges, ["pattern"], instances="count(*)", uses="sum(uses)")
     patterns = store(patterns.where(F.col("instances") >= bootstrap.min_support))
 
@@ -196,7 +197,7 @@ def pattern_graph(
 
 
 def score_graph(graph: DataFrame, bootstrap: Bootstrap, store: Callable) -> DataFrame:
-    """Each `instance` that trusted patterns discover, with the confidence of the best as `score`."""
+    """Each `instance` that trusted patterns discover, with their best confidence as `score`."""
     open_edges = graph.where("passed IS NULL")
     scored, known = graph.withColumn("score", F.lit(0.0)), 0
     discovered = scored.select("instance", "score").where("false")

@@ -1,7 +1,7 @@
 """Cutting texts where no token can span the cut, so that each piece is encoded only once.
 
-A pre-token here is a word together with the white space before it. Most of a corpus is a few hundred
-thousand of them over and over, and looking one up is far cheaper than running a tokenizer on it.
+A pre-token here is a word together with the white space before it. Most of a corpus is the same
+few over and over, and looking one up is far cheaper than running a tokenizer on it.
 """
 
 import os

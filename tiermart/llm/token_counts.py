@@ -2,7 +2,7 @@
 
 The first tier is a compact hash table with the token count of the most frequent pre-tokens, which
 is built once and broadcast. What it misses goes to a cache in each worker, and only what that has
-not seen to the tokenizer. No pre-token is ever shuffled. The tiers change the speed, not the counts.
+not seen to the tokenizer. No pre-token is shuffled. The tiers change the speed, not the counts.
 """
 
 from collections import Counter
