@@ -137,7 +137,7 @@ def test_files_of_any_size_are_hashed_through_sparks_file_systems(spark, setting
         "orders": b"",
         "sellers": b"\xef\xbb\xbfa,b,c,d",
         "customers": b"\xef\xbb\xbf\xff\n\n",
-        TWO_COLUMNS.name: b"x,y\r\n" + b"a," + b"b" * 90 + b"\r\n" + b'"100%",\n' * 400_000 + b"c,d",
+        TWO_COLUMNS.name: b"x,y\r\na,b\r\n" + b'"100%",\n' * 400_000 + b"c,d",
     }
     for name, content in contents.items():
         (tmp_path / f"{name}.csv").write_bytes(content)
@@ -155,7 +155,9 @@ def scanned(*chunks: bytes) -> list[tuple]:
 
 
 @search_settings(deadline=None)
-@given(st.lists(st.tuples(*[st.none() | st.text('",\r\n a\0é')] * 2, st.sampled_from(["\n", "\r\n"]))))
+@given(
+    st.lists(st.tuples(*[st.none() | st.text('",\r\n a\0é')] * 2, st.sampled_from(["\n", "\r\n"])))
+)
 def test_records_are_the_same_wherever_chunks_end(records):
     content = "x\n" + "".join(f"{as_field(a)},{as_field(b)}{ending}" for a, b, ending in records)
     lines = [line + b"\n" for line in content.encode().split(b"\n")[:-1]]
@@ -192,7 +194,9 @@ def test_broken_files_fail_alone_and_unusual_ones_load_unchanged(warehouse, tmp_
     (tmp_path / "products.csv" / "sound.csv").write_bytes(b"header\n1,2,3,4,5,6,7,8,9\n")
     (tmp_path / "products.csv" / "cut.csv").touch()
     extract(warehouse, str(tmp_path), "one")
-    assert load_bronze(warehouse).tables("failed") == ["customers", "geolocation", "orders", "products"]
+    assert load_bronze(warehouse).tables("failed") == [
+        "customers", "geolocation", "orders", "products"
+    ]
     stored = warehouse.snapshot(BRONZE, "one")
     assert set(warehouse.published(BRONZE, "one")) == {"sellers", TWO_COLUMNS.name}
     assert rows_of(stored["sellers"], "seller_state") == [(None,), ("",), ("RJ",), ("RJ",)]

@@ -30,7 +30,7 @@ def test_upsert_overwrites_listed_columns_and_keeps_the_others_even_if_null(spar
     assert rows_of(table.read()) == [(None, 2, 2), ("a", None, None), ("b", 3, 3)]
 
 
-def test_folded_upserts_combine_all_rows_of_a_key_without_reading_them(spark, tmp_path, monkeypatch):
+def test_folded_upserts_combine_a_keys_rows_without_reading_them(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(folded, "FAN_IN", 3)
     opened = []
 

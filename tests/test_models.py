@@ -175,8 +175,12 @@ def test_the_oldest_of_many_purchases_forms_and_triggers_a_rule(spark):
 
 def test_sales_of_three_years_ago_shape_the_forecast(spark):
     def forecast(old_sales: int) -> float:
-        days = [date(2024, 4, 1) - timedelta(weeks=week) for week in [*range(1, 157), *[156] * old_sales]]
-        orders = [shop_row("orders", order_id=str(n), order_purchase_timestamp=str(d)) for n, d in enumerate(days)]
+        ages = [*range(1, 157), *[156] * old_sales]
+        days = [date(2024, 4, 1) - timedelta(weeks=age) for age in ages]
+        orders = [
+            shop_row("orders", order_id=str(number), order_purchase_timestamp=str(day))
+            for number, day in enumerate(days)
+        ]
         items = [shop_row("order_items", order_id=str(n)) for n in range(len(days))]
         silver = ShopBronze(spark, orders=orders, order_items=items).clean()
         return category_demand(silver, date(2024, 4, 1), weeks=1).first().forecast_units

@@ -82,7 +82,8 @@ def test_a_month_of_the_fact_lies_in_few_files(spark, settings, warehouse):
     stored = warehouse.stage("gold", "fact_order_items", "one", rows).rows
     days = {"first": "min(order_purchase_date)", "last": "max(order_purchase_date)"}
     files = summarize(stored, ["_metadata.file_name"], **days)
-    assert files.count() == 8 and files.where("first < '2023-07-01' AND last >= '2023-06-01'").count() <= 2
+    assert files.count() == 8
+    assert files.where("first < '2023-07-01' AND last >= '2023-06-01'").count() <= 2
 
 
 def test_intermediate_tables_are_freed_and_no_other_folder_can_be(spark, tmp_path):

@@ -54,7 +54,9 @@ def test_freshness_and_durations(spark):
     )
     fresh = rows_of(health.table_freshness(events), "snapshot_id", "refusals_since", "age_hours")
     assert fresh == [("b", 2, 1.5)]
-    assert rows_of(health.load_durations(events)) == [("2024-01", "silver", "orders", 2, 120, 180, 3)]
+    assert rows_of(health.load_durations(events)) == [
+        ("2024-01", "silver", "orders", 2, 120, 180, 3)
+    ]
 
 
 def test_a_doubtful_file_taints_what_reads_it_until_it_changes(spark):
@@ -68,9 +70,13 @@ def test_a_doubtful_file_taints_what_reads_it_until_it_changes(spark):
         (22, "silver", "c", "orders", "loaded", 1),
     )
     delivered = [("a", "cut", 0), ("b", "cut", 10), ("c", "whole", 20)]
-    files = [(name, "orders.csv", digest, 1, 1, None, at(minute)) for name, digest, minute in delivered]
+    files = [
+        (name, "orders.csv", digest, 1, 1, None, at(minute)) for name, digest, minute in delivered
+    ]
     manifest = small_frame(spark, files, load_history.FILE_MANIFEST_SCHEMA)
-    tainted = health.tainted_loads(events, failed_checks(spark, ("bronze-a", "rows", None)), manifest)
+    tainted = health.tainted_loads(
+        events, failed_checks(spark, ("bronze-a", "rows", None)), manifest
+    )
     assert rows_of(tainted, "run_id", "table_name", "bronze_snapshot_id") == [
         ("gold-b", "dim_dates", "a"),
         ("silver-b", "orders", "a"),
@@ -78,11 +84,19 @@ def test_a_doubtful_file_taints_what_reads_it_until_it_changes(spark):
 
 
 def test_bad_rows_exceed_64_bits_and_ignore_malformed_details(spark):
-    events = load_events(spark, *((n, "gold", name, None, "ended", 0) for n, name in enumerate("ab")))
+    events = load_events(
+        spark, *((n, "gold", name, None, "ended", 0) for n, name in enumerate("ab"))
+    )
     huge = json.dumps({"violations": 2**63 - 1})
-    malformed = ['{"null_count":5},"x":1', '{"null_count":5},{}', '{"null_count":5}]', '[{"null_count":5}]']
-    results = [("gold-a", "huge", huge), ("gold-b", "huge", huge), *(("gold-a", t, t) for t in malformed)]
-    found = dict(rows_of(monthly_trend(failed_checks(spark, *results), events), "check_name", "bad_rows"))
+    malformed = [
+        '{"null_count":5},"x":1', '{"null_count":5},{}', '{"null_count":5}]', '[{"null_count":5}]'
+    ]
+    results = [
+        ("gold-a", "huge", huge), ("gold-b", "huge", huge), *(("gold-a", t, t) for t in malformed)
+    ]
+    found = dict(
+        rows_of(monthly_trend(failed_checks(spark, *results), events), "check_name", "bad_rows")
+    )
     assert found == {"huge": 2**64 - 2} | dict.fromkeys(malformed, 0)
 
 
@@ -93,7 +107,8 @@ def test_half_of_the_values_switching_to_cents_is_drift(spark, tmp_path):
         for minute, (version, values) in enumerate(versions.items())
         for value in values
     ]
-    small_frame(spark, rows, stored_schema(BRONZE, name)).write.parquet(f"{tmp_path}/raw_{name}.parquet")
+    payments = small_frame(spark, rows, stored_schema(BRONZE, name))
+    payments.write.parquet(f"{tmp_path}/raw_{name}.parquet")
     drift = plausibility.value_drift(RawTables(spark, str(tmp_path), [name]))
     assert rows_of(drift, "column_name", "stability_index", "has_shifted") == [
         ("payment_installments", 0, False),
@@ -102,19 +117,27 @@ def test_half_of_the_values_switching_to_cents_is_drift(spark, tmp_path):
 
 
 def test_misplaced_point_and_unusual_spelling(spark):
-    points = [["1", lat, "0", "x", "SP"] for lat in ("-10", "10.25", "10.75")] + [row("geolocation")]
+    points = [["1", lat, "0", "x", "SP"] for lat in ("-10", "10.25", "10.75")]
+    points.append(row("geolocation"))
     cities = ["sao paulo", "São  Paulo", "santos"]
-    shop = ShopBronze(spark, geolocation=points, sellers=[[city, "1", city, "SP"] for city in cities])
+    shop = ShopBronze(
+        spark, geolocation=points, sellers=[[city, "1", city, "SP"] for city in cities]
+    )
     misplaced = plausibility.misplaced_prefixes(shop.inputs["geolocation"].rows)
     assert rows_of(misplaced, "kept_lat", "suggested_lat", "agreeing_points", "offset_km") == [
         (-10, 10.5, 2, pytest.approx(20.5 * 111.195, abs=0.1))
     ]
-    assert rows_of(plausibility.city_spellings(shop.clean())) == [("SP", "São  Paulo", 1, "sao paulo", 2)]
+    assert rows_of(
+        plausibility.city_spellings(shop.clean())
+    ) == [("SP", "São  Paulo", 1, "sao paulo", 2)]
 
 
 def test_an_input_that_gold_lost_with_its_result_is_noticed(spark):
     silver = ShopBronze(spark).clean()
-    lost = {rules.FACT: ["price", "total_value"], "dim_products": ["product_width_cm", "product_volume_cm3"]}
+    lost = {
+        rules.FACT: ["price", "total_value"],
+        "dim_products": ["product_width_cm", "product_volume_cm3"],
+    }
     gold = {
         name: STAR_SCHEMA[name](silver).withColumns(dict.fromkeys(columns, F.lit(None)))
         for name, columns in lost.items()
@@ -128,7 +151,9 @@ def test_an_input_that_gold_lost_with_its_result_is_noticed(spark):
 
 def test_an_old_version_is_stamped_with_the_newest_snapshot_and_its_source(spark, small_dir):
     raw = RawTables(spark, small_dir)
-    stamps = lineage_stamp(spark, small_dir).select("_snapshot_id", "_source_table", "_run_id", "_inserted_at")
+    stamps = lineage_stamp(spark, small_dir).select(
+        "_snapshot_id", "_source_table", "_run_id", "_inserted_at"
+    )
     ((snapshot_id, source, run_id, loaded_at),) = stamps.distinct().collect()
     assert snapshot_id == raw.newest_snapshot() != raw.current_snapshot_id("geolocation")
     assert source == "bronze.geolocation" and run_id and loaded_at

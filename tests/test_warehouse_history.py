@@ -28,7 +28,10 @@ NOTHING = dict.fromkeys(SOURCE_TABLES)
 
 def ingest(warehouse, folder, snapshot_id, status="delivered", city="rio"):
     """Deliver and load just the orders and the sellers."""
-    tables = {"orders": [row("orders", order_status=status)], "sellers": [row("sellers", seller_city=city)]}
+    tables = {
+        "orders": [row("orders", order_status=status)],
+        "sellers": [row("sellers", seller_city=city)],
+    }
     extract(warehouse, deliver(folder / snapshot_id, **NOTHING | tables), snapshot_id)
     return load_bronze(warehouse)
 
@@ -49,7 +52,8 @@ def test_a_correction_keeps_its_place_and_reaches_the_snapshots_that_skipped_the
 ):
     def seen(snapshot_id):
         inputs = Warehouse(spark, warehouse.root).bronze_as_of(snapshot_id)
-        return inputs["orders"].rows.first().order_status, inputs["sellers"].rows.first().seller_city
+        order, seller = (inputs[name].rows.first() for name in ("orders", "sellers"))
+        return order.order_status, seller.seller_city
 
     ingest(warehouse, tmp_path, "A", "created")
     ingest(warehouse, tmp_path, "B", "shipped")
@@ -76,12 +80,12 @@ def test_reports_agree_with_the_runs_own_records(warehouse, tmp_path):
     counts = rows_of(deliveries.loaded_row_counts(events, files), "expected", "actual", "passed")
     assert counts == [(1, 1, True)] * 4 + [(1, 2, False)]
     loads = warehouse.ledger.table_loads(BRONZE)
-    assert rows_of(deliveries.with_changes(files).where("changed"), "run_id", "filename") == rows_of(
-        loads, "run_id", "table_name || '.csv'"
-    )
+    changed = rows_of(deliveries.with_changes(files).where("changed"), "run_id", "filename")
+    assert changed == rows_of(loads, "run_id", "table_name || '.csv'")
     edge = "run_id", "source_table", "effective_snapshot_id"
     recorded = rows_of(warehouse.ledger.lineage(), *edge)
-    assert rows_of(deliveries.lineage_edges(events, files), *edge) == recorded and len(recorded) == 10
+    assert rows_of(deliveries.lineage_edges(events, files), *edge) == recorded
+    assert len(recorded) == 10
     for snapshot_id, filename, effective, _ in deliveries.effective_snapshots(files).collect():
         assert warehouse.bronze_loads(snapshot_id)[filename[:-4]].snapshot_id == effective
 
@@ -119,7 +123,8 @@ def test_a_run_reads_no_more_of_the_ledger_after_fifty_runs_than_after_five(
 def test_a_torn_catalog_is_rebuilt_from_the_events(spark, warehouse, tmp_path):
     ingest(warehouse, tmp_path, "A")
     Path(warehouse.root, "ledger", BRONZE, "_catalog.json").write_text('{"commits": ')
-    assert Warehouse(spark, warehouse.root).ledger.catalog(BRONZE) == warehouse.ledger.catalog(BRONZE)
+    reopened = Warehouse(spark, warehouse.root)
+    assert reopened.ledger.catalog(BRONZE) == warehouse.ledger.catalog(BRONZE)
 
 
 def test_log_correction_and_expiry_of_three_deliveries(spark, warehouse, tmp_path, capsys):
@@ -161,7 +166,8 @@ def test_log_correction_and_expiry_of_three_deliveries(spark, warehouse, tmp_pat
     assert listed and all(map(Files(spark).exists, listed))
     expiry = expire_snapshots(warehouse)
     assert len(expiry.freed) == len(listed) and not any(map(Files(spark).exists, listed))
-    assert {(d.layer, d.action) for d in expiry.decisions if d.snapshot_id == "A"} == {(BRONZE, "pinned")}
+    of_oldest = {(d.layer, d.action) for d in expiry.decisions if d.snapshot_id == "A"}
+    assert of_oldest == {(BRONZE, "pinned")}
     assert rows_of(warehouse.table(BRONZE, "orders"), "_snapshot_id") == [("B",), ("C",)]
     assert rows_of(warehouse.table(SILVER, "customers"), "_snapshot_id") == [("B",), ("C",)]
     assert expire_snapshots(warehouse).freed == []

@@ -80,7 +80,7 @@ def _parser() -> argparse.ArgumentParser:
                 help="least number of zip prefixes per raw point",
             )
 
-    correct = subparsers.add_parser("correct", help="replace a bronze version and rebuild its readers")
+    correct = subparsers.add_parser("correct", help="replace a bronze version and rebuild from it")
     correct.add_argument("table", choices=list(SOURCE_TABLES))
     correct.add_argument("path", help="the corrected CSV file, or a folder of them")
     correct.add_argument("--snapshot-id", required=True, help="the version to replace")

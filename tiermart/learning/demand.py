@@ -21,8 +21,9 @@ def _market_forecast(past: DataFrame, first_week: date, weeks: int) -> list[floa
     There is one slope, and a level for each month of the year, so that a seasonal peak does not
     pass for growth. A month that has no past gets the mean level.
     """
-    calendar = past.selectExpr("explode(sequence(min(week), -1)) AS week").selectExpr("*", "0L AS units")
-    market = summarize(past.select("week", "units").unionByName(calendar), ["week"], units="sum(units)")
+    calendar = past.selectExpr("explode(sequence(min(week), -1)) AS week")
+    every_week = past.unionByName(calendar, allowMissingColumns=True)
+    market = summarize(every_week, ["week"], units="coalesce(sum(units), 0)")
     months = summarize(
         market,
         [f"month(date_add(DATE '{first_week}', 7 * week)) AS month"],

@@ -54,7 +54,8 @@ def predicted_freight(silver: Tables, cutoff: date) -> DataFrame:
         model = regression.fit(training.selectExpr("*", "1D AS weight"))
         weight = f"1 / (1 + pow((label - prediction) / {TYPICAL_MISS}, 2)) AS weight"
         for _ in range(REFITS):
-            model = regression.fit(model.transform(training).selectExpr("features", "label", weight))
+            weighted = model.transform(training).selectExpr("features", "label", weight)
+            model = regression.fit(weighted)
         scored = model.transform(scored)
         quote = f"sinh(greatest(least(prediction, {most}D), 0))"
     return scored.selectExpr(

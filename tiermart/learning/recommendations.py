@@ -1,6 +1,6 @@
 """Recommending products by the rule "people who bought this bought that at about the same time".
 
-A person's purchases are read as a sequence, the way words are in a text, and each is paired with its
+A person's purchases are read as a sequence, like the words of a text, and each is paired with its
 neighbours. So every purchase forms rules, and the pairs are a fixed multiple of the purchases even
 for a reseller who owns half the catalog. Every purchase also triggers rules: a person is in the
 *audience* of each product that they own, and in that of everyone, whose key is null.
@@ -46,7 +46,9 @@ def _memberships(owned: DataFrame) -> DataFrame:
 
 def _ranked_rules(owned: DataFrame, memberships: DataFrame) -> DataFrame:
     """Per audience, the products by `rank`. Their `score` is the share of it that bought them."""
-    sequences = with_previous(owned, _PERSON, _IN_TIME, "range_block", ["product_id"], NEIGHBOURHOOD)
+    sequences = with_previous(
+        owned, _PERSON, _IN_TIME, "range_block", ["product_id"], NEIGHBOURHOOD
+    )
     pairs = sequences.selectExpr("product_id AS later", "explode(previous.product_id) AS earlier")
     pairs = pairs.selectExpr(each_of("audience, product_id", ["earlier, later", "later, earlier"]))
     bought = pairs.unionByName(owned.select("product_id"), allowMissingColumns=True)
@@ -75,9 +77,10 @@ def recommend(purchases: DataFrame, places: int = 5) -> DataFrame:
     pages = f"sequence({_page('1')}, {_page(depth)})"
     salts = f"if(audience IS NULL AND page <= {SALTED_PAGES}, {SALTS}, 1)"
     requests = memberships.selectExpr("*", f"explode({pages}) AS page")
+    rules = _ranked_rules(owned, memberships)
     offers = lookup(
         requests.selectExpr("*", f"pmod(hash({_PERSON[0]}), {salts}) AS salt"),
-        _ranked_rules(owned, memberships).selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS salt"),
+        rules.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS salt"),
         ["audience", "page", "salt"],
         nulls_match=True,
     ).where(f"rank <= {depth}")

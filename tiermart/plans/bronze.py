@@ -66,7 +66,9 @@ def load_bronze(
         logger.warning("snapshot %s lacks %s", manifest.snapshot_id, ", ".join(missing))
     newest = warehouse.newest_snapshot()
     last_hashes = {name: load.file_hash for name, load in warehouse.bronze_loads(newest).items()}
-    unchanged = {n: file for n, file in manifest.tables.items() if file.file_hash == last_hashes.get(n)}
+    unchanged = {
+        n: file for n, file in manifest.tables.items() if file.file_hash == last_hashes.get(n)
+    }
 
     # Another attempt at the same delivery has nothing new to say about the files that it skips.
     noted = {} if manifest.snapshot_id == newest else unchanged
@@ -115,7 +117,8 @@ def import_history(warehouse: Warehouse, raw: RawTables) -> None:
     # The loads of two deliveries may have overlapped, so each one's inputs are stated outright.
     for snapshot_id in raw.snapshots:
         sources = {name: read.snapshot_id for name, read in raw.bronze_as_of(snapshot_id).items()}
-        warehouse.ledger.record(BRONZE, snapshot_id, None, [{"status": RESOLVED, "sources": sources}])
+        event = {"status": RESOLVED, "sources": sources}
+        warehouse.ledger.record(BRONZE, snapshot_id, None, [event])
 
 
 def _prepare_table(run: Run, manifest: Manifest, check_header: bool, name: str) -> TableLoad:

@@ -55,4 +55,5 @@ def correct_bronze(
 
 
 def _built_from(layer: str, sources: Sequence[str]) -> list[str]:
-    return [name for name, table in LAYER_TABLES[layer].items() if set(table.sources) & set(sources)]
+    tables = LAYER_TABLES[layer].values()
+    return [table.name for table in tables if set(table.sources) & set(sources)]

@@ -33,7 +33,8 @@ def build_gold(
         snapshot_id = latest_good_snapshot(warehouse, SILVER)
     if snapshot_id in warehouse.ledger.catalog(SILVER).expired:
         raise NoInputError(f"the silver tables of snapshot {snapshot_id} have expired")
-    return complete_gold(Run.start(warehouse, GOLD, snapshot_id, run_id), GOLD_TABLES, alert_handlers)
+    run = Run.start(warehouse, GOLD, snapshot_id, run_id)
+    return complete_gold(run, GOLD_TABLES, alert_handlers)
 
 
 def resume_gold(

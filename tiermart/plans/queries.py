@@ -123,7 +123,8 @@ def snapshot_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all three layers, expire their history, and count what is read before and after."""
     warehouse = imported_warehouse(RawTables(spark, data_dir))
     key = ["layer", "table_name", "snapshot_id"]
-    before = materialize(stored_rows(warehouse).selectExpr(*key, "row_count AS rows_before"), "rows")
+    before = stored_rows(warehouse).selectExpr(*key, "row_count AS rows_before")
+    before = materialize(before, "stored-rows")
     schema = "layer string, table_name string, snapshot_id string, action string"
     decisions = small_frame(spark, expire_snapshots(warehouse).decisions, schema)
     counted = decisions.join(before, key).join(stored_rows(warehouse), key, "left")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tiermart.functions.measures import money_total
 from tiermart.model import BRONZE, GOLD, LAYER_TABLES, SILVER
-from tiermart.operators.frames import small_frame, stacked, summarize, table_sizes, union_all
+from tiermart.operators.frames import small_frame, summarize, table_sizes, union_all
 from tiermart.plans.outcomes import RunSummary
 from tiermart.quality.checks import ERROR
 from tiermart.storage.logs import CHECK_FAILED, TABLE_LOAD
@@ -58,7 +58,8 @@ def load_report(log: DataFrame) -> DataFrame:
 
     `failed_checks` names the errors and lost casts, also those of checks across tables.
     """
-    counts = f"event = '{CHECK_FAILED}' AND (severity = '{ERROR}' OR startswith(check_name, 'cast_nulls_'))"
+    is_serious = f"severity = '{ERROR}' OR startswith(check_name, 'cast_nulls_')"
+    counts = f"event = '{CHECK_FAILED}' AND ({is_serious})"
     outcome = "struct(delivery, status, rows_inserted, duration_seconds, cause AS message)"
     loads = summarize(
         log.where("table_name IS NOT NULL"),
@@ -83,7 +84,9 @@ def content_report(warehouse: Warehouse, run: RunSummary) -> DataFrame:
 
     stored = union_all(starmap(measured, warehouse.snapshot(BRONZE, run.snapshot_id).items()))
     outcomes = [(name, load.status, load.message) for name, load in run.loads.items()]
-    loads = small_frame(warehouse.spark, outcomes, "table_name string, status string, message string")
+    loads = small_frame(
+        warehouse.spark, outcomes, "table_name string, status string, message string"
+    )
     return loads.join(stored, "table_name").selectExpr("* EXCEPT (message)", "message")
 
 
@@ -109,7 +112,7 @@ def stored_rows(warehouse: Warehouse, layers: Iterable[str] = (BRONZE, SILVER, G
 
 
 def correction_report(warehouse: Warehouse, runs: Iterable[RunSummary]) -> DataFrame:
-    """Each silver and gold table ever attempted: whether the `runs` rebuilt it, and what it holds."""
+    """Each silver and gold table attempted: whether the `runs` rebuilt it, and what it holds."""
     loads = warehouse.ledger.table_loads().where(F.col("layer").isin(SILVER, GOLD))
     loads = loads.withColumn("rebuilt", F.col("run_id").isin([run.run_id for run in runs]))
     key = ["layer", "table_name", "snapshot_id"]

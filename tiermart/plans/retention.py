@@ -29,7 +29,7 @@ class Expiry:
 
 
 def retained_snapshots(warehouse: Warehouse, keep: int = 1) -> set[str]:
-    """The `keep` newest snapshots, the newest whose silver run did not fail, and gold's fallback."""
+    """The `keep` newest snapshots, the newest whose silver did not fail, and gold's fallback."""
     if keep < 1:
         raise ValueError("the newest snapshot must be kept")
     order = list(warehouse.ledger.catalog(BRONZE).reads)
@@ -49,7 +49,7 @@ def expire_snapshots(warehouse: Warehouse, keep: int = 1) -> Expiry:
     retained, decisions = retained_snapshots(warehouse, keep), []
     for layer in LAYER_TABLES:
         catalog = warehouse.ledger.catalog(layer)
-        pinned = {load for snapshot in retained for load in catalog.reads.get(snapshot, {}).values()}
+        pinned = {load for kept in retained for load in catalog.reads.get(kept, {}).values()}
         for snapshot_id in list(catalog.attempted):
             own, reads = catalog.published.get(snapshot_id, {}), catalog.reads.get(snapshot_id, {})
             if snapshot_id in retained:
@@ -58,7 +58,8 @@ def expire_snapshots(warehouse: Warehouse, keep: int = 1) -> Expiry:
             tables = [name for name, load in own.items() if load not in pinned]
             inputs = [name for name, load in reads.items() if load not in pinned]
             for name in own:
-                decisions.append(Decision(layer, name, snapshot_id, EXPIRED if name in tables else PINNED))
+                action = EXPIRED if name in tables else PINNED
+                decisions.append(Decision(layer, name, snapshot_id, action))
             if tables or inputs:
                 event = {"status": EXPIRED, "tables": tables, "inputs": inputs}
                 warehouse.ledger.record(layer, snapshot_id, None, [event])

@@ -31,7 +31,7 @@ _COUNT_ROWS = Check("rows_inserted", CONSTRAINT, ROW_COUNT, verdict="true")
 class Run:
     """An open run. Get one from `Run.start` or `Run.resume`.
 
-    A correction redoes a part of a snapshot. It makes that neither the newest nor the last good one.
+    A correction redoes part of a snapshot, and makes it neither the newest nor the last good one.
     """
 
     def __init__(
@@ -58,7 +58,8 @@ class Run:
         unchanged: Mapping[str, DeliveredTable] | None = None,
     ) -> "Run":
         """Open a new run, noting a delivery's `unchanged` files. A given ID must not be in use."""
-        if run_id and any(run_id in warehouse.ledger.catalog(each).good_runs for each in LAYER_TABLES):
+        catalogs = map(warehouse.ledger.catalog, LAYER_TABLES)
+        if run_id and any(run_id in catalog.runs for catalog in catalogs):
             raise ValueError(f"run {run_id} exists already; resume it or choose another ID")
         run = cls(warehouse, layer, snapshot_id, run_id or str(uuid4()), is_correction)
         run._open({name: asdict(file) for name, file in (unchanged or {}).items()})
@@ -113,7 +114,7 @@ class Run:
         return TableLoad(table_name, LOADED, count.observed, folder=staged.folder, checks=results)
 
     def earlier_outcomes(self) -> dict[str, TableLoad]:
-        """By their basis, the last loads of other snapshots, as far as their rows are still there."""
+        """By their basis, the last loads of other snapshots, unless their rows have expired."""
         catalog = self.warehouse.ledger.catalog(self.layer)
         usable = {None, *catalog.folders_in_use()}
         return {
@@ -167,7 +168,8 @@ class Run:
         self._record({"status": ENDED, **verdict, "checks": [asdict(check) for check in checks]})
         self.warehouse.ledger.save_catalog(self.layer)
         self._log_failures(checks)
-        self._log(logging.INFO, logs.RUN_ENDED, f"run ended as {summary.status}", status=summary.status)
+        ending = f"run ended as {summary.status}"
+        self._log(logging.INFO, logs.RUN_ENDED, ending, status=summary.status)
         self.warehouse.log.flush()
         raise_alert(summary, alert_handlers)
         return summary

@@ -66,7 +66,7 @@ def read_csv_lines(
 
 
 def read_csv_snapshots(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read the subfolders `_snapshot_id=<id>` into a scratch table, failing at once on any fault."""
+    """Read the subfolders `_snapshot_id=<id>` into a scratch table, failing at once on a fault."""
     lines = whole_file_session(spark).read.schema(SNAPSHOT_LINES).text(folder, lineSep="\n")
     rows = parse_lines(lines, table, "_snapshot_id").drop("_source_file")
     path = f"{scratch_folder(spark, 'parsed')}/rows"
@@ -96,5 +96,6 @@ def _parsed(
 ) -> Iterator[pa.RecordBatch]:
     for facts, chunks in by_file(batches):
         for columns in RecordScanner(facts["_source_file"], len(names)).columns(chunks):
-            constants = [pa.repeat(facts[name], len(columns[0])).cast(pa.string()) for name in carry]
+            count = len(columns[0])
+            constants = [pa.repeat(facts[name], count).cast(pa.string()) for name in carry]
             yield pa.record_batch(columns + constants, names + carry)

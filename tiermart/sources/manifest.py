@@ -3,7 +3,7 @@
 import codecs
 import hashlib
 import json
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass
 
@@ -89,7 +89,7 @@ def describe_tables(
     names = {table: f"{table}.csv" for table in SOURCE_TABLES} | dict(file_names or {})
     paths = {table: f"{folder}/{names[table]}" for table in sorted(SOURCE_TABLES)}
     scans = {table: reader.text(path) for table, path in paths.items() if files.exists(path)}
-    file_counts = {table: count for table, scan in scans.items() if (count := len(scan.inputFiles()))}
+    file_counts = +Counter({table: len(scan.inputFiles()) for table, scan in scans.items()})
     if not file_counts:
         return {}
     lines = union_all(records.file_lines(scans[t], f"'{t}' AS table_name") for t in file_counts)
@@ -113,7 +113,8 @@ def _by_table(inspected: DataFrame, file_counts: Mapping[str, int]) -> DataFrame
     """The fields of each `DeliveredTable`. Files that were listed but gave no line are empty."""
 
     def own(values: Mapping[str, object]) -> str:
-        return f"map({', '.join(f'{name!r}, {value!r}' for name, value in values.items())})[table_name]"
+        entries = ", ".join(f"{name!r}, {value!r}" for name, value in values.items())
+        return f"map({entries})[table_name]"
 
     expected = own({name: ",".join(table.source_columns) for name, table in SOURCE_TABLES.items()})
     empty = f"int({own(file_counts)} - count(*))"

@@ -21,7 +21,7 @@ from tiermart.workers import prepare_workers
 MAX_RECORD_BYTES = 64 << 20
 
 _QUOTE, _COMMA, _CR, _LF = b'",\r\n'
-_UNSPLIT = dict.fromkeys(["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"], "4t")
+_UNSPLIT = {"spark.sql.files.maxPartitionBytes": "4t", "spark.sql.files.openCostInBytes": "4t"}
 
 
 class BrokenFileError(ValueError):
@@ -87,7 +87,8 @@ class RecordScanner:
         for chunk in chunks:
             content = self._unfinished + chunk
             data = np.frombuffer(content, np.uint8)
-            marks = np.flatnonzero((data == _QUOTE) | (data == _COMMA) | (data == _CR) | (data == _LF))
+            is_special = (data == _QUOTE) | (data == _COMMA) | (data == _CR) | (data == _LF)
+            marks = np.flatnonzero(is_special)
             quoted = np.logical_xor.accumulate(data[marks] == _QUOTE)
             record_ends = np.flatnonzero((data[marks] == _LF) & ~quoted)
             finished = record_ends[-1] + 1 if len(record_ends) else 0
@@ -111,11 +112,12 @@ class RecordScanner:
 
         opens_badly = quoted & ~np.isin(before, [_QUOTE, _COMMA, _LF])
         closes_badly = ~quoted & ~np.isin(after, [_QUOTE, _COMMA, _CR, _LF])
+        misshapen = record_ends[skipped:][widths[skipped:] != self._width]
         faults = {
             "is not valid UTF-8": _undecodable(data),
             "has an unmatched or misplaced quote": marks[is_quote & (opens_badly | closes_badly)],
             "has a carriage return outside quotes": marks[is_return & (after != _LF)],
-            f"does not have {self._width} fields": record_ends[skipped:][widths[skipped:] != self._width],
+            f"does not have {self._width} fields": misshapen,
         }
         if found := [(places[0], fault) for fault, places in faults.items() if len(places)]:
             place, fault = min(found)
@@ -126,13 +128,14 @@ class RecordScanner:
         inner = {"\r": kinds == _CR, "\n": kinds == _LF, "\r\n": (kinds == _CR) & (after == _LF)}
         self.breaks |= {text for text, places in inner.items() if (places & quoted).any()}
 
-        # Of the special bytes, a value keeps those inside quotes, and one quote of each doubled pair.
+        # Of the special bytes, a value keeps those inside quotes, and one of each two quotes.
         dropped = ~quoted | is_quote & (before != _QUOTE)
         offsets = np.append(0, (marks + 1 - np.cumsum(dropped))[ends_field])
         has_quotes = np.diff(np.cumsum(is_quote)[ends_field], prepend=0) > 0
         filled = np.packbits(has_quotes | (np.diff(offsets) > 0), bitorder="little")
         buffers = filled, offsets.astype(np.int32), np.delete(data, marks[dropped])
-        fields = pa.Array.from_buffers(pa.string(), len(offsets) - 1, list(map(pa.py_buffer, buffers)))
+        buffers = [pa.py_buffer(buffer) for buffer in buffers]
+        fields = pa.Array.from_buffers(pa.string(), len(offsets) - 1, buffers)
         if skipped:
             self.header, fields = fields[: widths[0]].to_pylist(), fields[widths[0] :]
         self.records += len(record_ends) - skipped
@@ -140,7 +143,8 @@ class RecordScanner:
 
     def _broken(self, ahead: int, fault: str) -> BrokenFileError:
         number = self.records + ahead + (self.header is not None)
-        return BrokenFileError(f"{self._name}: {f'record {number}' if number else 'header'} {fault}")
+        where = f"record {number}" if number else "the header"
+        return BrokenFileError(f"{self._name}: {where} {fault}")
 
 
 def _undecodable(data: np.ndarray) -> list[int]:

@@ -36,14 +36,15 @@ class Catalog:
 
     `published` has the load of each snapshot and table. In bronze, where a snapshot only holds the
     files that changed, `reads` has the loads that it resolves to, with the snapshots in order of
-    delivery. `good_runs` has every run in order of its start, with its snapshot if it built all of
-    that without a failure. `audited` has the last event of each table that states its basis.
+    delivery. `runs` has every run in order of its start, with its snapshot if it built all of
+    that without a failure. `attempted` and `expired` name snapshots that had a run, and that lost
+    tables or inputs to retention. `audited` has the last event of each table that states its basis.
     """
 
     commits: int = 0
     published: BySnapshot = field(default_factory=dict)
     reads: BySnapshot = field(default_factory=dict)
-    good_runs: dict[str, str | None] = field(default_factory=dict)
+    runs: dict[str, str | None] = field(default_factory=dict)
     attempted: list[str] = field(default_factory=list)
     expired: list[str] = field(default_factory=list)
     audited: dict[str, dict] = field(default_factory=dict)
@@ -65,7 +66,7 @@ class Catalog:
     @property
     def good_snapshots(self) -> list[str]:
         """The snapshots of the runs without a failure, in the order in which those started."""
-        return [snapshot_id for snapshot_id in self.good_runs.values() if snapshot_id is not None]
+        return [snapshot_id for snapshot_id in self.runs.values() if snapshot_id is not None]
 
     def folders_in_use(self) -> set[str]:
         snapshots = (*self.published.values(), *self.reads.values())
@@ -78,7 +79,7 @@ class Catalog:
         if status == STARTED:
             self._start(event)
         elif status == ENDED and event["outcome"] != FAILED and not event["is_correction"]:
-            self.good_runs[event["run_id"]] = snapshot_id
+            self.runs[event["run_id"]] = snapshot_id
         elif status == LOADED and event["folder"]:
             self._publish(event)
         elif status == RESOLVED:
@@ -89,7 +90,7 @@ class Catalog:
 
     def _start(self, event: Mapping) -> None:
         snapshot_id = event["snapshot_id"]
-        self.good_runs[event["run_id"]] = None
+        self.runs[event["run_id"]] = None
         if snapshot_id not in self.attempted:
             self.attempted.append(snapshot_id)
         if not event["is_correction"] and snapshot_id in self.expired:

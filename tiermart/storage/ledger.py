@@ -16,12 +16,12 @@ from tiermart.operators.picks import last_per_key
 from tiermart.storage.catalog import ENDED, LOADED, Catalog
 from tiermart.storage.files import Files
 
-_FILE = "struct<filename string, file_hash string, size_bytes bigint, header string, row_count bigint>"
+_FILE = "filename string, file_hash string, size_bytes bigint, header string, row_count bigint"
 EVENT_SCHEMA = f"""
     event_id bigint, event_time timestamp, run_id string, snapshot_id string, layer string,
     table_name string, status string, is_correction boolean, outcome string, message string,
     rows_inserted bigint, rows_deleted bigint, duration_seconds double, folder string,
-    sources map<string, string>, file {_FILE}, unchanged map<string, {_FILE}>,
+    sources map<string, string>, file struct<{_FILE}>, unchanged map<string, struct<{_FILE}>>,
     checks array<struct<
         table_name string, check_name string, severity string, passed boolean, details string>>
 """

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tiermart.operators.frames import small_frame
 from tiermart.storage.files import Files
 
-RUN_STARTED, RUN_ENDED, TABLE_LOAD, CHECK_FAILED = "run_started", "run_ended", "load", "check_failed"
+RUN_STARTED, RUN_ENDED = "run_started", "run_ended"
+TABLE_LOAD, CHECK_FAILED = "table_load", "check_failed"
 
 # `delivery` is the newest delivery at the time, which gold does not build if its silver failed.
 LOG_SCHEMA = """
@@ -48,7 +49,8 @@ class StoredLog(logging.Handler):
 
     def write(self, logger: logging.Logger, level: int, message: str, **fields: object) -> None:
         """Store a record whatever its level, and pass it to `logger` if that wants it."""
-        record = logger.makeRecord(logger.name, level, "", 0, message, (), None, extra={"fields": fields})
+        record = logger.makeRecord(logger.name, level, "", 0, message, (), None)
+        record.fields = fields
         self.handle(record)
         if logger.isEnabledFor(level):
             logger.handle(record)

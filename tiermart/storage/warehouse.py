@@ -75,7 +75,8 @@ class Warehouse:
 
     def table(self, layer: str, name: str) -> DataFrame:
         """The rows of all snapshots of one table, told apart by `_snapshot_id`."""
-        return union_all(self._scan(layer, name, load) for load in self._loads(layer, name) or [None])
+        loads = self._loads(layer, name) or [None]
+        return union_all(self._scan(layer, name, load) for load in loads)
 
     def latest(self, layer: str, name: str) -> DataFrame:
         """The rows that were last published for a table, whichever snapshot they belong to."""
@@ -137,7 +138,8 @@ class Warehouse:
 
         Ask while no run is active, or its staged rows are listed too.
         """
-        return self._unused(self._files.glob(f"{self.root}/{{{','.join(LAYER_TABLES)}}}/*/snapshot=*/*"))
+        layers = ",".join(LAYER_TABLES)
+        return self._unused(self._files.glob(f"{self.root}/{{{layers}}}/*/snapshot=*/*"))
 
     def free_unused_folders(self) -> list[str]:
         """Remove and return those of the `unused_folders` that this object wrote itself."""
@@ -147,7 +149,8 @@ class Warehouse:
         return unused
 
     def _unused(self, paths: list[str]) -> list[str]:
-        in_use = set().union(*(self.ledger.catalog(layer).folders_in_use() for layer in LAYER_TABLES))
+        catalogs = map(self.ledger.catalog, LAYER_TABLES)
+        in_use = {folder for catalog in catalogs for folder in catalog.folders_in_use()}
         return [path for path in paths if "/".join(path.split("/")[-4:]) not in in_use]
 
     def _loads(self, layer: str, name: str) -> list[Published]:

@@ -45,7 +45,8 @@ def lineage_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver geolocation as a run stamps it: with the target snapshot, even if it is older."""
     raw = RawTables(spark, data_dir)
     points = silver_candidate("geolocation", raw.current_tables()).drop("_unreadable")
-    return stamp(points, raw.newest_snapshot(), str(uuid4()), datetime.now(UTC), "bronze.geolocation")
+    run_id, now = str(uuid4()), datetime.now(UTC)
+    return stamp(points, raw.newest_snapshot(), run_id, now, source_table="bronze.geolocation")
 
 
 def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,4 +19,5 @@ def stamp(
     """
     stamps = {"_snapshot_id": F.lit(snapshot_id).cast("string"), "_run_id": F.lit(run_id)}
     optional = {"_inserted_at": loaded_at, "_source_table": source_table}
-    return rows.withColumns(stamps | {name: F.lit(value) for name, value in optional.items() if value})
+    stamps |= {name: F.lit(value) for name, value in optional.items() if value}
+    return rows.withColumns(stamps)
