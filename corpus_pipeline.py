@@ -11,19 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiermart.llm import byte_bpe
-from tiermart.llm.decontamination import find_contamination
-from tiermart.llm.documents import readable, survivors, without
+from tiermart.llm.decontamination import without_contaminated
+from tiermart.llm.documents import readable, survivors
 from tiermart.llm.exact_dedup import exact_duplicates
 from tiermart.llm.queries import byte_vocabulary, read_table, training_labels
 from tiermart.llm.simhash import near_duplicates
-from tiermart.llm.toxicity import judge_toxicity
+from tiermart.llm.toxicity import without_toxic
 from tiermart.storage.scratch import brief_tables, materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose toxicity reaches the threshold of their language."""
-    judged = judge_toxicity(docs, training_labels(spark, sf_dir, "toxic"))
-    return without(docs, judged.where("rejected"))
+    return without_toxic(docs, training_labels(spark, sf_dir, "toxic"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +37,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that share ten words in a row with a benchmark item, or a shorter item."""
-    found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return without(docs, found.where("n_hit > 0"))
+    return without_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, in_order, prose
 from tests.support import final_plan
 from tiermart.llm import queries
-from tiermart.llm.decontamination import BenchmarkIndex, find_contamination
+from tiermart.llm.decontamination import BenchmarkIndex, find_contamination, without_contaminated
 from tiermart.operators.frames import small_frame
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -72,7 +72,7 @@ def test_no_shared_window_is_missed_or_imagined(window):
         assert list(zip(words, found.to_pylist(), spans)) == list(expected)
 
 
-@pytest.mark.parametrize(("items", "shard_bytes"), [(ITEMS, 10**6), (ITEMS, 150), ([], 10**6)])
+@pytest.mark.parametrize(("items", "shard_bytes"), [(ITEMS, 10**6), (ITEMS, 300), ([], 10**6)])
 def test_odd_rows_in_one_shard_or_several(spark, odd_docs, items, shard_bytes):
     benchmark = small_frame(spark, items, "item_id long, text string")
     rows = find_contamination(odd_docs, benchmark, shard_bytes=shard_bytes).collect()
@@ -81,6 +81,10 @@ def test_odd_rows_in_one_shard_or_several(spark, odd_docs, items, shard_bytes):
     assert in_order(found) == in_order((doc_id, *search(text)) for doc_id, text in ODD_ROWS)
     assert all(row.n_hit == sum(span[1] - span[0] for span in row.spans) for row in rows)
 
+    clean = without_contaminated(odd_docs, benchmark, shard_bytes=shard_bytes)
+    expected = [row for row in ODD_ROWS if not search(row[1])[2]]
+    assert in_order(clean.select("doc_id", "text").collect()) == in_order(expected)
+
 
 def test_no_documents(spark, no_docs):
     benchmark = documents(spark, ITEMS).withColumnRenamed("doc_id", "item_id")

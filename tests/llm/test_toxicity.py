@@ -4,9 +4,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
+from tests.support import final_plan
 from tiermart.llm import convnet, queries
-from tiermart.llm.toxicity import calibrate_thresholds, judge_toxicity, train_toxicity_model
+from tiermart.llm.toxicity import (
+    calibrate_thresholds,
+    judge_toxicity,
+    train_toxicity_model,
+    without_toxic,
+)
 from tiermart.operators.frames import small_frame
 
 # "grumpkin" is an insult made up for the tests.
@@ -58,6 +64,11 @@ def test_odd_rows(spark):
     assert len(rows) == len(ODD_ROWS) + len(LESSONS) and all(0 <= row.score <= 1 for row in rows)
     assert {row.doc_id for row in rows if row.rejected} == {row[0] for row in LESSONS if row[2]}
 
+    clean = without_toxic(docs, labels_of(spark, given))
+    assert clean.dtypes == docs.dtypes and final_plan(clean).count("ArrowEvalPython") == 1
+    expected = [(row.doc_id,) for row in rows if not row.rejected]
+    assert in_order(clean.select("doc_id").collect()) == in_order(expected)
+
 
 def test_nothing_is_rejected_without_toxic_examples(spark, odd_docs, no_docs):
     assert judge_toxicity(odd_docs, labels_of(spark, [])).where("rejected").collect() == []

@@ -5,7 +5,7 @@ from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,21 +17,20 @@ from tiermart.workers import prepare_workers
 BLOCK_SIZE = 1 << 20
 
 
-def with_computed(
-    rows: DataFrame,
+def computed(
+    spark: SparkSession,
     source: Column,
     compute: Callable[[pa.Array], Sequence],
     columns: str,
     block_size: int = BLOCK_SIZE,
-) -> DataFrame:
-    """Add the `columns`, given as DDL, that `compute` derives from blocks of `source`.
+) -> Column:
+    """A struct of the `columns`, given as DDL, that `compute` derives from blocks of `source`.
 
     `source` holds texts or lists and no nulls. A block is a run of whole values with at most
     `block_size` bytes or elements, or one longer value. `compute` returns an array for each
     column. It is broadcast with the model that it belongs to, so a worker loads that once for all
-    its tasks. Only `source` crosses into Python. Columns of the same names are replaced.
+    its tasks. Only `source` crosses into Python.
     """
-    spark = rows.sparkSession
     prepare_workers(spark)
     shared = spark.sparkContext.broadcast(compute)
     struct = StructType.fromDDL(columns)
@@ -46,6 +45,18 @@ def with_computed(
                 arrays = [pa.array(values).cast(field.type) for values, field in results]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
 
-    holder = f"_{uuid4().hex}"
-    computed = rows.withColumn(holder, in_blocks(source))
-    return computed.withColumns({name: F.col(holder)[name] for name in struct.names}).drop(holder)
+    return in_blocks(source)
+
+
+def with_computed(
+    rows: DataFrame,
+    source: Column,
+    compute: Callable[[pa.Array], Sequence],
+    columns: str,
+    block_size: int = BLOCK_SIZE,
+) -> DataFrame:
+    """Add the `computed` columns to the rows, in place of any with the same names."""
+    holder, names = f"_{uuid4().hex}", StructType.fromDDL(columns).names
+    results = computed(rows.sparkSession, source, compute, columns, block_size)
+    fields = {name: F.col(holder)[name] for name in names}
+    return rows.withColumn(holder, results).withColumns(fields).drop(holder)

@@ -18,11 +18,11 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiermart.llm.blocks import with_computed
-from tiermart.llm.documents import IDENTITY, identity, readable
+from tiermart.llm.blocks import computed
+from tiermart.llm.documents import IDENTITY, identity, readable, without
 from tiermart.llm.strings import Strings, Words, bounded_slices, byte_set, lists, mix, ranges
 from tiermart.operators.frames import summarize, union_all
 from tiermart.operators.joins import lookup
@@ -176,11 +176,10 @@ def find_contamination(
     one ID are listed once. Repeated rows get equal results, either table may be empty, and other
     columns are ignored.
     """
-    texts = docs.select(*identity(), "text")
 
     def searched(shard: DataFrame) -> DataFrame:
-        index = BenchmarkIndex(*(part.combine_chunks() for part in shard.toArrow()), window)
-        return with_computed(texts, readable("text"), index.search, _RESULT).drop("text")
+        found = _search(shard, window).alias("found")
+        return docs.select(*identity(), found).select(*IDENTITY, "found.*")
 
     *earlier, last = _shards(benchmark, shard_bytes)
     hits = [materialize(searched(shard).where("size(spans) > 0"), "hits") for shard in earlier]
@@ -194,6 +193,27 @@ def find_contamination(
     )
 
 
+def without_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, shard_bytes: int = 16 << 20
+) -> DataFrame:
+    """The rows of `docs`, unchanged, in which `find_contamination` hits no word.
+
+    With a benchmark of one shard this is a plain filter, and no document moves.
+    """
+    *earlier, last = _shards(benchmark, shard_bytes)
+    hits = [
+        materialize(docs.where(F.size(_search(shard, window).spans) > 0).select(identity()), "hits")
+        for shard in earlier
+    ]
+    clean = docs.where(F.size(_search(last, window).spans) == 0)
+    return without(clean, union_all(hits)) if hits else clean
+
+
+def _search(shard: DataFrame, window: int) -> Column:
+    index = BenchmarkIndex(*(part.combine_chunks() for part in shard.toArrow()), window)
+    return computed(shard.sparkSession, readable("text"), index.search, _RESULT)
+
+
 def _shards(benchmark: DataFrame, shard_bytes: int) -> list[DataFrame]:
     """Parts of the benchmark, each measured to hold at most `shard_bytes` and one more item."""
     items = benchmark.select(F.col("item_id").cast("string"), readable("text").alias("text"))

@@ -7,10 +7,10 @@ others, so the threshold at which a document is rejected is calibrated by langua
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiermart.llm.blocks import with_computed
+from tiermart.llm.blocks import computed, with_computed
 from tiermart.llm.convnet import BUCKETS_PER_WORD, ConvNet, HashedTexts, train
 from tiermart.llm.documents import identity, labelled_sample, readable, usable_labels
 from tiermart.llm.strings import Strings
@@ -60,7 +60,7 @@ def score_toxicity(docs: DataFrame, model: ConvNet, text_column: str = "text") -
     Null and empty texts score like one of unknown words, and every word of a long text is read.
     Repeated rows get equal scores, and other columns pass through unless they are named `score`.
     """
-    return with_computed(docs, readable(text_column), model.score, "score double", 1 << 18)
+    return docs.withColumn("score", _score(docs.sparkSession, model, text_column))
 
 
 def calibrate_thresholds(
@@ -98,15 +98,33 @@ def judge_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     model = train_toxicity_model(docs, labels)
     scored = score_toxicity(docs.select(*identity(), "lang", "text"), model).drop("text")
     scored = materialize(scored, "toxicity")
-    thresholds = broadcast_if_small(materialize(calibrate_thresholds(scored, labels), "thresholds"))
-    threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
-    return lookup(scored, thresholds, ["lang"], "left").select(
-        "doc_id",
-        "text_hash",
-        "score",
-        threshold.alias("threshold"),
-        (F.col("score") >= threshold).alias("rejected"),
-    )
+    judged, threshold = _with_thresholds(scored, calibrate_thresholds(scored, labels))
+    rejected = (F.col("score") >= threshold).alias("rejected")
+    return judged.select("doc_id", "text_hash", "score", threshold.alias("threshold"), rejected)
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of `docs`, unchanged, that `judge_toxicity` does not reject.
+
+    The labelled documents are scored first, for the thresholds. The rest is then a plain filter.
+    """
+    model = train_toxicity_model(docs, labels)
+    ids = materialize(usable_labels(labels).select("doc_id"), "labelled")
+    labelled = docs.select("doc_id", "lang", "text").join(broadcast_if_small(ids), "doc_id", "semi")
+    thresholds = calibrate_thresholds(score_toxicity(labelled, model), labels)
+    judged, threshold = _with_thresholds(docs.alias("docs"), thresholds)
+    return judged.where(_score(docs.sparkSession, model, "text") < threshold).select("docs.*")
+
+
+def _score(spark: SparkSession, model: ConvNet, text_column: str) -> Column:
+    return computed(spark, readable(text_column), model.score, "score double", 1 << 18).score
+
+
+def _with_thresholds(rows: DataFrame, thresholds: DataFrame) -> tuple[DataFrame, Column]:
+    """The rows joined to the thresholds of their languages, and the one that holds for each."""
+    stored = broadcast_if_small(materialize(thresholds, "thresholds"))
+    joined = rows.join(stored, rows["lang"] == stored["lang"], "left")
+    return joined, F.coalesce(stored["threshold"], F.lit(DEFAULT_THRESHOLD))
 
 
 def _buckets(texts: pa.Array) -> tuple[pa.Array]:
