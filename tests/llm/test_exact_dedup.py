@@ -48,7 +48,8 @@ def test_only_overfull_buckets_split():
     assert Directory.grown(np.ones(8, int), capacity=8).locate(np.uint64([2**64 - 1])) == [0]
 
 
-def test_copies_merge_before_they_travel_and_single_texts_stay_behind(spark, tmp_path):
+def test_copies_merge_before_they_travel_and_single_texts_stay_behind(spark, settings, tmp_path):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
     rows = [(n, prose(n if n % 3 else 0, 20)) for n in range(900)]
     write_index(documents(spark, rows), str(tmp_path), bucket_bytes=20_000)
     records = spark.read.parquet(f"{tmp_path}/records")

@@ -8,15 +8,15 @@ chains texts with equal keys and compares their bytes: equal hashes alone never
 The index is three Parquet tables in one folder:
 
 - `directory`: the `bucket` of each key `prefix`.
-- `records`: a row per document. Copies within a batch are merged before they are written, and point
-  to one `head` record, so a text that fills a third of the corpus reaches its owner once per batch.
+- `records`: a row per document. The task that reads copies merges them and points them to one
+  `head` record, so a text that fills a third of the corpus reaches its owner about once per task.
   A head holds its text only if the key may occur twice; most texts are never moved.
 - `buckets`: for each head, the size and the keeper of its whole group.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from hashlib import sha256
@@ -40,8 +40,10 @@ from tiermart.storage.scratch import brief_folder, brief_tables, materialize, wr
 MAX_DEPTH = 23
 # The filter of repeated keys only saves traffic, so it may fill up without harm.
 MAX_FILTER_BYTES = 128 << 20
-# What an owner needs for a key besides its text.
+# What a task needs for an entry besides its text.
 ENTRY_BYTES = 400
+# A reading task writes out its records and starts afresh once it holds this much.
+MERGE_BYTES = 64 << 20
 
 _GROUP = [("keep_id", pa.int64()), ("keep_hash", pa.int64()), ("group_size", pa.int64())]
 _BUCKETS = pa.schema([("bucket", pa.int32()), ("key", pa.int64()), ("head", pa.int64()), *_GROUP])
@@ -99,19 +101,37 @@ class _Group:
 
 
 class _Chains:
-    """Groups of equal texts, in a chain for each key."""
+    """Groups of equal texts in a chain for each key, and the batches of rows that joined them."""
 
     def __init__(self):
         self._chains: dict[int, list[_Group]] = defaultdict(list)
-
-    def add(self, key, text, record, doc_id, text_hash, copies=1) -> _Group:
+        self._batches: list[tuple[dict, list[_Group]]] = []
+        self.bytes_held = 0
+
+    def add(self, columns: dict, entries: Iterable[tuple]) -> None:
+        """Take a batch. Each row has a key, a text, its record, a keeper's identity and a count."""
+        self._batches.append((columns, [self._group_of(*entry) for entry in entries]))
+
+    def drain(self) -> Iterator[tuple[dict, list[_Group]]]:
+        """Give back each batch with its rows' groups, also as columns, and forget them all."""
+        for columns, groups in self._batches:
+            columns["keep_id"] = [group.keep_id for group in groups]
+            columns["keep_hash"] = [group.keep_hash for group in groups]
+            columns["group_size"] = [group.size for group in groups]
+            yield columns, groups
+        self._chains.clear()
+        self._batches, self.bytes_held = [], 0
+
+    def _group_of(self, key, text, record, doc_id, text_hash, copies=1) -> _Group:
         chain = self._chains[key]
         group = next((group for group in chain if group.text == text), None)
         if group is None:
             chain.append(group := _Group(text, record, doc_id, text_hash))
+            self.bytes_held += len(text or b"")
         elif _rank(doc_id, text_hash) > _rank(group.keep_id, group.keep_hash):
             group.keep_id, group.keep_hash = doc_id, text_hash
         group.size += copies
+        self.bytes_held += ENTRY_BYTES
         return group
 
 
@@ -158,7 +178,7 @@ def write_index(
 
 
 def read_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """The result of `exact_duplicates` from an index. A head has at most a batch of records."""
+    """The result of `exact_duplicates` from an index. No head has many records."""
     records = spark.read.parquet(f"{folder}/records")
     records = records.select("doc_id", "text_hash", "text_sha256", "head")
     return records.join(spark.read.parquet(f"{folder}/buckets"), "head").selectExpr(
@@ -193,41 +213,39 @@ def _keys(key_bits: int, texts: pa.Array) -> tuple[np.ndarray]:
     return (_normalised(texts, key_bits)[1].view(np.int64),)
 
 
-def _group_columns(groups: list[_Group]) -> dict[str, list]:
-    return {
-        "keep_id": [group.keep_id for group in groups],
-        "keep_hash": [group.keep_hash for group in groups],
-        "group_size": [group.size for group in groups],
-    }
-
-
 def _records(
     index: Broadcast, key_bits: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    directory, screen = index.value
+    (directory, screen), chains = index.value, _Chains()
+
+    def merged() -> Iterator[pa.RecordBatch]:
+        for columns, groups in chains.drain():
+            rows = zip(columns["record"], groups)
+            columns["text"] = [group.text if group.head == own else None for own, group in rows]
+            columns["head"] = [group.head for group in groups]
+            yield pa.record_batch(columns, schema=_RECORDS)
+
     for batch in batches:
         texts, keys = _normalised(batch["text"], key_bits)
-        names = {name: batch[name].to_pylist() for name in ("record", "doc_id", "text_hash")}
-        groups = list(map(_Chains().add, keys.tolist(), texts, *names.values()))
-        heads = np.array([group.head for group in groups])
-        travels = screen.claims(keys) & (heads == names["record"])
+        names = batch.select(["record", "doc_id", "text_hash"]).to_pydict()
+        compared = (text if needed else None for text, needed in zip(texts, screen.claims(keys)))
         columns = {
             "text_sha256": [sha256(text).hexdigest() for text in texts],
-            "text": [text if needed else None for text, needed in zip(texts, travels)],
             "bucket": directory.locate(keys),
             "key": keys.view(np.int64),
-            "head": heads,
         }
-        yield pa.record_batch(names | columns | _group_columns(groups), schema=_RECORDS)
+        chains.add(names | columns, zip(keys.tolist(), compared, *names.values()))
+        if chains.bytes_held > MERGE_BYTES:
+            yield from merged()
+    yield from merged()
 
 
 def _own_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge the heads of one key range. They stream by, and only distinct texts are held."""
-    chains, seen = _Chains(), []
+    chains = _Chains()
     for batch in batches:
-        fields = batch.select(["key", "text", "head", "keep_id", "keep_hash", "group_size"])
-        groups = list(map(chains.add, *fields.to_pydict().values()))
-        places = {name: batch[name].to_numpy().copy() for name in ("bucket", "key", "head")}
-        seen.append((places, groups))
-    for places, groups in seen:
-        yield pa.record_batch(places | _group_columns(groups), schema=_BUCKETS)
+        entries = batch.select(["key", "text", "head", "keep_id", "keep_hash", "group_size"])
+        places = batch.select(["bucket", "key", "head"])
+        chains.add(places.to_pydict(), zip(*entries.to_pydict().values()))
+    for columns, _ in chains.drain():
+        yield pa.record_batch(columns, schema=_BUCKETS)
