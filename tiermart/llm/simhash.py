@@ -5,10 +5,10 @@ bands, two fingerprints within the radius agree on all bands but that many (Mank
 Each choice of agreeing bands and their value is a cell, and a query only needs the trees of its own
 cells. That keeps the search exact without sending every query to every tree.
 
-Cells are packed into shards of bounded size, and a crowded cell is spread over several. The shard
-trees are built in tasks and stored. They are broadcast if they measure small, and otherwise copied
-by a shuffle to the blocks of queries that need them. A search returns a spanning forest of what it
-links, never all pairs.
+Cells are packed into shards of bounded size, whose trees are built in tasks and stored. Most shards
+hold their cells whole and are searched where they lie. A crowded cell is spread over several, whose
+trees are broadcast to each other's queries, or copied by a shuffle if they measure too large for
+that. A search returns a spanning forest of what it links, never all pairs.
 """
 
 import math
@@ -105,12 +105,7 @@ def hamming_components(fingerprints: DataFrame, radius: int, shard_size: int = 8
     spark = fingerprints.sparkSession
     with brief_tables(spark, "bk-trees") as store:
         shards = store(_shard_trees(fingerprints, radius, shard_size))
-        tree_bytes = shards.selectExpr("sum(size)").first()[0] or 0
-        # Links are symmetric, so a part of a pack asks only itself and the parts before it.
-        queries = shards.selectExpr("pack", "trees AS queries", "explode(sequence(0L, part)) AS part")
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        trees = F.broadcast(shards) if tree_bytes <= MAX_BROADCAST_BYTES else shards
-        searches = queries.repartition(tasks, "pack", "part").join(trees, ["pack", "part"])
+        searches = shards.selectExpr("trees AS queries", "trees").union(_across_shards(shards))
         links = store(searches.mapInArrow(partial(_search, radius), _LINKS))
 
         # Contracting bounded slices in memory leaves fewer passes to the distributed search.
@@ -142,13 +137,26 @@ def _shard_trees(fingerprints: DataFrame, radius: int, shard_size: int) -> DataF
     packs = max(1, math.ceil(2 * count * len(masks) / shard_size))
     entries = fingerprints.withColumn("cell", F.explode(F.array(cells)))
     entries = entries.withColumn("pack", F.pmod("cell", F.lit(packs)))
-    crowded = summarize(entries, ["pack"], parts=f"ceil(count(*) / {shard_size})").where("parts > 1")
+    crowded = summarize(entries, ["pack"], parts=f"ceil(count(*) / {shard_size})")
+    crowded = crowded.where("parts > 1")
     crowded = F.broadcast(crowded) if packs <= MAX_BROADCAST_ROWS else crowded
-    entries = lookup(entries, crowded, ["pack"], "left").selectExpr(
-        "pack", "pmod(xxhash64(fingerprint), coalesce(parts, 1)) AS part", "cell", "fingerprint"
-    )
+    entries = lookup(entries, crowded, ["pack"], "left").fillna({"parts": 1})
+    entries = entries.withColumn("part", F.pmod(F.xxhash64("fingerprint"), "parts"))
     shards = entries.groupBy("pack", "part")
-    return shards.applyInArrow(_plant, "pack long, part long, size long, trees binary")
+    return shards.applyInArrow(_plant, "pack long, part long, parts long, size long, trees binary")
+
+
+def _across_shards(shards: DataFrame) -> DataFrame:
+    """Pair each part of a pack, as `queries`, with the `trees` before it. Links are symmetric."""
+    trees = shards.where("part < parts - 1")
+    if (trees.selectExpr("sum(size)").first()[0] or 0) <= MAX_BROADCAST_BYTES:
+        trees = F.broadcast(trees)
+    queries = shards.where("part > 0").selectExpr(
+        "pack", "trees AS queries", "explode(sequence(0L, part - 1)) AS part"
+    )
+    tasks = int(shards.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    paired = queries.repartition(tasks, "pack", "part").join(trees, ["pack", "part"])
+    return paired.select("queries", "trees")
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> tuple[list[int]]:
@@ -157,7 +165,7 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> tuple[list[int]]:
 
 def _plant(shard: pa.Table) -> pa.Table:
     trees = Forest.of(shard["cell"].to_numpy(), shard["fingerprint"].to_numpy()).to_bytes()
-    name = {"pack": shard["pack"][:1], "part": shard["part"][:1]}
+    name = {column: shard[column][:1] for column in ("pack", "part", "parts")}
     return pa.table(name | {"size": [len(trees)], "trees": [trees]})
 
 
