@@ -41,6 +41,7 @@ def sha256(content: bytes) -> str:
 def test_every_awkward_value_survives_writing_and_reading(spark, tmp_path):
     values = AWKWARD_VALUES
     records = [(a, b, "007") for a, b in [*zip(values, reversed(values)), (None, None)]]
+    records += [("a", "b", "1+1 = 2/100%"), ("a", "b", None)]
     original = small_frame(spark, records, f"{TWO_COLUMNS.text_schema}, _snapshot_id string")
     write_csv(original, str(tmp_path / "out"), "_snapshot_id")
     read_back = read_csv_snapshots(spark, str(tmp_path / "out"), TWO_COLUMNS)

@@ -8,20 +8,28 @@ ordinary character.
 
 from collections.abc import Iterator
 from functools import partial
+from urllib.parse import unquote
 from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tiermart.model import Table
-from tiermart.sources.records import RecordScanner, by_file, file_lines, whole_file_session
+from tiermart.sources.records import (
+    TEXT_OPTIONS,
+    RecordScanner,
+    by_file,
+    file_lines,
+    whole_file_session,
+)
 from tiermart.storage.scratch import scratch_folder
 
 # A file is hashed and checked by one task, so large tables need many files.
 MAX_RECORDS_PER_FILE = 1_000_000
 
-# The lines of files in subfolders `_snapshot_id=<id>`, with each ID as text, leading zeros kept.
-SNAPSHOT_LINES = "value string, _snapshot_id string"
+_SUBFOLDER = "substring_index(substring_index(_metadata.file_path, '/_snapshot_id=', -1), '/', 1)"
+# What Spark calls the subfolder of a null or empty value.
+_NO_SNAPSHOT = "__HIVE_DEFAULT_PARTITION__"
 
 _LINE_OPTIONS = {
     "header": True,
@@ -50,8 +58,8 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
 
     Anything that is not in the dialect, or a record with another number of fields, fails the job.
     """
-    lines = whole_file_session(spark).read.text(path, lineSep="\n")
-    return parse_lines(lines, table).drop("_source_file")
+    lines = whole_file_session(spark).read.options(**TEXT_OPTIONS).text(path)
+    return parse_lines(lines, table).select(*table.source_columns)
 
 
 def read_csv_lines(
@@ -67,23 +75,21 @@ def read_csv_lines(
 
 def read_csv_snapshots(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read the subfolders `_snapshot_id=<id>` into a scratch table, failing at once on a fault."""
-    lines = whole_file_session(spark).read.schema(SNAPSHOT_LINES).text(folder, lineSep="\n")
-    rows = parse_lines(lines, table, "_snapshot_id").drop("_source_file")
+    lines = whole_file_session(spark).read.options(**TEXT_OPTIONS).text(folder)
+    rows = parse_lines(lines, table).drop("_source_file")
     path = f"{scratch_folder(spark, 'parsed')}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def parse_lines(text: DataFrame, table: Table, *carry: str) -> DataFrame:
-    """Turn a batch or streaming text scan of whole files into source columns and `_source_file`.
+def parse_lines(text: DataFrame, table: Table) -> DataFrame:
+    """Turn a batch or streaming scan of whole files, with `TEXT_OPTIONS`, into the source columns.
 
-    Its lines must be parted by LF alone. The text columns to `carry` must be the same for all
-    lines of a file.
+    Each row also has its `_source_file`, and the ID of any subfolder `_snapshot_id=<id>` as text.
     """
-    facts = [*carry, "_source_file"]
-    schema = ", ".join([table.text_schema, *(f"{name} string" for name in facts)])
-    parse = partial(_parsed, list(table.source_columns), facts)
-    return file_lines(text, *carry).mapInArrow(parse, schema)
+    lines = file_lines(text, f"{_SUBFOLDER} AS subfolder")
+    schema = f"{table.text_schema}, _snapshot_id string, _source_file string"
+    return lines.mapInArrow(partial(_parsed, list(table.source_columns)), schema)
 
 
 def write_csv(rows: DataFrame, folder: str, *partition_by: str) -> None:
@@ -91,11 +97,12 @@ def write_csv(rows: DataFrame, folder: str, *partition_by: str) -> None:
     rows.write.options(**WRITE_OPTIONS).partitionBy(*partition_by).csv(folder)
 
 
-def _parsed(
-    names: list[str], carry: list[str], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _parsed(names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for facts, chunks in by_file(batches):
+        # An ID is escaped once in the folder's name, and again in its URI.
+        snapshot_id = unquote(unquote(facts["subfolder"].removeprefix(_NO_SNAPSHOT))) or None
+        origin = {"_snapshot_id": snapshot_id, "_source_file": facts["_source_file"]}
         for columns in RecordScanner(facts["_source_file"], len(names)).columns(chunks):
             count = len(columns[0])
-            constants = [pa.repeat(facts[name], count).cast(pa.string()) for name in carry]
-            yield pa.record_batch(columns + constants, names + carry)
+            stamps = [pa.repeat(value, count).cast(pa.string()) for value in origin.values()]
+            yield pa.record_batch(columns + stamps, [*names, *origin])

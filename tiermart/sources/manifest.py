@@ -85,7 +85,8 @@ def describe_tables(
     A table is found at `<table>.csv` unless `file_names` says otherwise. The hash of several
     files is that of their sorted hashes, so it does not depend on what they are called.
     """
-    files, reader = Files(spark), records.whole_file_session(spark).read.option("lineSep", "\n")
+    files = Files(spark)
+    reader = records.whole_file_session(spark).read.options(**records.TEXT_OPTIONS)
     names = {table: f"{table}.csv" for table in SOURCE_TABLES} | dict(file_names or {})
     paths = {table: f"{folder}/{names[table]}" for table in sorted(SOURCE_TABLES)}
     scans = {table: reader.text(path) for table, path in paths.items() if files.exists(path)}

@@ -20,6 +20,9 @@ from tiermart.workers import prepare_workers
 # A quote that stays open for longer than this is taken never to close.
 MAX_RECORD_BYTES = 64 << 20
 
+# Only LF parts the lines, so that every CR reaches the scanner.
+TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+
 _QUOTE, _COMMA, _CR, _LF = b'",\r\n'
 _UNSPLIT = {"spark.sql.files.maxPartitionBytes": "4t", "spark.sql.files.openCostInBytes": "4t"}
 

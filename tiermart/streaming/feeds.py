@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tiermart.model import Table
-from tiermart.sources.csv import SNAPSHOT_LINES, parse_lines
-from tiermart.sources.records import whole_file_session
+from tiermart.sources.csv import parse_lines
+from tiermart.sources.records import TEXT_OPTIONS, whole_file_session
 
 # A backlog is worked off in batches of about this size rather than in one.
 MAX_BYTES_PER_BATCH = 64 * 2**30
@@ -21,6 +21,6 @@ def csv_feed(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
     Records may end with LF or CRLF. A broken file stops the query, and its batch stores nothing.
     """
-    reader = whole_file_session(spark).readStream.schema(SNAPSHOT_LINES)
-    lines = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).text(folder, lineSep="\n")
-    return parse_lines(lines, table, "_snapshot_id")
+    reader = whole_file_session(spark).readStream.options(**TEXT_OPTIONS)
+    lines = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).text(folder)
+    return parse_lines(lines, table)
