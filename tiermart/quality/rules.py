@@ -179,6 +179,8 @@ def transform_null_results(gold: Tables, silver: Tables) -> DataFrame:
 
     # Only rows with a null can offend, so only they are matched with silver.
     facts = gold[FACT].where(" OR ".join(f"{column} IS NULL" for column in derived))
+    # A stored fact's statistics show at once that there are none, and silver is then not read.
+    facts = facts.limit(0) if facts.isEmpty() else facts
     facts = with_inputs(facts, "order_items", amounts)
     facts = with_inputs(facts, "orders", ["order_purchase_ts", "customer_id"])
     products = gold["dim_products"].where("product_volume_cm3 IS NULL")

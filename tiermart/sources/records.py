@@ -7,12 +7,14 @@ streams the lines of each file here, through its own file systems, to be hashed,
 
 from collections import Counter
 from collections.abc import Iterator
+from contextlib import suppress
 from functools import cache
 from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tiermart.workers import prepare_workers
@@ -41,7 +43,9 @@ def whole_file_session(spark: SparkSession) -> SparkSession:
     prepare_workers(spark)
     session = _sibling(spark)
     for name, value in (spark.conf.getAll | _UNSPLIT).items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+        # What cannot be set for one session holds for the whole application anyway.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
     return session
 
 
