@@ -63,6 +63,11 @@ def test_without_labels_all_is_undetermined(odd_docs):
     assert found.select("lang_pred", "score").distinct().collect() == [("und", 0)]
 
 
+def test_a_language_of_many_copies_of_one_text_is_learned(spark):
+    copies = documents(spark, [(number, "the same again") for number in range(500)], "one")
+    assert list(train_language_model(copies, documents_per_language=2).parsers) == ["one"]
+
+
 def test_a_tie_goes_to_the_first_name():
     parser = CrossParser.of(b"same text")
     names, scores, _ = language.LanguageModel({"a": parser, "b": parser}).predict(pa.array(["me"]))

@@ -154,15 +154,17 @@ def train_language_model(
     Raises ValueError beyond `MAX_LANGUAGES`.
     """
     prepare_workers(labelled.sparkSession)
-    texts = labelled.select("lang", readable("text").alias("text")).where("lang IS NOT NULL")
-    sizes = texts.groupBy("lang").count().head(MAX_LANGUAGES + 1)
+    texts = labelled.select("lang", readable("text").alias("text"))
+    texts = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    # Copies are drawn all or none, so they must not thin out the draw.
+    sizes = texts.groupBy("lang").agg(F.approx_count_distinct("text")).head(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
     if not sizes:
         return LanguageModel({})
     size_of = F.create_map(*(F.lit(value) for pair in sizes for value in pair))
     drawn = F.pmod(F.xxhash64("text"), size_of[F.col("lang")]) < documents_per_language
-    pieces = texts.where(drawn & F.col("text").rlike(r"\p{L}"))
+    pieces = texts.where(drawn)
     pieces = pieces.mapInArrow(_labelled_segments, "lang string, segment binary").distinct()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("segment")))
     room = max(1, min(symbols_per_language, total_symbols // len(sizes)) // SEGMENT)
