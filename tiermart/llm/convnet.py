@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tiermart.llm.hashtable import PackedTable
-from tiermart.llm.strings import Strings, byte_set, mix, offsets_of, owners, ranges
+from tiermart.llm.strings import Strings, bounded_slices, byte_set, mix, offsets_of, owners, ranges
 
 STEM_BYTES = (4, 5)
 BUCKETS_PER_WORD = 1 + len(STEM_BYTES)
@@ -30,6 +30,7 @@ PRIOR_TEXTS, SHARPNESS = 4, 2
 STEPS, BATCH_TEXTS = 400, 32
 LEARNING_RATE, EMBEDDING_RATE, WEIGHT_DECAY = 0.02, 0.1, 1e-3
 
+_WORDS_COUNTED_AT_ONCE = 1 << 18
 _REACH = int(FILTER_WIDTHS.max())
 _TAPS = (np.arange(_REACH) < FILTER_WIDTHS[:, None])[:, :, None]
 _WORD_BYTES = byte_set(b"abcdefghijklmnopqrstuvwxyz0123456789", non_ascii=True)
@@ -126,13 +127,12 @@ def train(texts: list[np.ndarray], labels: np.ndarray, seed: int = 0) -> ConvNet
         net.weights[:], net.bias[:] = 0, 5 if labels.any() else -5
         return net
 
-    rows = [net.embedding_rows(buckets) for buckets in texts]
     means, squares = ([np.zeros_like(part) for part in net.dense] for _ in range(2))
     batches = random.choice(len(texts), (STEPS, BATCH_TEXTS), p=weights / weights.sum())
     for step, batch in enumerate(batches, start=1):
-        chosen = [rows[text] for text in batch]
-        offsets = offsets_of([len(words) for words in chosen])
-        dense, touched, of_touched = net.gradients(np.concatenate(chosen), offsets, labels[batch])
+        rows = net.embedding_rows(np.concatenate([texts[text] for text in batch]))
+        offsets = offsets_of([len(texts[text]) for text in batch])
+        dense, touched, of_touched = net.gradients(rows, offsets, labels[batch])
         # Adam for the dense parts and plain descent for the embeddings, both slowing down to zero.
         pace = 1 - (step - 1) / STEPS
         for part, gradient, mean, square in zip(net.dense, dense, means, squares):
@@ -152,11 +152,7 @@ def _initial_network(texts, labels, weights, random: np.random.Generator) -> Con
     From a random start, pooling would rarely pick the few words that matter, and they would learn
     nothing (Li and others, 2017).
     """
-    used = [np.unique(buckets) for buckets in texts]
-    text_of = owners(offsets_of([len(buckets) for buckets in used]))
-    buckets, bucket_of = np.unique(np.concatenate([np.uint32([]), *used]), return_inverse=True)
-    total = np.bincount(bucket_of, weights[text_of])
-    positive = np.bincount(bucket_of, (weights * labels)[text_of])
+    buckets, total, positive = _bucket_counts(texts, weights, weights * labels)
     kept = np.argsort(-total, kind="stable")[:MAX_EMBEDDINGS]
     kept = kept[total[kept] > MIN_TEXTS_PER_BUCKET - 0.5]
     embeddings = random.normal(0, 0.01, (len(kept) + 1, DIMENSIONS)).astype(np.float32)
@@ -174,6 +170,21 @@ def _initial_network(texts, labels, weights, random: np.random.Generator) -> Con
     )
 
 
+def _bucket_counts(texts: list[np.ndarray], *weights: np.ndarray) -> list[np.ndarray]:
+    """All buckets in use, and for each kind of weight its total over the texts that use them."""
+    buckets, totals = np.uint32([]), [np.zeros(0) for _ in weights]
+    for part in bounded_slices([len(words) for words in texts], _WORDS_COUNTED_AT_ONCE):
+        used = [np.unique(words) for words in texts[part]]
+        text_of = part.start + owners(offsets_of([len(own) for own in used]))
+        met = np.concatenate([buckets, *used])
+        buckets, places = np.unique(met, return_inverse=True)
+        totals = [
+            np.bincount(places, np.concatenate([total, weight[text_of]]))
+            for total, weight in zip(totals, weights)
+        ]
+    return [buckets, *totals]
+
+
 def _least_pair_hash(buckets: np.ndarray) -> np.uint64:
     words = np.append(buckets[:, 0], np.uint32([0, 0])).astype(np.uint64)
     return mix(~(words[:-1] << 32 | words[1:])).min()

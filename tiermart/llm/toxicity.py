@@ -32,7 +32,7 @@ def train_toxicity_model(
     """Fit the network to the `docs` that `labels` gives a `label` of 1 (toxic) or 0.
 
     The sample has at most `texts_per_class` IDs of each label. Its texts are taken whole, in the
-    order of a hash, as long as they fit into `max_words`, and reach the Spark driver as 12 bytes a
+    order of a hash, as long as they fit into `max_words`, and are held in memory as 12 bytes a
     word. Other labels are ignored, and 1 wins a conflict. Without a toxic example, or with only
     toxic ones, the network gives every text the same score, near 0 or near 1.
     """
@@ -49,7 +49,7 @@ def train_toxicity_model(
             else:
                 room -= words
         fitting = sample.where((F.col("draw") <= last) & ~F.col("draw").isin(skipped))
-        rows = sorted(fitting.collect())
+        rows = sorted(fitting.toLocalIterator())
     texts = [np.frombuffer(row.buckets, np.uint32).reshape(-1, BUCKETS_PER_WORD) for row in rows]
     return train(texts, np.array([row.label for row in rows]))
 
