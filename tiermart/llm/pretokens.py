@@ -16,8 +16,8 @@ from tiermart.llm.strings import Strings, byte_set
 
 Value = TypeVar("Value")
 
-# About 80 MB in each Python worker.
-CACHE_ENTRIES = 600_000
+# About 60 MB in each Python worker.
+CACHE_ENTRIES = 300_000
 LONGEST_CACHED = 64
 
 _WHITE_SPACE = byte_set(b" \t\n\r")
