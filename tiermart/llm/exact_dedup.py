@@ -42,6 +42,8 @@ MAX_DEPTH = 23
 MAX_FILTER_BYTES = 128 << 20
 # What a task needs for an entry besides its text.
 ENTRY_BYTES = 400
+# Buckets are made smaller than memory demands until every task has several to own.
+BUCKETS_PER_TASK, MIN_BUCKET_BYTES = 4, 16 << 10
 # A reading task writes out its records and starts afresh once it holds this much.
 MERGE_BYTES = 64 << 20
 
@@ -195,6 +197,8 @@ def _directory(keys: DataFrame, capacity: int) -> Directory:
     """Measure the load of a few times as many key ranges as buckets are needed, and split."""
     load = f"sum({ENTRY_BYTES} + if(repeated, bigint(size), 0))"
     total = keys.selectExpr(load).first()[0] or 0
+    tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    capacity = min(capacity, max(total // (BUCKETS_PER_TASK * tasks), MIN_BUCKET_BYTES))
     bits = min(MAX_DEPTH, (total // capacity).bit_length() + 2)
     measured = summarize(keys, [f"shiftrightunsigned(key, {64 - bits})"], load=load).toArrow()
     loads = np.zeros(1 << bits, np.int64)
