@@ -13,6 +13,7 @@ segments step through an automaton together, and keeps one copied passage from d
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -80,41 +81,46 @@ def suffix_automaton(reference: bytes) -> list[dict[int, int]]:
 
 @dataclass(frozen=True)
 class CrossParser:
-    """A suffix automaton as a flat table, in which a failed match starts the next phrase.
+    """A suffix automaton, as `arrows` of state, symbol and next state, and what a phrase costs."""
 
-    A state is a row and a symbol one of its `columns`. An entry is twice the position of the next
-    state's row, plus one if the symbol starts a phrase.
-    """
-
-    columns: np.ndarray
-    table: np.ndarray
+    arrows: np.ndarray
     bits_per_phrase: float
 
     @classmethod
     def of(cls, reference: bytes) -> "CrossParser":
-        alphabet = [_PADDING, *sorted(set(reference) - {_PADDING})]
-        width = len(alphabet) + 1
-        columns = np.full(256, width - 1, np.uint8)
-        columns[alphabet] = np.arange(len(alphabet))
         moves = suffix_automaton(reference)
         arrows = [(state, *move) for state, out in enumerate(moves) for move in out.items()]
-        states, symbols, targets = np.array(arrows).T
-        table = np.zeros((len(moves), width), np.int32)
-        table[states, columns[symbols]] = 2 * width * targets
-        table[0] += 1
-        table = np.where(table == 0, table[0], table)
-        table[:, columns[_PADDING]] = 0
         # A symbol that a short reference lacks must still be spelled out, which takes a byte.
-        return cls(columns, table.ravel(), math.log2(len(reference) + 256))
+        return cls(np.array(arrows, np.int32), math.log2(len(reference) + 256))
 
     def phrases(self, steps: np.ndarray) -> np.ndarray:
         """The number of phrases in each segment. Row `i` of `steps` has the `i`th symbol of all."""
+        columns, table = self._table
         entries, counts = np.zeros((2, steps.shape[1]), np.int32)
         for symbols in steps:
-            entries = self.table.take((entries >> 1) + self.columns.take(symbols))
+            entries = table.take((entries >> 1) + columns.take(symbols))
             counts += entries & 1
         return counts
 
+    @cached_property
+    def _table(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each symbol's column, and a flat table in which a failed match starts the next phrase.
+
+        A state is a row. An entry is twice the position of the next state's row, plus one if the
+        symbol starts a phrase. It is far larger than the arrows, so each worker makes its own.
+        """
+        states, symbols, targets = self.arrows.T
+        alphabet = np.union1d(symbols, [_PADDING])
+        width = len(alphabet) + 1
+        columns = np.full(256, width - 1, np.uint8)
+        columns[alphabet] = np.arange(len(alphabet))
+        table = np.zeros((targets.max() + 1, width), np.int32)
+        table[states, columns[symbols]] = 2 * width * targets
+        table[0] += 1
+        table = np.where(table == 0, table[0], table)
+        table[:, columns[_PADDING]] = 0
+        return columns, table.ravel()
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -149,9 +155,9 @@ def train_language_model(
 
     About `documents_per_language` texts are drawn by their hash, and from their distinct segments
     a reference of at most `symbols_per_language`, or an equal share of `total_symbols` if that is
-    less. An automaton has under two states per symbol, which bounds the model whatever the corpus:
-    it takes about 200 bytes per symbol for Latin scripts. Each is built in a task of its own.
-    Raises ValueError beyond `MAX_LANGUAGES`.
+    less. An automaton has under three arrows per symbol, which bounds the model at 36 bytes per
+    symbol whatever the corpus. The automata are built in tasks. Raises ValueError beyond
+    `MAX_LANGUAGES`.
     """
     prepare_workers(labelled.sparkSession)
     texts = labelled.select("lang", readable("text").alias("text"))
@@ -169,10 +175,10 @@ def train_language_model(
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("segment")))
     room = max(1, min(symbols_per_language, total_symbols // len(sizes)) // SEGMENT)
     references = pieces.withColumn("rank", rank).where(F.col("rank") <= room).groupBy("lang")
-    schema = "lang string, columns binary, table binary, bits double"
+    built = references.applyInArrow(_parser, "lang string, arrows binary, bits double")
     parsers = {
-        lang: CrossParser(np.frombuffer(columns, np.uint8), np.frombuffer(table, np.int32), bits)
-        for lang, columns, table, bits in sorted(references.applyInArrow(_parser, schema).collect())
+        lang: CrossParser(np.frombuffer(arrows, np.int32).reshape(-1, 3), bits)
+        for lang, arrows, bits in sorted(built.collect())
     }
     return LanguageModel(parsers)
 
@@ -200,11 +206,5 @@ def _labelled_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 def _parser(language: pa.Table) -> pa.Table:
     parser = CrossParser.of(b"\0".join(sorted(language["segment"].to_pylist())))
-    return pa.table(
-        {
-            "lang": language["lang"][:1],
-            "columns": [parser.columns.tobytes()],
-            "table": [parser.table.tobytes()],
-            "bits": [parser.bits_per_phrase],
-        }
-    )
+    described = {"arrows": [parser.arrows.tobytes()], "bits": [parser.bits_per_phrase]}
+    return pa.table({"lang": language["lang"][:1]} | described)
