@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 
 from tests.support import rows_of
 from tiermart.operators.frames import small_frame, summarize
+from tiermart.quality.results import ResultStore
 from tiermart.storage import folded
 from tiermart.storage.keyed import MAX_BATCHES, KeyedTable
 
@@ -46,6 +47,21 @@ def test_folded_upserts_combine_a_keys_rows_without_reading_them(spark, tmp_path
     assert rows_of(table.read()) == [(None, 0, 18), ("a", 1, 19)] and opened[-1] == 4
 
 
+def test_a_late_or_repeated_result_never_replaces_a_newer_one(spark, tmp_path):
+    def reported(*rows):
+        events = small_frame(spark, rows, "check_name string, check_id long, details string")
+        return events.selectExpr(
+            "*", "'run' AS run_id", "'t' AS table_name", "timestamp_seconds(check_id) AS checked_at"
+        )
+
+    store, late = ResultStore(spark, str(tmp_path)), reported(("a", 1, "{}"), ("b", 2, "{}"))
+    store.merge(reported(("a", 3, "{}"), ("a", 4, None)))
+    assert rows_of(store.read(), "check_name", "details") == [("a", None)]
+    for _ in range(2):
+        store.merge(late)
+    assert rows_of(store.read(), "check_name", "details") == [("a", None), ("b", "{}")]
+
+
 def test_synchronize_reports_changes_once_and_a_deleted_key_can_return(spark, table):
     wanted = small_frame(spark, [("a", 0, 1), ("b", None, None)], SCHEMA)
     assert rows_of(table.synchronize(wanted), "id", "action", "changed_columns") == [

@@ -3,10 +3,11 @@
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tiermart.operators.picks import last_per_key
 from tiermart.sources.load_history import CHECK_EVENTS_SCHEMA
-from tiermart.storage.keyed import KeyedTable
+from tiermart.storage.folded import FoldedTable
 
 RESULT_KEY = ("run_id", "table_name", "check_name")
 
@@ -21,16 +22,17 @@ class ResultStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = f"{CHECK_EVENTS_SCHEMA}, snapshot_id string, observed bigint, ratio double"
-        self._table = KeyedTable(spark, folder, schema, RESULT_KEY)
+        self._schema = StructType.fromDDL(schema)
+        self._table = FoldedTable(spark, folder, schema, latest_results)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def merge(self, check_events: DataFrame) -> None:
         """Take in reported results. An older result never replaces a newer one."""
-        self._table.merge(check_events.to(self._table.schema), latest_results)
+        self._table.upsert(check_events.to(self._schema))
 
     def record(self, results: DataFrame) -> None:
         """Take in results that have a `run_id`. Being just evaluated, they are the newest."""
         stamps = f"{time.time_ns()} AS check_id", "current_timestamp() AS checked_at"
-        self._table.upsert(results.selectExpr("*", *stamps).to(self._table.schema))
+        self.merge(results.selectExpr("*", *stamps))

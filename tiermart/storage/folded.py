@@ -40,7 +40,7 @@ class FoldedTable:
 
     def _combined(self, batches: list[Batch]) -> DataFrame:
         rows = self._rows.read(batches).drop("_batch")
-        return self._combine(rows).select(rows.columns)
+        return self._combine(rows).select(rows.columns) if len(batches) > 1 else rows
 
     def _live_batches(self) -> list[Batch]:
         """A batch's label is its level, and one above level 0 replaces the last ones before it."""
