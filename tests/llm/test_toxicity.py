@@ -56,6 +56,22 @@ def test_an_insult_is_found_at_the_end_of_a_long_text_and_in_a_new_form():
     assert scores == pytest.approx([net.score(pa.array([text]))[0][0] for text in texts], abs=1e-6)
 
 
+def test_a_stored_network_scores_the_same():
+    _, texts, labels = zip(*LESSONS)
+    net = fitted(texts, labels)
+    restored = convnet.ConvNet.from_bytes(net.to_bytes())
+    assert np.array_equal(restored.score(pa.array(texts)), net.score(pa.array(texts)))
+
+
+def test_training_does_not_depend_on_the_order_of_rows(spark):
+    labels = labels_of(spark, [(doc_id, int(toxic)) for doc_id, _, toxic in LESSONS])
+    forward, backward = (
+        train_toxicity_model(documents(spark, [row[:2] for row in rows]), labels)
+        for rows in (LESSONS, LESSONS[::-1])
+    )
+    assert np.array_equal(forward.embeddings, backward.embeddings)
+
+
 def test_odd_rows(spark):
     docs = documents(spark, ODD_ROWS).union(documents(spark, [row[:2] for row in LESSONS], "xx"))
     given = [(doc_id, int(toxic)) for doc_id, _, toxic in LESSONS]

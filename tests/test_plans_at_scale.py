@@ -7,6 +7,7 @@ import pytest
 from tests.support import final_plan
 from tiermart.audit import queries as audit
 from tiermart.marts import queries as marts
+from tiermart.model import SOURCE_TABLES
 from tiermart.operators.frames import summarize
 from tiermart.operators.joins import lookup
 from tiermart.sources.raw import RawTables
@@ -68,11 +69,17 @@ def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     assert shared.removeprefix("file:") in path
 
 
-def test_valid_rows_shuffle_one_copy_of_a_row(spark, small_dir):
+def test_valid_rows_shuffle_one_copy_of_the_columns_in_use(spark, small_dir):
     raw = RawTables(spark, small_dir, ["order_reviews"])
     valid = raw.valid("order_reviews", raw.current_version("order_reviews"))
-    (partial,) = re.findall(r"functions=\[partial_.*", final_plan(valid))
-    assert partial.count("_values") == 1
+
+    def shuffled(rows) -> tuple[str, list[str]]:
+        ((operator, functions),) = re.findall(r"(\w+)\(key.*=\[(partial_.*)", final_plan(rows))
+        return operator, sorted(re.findall(r"partial_(\w+)", functions))
+
+    values = SOURCE_TABLES["order_reviews"].value_columns
+    assert shuffled(valid)[1] == ["first"] * len(values) + ["max", "min"]
+    assert shuffled(valid.select("review_score")) == ("HashAggregate", ["first", "max", "min"])
 
 
 def test_a_month_of_the_fact_lies_in_few_files(spark, settings, warehouse):

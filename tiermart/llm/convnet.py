@@ -6,7 +6,9 @@ whole text, and a logistic layer weighs those. An insult thus counts as much in
 short one, and one doubtful word can be told from several.
 """
 
-from dataclasses import dataclass
+import io
+from dataclasses import dataclass, fields
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -54,15 +56,29 @@ class HashedTexts:
 
 @dataclass
 class ConvNet:
-    """`filters` is indexed by filter, position and dimension, and is zero beyond each width."""
+    """The first of the `embeddings` is zero, and the others belong to the `buckets` in order.
 
-    rows: PackedTable
+    `filters` is indexed by filter, position and dimension, and is zero beyond each width.
+    """
+
+    buckets: np.ndarray
     embeddings: np.ndarray
     filters: np.ndarray
     filter_biases: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
 
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> "ConvNet":
+        with np.load(io.BytesIO(stored)) as arrays:
+            return cls(**arrays)
+
+    def to_bytes(self) -> bytes:
+        """The network as an `.npz` archive."""
+        stored = io.BytesIO()
+        np.savez(stored, **{field.name: getattr(self, field.name) for field in fields(self)})
+        return stored.getvalue()
+
     def score(self, texts: pa.Array) -> tuple[np.ndarray]:
         """The probability of the positive class for each text."""
         hashed = HashedTexts.of(texts)
@@ -70,7 +86,7 @@ class ConvNet:
         return (self._probabilities(self._pooled(self._vectors(words), starts, stops)[1]),)
 
     def embedding_rows(self, buckets: np.ndarray) -> np.ndarray:
-        return self.rows.get([buckets.ravel().astype(np.uint64)]).reshape(buckets.shape)
+        return self._rows.get([buckets.ravel().astype(np.uint64)]).reshape(buckets.shape)
 
     def gradients(self, rows: np.ndarray, offsets: np.ndarray, labels: np.ndarray):
         """Of the mean log loss: the gradients of `dense`, and embedding rows with theirs."""
@@ -93,6 +109,11 @@ class ConvNet:
     def dense(self) -> list[np.ndarray]:
         return [self.filters, self.filter_biases, self.weights, self.bias]
 
+    @cached_property
+    def _rows(self) -> PackedTable:
+        """Each bucket's embedding row. It is as large as the network, so workers make their own."""
+        return PackedTable([self.buckets.astype(np.uint64)], np.arange(1, len(self.buckets) + 1))
+
     def _vectors(self, words: np.ndarray) -> np.ndarray:
         return sum(self.embeddings.take(rows, axis=0) for rows in words.T)
 
@@ -161,7 +182,7 @@ def _initial_network(texts, labels, weights, random: np.random.Generator) -> Con
     filters = random.normal(0, 0.3, (len(FILTER_WIDTHS), _REACH, DIMENSIONS))
     filters[:, :, 0] += 1
     return ConvNet(
-        rows=PackedTable([buckets[kept].astype(np.uint64)], np.arange(1, len(kept) + 1)),
+        buckets=buckets[kept],
         embeddings=embeddings,
         filters=(filters * _TAPS).astype(np.float32),
         filter_biases=np.zeros(len(FILTER_WIDTHS)),

@@ -1,10 +1,12 @@
 """Toxicity scores from a convolutional classifier, and rejection thresholds for each language.
 
-The network is fitted on a bounded sample of labelled texts and then scores every word of every text
-inside the tasks. A score depends on the text alone. The network knows some languages better than
+One task fits the network to a bounded sample of labelled texts, and all tasks then score every word
+of every text. A score depends on the text alone. The network knows some languages better than
 others, so the threshold at which a document is rejected is calibrated by language, over all labels.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,9 +51,8 @@ def train_toxicity_model(
             else:
                 room -= words
         fitting = sample.where((F.col("draw") <= last) & ~F.col("draw").isin(skipped))
-        rows = sorted(fitting.toLocalIterator())
-    texts = [np.frombuffer(row.buckets, np.uint32).reshape(-1, BUCKETS_PER_WORD) for row in rows]
-    return train(texts, np.array([row.label for row in rows]))
+        fitted = fitting.coalesce(1).mapInArrow(_fit, "network binary").collect()
+    return ConvNet.from_bytes(fitted[0].network) if fitted else train([], np.zeros(0))
 
 
 def score_toxicity(docs: DataFrame, model: ConvNet, text_column: str = "text") -> DataFrame:
@@ -108,12 +109,12 @@ def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     The labelled documents are scored first, for the thresholds. The rest is then a plain filter.
     """
-    model = train_toxicity_model(docs, labels)
+    score = _score(docs.sparkSession, train_toxicity_model(docs, labels), "text")
     ids = materialize(usable_labels(labels).select("doc_id"), "labelled")
     labelled = docs.select("doc_id", "lang", "text").join(broadcast_if_small(ids), "doc_id", "semi")
-    thresholds = calibrate_thresholds(score_toxicity(labelled, model), labels)
+    thresholds = calibrate_thresholds(labelled.withColumn("score", score), labels)
     judged, threshold = _with_thresholds(docs.alias("docs"), thresholds)
-    return judged.where(_score(docs.sparkSession, model, "text") < threshold).select("docs.*")
+    return judged.where(score < threshold).select("docs.*")
 
 
 def _score(spark: SparkSession, model: ConvNet, text_column: str) -> Column:
@@ -127,6 +128,14 @@ def _with_thresholds(rows: DataFrame, thresholds: DataFrame) -> tuple[DataFrame,
     return joined, F.coalesce(stored["threshold"], F.lit(DEFAULT_THRESHOLD))
 
 
+def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Train in the order of the draw, so that a task that is run again gives the same network."""
+    rows = sorted(row for batch in batches for row in zip(*batch.to_pydict().values()))
+    texts = [np.frombuffer(words, np.uint32).reshape(-1, BUCKETS_PER_WORD) for *_, words in rows]
+    network = train(texts, np.array([label for _, label, _ in rows]))
+    yield pa.record_batch({"network": [network.to_bytes()]})
+
+
 def _buckets(texts: pa.Array) -> tuple[pa.Array]:
     hashed = HashedTexts.of(texts)
     content = hashed.buckets.ravel().view(np.uint8)

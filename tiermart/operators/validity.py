@@ -58,9 +58,10 @@ def sound_rows(typed: DataFrame, table: Table) -> DataFrame:
 
 
 def _one_row_per_key(typed: DataFrame, table: Table, within: Sequence[str]) -> DataFrame:
-    """Per key, the `_values` of one of its sound rows, and whether all of those `_agree`.
+    """Per key, whether all its sound rows `_agree`, and their values if they do.
 
     One row and two hashes per key and task cross the one shuffle, however often the key repeats.
+    Each column is picked by itself, so those that nothing reads later are left out of that row.
     Hashes are only compared within a key, so a conflict goes unseen once in 2**64. Only the leading
     key column, which is text, is filtered on. Other unsound rows are blanked, since a filter would
     be pushed below the casts and evaluate them a second time.
@@ -73,7 +74,7 @@ def _one_row_per_key(typed: DataFrame, table: Table, within: Sequence[str]) -> D
     return summarize(
         hashed.selectExpr("*", f"if(_values IS NULL, NULL, xxhash64(_values, {gaps})) AS _hash"),
         keys,
-        _values="any_value(_values, true)",
+        **{name: f"any_value(_values.{name}, true)" for name in table.value_columns},
         _agree="min(_hash) = max(_hash)",
     )
 
@@ -81,7 +82,7 @@ def _one_row_per_key(typed: DataFrame, table: Table, within: Sequence[str]) -> D
 def valid_rows(raw: DataFrame, table: Table, within: Sequence[str] = ()) -> DataFrame:
     """The valid typed rows, one per key. Each group of the `within` columns is judged alone."""
     by_key = _one_row_per_key(typed_rows(raw, table, within), table, within)
-    return by_key.where("_agree").selectExpr(*within, *table.key, "_values.*")
+    return by_key.where("_agree").drop("_agree")
 
 
 def rows_with_disposition(raw: DataFrame, table: Table) -> DataFrame:
