@@ -86,11 +86,19 @@ def test_patterns_discover_identifiers_and_those_teach_new_patterns(spark):
     assert not any(discovered[text] for text in texts + clean + vague)
 
 
+def test_repeated_rows_do_not_make_a_pattern_look_vague(spark):
+    texts = [*(f"reach me: user{n}@mail.test" for n in range(9)), "reach me: handle_7x"]
+    found = find_personal_data(documents(spark, [*enumerate(texts)] * 6)).where("doc_id = 9")
+    assert [[span[:3] for span in row.spans] for row in found.collect()] == 6 * [
+        [("identifier", 10, 19)]
+    ]
+
+
 def test_odd_rows(spark, no_docs):
     rows = ODD_ROWS + [(None, f"é {CARD}"), (9, "a@b.c 1.1.1.1"), (9, "a@b.c 1.1.1.1")]
     found = find_personal_data(documents(spark, rows)).collect()
     described = [(row.doc_id, [span[:3] for span in row.spans]) for row in found]
-    assert in_order(described) == in_order((doc_id, seeds(text)) for doc_id, text in set(rows))
+    assert in_order(described) == in_order((doc_id, seeds(text)) for doc_id, text in rows)
     assert find_personal_data(no_docs).collect() == []
 
 

@@ -100,7 +100,7 @@ class Bootstrap:
 
 
 def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
-    """The `spans` of personal data in each document, named by `doc_id` and `text_hash`.
+    """A row for each row: `doc_id`, `text_hash` and the `spans` of personal data in its text.
 
     A span has its `kind`, its `start` and `end` in code points with the end excluded, and a
     `confidence`, which is 1 for seeds. Spans are ordered by start and then as in `KINDS`. Seeds are
@@ -108,8 +108,8 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     check. A discovered identifier is marked wherever it occurs outside a match of a seed kind.
 
     A null or empty text has no spans, and a long one is searched whole. A null ID is an ID like any
-    other, and rows that repeat both ID and text are reported once. An empty table gives no rows,
-    and other columns are ignored.
+    other, and repeated rows get equal results. An empty table gives no rows, and other columns are
+    ignored.
     """
     mentions = materialize(find_mentions(docs), "mentions")
     with brief_tables(docs.sparkSession, "patterns") as store:
@@ -117,12 +117,13 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
         discovered = materialize(score_graph(graph, bootstrap, store), "identifiers")
     scored = lookup(mentions, broadcast_if_small(discovered), ["instance"], "left")
     scored = scored.withColumn("confidence", F.expr("if(passed IS NULL, score, double(passed))"))
-    span = "if(confidence > 0, struct(start, kind, end, confidence), NULL)"
+    spans = "sort_array(collect_list(struct(start, kind, end, confidence)))"
+    found = summarize(scored.where("confidence > 0"), IDENTITY, spans=spans)
     names = F.lit([kind.name for kind in KINDS])
-    return summarize(scored, IDENTITY, spans=f"sort_array(collect_list({span}))").withColumn(
+    return lookup(docs.select(identity()), found, IDENTITY, "left", nulls_match=True).withColumn(
         "spans",
         F.transform(
-            "spans",
+            F.coalesce("spans", F.array()),
             lambda span: F.struct(
                 names[span["kind"]].alias("kind"),
                 *(span[field].alias(field) for field in ("start", "end", "confidence")),
@@ -132,7 +133,7 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
-    """A row for each match, or one of nulls for a document without any.
+    """A row for each match in each distinct document, with the number of `copies` of that.
 
     `kind` is a position in `KINDS`, `instance` a hash of the value, `patterns` the words before it,
     and `passed` the result of its check, which is null for what is yet to be judged.
@@ -145,10 +146,11 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     ]
     matches = texts.select(*IDENTITY, "text", F.array(values).alias("values")).select(
         *IDENTITY,
-        F.posexplode_outer(F.concat(*map(_matches, range(len(KINDS))))).alias("place", "match"),
+        F.posexplode(F.concat(*map(_matches, range(len(KINDS))))).alias("place", "match"),
     )
     # Only matches are shuffled, and no window is larger than one document.
-    matches = matches.select(*IDENTITY, "place", "match.*").distinct().repartition(*IDENTITY)
+    matches = matches.select(*IDENTITY, "place", "match.*")
+    matches = summarize(matches, matches.columns, copies="count(*)").repartition(*IDENTITY)
     in_text = Window.partitionBy(*IDENTITY)
     of_kind = Window.partitionBy(*IDENTITY, "kind").orderBy("place")
     placed = matches.withColumn("end", F.sum(F.col("gap") + F.length("value")).over(of_kind))
@@ -168,7 +170,8 @@ def find_mentions(docs: DataFrame) -> DataFrame:
             "kind",
             "start",
             "end",
-            F.xxhash64(F.coalesce(F.lower("value"), F.expr("string(text_hash)"))).alias("instance"),
+            "copies",
+            F.xxhash64(F.lower("value")).alias("instance"),
             F.expr(f"CASE kind {checks} END").alias("passed"),
             F.array_compact(_patterns_ending_at(words, F.size(words) - 1)).alias("patterns"),
         )
@@ -179,8 +182,8 @@ def pattern_graph(
     docs: DataFrame, mentions: DataFrame, bootstrap: Bootstrap, store: Callable
 ) -> DataFrame:
     """The edges (`pattern`, `instance`, `passed`) of all frequent and specific patterns."""
-    followed = mentions.select(F.explode("patterns").alias("pattern"), "instance", "passed")
-    edges = summarize(followed, ["pattern", "instance"], passed="max(passed)", uses="count(*)")
+    followed = mentions.withColumn("pattern", F.explode("patterns"))
+    edges = summarize(followed, ["pattern", "instance"], passed="max(passed)", uses="sum(copies)")
     edges = store(edges)
     patterns = summarize(edges, ["pattern"], instances="count(*)", uses="sum(uses)")
     patterns = store(patterns.where(F.col("instances") >= bootstrap.min_support))
