@@ -14,7 +14,8 @@ from tiermart.storage.warehouse import Warehouse
 def spark():
     session = (
         session_builder("tiermart-tests")
-        .master("local[*]")
+        # As on a cluster, a task that fails is tried again.
+        .master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
