@@ -7,6 +7,10 @@ whatever other columns there are. Null texts count as empty, rows are told apart
 together, and an empty table stays empty.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +21,11 @@ from tiermart.llm.exact_dedup import exact_duplicates
 from tiermart.llm.queries import byte_vocabulary, read_table, training_labels
 from tiermart.llm.simhash import near_duplicates
 from tiermart.llm.toxicity import without_toxic
-from tiermart.storage.scratch import brief_tables, materialize
+from tiermart.session import session_builder
+from tiermart.storage.files import Files
+from tiermart.storage.scratch import brief_tables, materialize, written
+
+logger = logging.getLogger("tiermart.corpus")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,11 +68,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's `documents` through all stages, and keep only the last one's table."""
+def run(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
+    """Take the folder's `documents` through all stages, and log how many each filter keeps.
+
+    Only the last stage's table is kept: in the new folder `output`, or else until the session ends.
+    Raises FileExistsError before any work is done if `output` exists.
+    """
+    if output and Files(spark).exists(output):
+        raise FileExistsError(f"{output} exists already")
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
     with brief_tables(spark, "stages") as store:
-        for _, stage in filters:
+        for name, stage in filters:
             docs = store(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir), "corpus")
+            if logger.isEnabledFor(logging.INFO):
+                logger.info("%s kept %d documents", name, docs.count())
+        tokens = last(spark, docs, sf_dir)
+        return written(tokens, output) if output else materialize(tokens, "corpus")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line or through `spark-submit`."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for the table of token IDs")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logger.setLevel(logging.INFO)
+    run(session_builder("tiermart-corpus").getOrCreate(), options.tables, output=options.output)
+
+
+if __name__ == "__main__":
+    main()

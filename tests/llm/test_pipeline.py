@@ -49,21 +49,30 @@ def folder(spark, tmp_path_factory) -> str:
     return str(path)
 
 
-def test_stages_remove_their_own_cases(spark, folder):
+def test_stages_remove_their_own_cases(spark, folder, tmp_path, caplog):
     docs, expected = spark.read.parquet(f"{folder}/documents.parquet"), list(ROWS)
-    columns = docs.dtypes
+    columns, funnel = docs.dtypes, []
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = materialize(stage(spark, docs, folder), name)
         for row in REMOVED[name]:
             expected.remove(row)
         assert docs.dtypes == columns
         assert in_order(docs.select("doc_id", "text").collect()) == in_order(expected), name
+        funnel.append(f"{name} kept {len(expected)} documents")
 
-    result = corpus_pipeline.run(spark, folder)
+    with caplog.at_level("INFO", corpus_pipeline.logger.name):
+        corpus_pipeline.run(spark, folder, output=f"{tmp_path}/tokens")
+    assert caplog.messages == funnel
+    result = spark.read.parquet(f"{tmp_path}/tokens")
     assert in_order(result.select("doc_id").collect()) == in_order(row[:1] for row in expected)
     assert result.where("round_trip AND n_tokens = size(ids)").count() == len(expected)
 
 
+def test_an_existing_output_is_refused_before_anything_is_read(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, f"{tmp_path}/absent", output=str(tmp_path))
+
+
 @pytest.mark.parametrize("stage", [corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies])
 def test_one_of_repeated_rows_stays(spark, folder, stage):
     rows = [(1, "said twice"), (None, "without any name")]
