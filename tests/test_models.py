@@ -132,15 +132,15 @@ def test_recommendations_beat_the_best_sellers(spark, large_dir):
     assert hits >= 1.5 * baseline
 
 
-def test_recommendations_equal_scoring_every_product_for_everyone(spark, data_dir):
-    owned = products_by_person(data_dir, True)
+def best_offers(owned):
+    """Each person's five best products, from counting every pair and scoring every product."""
     audiences = {person: [None, *products] for person, products in owned.items()}
     people, buyers = Counter(), defaultdict(Counter)
     for person, products in owned.items():
         people.update(audiences[person])
         buyers[None].update(products)
-        for (at, one), (other_at, other) in permutations(enumerate(products), 2):
-            buyers[one][other] += abs(at - other_at) <= recommendations.NEIGHBOURHOOD
+        for one, other in permutations(products, 2):
+            buyers[one][other] += 1
 
     def score(person, product):
         return max(
@@ -153,7 +153,38 @@ def test_recommendations_equal_scoring_every_product_for_everyone(spark, data_di
     for person, products in owned.items():
         ranked = sorted((-score(person, new), new) for new in buyers[None].keys() - products)
         expected += [(person, place, new, -s) for place, (s, new) in enumerate(ranked[:5], start=1)]
-    assert rows_of(queries.product_recommendations(spark, data_dir)) == sorted(expected)
+    return sorted(expected)
+
+
+def single_orders(spark, owned):
+    rows = [(person, product) for person, products in owned.items() for product in products]
+    purchases = small_frame(spark, rows, "customer_unique_id string, product_id string")
+    return purchases.selectExpr("*", "TIMESTAMP '2023-01-01' AS order_purchase_ts")
+
+
+def test_recommendations_equal_scoring_every_product_for_everyone(spark, data_dir):
+    expected = best_offers(products_by_person(data_dir, True))
+    assert rows_of(queries.product_recommendations(spark, data_dir)) == expected
+
+
+@pytest.mark.parametrize("size", [7, 300])
+def test_the_first_and_last_product_of_a_large_order_form_a_rule(spark, size):
+    order = [f"p{n:03d}" for n in range(size)]
+    owned = {"ann": order, "bo": order, "cy": order[-1:], "di": ["other"]}
+    offers = recommendations.recommend(single_orders(spark, owned))
+    best = offers.where("customer_unique_id = 'cy' AND place = 1").first()
+    assert (best.product_id, best.score) == (order[0], 2 / (3 + recommendations.PRIOR_PEOPLE))
+
+
+@pytest.mark.parametrize("small_basket", [0, 3])
+def test_counting_bulk_buyers_by_lots_changes_no_offer(spark, small_basket):
+    chance, sizes = np.random.default_rng(0), [70, 60, 50, 8, *[1, 2, 3] * 12]
+    owned = {
+        f"person{number}": {f"p{n}" for n in chance.choice(80, size, replace=False)}
+        for number, size in enumerate(sizes)
+    }
+    offers = recommendations.recommend(single_orders(spark, owned), small_basket=small_basket)
+    assert rows_of(offers) == best_offers(owned)
 
 
 def test_the_oldest_of_many_purchases_forms_and_triggers_a_rule(spark):

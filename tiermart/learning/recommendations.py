@@ -1,9 +1,12 @@
-"""Recommending products by the rule "people who bought this bought that at about the same time".
+"""Recommending products by the rule "people who bought this also bought that".
 
-A person's purchases are read as a sequence, like the words of a text, and each is paired with its
-neighbours. So every purchase forms rules, and the pairs are a fixed multiple of the purchases even
-for a reseller who owns half the catalog. Every purchase also triggers rules: a person is in the
-*audience* of each product that they own, and in that of everyone, whose key is null.
+Any two products of a person count as a pair. A person is in the *audience* of each product that
+they own, and in that of everyone, whose key is null.
+
+Listing the pairs of a reseller who owns half the catalog would be quadratic, so such *bulk buyers*
+are counted without it. They are probed for the pairs that other people bought. For the remaining
+pairs, products with the same bulk buyers are interchangeable: they form a *lot*, and only lots are
+paired. The scores are those of counting every pair, whoever is taken for a bulk buyer.
 """
 
 from pyspark.sql import DataFrame
@@ -11,14 +14,12 @@ from pyspark.sql import functions as F
 
 from tiermart.functions.generators import each_of
 from tiermart.operators.frames import summarize
+from tiermart.operators.itemsets import SMALL_BASKET, Baskets
 from tiermart.operators.joins import lookup
 from tiermart.operators.picks import top_per_key
-from tiermart.operators.sequences import with_previous, with_range_blocks, with_totals_before
+from tiermart.operators.sequences import with_range_blocks, with_totals_before
 from tiermart.storage.scratch import materialize
 
-# How far apart two products may be in a person's sequence to count as bought together.
-NEIGHBOURHOOD = 5
-
 # One buyer of a pair is chance; it takes this many to make a rule.
 MIN_BUYERS = 2
 
@@ -29,7 +30,8 @@ PRIOR_PEOPLE = 5
 SALTS, SALTED_PAGES = 256, 6
 
 _PERSON = ["customer_unique_id"]
-_IN_TIME = ["bought_at", "product_id"]
+_AUDIENCE = ["audience", "is_lot"]
+_BOTH_WAYS = ["one, other", "other, one"]
 
 
 def _page(rank: str) -> str:
@@ -37,53 +39,105 @@ def _page(rank: str) -> str:
     return f"greatest(length(bin({rank} - 1)), 3)"
 
 
-def _memberships(owned: DataFrame) -> DataFrame:
-    """One row per person and `audience`, with the number of `products` the person owns."""
-    people = summarize(owned, _PERSON, products="count(*)")
-    own = lookup(owned, people, _PERSON).selectExpr(*people.columns, "product_id AS audience")
-    return own.unionByName(people, allowMissingColumns=True)
+def _catalog(owned: DataFrame) -> DataFrame:
+    """Per product, the number of `people` who own it, its `bulk_buyers` and its `lot`.
+
+    A product with too few bulk buyers to make a rule by themselves is in no lot.
+    """
+    bulk_buyers = f"sort_array(collect_list(if(is_bulk, {_PERSON[0]}, NULL)))"
+    products = summarize(owned, ["product_id"], people="count(*)", bulk_buyers=bulk_buyers)
+    lot = f"if(size(bulk_buyers) >= {MIN_BUYERS}, sha2(to_json(bulk_buyers), 256), NULL)"
+    return products.selectExpr("*", f"{lot} AS lot")
+
 
+def _memberships(owned: DataFrame, catalog: DataFrame, everyone: DataFrame) -> DataFrame:
+    """One row per person and `audience` of so many `people`, with their number of `products`.
 
-def _ranked_rules(owned: DataFrame, memberships: DataFrame) -> DataFrame:
-    """Per audience, the products by `rank`. Their `score` is the share of it that bought them."""
-    sequences = with_previous(
-        owned, _PERSON, _IN_TIME, "range_block", ["product_id"], NEIGHBOURHOOD
+    Of a person's products in one lot, that with the fewest owners gives the best scores.
+    """
+    person = [*_PERSON, "products"]
+    own = lookup(owned, catalog.drop("bulk_buyers"), ["product_id"])
+    lots = summarize(own.where("lot IS NOT NULL"), [*person, "lot"], people="min(people)")
+    return (
+        own.selectExpr(*person, "product_id AS audience", "false AS is_lot", "people")
+        .union(lots.selectExpr(*person, "lot", "true", "people"))
+        .union(everyone.selectExpr(*person, "NULL", "false", f"{everyone.count()}L"))
     )
-    pairs = sequences.selectExpr("product_id AS later", "explode(previous.product_id) AS earlier")
-    pairs = pairs.selectExpr(each_of("audience, product_id", ["earlier, later", "later, earlier"]))
-    bought = pairs.unionByName(owned.select("product_id"), allowMissingColumns=True)
-    buyers = summarize(bought, ["audience", "product_id"], buyers="count(*)")
-    buyers = buyers.where(f"audience IS NULL OR buyers >= {MIN_BUYERS}")
-    sizes = summarize(memberships, ["audience"], people="count(*)")
-    rules = lookup(buyers, sizes, ["audience"], nulls_match=True).selectExpr(
-        "audience", "product_id", f"buyers / (people + {PRIOR_PEOPLE}) AS score"
+
+
+def _product_rules(owned: DataFrame, catalog: DataFrame) -> DataFrame:
+    """All `buyers` of each pair that someone other than a bulk buyer owns."""
+    ones, others = (
+        owned.where("NOT is_bulk").selectExpr(*_PERSON, f"product_id AS {side}")
+        for side in ("one", "other")
     )
-    blocks = with_range_blocks(rules, F.asc("audience"), F.desc("score"), F.asc("product_id"))
-    order = ["score DESC", "product_id"]
-    ranked = with_totals_before(blocks, ["audience"], order, "range_block", better="1")
+    pairs = ones.join(others, _PERSON).where("one < other")
+    pairs = summarize(pairs, ["one", "other"], buyers="count(*)")
+    for side in ("one", "other"):
+        bulk = catalog.selectExpr(f"product_id AS {side}", f"bulk_buyers AS of_{side}")
+        pairs = lookup(pairs, bulk, [side])
+    pairs = pairs.withColumn("buyers", F.expr("buyers + size(array_intersect(of_one, of_other))"))
+    return pairs.where(f"buyers >= {MIN_BUYERS}").selectExpr(
+        each_of("audience, product_id", _BOTH_WAYS), "false AS is_lot", "buyers"
+    )
+
+
+def _lot_rules(holders: DataFrame, catalog: DataFrame, depth: int) -> DataFrame:
+    """The bulk `buyers` that each lot shares with the first `depth` products of each lot."""
+    baskets = Baskets(holders.selectExpr(f"{_PERSON[0]} AS basket", "audience AS item"))
+    pairs = (
+        baskets.frequent_sets(MIN_BUYERS, 2, 2)
+        .selectExpr("items[0] AS one", "items[1] AS other", "baskets")
+        .selectExpr(each_of("audience, lot", _BOTH_WAYS), "baskets")
+        .union(baskets.item_counts().selectExpr("item AS audience", "item AS lot", "baskets"))
+    )
+    members = catalog.where("lot IS NOT NULL").select("lot", "product_id")
+    rules = lookup(pairs, top_per_key(members, ["lot"], ["product_id"], depth), ["lot"])
+    return rules.selectExpr("audience", "product_id", "true AS is_lot", "baskets AS buyers")
+
+
+def _ranked(rules: DataFrame) -> DataFrame:
+    """Add each rule's `rank` by `buyers` within its audience, and the `page` that it is on."""
+    by_rank = [*map(F.asc, _AUDIENCE), F.desc("buyers"), F.asc("product_id")]
+    blocks = with_range_blocks(rules, *by_rank)
+    order = ["buyers DESC", "product_id"]
+    ranked = with_totals_before(blocks, _AUDIENCE, order, "range_block", better="1")
     return ranked.selectExpr(*rules.columns, "better + 1 AS rank", f"{_page('better + 1')} AS page")
 
 
-def recommend(purchases: DataFrame, places: int = 5) -> DataFrame:
+def recommend(purchases: DataFrame, places: int = 5, small_basket: int = SMALL_BASKET) -> DataFrame:
     """The best products that each `customer_unique_id` has not bought, by `place` and `score`.
 
-    A product gets its best score in any of the person's audiences. Someone with n products can own
-    at most n entries of a ranking, so the first n + `places` of each give the exact answer.
+    A score is the share of an audience that bought the product, and a product gets its best in any
+    of the person's audiences. Someone with n products can own at most n entries of a ranking, so
+    the first n + `places` of each give the exact answer. Whoever owns more than `small_basket`
+    products is a bulk buyer, which changes the work but not the result.
     """
-    owned = summarize(purchases, [*_PERSON, "product_id"], bought_at="max(order_purchase_ts)")
-    owned = with_range_blocks(owned, *map(F.asc, [*_PERSON, *_IN_TIME]))
-    memberships = materialize(_memberships(owned), "audiences")
+    owned = materialize(purchases.select(*_PERSON, "product_id").distinct(), "owned")
+    everyone = summarize(owned, _PERSON, products="count(*)")
+    sized = lookup(owned, everyone, _PERSON).withColumn("is_bulk", F.col("products") > small_basket)
+    catalog = materialize(_catalog(sized), "catalog")
+    memberships = materialize(_memberships(sized, catalog, everyone), "audiences")
+
+    # The products of a lot tie. A bulk buyer owns all or none of them, and anyone else at most
+    # `small_basket`, so the later ones can only win a place through a rule of their own.
+    holders = memberships.where(f"is_lot AND products > {small_basket}")
+    lot_rules = _lot_rules(holders, catalog, small_basket + places)
+    best_sellers = catalog.selectExpr("product_id", "false AS is_lot", "people AS buyers")
+    rules = _product_rules(sized, catalog).unionByName(lot_rules)
+    rules = _ranked(rules.unionByName(best_sellers, allowMissingColumns=True))
+
     depth = f"products + {places}"
     pages = f"sequence({_page('1')}, {_page(depth)})"
     salts = f"if(audience IS NULL AND page <= {SALTED_PAGES}, {SALTS}, 1)"
     requests = memberships.selectExpr("*", f"explode({pages}) AS page")
-    rules = _ranked_rules(owned, memberships)
     offers = lookup(
         requests.selectExpr("*", f"pmod(hash({_PERSON[0]}), {salts}) AS salt"),
         rules.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS salt"),
-        ["audience", "page", "salt"],
+        [*_AUDIENCE, "page", "salt"],
         nulls_match=True,
     ).where(f"rank <= {depth}")
+    offers = offers.withColumn("score", F.expr(f"buyers / (people + {PRIOR_PEOPLE})"))
 
     bought = owned.selectExpr(*_PERSON, "product_id", "double(NULL) AS score")
     candidates = summarize(
