@@ -86,6 +86,28 @@ def test_odd_rows_in_one_shard_or_several(spark, odd_docs, items, shard_bytes):
     assert in_order(clean.select("doc_id", "text").collect()) == in_order(expected)
 
 
+@pytest.mark.parametrize("shard_bytes", [10**6, 300])
+def test_the_benchmark_is_winnowed_in_tasks(spark, monkeypatch, shard_bytes):
+    chance = random.Random(shard_bytes)
+
+    def text(shortest: int, longest: int) -> str:
+        return " ".join(chance.choices(["a", "B,", "é"], k=chance.randint(shortest, longest)))
+
+    def watched(index, item_ids, texts, window, build=BenchmarkIndex.__init__):
+        indexed_here.extend(texts)
+        build(index, item_ids, texts, window)
+
+    indexed_here = []
+    monkeypatch.setattr(BenchmarkIndex, "__init__", watched)
+    items, docs = [(n, text(3, 40)) for n in range(30)], [(n, text(0, 200)) for n in range(100)]
+    benchmark = small_frame(spark, items, "item_id long, text string")
+    rows = find_contamination(documents(spark, docs), benchmark, shard_bytes=shard_bytes).collect()
+    found = [(row.doc_id, row.n_words, row.item_ids, list(map(tuple, row.spans))) for row in rows]
+    search = brute_force(items)
+    assert sorted(found) == [(doc_id, *search(text)) for doc_id, text in docs]
+    assert not indexed_here
+
+
 def test_no_documents(spark, no_docs):
     benchmark = documents(spark, ITEMS).withColumnRenamed("doc_id", "item_id")
     assert find_contamination(no_docs, benchmark).collect() == []

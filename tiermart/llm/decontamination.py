@@ -5,15 +5,17 @@ hashes is kept as a fingerprint. Texts that share a whole window must keep the s
 fingerprints of each block of documents are joined with those of the benchmark, and each hit is
 extended word by word in both directions. So no shared window is missed and none is imagined.
 
-The join happens inside the tasks, against a broadcast index, so no text is shuffled and a passage
-in a third of all documents is no hot key. A benchmark too large for one index is cut into shards,
-and the corpus is read once for each.
+The benchmark is always winnowed in tasks. A small one becomes a broadcast index, so no text is
+shuffled and a passage in a third of all documents is no hot key. A larger one stays distributed:
+Spark joins its distinct fingerprints to those of the documents, and then compares the windows
+around each hit as text. That takes three passes over the corpus, however large the benchmark.
 """
 
-import math
+import pickle
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +23,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiermart.llm.blocks import computed
+from tiermart.llm.blocks import computed, with_computed
 from tiermart.llm.documents import IDENTITY, identity, readable, without
-from tiermart.llm.strings import Strings, Words, bounded_slices, byte_set, lists, mix, ranges
-from tiermart.operators.frames import summarize, union_all
+from tiermart.llm.strings import (
+    Strings,
+    Words,
+    bounded_slices,
+    byte_set,
+    lists,
+    mix,
+    owners,
+    ranges,
+)
+from tiermart.operators.frames import summarize
 from tiermart.operators.joins import lookup
 from tiermart.storage.scratch import materialize
+from tiermart.workers import prepare_workers
 
 GRAM_WORDS = 5
 
@@ -38,6 +50,8 @@ _RESULT = (
     "n_words long, item_ids array<string>,"
     " spans array<struct<first_word: int, end_word: int, start: int, end: int>>"
 )
+_PRINTS = "prints array<struct<width: int, fingerprint: long, place: int>>"
+_LOCATED = "words array<string>, starts array<int>, ends array<int>"
 
 
 def winnow(words: np.ndarray, gram: int, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -174,16 +188,15 @@ def find_contamination(
     words and of code points, ends excluded. A null text has no words on either side, and texts of
     any length are searched whole. An item with a null ID hits words but is not listed; items with
     one ID are listed once. Repeated rows get equal results, either table may be empty, and other
-    columns are ignored.
+    columns are ignored. A benchmark of up to `shard_bytes` is broadcast, and a larger one joined.
     """
-
-    def searched(shard: DataFrame) -> DataFrame:
-        found = _search(shard, window).alias("found")
-        return docs.select(*identity(), found).select(*IDENTITY, "found.*")
-
-    *earlier, last = _shards(benchmark, shard_bytes)
-    hits = [materialize(searched(shard).where("size(spans) > 0"), "hits") for shard in earlier]
-    found = _with_more_hits(searched(last), union_all(hits)) if hits else searched(last)
+    items = _items(benchmark)
+    is_small = _fits(items, shard_bytes)
+    index = _built_index(items, window) if is_small else _empty_index(window)
+    found = docs.select(*identity(), _search(docs, index).alias("found"))
+    found = found.select(*IDENTITY, "found.*")
+    if not is_small:
+        found = _with_more_hits(found, _joined_hits(docs, items, window))
     return found.selectExpr(
         *IDENTITY,
         "n_words",
@@ -198,38 +211,123 @@ def without_contaminated(
 ) -> DataFrame:
     """The rows of `docs`, unchanged, in which `find_contamination` hits no word.
 
-    With a benchmark of one shard this is a plain filter, and no document moves.
+    With a benchmark of up to `shard_bytes` this is a plain filter, and no document moves.
     """
-    *earlier, last = _shards(benchmark, shard_bytes)
-    hits = [
-        materialize(docs.where(F.size(_search(shard, window).spans) > 0).select(identity()), "hits")
-        for shard in earlier
-    ]
-    clean = docs.where(F.size(_search(last, window).spans) == 0)
-    return without(clean, union_all(hits)) if hits else clean
+    items = _items(benchmark)
+    if _fits(items, shard_bytes):
+        return docs.where(F.size(_search(docs, _built_index(items, window)).spans) == 0)
+    return without(docs, _joined_hits(docs, items, window))
 
 
-def _search(shard: DataFrame, window: int) -> Column:
-    index = BenchmarkIndex(*(part.combine_chunks() for part in shard.toArrow()), window)
-    return computed(shard.sparkSession, readable("text"), index.search, _RESULT)
+def _items(benchmark: DataFrame) -> DataFrame:
+    items = benchmark.select(F.col("item_id").cast("string"), readable("text").alias("text"))
+    return items.distinct()
 
 
-def _shards(benchmark: DataFrame, shard_bytes: int) -> list[DataFrame]:
-    """Parts of the benchmark, each measured to hold at most `shard_bytes` and one more item."""
-    items = benchmark.select(F.col("item_id").cast("string"), readable("text").alias("text"))
-    items, count = items.distinct(), 1
-    while True:
-        shard = f"pmod(xxhash64(item_id, text), {count})"
-        size = "octet_length(concat_ws(' ', item_id, text)) + 8L"
-        sizes = summarize(items, [shard], size=f"sum({size}) - max({size})")
-        largest = sizes.selectExpr("max(size)").first()[0] or 0
-        if largest <= shard_bytes:
-            return [items.where(f"{shard} = {number}") for number in range(count)]
-        count = math.ceil(1.1 * count * largest / shard_bytes)
+def _fits(items: DataFrame, limit: int) -> bool:
+    (size,) = items.selectExpr("sum(octet_length(concat_ws(' ', item_id, text)) + 8L)").first()
+    return (size or 0) <= limit
+
+
+def _search(docs: DataFrame, index: BenchmarkIndex) -> Column:
+    return computed(docs.sparkSession, readable("text"), index.search, _RESULT)
+
+
+def _empty_index(window: int) -> BenchmarkIndex:
+    nothing = pa.array([], pa.string())
+    return BenchmarkIndex(nothing, nothing, window)
+
+
+def _built_index(items: DataFrame, window: int) -> BenchmarkIndex:
+    """The index of a benchmark that was measured to be small, built by a task."""
+    prepare_workers(items.sparkSession)
+    built = items.repartition(1).mapInArrow(partial(_pickled_index, window), "pickled binary")
+    rows = built.collect()
+    return pickle.loads(rows[0].pickled) if rows else _empty_index(window)
+
+
+def _pickled_index(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if parts := list(batches):
+        columns = (column.combine_chunks() for column in pa.Table.from_batches(parts))
+        yield pa.record_batch({"pickled": [pickle.dumps(BenchmarkIndex(*columns, window))]})
+
+
+def _joined_hits(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """The `item_ids` and `spans` of each window that a document shares with the benchmark."""
+
+    def prints(rows: DataFrame, widths: list[int] | None, *keys: str) -> DataFrame:
+        winnowed = with_computed(rows, F.col("text"), partial(_prints, window, widths), _PRINTS)
+        return winnowed.selectExpr(*keys, "inline(prints)")
+
+    item_prints = materialize(prints(items, None).drop("place").distinct(), "fingerprints")
+    widths = [width for (width,) in item_prints.select("width").distinct().collect()]
+    texts = docs.select(*identity(), readable("text").alias("text"))
+    shared = lookup(prints(texts, widths, *IDENTITY), item_prints, item_prints.columns, "left_semi")
+    around = f"explode(sequence(greatest(place + least({GRAM_WORDS}, width) - width, 0), place))"
+    suspects = summarize(
+        shared.selectExpr("*", f"{around} AS at"), IDENTITY, tries="collect_set(struct(at, width))"
+    )
+    suspects = lookup(texts, materialize(suspects, "suspects"), IDENTITY, nulls_match=True)
+
+    # The windows are cut before they are exploded, so that no row carries a whole text's words.
+    tried = f"""transform(filter(tries, t -> t.at + t.width <= size(words)), t -> struct(
+        {_passage("t.at", "t.width")} AS passage,
+        array(named_struct('first_word', t.at, 'end_word', t.at + t.width,
+            'start', starts[t.at], 'end', ends[t.at + t.width - 1])) AS spans))"""
+    located = with_computed(suspects, F.col("text"), _located_words, _LOCATED)
+    windows = located.selectExpr(*IDENTITY, f"inline({tried})")
+
+    width = f"least(size(words), {window})"
+    cut = f"transform(sequence(0, size(words) - {width}), at -> {_passage('at', width)})"
+    passages = with_computed(items, F.col("text"), _located_words, _LOCATED).selectExpr(
+        "item_id", f"explode(if(size(words) > 0, {cut}, NULL)) AS passage"
+    )
+    passages = summarize(passages, ["passage"], item_ids="collect_set(item_id)")
+    return lookup(windows, passages, ["passage"])
+
+
+def _passage(first: str, width: str) -> str:
+    """SQL for the text of `width` of the `words`, from the `first` on."""
+    return f"array_join(transform(sequence({first}, {first} + {width} - 1), i -> words[i]), ' ')"
+
+
+def _prints(window: int, widths: list[int] | None, texts: pa.Array) -> tuple[pa.ListArray]:
+    """Each text's fingerprints for windows of all `widths`, or else for its own width as an item.
+
+    Words are hashed rather than numbered, so that all tasks agree without a shared vocabulary.
+    """
+    words = _words(texts)[1]
+    head, tail = words.strings.packed()
+    hashed, text_of = np.pad(mix(head ^ mix(tail)), (0, window)), owners(words.offsets)
+    own = np.minimum(np.diff(words.offsets), window)
+    found = [np.zeros((3, 0), np.int64)]
+    for width in np.unique(own[own > 0]).tolist() if widths is None else widths:
+        gram = min(GRAM_WORDS, width)
+        positions, hashes = winnow(hashed, gram, width)
+        unpadded = positions < len(text_of)
+        positions, hashes = positions[unpadded], hashes[unpadded].view(np.int64)
+        kept = positions + gram <= words.offsets[text_of[positions] + 1]
+        if widths is None:
+            kept &= own[text_of[positions]] == width
+        found.append(np.stack([positions, np.full_like(positions, width), hashes])[:, kept])
+    found = np.hstack(found)
+    positions, sizes, hashes = np.ascontiguousarray(found[:, np.argsort(found[0])])
+    places = positions - words.offsets[text_of[positions]]
+    prints = pa.record_batch({"width": sizes, "fingerprint": hashes, "place": places})
+    return (lists(np.searchsorted(positions, words.offsets), prints.to_struct_array()),)
+
+
+def _located_words(texts: pa.Array) -> list[pa.ListArray]:
+    """The words of each text, and the code points at which they start and end."""
+    strings, words = _words(texts)
+    bounds = words.starts, words.starts + words.strings.lengths
+    places = [strings.code_points(bound, owners(words.offsets)) for bound in bounds]
+    spelled = words.strings.to_arrow().cast(pa.string())
+    return [lists(words.offsets, values) for values in (spelled, *places)]
 
 
 def _with_more_hits(found: DataFrame, hits: DataFrame) -> DataFrame:
-    """Add the items and spans that other shards found, and merge spans that touch."""
+    """Add the items and spans of the `hits`, and merge spans that touch."""
     more = summarize(
         hits,
         IDENTITY,
