@@ -49,7 +49,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token `ids`, their number, and whether they decode to it again."""
+    """Replace each text by its token `ids`, their number, and whether they decode to it again.
+
+    The tokens' offsets in the text are kept as a digest, `offsets_sha256`.
+    """
     checked = byte_bpe.round_trip(docs, byte_vocabulary()).withColumns(
         {
             "n_tokens": F.size("ids").cast("long"),

@@ -1,6 +1,7 @@
 """Encoding, decoding and counting against the public libraries on whole texts."""
 
 import base64
+import struct
 from hashlib import sha256
 from pathlib import Path
 
@@ -38,6 +39,18 @@ def by_ranks():
     return encoding.encode_ordinary
 
 
+@pytest.fixture(scope="module")
+def offsets_digest():
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
+
+    def digest(text: str | None) -> str:
+        spans = tokenizer.encode(text or "").offsets
+        return sha256(b"".join(struct.pack("<ii", *span) for span in spans)).hexdigest()
+
+    return digest
+
+
 @pytest.fixture(scope="module")
 def word_tokens():
     tokenizer = Tokenizer.from_file(tokenizer_file(queries.COUNTING_TOKENIZER))
@@ -70,6 +83,12 @@ def test_offsets_are_those_of_the_library(odd_docs, vocabulary):
         assert list(map(tuple, row.offsets)) == tokenizer.encode(row.text or "").offsets
 
 
+def test_the_round_trip_digests_the_offsets(odd_docs, vocabulary, offsets_digest):
+    rows = byte_bpe.round_trip(odd_docs, vocabulary).collect()
+    assert len(rows) == len(ODD_ROWS)
+    assert [row.offsets_sha256 for row in rows] == [offsets_digest(row.text) for row in rows]
+
+
 def test_split_characters_and_unknown_ids(spark, vocabulary, by_ranks):
     ids = by_ranks("a😀")
     given_ids = [(ids,), (ids[:-1],), (None,), ([ids[0], 10**6, -1, None],)]
@@ -103,7 +122,7 @@ def test_a_tokenizer_that_merges_across_words_is_refused(no_docs, tmp_path):
         count_tokens(no_docs, f"{tmp_path}/joined.json")
 
 
-def test_queries_match_the_libraries(spark, small_dir, by_ranks, word_tokens):
+def test_queries_match_the_libraries(spark, small_dir, by_ranks, word_tokens, offsets_digest):
     texts = dict(
         queries.read_table(spark, small_dir, "documents").select("doc_id", "text").collect()
     )
@@ -112,5 +131,5 @@ def test_queries_match_the_libraries(spark, small_dir, by_ranks, word_tokens):
     for doc_id, text in texts.items():
         ids, tokens = by_ranks(text), len(word_tokens(text))
         digests = (sha256(part.encode()).hexdigest() for part in (" ".join(map(str, ids)), text))
-        assert encoded[doc_id] == (len(ids), *digests)
+        assert encoded[doc_id] == (len(ids), *digests, offsets_digest(text))
         assert counted[doc_id] == (len(text.encode()), tokens, tokens > 2048)

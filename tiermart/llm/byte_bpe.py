@@ -12,6 +12,8 @@ import base64
 from array import array
 from dataclasses import dataclass
 from functools import cached_property
+from hashlib import sha256
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -88,9 +90,9 @@ class ByteBpe:
         first_tokens = offsets_of(id_lists.value_lengths().to_numpy())
         return (Strings(joined.data, joined.offsets[first_tokens]).to_arrow(),)
 
-    def round_trip(self, texts: pa.Array) -> tuple[pa.ListArray, pa.Array]:
-        (encoded,) = self.encode(texts)
-        return encoded, *self.decode(encoded)
+    def round_trip(self, texts: pa.Array) -> tuple[pa.ListArray, pa.Array, list[str]]:
+        encoded, offsets = self.encode_with_offsets(texts)
+        return encoded, *self.decode(encoded), _offset_digests(offsets)
 
     @cached_property
     def _cache(self) -> WorkerCache[bytes]:
@@ -133,10 +135,20 @@ def decode(rows: DataFrame, vocabulary: ByteBpe, ids_column: str = "ids") -> Dat
 
 
 def round_trip(docs: DataFrame, vocabulary: ByteBpe, text_column: str = "text") -> DataFrame:
-    """Add the `ids` of `encode` and their `decoded_bytes`, in one Python worker instead of two."""
-    columns = "ids array<int>, decoded_bytes binary"
+    """Add the `ids` of `encode` and their `decoded_bytes`, in one Python worker instead of two.
+
+    The offsets, which are twice as bulky as the IDs, are given as `offsets_sha256`: the digest of
+    each token's start and end in turn, as little-endian 32-bit numbers.
+    """
+    columns = "ids array<int>, decoded_bytes binary, offsets_sha256 string"
     return with_computed(docs, readable(text_column), vocabulary.round_trip, columns)
 
 
+def _offset_digests(offsets: pa.ListArray) -> list[str]:
+    spans = np.column_stack([side.to_numpy().astype("<i4") for side in offsets.values.flatten()])
+    bounds = pairwise(offsets.offsets.to_pylist())
+    return [sha256(spans[first:end].tobytes()).hexdigest() for first, end in bounds]
+
+
 def _packed_ids(encoding) -> bytes:
     return array("i", encoding.ids).tobytes()

@@ -73,13 +73,14 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text encoded and decoded again, with digests of its IDs and of the bytes they give."""
+    """Every text encoded and decoded again, with digests of its IDs, their bytes and offsets."""
     docs = read_table(spark, data_dir, "documents")
     return byte_bpe.round_trip(docs, byte_vocabulary()).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS ARRAY<STRING>), ' '), 256) AS ids_sha256",
         "sha2(decoded_bytes, 256) AS decoded_sha256",
+        "offsets_sha256",
     )
 
 
