@@ -2,10 +2,10 @@
 
 The first tier is a compact hash table with the token count of the most frequent pre-tokens, which
 is built once and broadcast. What it misses goes to a cache in each worker, and only what that has
-not seen to the tokenizer. No pre-token is shuffled. The tiers change the speed, not the counts.
+not seen to the tokenizer. To find the frequent ones, every task counts all its texts, and only its
+bounded summary is shuffled. The tiers change the speed, not the counts.
 """
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -14,13 +14,15 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tiermart.llm.blocks import with_computed
+from tiermart.llm.blocks import BLOCK_SIZE, with_computed
 from tiermart.llm.documents import readable
 from tiermart.llm.hashtable import PackedTable
 from tiermart.llm.pretokens import WorkerCache, encodings, pretokens
-from tiermart.llm.strings import PACKED_BYTES, Strings, sums
+from tiermart.llm.strings import PACKED_BYTES, Strings, bounded_slices, sums
+from tiermart.operators.frames import summarize
 from tiermart.workers import prepare_workers
 
 _PROBE = "It's a  probe,\n\n of 12 words: naïve \t cuts\r\nchange its count. "
@@ -53,12 +55,11 @@ def count_tokens(
     tokenizer_path: str,
     text_column: str = "text",
     table_entries: int = 150_000,
-    sample_documents: int = 5000,
 ) -> DataFrame:
     """Add `n_bytes` (UTF-8) and `n_tokens` by the tokenizers library's local JSON file.
 
     The broadcast table has at most `table_entries` pre-tokens in slots of 20 bytes. They are the
-    most frequent in about `sample_documents` texts; all other pre-tokens are counted just as
+    most frequent by the tasks' summaries of all texts; all other pre-tokens are counted just as
     exactly by the second tier. Nothing is added, padded or truncated, and the spelling of a
     special token counts as that token. Raises ValueError for a tokenizer that merges across words.
 
@@ -68,16 +69,26 @@ def count_tokens(
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     _require_separate_words(_tokenizer(definition))
-    prepare_workers(docs.sparkSession)
     texts = docs.select(readable(text_column).alias("text"))
-    sample = texts.sample(min(1.0, sample_documents / max(1, docs.count())), seed=0)
-    tabulate = partial(_frequent_pretokens, definition, table_entries)
-    entries = sample.repartition(1).mapInArrow(tabulate, "piece binary, tokens long").toArrow()
+    frequent = frequent_pretokens(texts, table_entries).select("piece")
+    tabulate = partial(_with_tokens, definition)
+    entries = frequent.mapInArrow(tabulate, "piece binary, tokens long").toArrow()
     keys = Strings.of(entries["piece"].combine_chunks()).packed()
     counter = TokenCounter(definition, PackedTable(keys, entries["tokens"].to_numpy() + 1))
     return with_computed(docs, readable(text_column), counter.count, "n_bytes long, n_tokens long")
 
 
+def frequent_pretokens(texts: DataFrame, entries: int) -> DataFrame:
+    """At most `entries` short pre-tokens that recur most in the column `text`, as `piece`.
+
+    Each task reports its own `entries` most frequent ones, so `times` is a lower bound.
+    """
+    prepare_workers(texts.sparkSession)
+    summaries = texts.mapInArrow(partial(_summary, entries), "piece binary, times long")
+    merged = summarize(summaries, ["piece"], times="sum(times)").where("times > 1")
+    return merged.orderBy(F.desc("times"), "piece").limit(entries)
+
+
 def _tokenizer(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
@@ -92,17 +103,29 @@ def _require_separate_words(tokenizer: Tokenizer) -> None:
         raise ValueError("the tokenizer does not encode words independently of each other")
 
 
-def _frequent_pretokens(
-    definition: str, entries: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    seen = Counter()
+def _summary(entries: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    seen = []
+    for batch in batches:
+        for block in bounded_slices(Strings.of(batch["text"]).lengths, BLOCK_SIZE):
+            pieces, _ = pretokens(Strings.of(batch["text"][block]))
+            short = pieces.to_arrow().filter(pieces.lengths <= PACKED_BYTES).cast(pa.binary())
+            seen.append(pa.record_batch(short.value_counts().flatten(), ["piece", "times"]))
+            if sum(map(len, seen)) > 6 * entries:
+                seen = [_most_frequent(seen, 2 * entries)]
+    if seen:
+        yield _most_frequent(seen, entries)
+
+
+def _most_frequent(counts: list[pa.RecordBatch], entries: int) -> pa.RecordBatch:
+    both = pa.Table.from_batches(counts)
+    pieces = both["piece"].combine_chunks().dictionary_encode()
+    times = np.bincount(pieces.indices.to_numpy(), both["times"].to_numpy()).astype(np.int64)
+    best = np.argsort(-times, kind="stable")[:entries]
+    return pa.record_batch({"piece": pieces.dictionary.take(best), "times": times[best]})
+
+
+def _with_tokens(definition: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tokenizer = _tokenizer(definition)
     for batch in batches:
-        pieces, _ = pretokens(Strings.of(batch["text"]))
-        short = pieces.to_arrow().filter(pieces.lengths <= PACKED_BYTES)
-        distinct, times = (part.to_numpy(False).tolist() for part in short.value_counts().flatten())
-        seen.update(dict(zip(distinct, times)))
-        if len(seen) > 6 * entries:
-            seen = Counter(dict(seen.most_common(2 * entries)))
-    frequent = [piece for piece, times in seen.most_common(entries) if times > 1]
-    tokens = np.fromiter(map(len, encodings(_tokenizer(definition), frequent)), np.int64)
-    yield pa.record_batch({"piece": pa.array(frequent, pa.binary()), "tokens": tokens})
+        tokens = np.fromiter(map(len, encodings(tokenizer, batch["piece"].to_pylist())), np.int64)
+        yield pa.record_batch({"piece": batch["piece"], "tokens": tokens})
