@@ -75,6 +75,27 @@ def test_file_without_line_breaks_in_values_is_split_among_tasks(
     assert Counter(map(tuple, stored.collect())) == Counter(records)
 
 
+def test_a_snapshot_file_of_one_line_records_is_split_among_tasks(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "16k", "spark.sql.files.openCostInBytes": "0"})
+    values = [value for value in AWKWARD_VALUES if not {"\r", "\n"} & set(value or "")]
+    records = [(a, b, "1+1 = 2%") for a, b in [*zip(values, reversed(values)), (None, None)]]
+    lines = [f"{as_field(a)},{as_field(b)}" + "\r" * (n % 2) for n, (a, b, _) in enumerate(records)]
+    folder = tmp_path / "_snapshot_id=1+1 %3D 2%"
+    folder.mkdir()
+    (folder / "plain.csv").write_bytes("\n".join(["\ufeffx,y", *lines]).encode())
+    rows = read_csv_snapshots(spark, str(tmp_path), TWO_COLUMNS)
+    assert len(rows.inputFiles()) > 1 and Counter(map(tuple, rows.collect())) == Counter(records)
+
+    (folder / "breaks.csv").write_bytes(b'x,y\n"a\nb",c\n')
+    rows = read_csv_snapshots(spark, str(tmp_path), TWO_COLUMNS)
+    assert Counter(map(tuple, rows.collect())) == Counter([*records, ("a\nb", "c", "1+1 = 2%")])
+
+    # The corrupted byte is made up for the test.
+    (folder / "broken.csv").write_bytes(b"x,y\na,\xff\n")
+    with pytest.raises((Py4JJavaError, PythonException), match="not valid UTF-8"):
+        read_csv_snapshots(spark, str(tmp_path), TWO_COLUMNS)
+
+
 @pytest.mark.parametrize("read", [read_csv, read_csv_lines])
 @pytest.mark.parametrize("record", ["one", "one,two,three", "one,two,"])
 def test_wrong_field_count_fails_even_a_narrow_read(spark, tmp_path, record, read):

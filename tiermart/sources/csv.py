@@ -13,6 +13,7 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tiermart.model import Table
 from tiermart.sources.records import (
@@ -74,11 +75,27 @@ def read_csv_lines(
 
 
 def read_csv_snapshots(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read the subfolders `_snapshot_id=<id>` into a scratch table, failing at once on a fault."""
-    lines = whole_file_session(spark).read.options(**TEXT_OPTIONS).text(folder)
-    rows = parse_lines(lines, table).drop("_source_file")
+    """Read the subfolders `_snapshot_id=<id>` into a scratch table, failing at once on a fault.
+
+    Sound files with a record on each line are checked and parsed by many tasks. Only the others
+    are gone through in order.
+    """
+    irregular = _irregular_files(spark, folder, table)
+    is_irregular = F.col("_metadata.file_path").isin(irregular)
+    reader = spark.read.schema(table.text_schema).options(**_LINE_OPTIONS)
+    rows = reader.csv(folder, recursiveFileLookup=True).where(~is_irregular)
+    # An ID is escaped once in the folder's name, and again in its URI. Neither escapes a plus.
+    snapshot_id = f"nullif({_SUBFOLDER}, '{_NO_SNAPSHOT}')"
+    for _ in range(2):
+        escaped = f"regexp_replace({snapshot_id}, '%(?![0-9A-Fa-f]{{2}})', '%25')"
+        snapshot_id = f"url_decode(replace({escaped}, '+', '%2B'))"
+    rows = rows.selectExpr(*table.source_columns, f"nullif({snapshot_id}, '') AS _snapshot_id")
     path = f"{scratch_folder(spark, 'parsed')}/rows"
     rows.write.parquet(path)
+    if irregular:
+        lines = whole_file_session(spark).read.options(**TEXT_OPTIONS).text(folder)
+        scanned = parse_lines(lines.where(is_irregular), table)
+        scanned.drop("_source_file").write.parquet(path, "append")
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -97,6 +114,15 @@ def write_csv(rows: DataFrame, folder: str, *partition_by: str) -> None:
     rows.write.options(**WRITE_OPTIONS).partitionBy(*partition_by).csv(folder)
 
 
+def _irregular_files(spark: SparkSession, folder: str, table: Table) -> list[str]:
+    """The files in which some line is not one whole, sound record without a break in a value."""
+    field = r'(?:"(?:[^"\r]++|"")*+"|[^",\r]*+)'
+    record = rf"\A{field}(?:,{field}){{{len(table.source_columns) - 1}}}\r?\z"
+    lines = spark.read.options(**TEXT_OPTIONS).text(folder)
+    odd = lines.where(~(F.is_valid_utf8("value") & F.col("value").rlike(record)))
+    return [path for (path,) in odd.select("_metadata.file_path").distinct().collect()]
+
+
 def _parsed(names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for facts, chunks in by_file(batches):
         # An ID is escaped once in the folder's name, and again in its URI.
