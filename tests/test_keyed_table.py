@@ -31,8 +31,7 @@ def test_upsert_overwrites_listed_columns_and_keeps_the_others_even_if_null(spar
     assert rows_of(table.read()) == [(None, 2, 2), ("a", None, None), ("b", 3, 3)]
 
 
-def test_folded_upserts_combine_a_keys_rows_without_reading_them(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(folded, "FAN_IN", 3)
+def test_folded_upserts_combine_a_keys_rows_without_reading_them(spark, tmp_path):
     opened = []
 
     def extremes(rows):
@@ -41,10 +40,9 @@ def test_folded_upserts_combine_a_keys_rows_without_reading_them(spark, tmp_path
 
     table = folded.FoldedTable(spark, str(tmp_path), SCHEMA, extremes)
     for number in range(20):
-        opened.clear()
         table.upsert(small_frame(spark, [([None, "a"][number % 2], number, number)] * 2, SCHEMA))
-    assert opened == [0]
-    assert rows_of(table.read()) == [(None, 0, 18), ("a", 1, 19)] and opened[-1] == 4
+    assert opened == [0] * 20 and len(list(tmp_path.glob("*/_SUCCESS"))) == 20
+    assert rows_of(table.read()) == [(None, 0, 18), ("a", 1, 19)] and opened[20:] == [20]
 
 
 def test_a_late_or_repeated_result_never_replaces_a_newer_one(spark, tmp_path):

@@ -4,18 +4,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiermart.storage.batches import Batch, BatchTable
-
-# This many batches of one level are combined into one of the next.
-FAN_IN = 8
+from tiermart.storage.batches import BatchTable
 
 
 class FoldedTable:
     """A table with one row per key: what `combine` makes of all rows ever offered for it.
 
     `combine` must not depend on how rows are ordered, grouped or repeated. An upsert then only has
-    to write its own rows, and is safe to replay. Batches of like age are combined now and then, so
-    a row is rewritten, and a read opens batches, only as often as the logarithm of their number.
+    to write its own rows, and is safe to replay. No row is ever rewritten: a read scans all
+    batches and combines them in one aggregation.
     """
 
     def __init__(
@@ -29,22 +26,9 @@ class FoldedTable:
         self._combine = combine
 
     def read(self) -> DataFrame:
-        return self._combined(self._live_batches())
-
-    def upsert(self, rows: DataFrame) -> None:
-        self._rows.append(self._combine(rows), "0")
-        while len(last := self._live_batches()[-FAN_IN:]) == FAN_IN:
-            if last[0].label != last[-1].label:
-                break
-            self._rows.append(self._combined(last), str(int(last[0].label) + 1))
-
-    def _combined(self, batches: list[Batch]) -> DataFrame:
+        batches = self._rows.batches()
         rows = self._rows.read(batches).drop("_batch")
         return self._combine(rows).select(rows.columns) if len(batches) > 1 else rows
 
-    def _live_batches(self) -> list[Batch]:
-        """A batch's label is its level, and one above level 0 replaces the last ones before it."""
-        live = []
-        for batch in self._rows.batches():
-            live = [*(live if batch.label == "0" else live[:-FAN_IN]), batch]
-        return live
+    def upsert(self, rows: DataFrame) -> None:
+        self._rows.append(self._combine(rows), "upsert")
