@@ -1,6 +1,7 @@
 """Properties of the physical plans that matter on a cluster and that results do not show."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -99,3 +100,11 @@ def test_intermediate_tables_are_freed_and_no_other_folder_can_be(spark, tmp_pat
     assert not Files(spark).exists(path)
     with pytest.raises(KeyError):
         Files(spark).remove(str(tmp_path))
+
+
+def test_stored_ids_take_far_less_room_than_their_text(spark, warehouse):
+    rows = spark.range(0, 20_000, 1, 1).selectExpr("md5(string(id)) AS order_id")
+    staged = warehouse.stage("bronze", "orders", "one", rows)
+    size = sum(file.stat().st_size for file in Path(warehouse.root, staged.folder).glob("part-*"))
+    assert staged.rows.count() == 20_000
+    assert size < 20_000 * 22

@@ -19,6 +19,9 @@ from tiermart.storage.ledger import Ledger
 from tiermart.storage.logs import StoredLog
 from tiermart.transforms.stamps import stamp
 
+# IDs are most of a table's bytes, and Spark's default codec hardly shrinks text that never repeats.
+COMPRESSION = "zstd"
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -56,7 +59,7 @@ class Warehouse:
         """Write rows where no reader looks yet, and return a scan of what was written."""
         parent = f"{self.root}/{layer}/{table}/snapshot={path_segment(snapshot_id)}"
         path = self._files.new_path(parent, "load")
-        _laid_out(layer, table, rows).parquet(path)
+        _laid_out(layer, table, rows).parquet(path, compression=COMPRESSION)
         scan = self.spark.read.schema(rows.schema).parquet(path)
         return Staged(path.removeprefix(f"{self.root}/"), scan)
 
