@@ -303,6 +303,18 @@ GOLD_TABLES = _by_name(
     ),
 )
 
+# The IDs that are shuffled to build a gold table and that break no tie, so they can travel packed.
+PACKED_IDS = {
+    "dim_customers": {"customer_id", "customer_unique_id"},
+    "fact_order_items": {
+        "order_id",
+        "customer_id",
+        "customer_unique_id",
+        "product_id",
+        "seller_id",
+    },
+}
+
 LAYER_TABLES = {
     BRONZE: SOURCE_TABLES,
     SILVER: SILVER_TABLES,

@@ -4,7 +4,8 @@ from collections.abc import Collection, Iterable
 from dataclasses import replace
 from functools import partial
 
-from tiermart.model import GOLD, GOLD_TABLES, SILVER, Tables
+from tiermart.functions.ids import pack_ids, unpack_ids
+from tiermart.model import GOLD, GOLD_TABLES, PACKED_IDS, SILVER, Tables
 from tiermart.plans.alerts import AlertHandler
 from tiermart.plans.outcomes import NoInputError, RunSummary, TableLoad
 from tiermart.plans.run import Run
@@ -46,8 +47,9 @@ def resume_gold(
 
 def prepare_gold_table(run: Run, silver: Tables, name: str) -> TableLoad:
     """Write and audit one table. The shared calendar only gains the days that it lacks."""
-    table = GOLD_TABLES[name]
-    rows = STAR_SCHEMA[name](silver)
+    table, ids = GOLD_TABLES[name], PACKED_IDS.get(name, ())
+    packed = {source: pack_ids(silver[source], ids) for source in table.sources}
+    rows = unpack_ids(STAR_SCHEMA[name](packed), ids)
     if name == "dim_dates":
         load = TableLoad(name, LOADED, run.warehouse.calendar.insert_if_absent(rows).count())
     else:

@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from tiermart.model import LAYER_TABLES
 from tiermart.plans.alerts import AlertHandler, raise_alert
 from tiermart.plans.outcomes import CheckResult, NoInputError, RunSummary, TableLoad
-from tiermart.quality.checks import CONSTRAINT, ERROR, ROW_COUNT, Check, evaluate
+from tiermart.quality.checks import (
+    CONSTRAINT,
+    ERROR,
+    ROW_COUNT,
+    Check,
+    evaluate,
+    with_repeats_counted,
+)
 from tiermart.session import concurrently
 from tiermart.sources.manifest import DeliveredTable
 from tiermart.storage import logs
@@ -98,6 +105,7 @@ class Run:
         A broken constraint fails the load. A failed error check rejects it, if it is `gated`.
         """
         staged = self.warehouse.stage(self.layer, table_name, self.snapshot_id, rows)
+        checks = with_repeats_counted(staged.rows, checks)
         count, *verdicts = evaluate(staged.rows, table_name, [_COUNT_ROWS, *checks]).collect()
 
         def failures(severity: str) -> str:

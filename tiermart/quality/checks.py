@@ -7,14 +7,16 @@ check_name, severity, observed, passed, ratio and details (a JSON object).
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
 from tiermart.functions.generators import each_of
+from tiermart.functions.ids import pack_ids, unpack_ids
 from tiermart.model import STATE_LENGTH, Field, Table, Tables
 from tiermart.operators.frames import summarize, union_all
+from tiermart.operators.repeats import surplus_rows
 
 # A broken constraint fails a load, a failed error check rejects it, and a warning blocks nothing.
 CONSTRAINT, ERROR, WARNING = "constraint", "error", "warning"
@@ -27,6 +29,7 @@ class Check:
     """A rule for a table. Without a `verdict`, it passes if `observed` is 0.
 
     `observed`, `verdict`, `ratio` and the values of `details` are SQL over aggregates of the rows.
+    A check that a key is unique names it as `unique_key`.
     """
 
     name: str
@@ -35,6 +38,7 @@ class Check:
     details: Mapping[str, str] = field(default_factory=dict)
     verdict: str | None = None
     ratio: str = "NULL"
+    unique_key: tuple[str, ...] = ()
 
     def result_sql(self, table_name: str) -> str:
         details = ", ".join(f"{value} AS `{key}`" for key, value in self.details.items())
@@ -117,7 +121,25 @@ def key_unique(key: Sequence[str]) -> Check:
     value = key[0] if len(key) == 1 else f"struct({', '.join(key)})"
     surplus = f"{ROW_COUNT} - count(DISTINCT {value})"
     details = {"pk_cols": _texts(key), "duplicate_rows": surplus}
-    return Check(f"pk_unique_{'_'.join(key)}", ERROR, surplus, details)
+    return Check(f"pk_unique_{'_'.join(key)}", ERROR, surplus, details, unique_key=tuple(key))
+
+
+def with_repeats_counted(stored: DataFrame, checks: Sequence[Check]) -> list[Check]:
+    """The checks for one whole stored table, with the counts that `key_unique` needs filled in.
+
+    They give the same results, but evaluating them no longer shuffles every key.
+    """
+    surplus = {}
+    for key in {check.unique_key for check in checks if check.unique_key}:
+        has_no_key = f"{key[0]} IS NULL" if len(key) == 1 else "false"
+        repeats = surplus_rows(stored.where(f"NOT ({has_no_key})"), key)
+        surplus[key] = f"count_if({has_no_key}) + {repeats}"
+
+    def counted(check: Check) -> Check:
+        count = surplus[check.unique_key]
+        return replace(check, observed=count, details={**check.details, "duplicate_rows": count})
+
+    return [counted(check) if check.unique_key else check for check in checks]
 
 
 def cast_kept(column: Field) -> Check:
@@ -210,19 +232,20 @@ def orphans(tables: Tables, links: Sequence[ForeignKey]) -> DataFrame:
     Null finds no parent. Each table is read once and emits its keys and its pointers, and a single
     aggregation brings them together, in which a hot key shrinks to one row per task.
     """
-    marks = defaultdict(dict)
+    marks, targets = defaultdict(dict), {}
     for number, link in enumerate(links):
-        target = _text(f"{link.parent}.{link.parent_column}")
+        target = targets.setdefault((link.parent, link.parent_column), len(targets))
         marks[link.child][number] = f"{target}, string({link.column}), {number}"
-        marks[link.parent][target] = f"{target}, string({link.parent_column}), -1"
+        marks[link.parent][link.parent_column] = f"{target}, string({link.parent_column}), -1"
     emitted = union_all(
         tables[name].selectExpr(each_of("target, id, link", own.values()))
         for name, own in marks.items()
     )
     pointers = ", ".join(f"count_if(link = {number})" for number in range(len(links)))
+    packed = pack_ids(emitted, ["id"])
+    keys = summarize(packed, ["target", "id"], found="some(link = -1)", counts=f"array({pointers})")
     return (
-        summarize(emitted, ["target", "id"], found="some(link = -1)", counts=f"array({pointers})")
-        .where("id IS NULL OR NOT found")
+        unpack_ids(keys.where("id IS NULL OR NOT found"), ["id"])
         .selectExpr("id AS missing_key", "posexplode(counts) AS (link, orphan_rows)")
         .where("orphan_rows > 0")
     )

@@ -7,7 +7,17 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from tiermart.model import BRONZE, GOLD, GOLD_TABLES, LAYER_TABLES, SCREENED, SILVER, stored_schema
+from tiermart.functions.ids import pack_ids, unpack_ids
+from tiermart.model import (
+    BRONZE,
+    GOLD,
+    GOLD_TABLES,
+    LAYER_TABLES,
+    PACKED_IDS,
+    SCREENED,
+    SILVER,
+    stored_schema,
+)
 from tiermart.operators.frames import small_frame, union_all
 from tiermart.session import use_utc
 from tiermart.sources.manifest import MANIFEST_SCHEMA, Manifest
@@ -178,5 +188,6 @@ def _laid_out(layer: str, table: str, rows: DataFrame) -> DataFrameWriter:
         return rows.write.partitionBy("disposition")
     if table == "fact_order_items":
         order = ["order_purchase_date", *GOLD_TABLES[table].key]
-        return rows.repartitionByRange(*order).sortWithinPartitions(order[0]).write
+        ranges = pack_ids(rows, PACKED_IDS[table]).repartitionByRange(*order)
+        return unpack_ids(ranges.sortWithinPartitions(order[0]), PACKED_IDS[table]).write
     return rows.write
