@@ -175,3 +175,26 @@ def test_log_correction_and_expiry_of_three_deliveries(spark, warehouse, tmp_pat
         with pytest.raises(NoInputError, match="expired"):
             build(warehouse, "A")
     assert build_silver(warehouse, "B").total_rows == 8
+
+
+def test_snapshots_with_the_same_sales_share_one_fact_also_when_corrected(
+    spark, warehouse, tmp_path
+):
+    def shared():
+        first, second = (warehouse.published(GOLD, snapshot_id) for snapshot_id in "AB")
+        return {name for name in first if first[name].folder == second[name].folder}
+
+    fact, moved = "fact_order_items", [row("sellers", seller_city="natal")]
+    refresh(warehouse, deliver(tmp_path / "A"), "A")
+    refresh(warehouse, deliver(tmp_path / "B", sellers=moved), "B")
+    assert shared() == {"dim_customers", "dim_products", fact}
+
+    runs = correct_bronze(warehouse, "order_items", "A", corrected(spark, "order_items", price="1"))
+    first, second = (run for run in runs if run.layer == GOLD)
+    assert fact in shared() and first.loads[fact].checks == second.loads[fact].checks
+    assert set(second.loads[fact].sources.values()) == {"B"} and second.cross_checks
+    sales = rows_of(warehouse.table(GOLD, fact), "_snapshot_id", "_run_id", "int(price)")
+    assert sales == [("A", first.run_id, 1), ("B", second.run_id, 1)]
+
+    build_gold(warehouse, "A")
+    assert shared() == set()

@@ -2,7 +2,6 @@
 
 from collections.abc import Collection, Iterable
 from dataclasses import replace
-from functools import partial
 
 from tiermart.functions.ids import pack_ids, unpack_ids
 from tiermart.model import GOLD, GOLD_TABLES, PACKED_IDS, SILVER, Tables
@@ -51,19 +50,31 @@ def prepare_gold_table(run: Run, silver: Tables, name: str) -> TableLoad:
     packed = {source: pack_ids(silver[source], ids) for source in table.sources}
     rows = unpack_ids(STAR_SCHEMA[name](packed), ids)
     if name == "dim_dates":
-        load = TableLoad(name, LOADED, run.warehouse.calendar.insert_if_absent(rows).count())
-    else:
-        checks = [*rules.load_constraints(table), *rules.key_checks(table)]
-        load = run.write_and_audit(name, run.stamped(rows), checks)
-    return replace(load, sources=dict.fromkeys(table.sources, run.snapshot_id))
+        return TableLoad(name, LOADED, run.warehouse.calendar.insert_if_absent(rows).count())
+    checks = [*rules.load_constraints(table), *rules.key_checks(table)]
+    return run.write_and_audit(name, run.stamped(rows), checks)
 
 
 def complete_gold(
     run: Run, names: Collection[str], alert_handlers: Iterable[AlertHandler]
 ) -> RunSummary:
-    """Load the named tables and end the run, with the cross-table checks if the fact loaded."""
+    """Load the named tables and end the run, with the cross-table checks if the fact loaded.
+
+    If the snapshot built just before read the same silver files for a table, its rows and its
+    verdicts are taken over. Building the same snapshot again redoes all the work.
+    """
     silver = run.warehouse.snapshot(SILVER, run.snapshot_id)
-    prepare = partial(prepare_gold_table, run, silver)
+    published = run.warehouse.published(SILVER, run.snapshot_id)
+    folders = {name: load.folder for name, load in published.items()}
+    is_rebuild = not run.is_correction and run.warehouse.published(GOLD, run.snapshot_id)
+    earlier = {} if is_rebuild else run.earlier_outcomes()
+
+    def prepare(name: str) -> TableLoad:
+        sources = GOLD_TABLES[name].sources
+        basis = None if name == "dim_dates" else repr([name, *map(folders.get, sources)])
+        load = earlier.get(basis) or prepare_gold_table(run, silver, name)
+        return replace(load, sources=dict.fromkeys(sources, run.snapshot_id), basis=basis)
+
     # Dimensions go first, so that no reader meets a fact row before the rows it points to.
     run.load_tables([name for name in names if name != rules.FACT], prepare)
     run.load_tables([name for name in names if name == rules.FACT], prepare)

@@ -47,8 +47,8 @@ class Warehouse:
     Each load writes Parquet to a folder of its own, `<layer>/<table>/snapshot=<id>/<load>`. The
     rows become the table's rows for that snapshot when the ledger records the load as loaded.
     So a rerun replaces exactly one snapshot, a failed or rejected load leaves the old rows, and a
-    reader is never shown half a load. Silver snapshots that read the same bronze versions share a
-    folder, and get their own stamps as they are read.
+    reader is never shown half a load. Silver or gold snapshots that build a table from the same
+    files share its folder, and get their own stamps as they are read.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -177,7 +177,7 @@ class Warehouse:
         if load is None:
             return small_frame(self.spark, [], schema)
         rows = self.spark.read.schema(schema).parquet(f"{self.root}/{load.folder}")
-        if layer != SILVER:
+        if layer not in (SILVER, GOLD):
             return rows
         return stamp(rows, load.snapshot_id, load.run_id, datetime.fromisoformat(load.loaded_at))
 
